@@ -1,0 +1,45 @@
+"""From payment files to a first blacklist."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paysieve.functions.rules import Rules
+from paysieve.functions.times import day_of
+from paysieve.jobs.daily import judge_history
+from paysieve.jobs.ingest import DEFAULT_SOURCE, publish_files
+from paysieve.operators.activity import PARTY_KEY
+from paysieve.sources.tables import Table
+from paysieve.sources.topic import Topic
+from paysieve.sources.warehouse import Transaction, Warehouse
+from paysieve.streaming.intake import InitialLoad
+
+FIRST_BLACKLIST = Table("first_blacklist", "role string, party_id string, last_day date, last_cnt bigint, rule string")
+
+
+def cold_start(
+    warehouse: Warehouse, topic: Topic, paths: Sequence[str], source: str = DEFAULT_SOURCE, rules: Rules = Rules()
+) -> DataFrame:
+    """Publish the files, load the messages unscreened, judge all their days, and return who ends up blacklisted.
+
+    The warehouse remembers each finished stage, so a second call goes on where the first one stopped.
+    """
+    stages = {
+        "published": lambda _: publish_files(topic, source, paths, delivery="cold-start"),
+        "loaded": lambda _: InitialLoad(warehouse).drain(topic.stream()),
+        "judged": lambda txn: _judge_and_report(txn, rules),
+    }
+    for stage, run in stages.items():
+        with warehouse.transaction() as txn:
+            if not txn.marks.get(f"cold_start.{stage}"):
+                run(txn)
+                txn.mark(f"cold_start.{stage}", True)
+    return warehouse.read(FIRST_BLACKLIST)
+
+
+def _judge_and_report(txn: Transaction, rules: Rules) -> None:
+    blacklisted = judge_history(txn, rules).standings.where("blacklisted")
+    rule = F.when(F.col("volume"), "volume").otherwise("acceleration")
+    report = blacklisted.select(*PARTY_KEY, day_of("window_start").alias("last_day"), "last_cnt", rule.alias("rule"))
+    txn.replace(FIRST_BLACKLIST, report)

@@ -1,0 +1,33 @@
+"""Resetting the service to its start-up state."""
+
+import logging
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from paysieve.jobs.ingest import LOADED_FILES
+from paysieve.plans.parallel import in_parallel
+from paysieve.sources.startup_files import STARTUP_TABLES, rejected_lines, startup_rows
+from paysieve.sources.tables import OPS_DATA, TX
+from paysieve.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+
+def reset(warehouse: Warehouse, startup_lines: DataFrame) -> DataFrame:
+    """Empty the transactions, refill batch log and counters from the start-up lines, and return the rejected lines.
+
+    The notes on loaded files and ready windows go with the transactions that they describe. The registry and the stats
+    stay, so blacklisted parties remain blacklisted.
+    """
+    rejected = rejected_lines(startup_lines)
+    with warehouse.transaction() as txn:
+        for table in (TX, LOADED_FILES, OPS_DATA):
+            txn.truncate(table)
+        rejected_count, *_ = in_parallel(
+            warehouse.spark,
+            rejected.count,
+            *(partial(txn.replace, table, startup_rows(startup_lines, table)) for table in STARTUP_TABLES),
+        )
+    log.info("reset the service and rejected %d start-up lines", rejected_count)
+    return rejected
