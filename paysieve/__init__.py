@@ -1,9 +1,22 @@
 """Screening, rule batches and analytics for person-to-person payments, on Apache Spark."""
 
 from paysieve.functions.rules import Reentry, Rules
+from paysieve.operators.windows import Windowing
 from paysieve.session import build_session
 from paysieve.sources.tables import DataFolder
 from paysieve.sources.topic import FolderTopic, KafkaTopic, open_topic
-from paysieve.sources.warehouse import Warehouse
+from paysieve.sources.warehouse import ConflictError, Warehouse, open_tables
 
-__all__ = ["DataFolder", "FolderTopic", "KafkaTopic", "Reentry", "Rules", "Warehouse", "build_session", "open_topic"]
+__all__ = [
+    "ConflictError",
+    "DataFolder",
+    "FolderTopic",
+    "KafkaTopic",
+    "Reentry",
+    "Rules",
+    "Warehouse",
+    "Windowing",
+    "build_session",
+    "open_tables",
+    "open_topic",
+]

@@ -1,6 +1,6 @@
 """Time arithmetic on zoneless timestamps that mean UTC.
 
-Nothing here passes through a zoned timestamp, so results don't depend on the session's time zone.
+No result depends on the session's time zone.
 """
 
 from datetime import UTC, datetime, timedelta
@@ -23,6 +23,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column | str) -> Column:
+    """A zoned timestamp as the zoneless time that it is in UTC."""
+    return moment(datetime(1970, 1, 1)) + F.unix_micros(instant) * F.lit(timedelta.resolution)
+
+
 def day_of(time: Column | str) -> Column:
     """The calendar day of a timestamp."""
     return _column(time).cast("date")

@@ -1,20 +1,20 @@
-"""Close-knit circles of parties, found by the Louvain method (Blondel and others, 2008) with all nodes moving at once."""
+"""Close-knit circles of parties, by the Louvain method (Blondel and others, 2008) with many nodes moving at once."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.graph.components import regroup
-from paysieve.graph.edges import at_both_ends, links
-from paysieve.graph.iteration import Adjacency, is_loop
-from paysieve.operators.stats import with_blacklist_flag
+from paysieve.graph.components import describe_groups, group_members, outermost_groups
+from paysieve.graph.edges import both_ways, is_loop, lesser_end_first, links, relabel
+from paysieve.graph.iteration import Adjacency
+from paysieve.graph.numbering import Graph
 from paysieve.plans.joins import lookup
 from paysieve.plans.ordered import number_rows
-from paysieve.plans.scratch import Scratch, materialize
+from paysieve.plans.scratch import Scratch
 
 # If every node moved in every sweep, neighbours would keep swapping places.
-MOVING_PERCENT = 70
+MOVING_SHARE = 0.7
+# Gains that differ by less count as equal. A node then stays where it is, or else picks at random.
+TIE = 1e-9
 
 
 def payment_communities(tx: DataFrame, stats: DataFrame, levels: int = 3, sweeps: int = 5) -> DataFrame:
@@ -22,56 +22,71 @@ def payment_communities(tx: DataFrame, stats: DataFrame, levels: int = 3, sweeps
 
     `risk_rank` numbers the communities from 1 by falling `blacklisted_share`; ties go to the larger one, then by id.
     """
-    groups = modularity_groups(links(tx), levels, sweeps)
-    members = with_blacklist_flag(groups.withColumnRenamed("node", "party_id"), stats)
-    communities = members.groupBy("group").agg(
-        F.min("party_id").alias("community_id"),
-        F.count("*").alias("members"),
-        F.count_if("blacklisted").alias("blacklisted_members"),
-        (F.count_if("blacklisted") / F.count("*")).alias("blacklisted_share"),
+    graph = Graph.of(links(tx))
+    members = group_members(graph, modularity_groups(graph.edges, levels, sweeps), stats)
+    communities = (
+        describe_groups(members)
+        .withColumnRenamed("smallest_id", "community_id")
+        .withColumn("blacklisted_share", F.col("blacklisted_members") / F.col("members"))
+        .withColumn("order", F.struct(-F.col("blacklisted_share"), -F.col("members"), "community_id"))
     )
-    order = F.struct(-F.col("blacklisted_share"), -F.col("members"), "community_id")
-    ranked = number_rows(communities.withColumn("order", order), [], ["order"], "risk_rank").drop("order")
-    return lookup(groups.withColumnRenamed("node", "party_id"), ranked, ["group"]).drop("group")
+    ranked = number_rows(communities, [], ["order"], "risk_rank").drop("order")
+    return lookup(members.select("party_id", "group"), ranked, ["group"]).drop("group")
 
 
 def modularity_groups(edges: DataFrame, levels: int, sweeps: int) -> DataFrame:
-    """Each `node` of a symmetric, weighted graph with its `group`.
+    """Each `node` of a weighted graph with its `group`. The direction of the edges doesn't matter.
 
     On each level nodes move to the neighbouring group that most raises modularity; the groups then become the nodes of
     the next level. Modularity discounts what busy parties would share by chance, so a hub doesn't swallow the graph.
     """
+    total_strength = 2 * (edges.agg(F.sum("weight")).first()[0] or 1)
     with Scratch(edges.sparkSession) as shrinking, Scratch(edges.sparkSession) as merges:
-        found = []
-        for _ in range(levels):
-            edges = shrinking.advance(edges)
-            found.append(_move_nodes(edges, sweeps, len(found), merges))
-            merged = at_both_ends(edges, found[-1], "group").selectExpr("src_group AS src", "dst_group AS dst", "weight")
-            edges = merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        return materialize(reduce(lambda outer, inner: regroup(inner, outer), reversed(found)))
-
-
-def _move_nodes(edges: DataFrame, sweeps: int, level: int, results: Scratch) -> DataFrame:
-    """One level. `edges` may have loops, which hold the weight inside the groups of the level before."""
-    total_weight = edges.agg(F.sum("weight")).first()[0] or 1
-    strengths = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("double").alias("strength"))
-    between = lookup(edges.where(~is_loop()), strengths.toDF("dst", "dst_strength"), ["dst"])
-    others_in_group = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") * others_in_group / total_weight
+        found = [_move_nodes(edges, total_strength, range(sweeps), merges)]
+        for level in range(1, levels):
+            merged = relabel(edges, found[-1]).groupBy(*lesser_end_first()).agg(F.sum("weight").alias("weight"))
+            edges = shrinking.advance(merged)
+            found.append(_move_nodes(edges, total_strength, range(level * sweeps, (level + 1) * sweeps), merges))
+        return outermost_groups(found)
+
+
+def _move_nodes(edges: DataFrame, total_strength: int, sweeps: range, results: Scratch) -> DataFrame:
+    """One level. `edges` may have loops, which hold the weight inside the groups of the level before.
+
+    A node's `strength` is the weight of its edges, and a group's `volume` the strength of its nodes.
+    """
+    symmetric = both_ways(edges).drop("forward")
+    strengths = symmetric.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("double").alias("strength"))
+    strengths = results.keep(strengths)
+    between = lookup(symmetric.where(~is_loop()), strengths.toDF("dst", "dst_strength"), ["dst"])
     with Adjacency(between) as graph, Scratch(edges.sparkSession) as scratch:
         state = strengths.withColumns({"group": F.col("node"), "volume": F.col("strength")})
-        for sweep in range(1, sweeps + 1):
-            options = graph.send(state).groupBy(F.col("dst").alias("node"), "group").agg(
-                F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"),
-                F.max("volume").alias("volume"),
-                F.max(F.coalesce("dst_strength", "strength")).alias("strength"),
-                F.bool_or(is_loop()).alias("is_own"),
-            )
-            may_move = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep)), F.lit(100)) < MOVING_PERCENT
-            choices = options.where(F.col("is_own") | may_move).groupBy("node").agg(
-                F.max(F.struct(gain, "is_own", "group"))["group"].alias("group"), F.max("strength").alias("strength")
-            )
-            if sweep < sweeps:
-                choices = scratch.advance(choices)
-                state = lookup(choices, choices.groupBy("group").agg(F.sum("strength").alias("volume")), ["group"])
-        return results.keep(choices.drop("strength"))
+        for sweep in sweeps[:-1]:
+            choices = scratch.advance(_choose_groups(graph.send(state), total_strength, sweep))
+            state = lookup(choices, choices.groupBy("group").agg(F.sum("strength").alias("volume")), ["group"])
+        return results.keep(_choose_groups(graph.send(state), total_strength, sweeps[-1]).drop("strength"))
+
+
+def _choose_groups(sent: DataFrame, total_strength: int, sweep: int) -> DataFrame:
+    """Each node's best `group` among its own and those of its neighbours."""
+    may_move = _chance(F.lit(sweep), "dst") < MOVING_SHARE
+    options = (
+        sent.where(is_loop() | may_move)
+        .groupBy(F.col("dst").alias("node"), "group")
+        .agg(
+            F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"),
+            F.max("volume").alias("volume"),
+            F.max(F.coalesce("dst_strength", "strength")).alias("strength"),
+            F.bool_or(is_loop()).alias("is_own"),
+        )
+    )
+    others_in_group = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
+    gain = F.col("weight") - F.col("strength") * others_in_group / total_strength
+    preference = F.when(F.col("is_own"), 1).otherwise(_chance(F.lit(sweep), "group"))
+    best = F.max_by("group", gain + TIE * preference)
+    return options.groupBy("node").agg(best.alias("group"), F.max("strength").alias("strength"))
+
+
+def _chance(*values: Column | str) -> Column:
+    """A number from 0 to 1 that looks random, but is the same whenever a task is repeated."""
+    return F.xxhash64(*values) / 2.0**64 + 0.5

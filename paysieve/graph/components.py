@@ -1,94 +1,127 @@
 """Groups of parties that payments connect: in any direction (components), or so that money can return (circuits)."""
 
+from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.graph.edges import at_both_ends, links, payments
-from paysieve.graph.iteration import Adjacency, spread_minimum
+from paysieve.graph.edges import ENDS, at_both_ends, both_ways, is_loop, lesser_end_first, links, payments, relabel
+from paysieve.graph.iteration import nodes_of, spread_minimum
+from paysieve.graph.numbering import Graph
 from paysieve.operators.activity import is_denied
 from paysieve.operators.stats import with_blacklist_flag
 from paysieve.plans.joins import lookup
-from paysieve.plans.scratch import Scratch, materialize
+from paysieve.plans.scratch import Scratch, materialize, measured
+
+LEAST_TICKET = -(2**63)
 
 
 def payment_components(tx: DataFrame, stats: DataFrame) -> DataFrame:
     """Each party's component, named after its smallest id, with its size and its number of blacklisted members."""
-    members = with_blacklist_flag(connected_groups(links(tx)).withColumnRenamed("node", "party_id"), stats)
-    components = members.groupBy("group").agg(
-        F.min("party_id").alias("component_id"),
-        F.count("*").alias("members"),
-        F.count_if("blacklisted").alias("blacklisted_members"),
-    )
+    graph = Graph.of(links(tx))
+    members = group_members(graph, connected_groups(graph.edges), stats)
+    components = describe_groups(members).withColumnRenamed("smallest_id", "component_id")
     return lookup(members.select("party_id", "group"), components, ["group"]).drop("group")
 
 
 def payment_circuits(tx: DataFrame) -> DataFrame:
     """Each party that money can return to, with its circuit, and whether that is `closed` so that none leaves it."""
-    edges = materialize(payments(tx).where(~is_denied()).select("src", "dst").distinct())
-    members = strongly_connected_groups(edges)
-    leaves = ~F.col("src_group").eqNullSafe(F.col("dst_group"))
-    exits = at_both_ends(edges, members, "group").groupBy(F.col("src_group").alias("group")).agg((~F.bool_or(leaves)).alias("closed"))
-    sizes = members.groupBy("group").agg(F.min("node").alias("circuit_id"), F.count("*").alias("members"))
-    circuits = sizes.where(F.col("members") > 1).join(exits, "group")
-    return lookup(members.withColumnRenamed("node", "party_id"), circuits, ["group"], "inner").drop("group")
+    graph = Graph.of(payments(tx).where(~is_denied()).select(*ENDS).distinct())
+    groups = strongly_connected_groups(graph.edges)
+    exits = (
+        at_both_ends(graph.edges, groups, "group")
+        .groupBy(F.col("src_group").alias("group"))
+        .agg(F.bool_and(F.col("src_group").eqNullSafe(F.col("dst_group"))).alias("closed"))
+    )
+    members = graph.identify(groups)
+    sizes = members.groupBy("group").agg(F.min("party_id").alias("circuit_id"), F.count("*").alias("members"))
+    circuits = measured(sizes.where(F.col("members") > 1).join(exits, "group"))
+    return lookup(members, circuits, ["group"], "inner").drop("group")
+
 
+def group_members(graph: Graph, groups: DataFrame, stats: DataFrame) -> DataFrame:
+    """Each `party_id` with the `group` of its node, and whether it is `blacklisted`."""
+    return materialize(with_blacklist_flag(graph.identify(groups), stats))
+
+
+def describe_groups(members: DataFrame) -> DataFrame:
+    """Each group's `smallest_id`, and its numbers of `members` and `blacklisted_members`."""
+    described = members.groupBy("group").agg(
+        F.min("party_id").alias("smallest_id"),
+        F.count("*").alias("members"),
+        F.count_if("blacklisted").alias("blacklisted_members"),
+    )
+    return measured(described)
 
-def regroup(groups: DataFrame, groups_of_groups: DataFrame) -> DataFrame:
-    """Each node with its group's group; a group that has none stays as it is."""
-    outer = groups_of_groups.selectExpr("group AS outer_group", "node AS group")
-    return lookup(groups, outer, ["group"]).select("node", F.coalesce("outer_group", "group").alias("group"))
+
+def outermost_groups(levels: Sequence[DataFrame]) -> DataFrame:
+    """Each `node` of the first level with its last `group`, where each level groups the groups of the one before."""
+
+    def regroup(outer: DataFrame, inner: DataFrame) -> DataFrame:
+        both = lookup(inner, outer.selectExpr("group AS outer_group", "node AS group"), ["group"])
+        return both.select("node", F.coalesce("outer_group", "group").alias("group"))
+
+    return materialize(reduce(regroup, reversed(levels)))
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
-    """Each `node` of a symmetric graph, with a `group` that it shares with exactly the nodes connected to it.
+    """Each `node` with a `group` that it shares with exactly the nodes connected to it, in any direction.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node with the smallest hash
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node with the least ticket
     among itself and its neighbours, until no edge is left. The graph shrinks geometrically, even if it is a long chain.
     """
     with Scratch(edges.sparkSession) as shrinking, Scratch(edges.sparkSession) as merges:
         levels = []
-        edges = shrinking.advance(edges.select("src", "dst"))
+        edges = edges.select(*ENDS)
         while not levels or not edges.isEmpty():
-            own, other = (
-                F.struct(F.xxhash64(end, F.lit(len(levels))).alias("draw"), F.col(end).alias("id"))
-                for end in ("src", "dst")
-            )
-            winners = edges.groupBy(F.col("src").alias("node")).agg(F.min(F.least(own, other))["id"].alias("group"))
-            levels.append(merges.keep(winners))
-            merged = at_both_ends(edges, levels[-1], "group").selectExpr("src_group AS src", "dst_group AS dst")
-            edges = shrinking.advance(merged.where(F.col("src") != F.col("dst")).distinct())
-        return materialize(reduce(lambda outer, inner: regroup(inner, outer), reversed(levels)))
+            own, other = (_ticket(F.col(end), len(levels)) for end in ENDS)
+            winner = F.min_by(F.when(own < other, F.col("src")).otherwise(F.col("dst")), F.least(own, other))
+            levels.append(merges.keep(both_ways(edges).groupBy(F.col("src").alias("node")).agg(winner.alias("group"))))
+            between_groups = relabel(edges, levels[-1]).where(~is_loop())
+            edges = shrinking.advance(between_groups.select(*lesser_end_first()).distinct())
+        return outermost_groups(levels)
 
 
 def strongly_connected_groups(edges: DataFrame) -> DataFrame:
-    """Each `node` on a cycle, and some others, with a `group` that it shares with exactly the nodes it reaches both ways.
+    """Each `node` on a cycle, and some others, with a `group` of exactly the nodes that it reaches both ways.
 
     Every node draws a ticket and learns the least ticket upstream and the least one downstream. Where the two are
     equal, the node is in one group with that ticket's owner. Elsewhere an edge can lie on a cycle only if its ends
     learnt the same pair, so all other edges are dropped before the next draw.
     """
+    placed = F.col("upstream") == F.col("downstream")
     with Scratch(edges.sparkSession) as remaining:
         found = []
-        for draw in count():
-            both = F.array(
-                F.struct("src", "dst", F.lit(True).alias("forward")),
-                F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(False).alias("forward")),
-            )
-            with Adjacency(edges.select(F.inline(both))) as graph:
-                ticket = F.struct(F.xxhash64("node", F.lit(draw)).alias("draw"), F.col("node").alias("id"))
-                learnt = spread_minimum(
-                    graph,
-                    graph.nodes.withColumns({"upstream": ticket, "downstream": ticket}),
-                    upstream=F.when(F.col("forward"), F.col("upstream")),
-                    downstream=F.when(~F.col("forward"), F.col("downstream")),
-                )
-            placed = F.col("upstream") == F.col("downstream")
-            found.append(learnt.where(placed).select("node", F.col("upstream.id").alias("group")))
-            pairs = learnt.where(~placed).select("node", F.struct("upstream", "downstream").alias("group"))
-            alike = at_both_ends(edges, pairs, "group").where(F.col("src_group") == F.col("dst_group"))
-            edges = remaining.advance(alike.select("src", "dst"))
-            if edges.isEmpty():
-                return reduce(DataFrame.unionByName, found)
+        while not found or not edges.isEmpty():
+            draw = len(found)
+            learnt = _least_tickets(edges, draw).withColumn("group", F.array(F.lit(draw), "upstream", "downstream"))
+            found.append(learnt.where(placed).select("node", "group"))
+            alike = at_both_ends(edges, learnt.where(~placed), "group").where(F.col("src_group") == F.col("dst_group"))
+            edges = remaining.advance(alike.select(*ENDS))
+        return reduce(DataFrame.unionByName, found)
+
+
+def _least_tickets(edges: DataFrame, draw: int) -> DataFrame:
+    """Each `node` with the least ticket `upstream` and `downstream` of it, its own included.
+
+    The best connected node gets the least of all tickets. It most likely lies in the largest group and near its centre,
+    so that group is settled in a few steps and its edges can be dropped.
+    """
+    routes = both_ways(edges)
+    forward = F.col("forward")
+    nodes = routes.groupBy("src").agg(F.least(F.count_if(forward), F.count_if(~forward)).alias("through"))
+    centre = F.lit(nodes.agg(F.max_by("src", "through")).first()[0]).cast("bigint")
+    ticket = _ticket(F.col("node"), draw).bitwiseXOR(_ticket(centre, draw)).bitwiseXOR(LEAST_TICKET)
+    return spread_minimum(
+        routes,
+        nodes_of(edges).withColumns({"upstream": ticket, "downstream": ticket}),
+        can_improve=F.when(forward, F.col("upstream")).otherwise(F.col("downstream")) > LEAST_TICKET,
+        upstream=F.min(F.when(is_loop() | forward, F.col("upstream"))),
+        downstream=F.min(F.when(is_loop() | ~forward, F.col("downstream"))),
+    )
+
+
+def _ticket(node: Column, draw: int) -> Column:
+    """A node's place in one random order. No two nodes share a ticket, as this hash permutes the 64-bit integers."""
+    return F.xxhash64(F.lit(draw), node)

@@ -8,6 +8,8 @@ from paysieve.plans.joins import lookup_all
 from paysieve.sources.tables import TX, Table
 from paysieve.sources.warehouse import Warehouse
 
+ENDS = ["src", "dst"]
+
 PAYMENT_EDGES = Table(
     "payment_edges",
     "from_party_id string, to_party_id string, tx_cnt bigint, denied_cnt bigint, "
@@ -22,46 +24,53 @@ def payments(tx: DataFrame) -> DataFrame:
 
 def transfers(tx: DataFrame) -> DataFrame:
     """The distinct moments at which money moved from `src` to `dst`: dated payments that weren't denied."""
-    return payments(tx).where(~is_denied() & F.col("tx_dt").isNotNull()).select("src", "dst", "tx_dt").distinct()
+    return payments(tx).where(~is_denied() & F.col("tx_dt").isNotNull()).select(*ENDS, "tx_dt").distinct()
 
 
 def directed_edges(tx: DataFrame) -> DataFrame:
     """One edge per sender and receiver, with the number of payments as its `weight`."""
-    return payments(tx).groupBy("src", "dst").agg(F.count("*").alias("weight"))
+    return payments(tx).groupBy(*ENDS).agg(F.count("*").alias("weight"))
 
 
 def links(tx: DataFrame) -> DataFrame:
-    """An edge in each direction between parties that have dealt, with all their payments as its `weight`."""
-    pairs = payments(tx).groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    return both_ways(pairs.agg(F.count("*").alias("weight")))
+    """One edge per two parties that have dealt, from the lesser id, with all their payments as its `weight`."""
+    return payments(tx).groupBy(*lesser_end_first()).agg(F.count("*").alias("weight"))
+
+
+def lesser_end_first() -> tuple[Column, Column]:
+    """An edge's `src` and `dst` regardless of its direction."""
+    return F.least(*ENDS).alias("src"), F.greatest(*ENDS).alias("dst")
+
+
+def is_loop() -> Column:
+    """Whether an edge leads from a node to itself."""
+    return F.col("src") == F.col("dst")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge and its reverse, in one scan."""
-    ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return edges.select(F.inline(ends), *(name for name in edges.columns if name not in ("src", "dst")))
+    """Each edge, marked `forward`, and its reverse, in one scan."""
+    directions = (
+        F.struct(F.col(start).alias("src"), F.col(end).alias("dst"), F.lit(start == "src").alias("forward"))
+        for start, end in (ENDS, reversed(ENDS))
+    )
+    return edges.select(F.inline(F.array(*directions)), *edges.drop(*ENDS).columns)
 
 
 def at_both_ends(edges: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
-    """Add `src_<name>` and `dst_<name>` from a table with one row per `node`."""
-    ends = ((nodes.selectExpr(f"node AS {end}", f"{name} AS {end}_{name}"), [end]) for end in ("src", "dst"))
+    """Add `src_<name>` and `dst_<name>` from a table with one row per `node`; null for an end that it lacks."""
+    ends = ((nodes.selectExpr(f"node AS {end}", f"{name} AS {end}_{name}"), [end]) for end in ENDS)
     return lookup_all(edges, *ends)
 
 
-def with_degrees(pairs: DataFrame, symmetric_edges: DataFrame) -> DataFrame:
-    """Add `src_degree` and `dst_degree`, the number of edges at each end; null for an end outside the graph."""
-    degrees = symmetric_edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
-    return at_both_ends(pairs, degrees, "degree")
-
-
-def connectedness(end: str) -> Column:
-    """A value that orders nodes by degree and then by `id`, for one end of a row from `with_degrees`."""
-    return F.struct(F.col(f"{end}_degree").alias("degree"), F.col(end).alias("id"))
+def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rename both ends by a table of old and new names. An end that it lacks becomes null."""
+    labelled = at_both_ends(edges, labels.toDF("node", "label"), "label")
+    return labelled.withColumns({end: F.col(f"{end}_label") for end in ENDS}).select(*edges.columns)
 
 
 def edge_table(tx: DataFrame) -> DataFrame:
     """Who paid whom, how often and when, and how often they were paid back. Both directions share one aggregation."""
-    low, high = F.least("src", "dst"), F.greatest("src", "dst")
+    low, high = F.least(*ENDS), F.greatest(*ENDS)
     upwards = F.col("src") < F.col("dst")
     directions = (
         F.struct(

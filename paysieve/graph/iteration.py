@@ -12,47 +12,46 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from paysieve.plans.joins import SALT, HotKeys
-from paysieve.plans.scratch import Scratch
-from paysieve.plans.sizing import fits_broadcast, shuffle_partitions
+from paysieve.graph.edges import ENDS, is_loop
+from paysieve.plans.joins import lookup
+from paysieve.plans.scratch import Scratch, materialize
+from paysieve.plans.sizing import broadcast_threshold, input_bytes, shuffle_partitions
+from paysieve.plans.skew import SALT, HotKeys
 
 STEPS_PER_CHECK = 4
 
+# Edges are broadcast again for every check, and take several times their size on disk when they are.
+BROADCAST_COST = 8
+
 
 class Adjacency:
     """Edges from `src` to `dst`, prepared for many joins. Use it in a `with` block.
 
-    The edges are written once, so that a lost executor can rebuild its share. Unless they are small enough to
-    broadcast, they are then cached already partitioned and sorted, with a busy node's edges split over several tasks.
-    A step shuffles only the state and the pre-aggregated messages.
+    The edges must come from a written table, from which a lost executor's share can be rebuilt. Unless they are small
+    enough to broadcast, they are cached already partitioned and sorted, with a busy node's edges split over several
+    tasks. A step then shuffles only the state and the pre-aggregated messages.
     """
 
     def __init__(self, edges: DataFrame):
-        self._scratch = Scratch(edges.sparkSession)
-        edges = self._scratch.keep(edges)
-        self.nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-        loops = self.nodes.selectExpr("node AS src", "node AS dst")
-        routes = edges.unionByName(loops, allowMissingColumns=True)
-        if fits_broadcast(routes):
-            self._hot = None
-            self._routes = self._scratch.keep(routes)
+        spark = edges.sparkSession
+        routes = edges.unionByName(nodes_of(edges).selectExpr("node AS src", "node AS dst"), allowMissingColumns=True)
+        self._scratch = Scratch(spark)
+        self.is_broadcast = BROADCAST_COST * input_bytes(edges) <= broadcast_threshold(spark)
+        if self.is_broadcast:
+            self._routes = self._scratch.keep(routes.hint("rebalance"))
         else:
             self._hot = HotKeys.find(edges, ["src"])
-            scattered = self._hot.scatter(routes, F.xxhash64("dst"))
-            placed = scattered.repartition(shuffle_partitions(edges.sparkSession), "src", SALT)
-            self._routes = placed.sortWithinPartitions("src", SALT).persist()
+            keys = self._hot.salted("src")
+            placed = self._hot.scatter(routes, F.xxhash64(*edges.columns)).repartition(shuffle_partitions(spark), *keys)
+            self._routes = placed.sortWithinPartitions(*keys).persist()
             self._routes.count()
 
     def send(self, state: DataFrame) -> DataFrame:
         """Each edge of each `node` in `state`, its loop included, with that node's state."""
         senders = state.withColumnRenamed("node", "src")
-        if self._hot is None:
+        if self.is_broadcast:
             return senders.join(F.broadcast(self._routes), "src")
-        return self._hot.replicate(senders).join(self._routes, ["src", SALT]).drop(SALT)
-
-    def gather(self, state: DataFrame) -> GroupedData:
-        """What `send` delivers, grouped by the receiving `node`."""
-        return self.send(state).groupBy(F.col("dst").alias("node"))
+        return self._hot.replicate(senders).join(self._routes, self._hot.salted("src")).drop(SALT)
 
     def __enter__(self) -> Self:
         return self
@@ -62,33 +61,51 @@ class Adjacency:
         self._scratch.__exit__(*error)
 
 
-def is_loop() -> Column:
-    """Whether a sent row is the one that a node sends to itself."""
-    return F.col("src") == F.col("dst")
+def nodes_of(edges: DataFrame) -> DataFrame:
+    """Each `node` at an end of an edge."""
+    return edges.select(F.explode(F.array(*ENDS)).alias("node")).distinct()
+
+
+def by_receiver(sent: DataFrame) -> GroupedData:
+    """Sent rows, grouped by the `node` that receives them."""
+    return sent.groupBy(F.col("dst").alias("node"))
 
 
 def own(name: str) -> Column:
-    """The aggregate that keeps a receiving node's own value of a state column."""
-    return F.max(F.when(is_loop(), F.col(name))).alias(name)
+    """The aggregate that gives a receiving node's own value of a state column."""
+    return F.max(F.when(is_loop(), F.col(name)))
+
 
+def spread_minimum(edges: DataFrame, seeds: DataFrame, can_improve: Column, **next_values: Column) -> DataFrame:
+    """The values that the nodes settle on when those of the seeds spread over any number of edges.
 
-def spread_minimum(graph: Adjacency, seeds: DataFrame, **offers: Column) -> DataFrame:
-    """The least values that reach each node from the seeds, over any number of edges.
+    `seeds` has a `node` and one column per name in `next_values`. These aggregate what a node receives: its own state,
+    and that of each neighbour that has just changed. A value may only fall, or replace a null.
 
-    `seeds` has a `node` and one column per name in `offers`. An offer is what an edge passes on, computed from the
-    edge's columns and its sender's value of that name; null passes nothing. Only values that have just fallen are
-    offered again. A node that nothing reaches has null values, or no row unless it is among the seeds.
+    `can_improve` tells, from an edge's columns and its receiver's values, whether the edge could still change them. A
+    large graph sheds the other edges at each check, so following a long chain doesn't take many passes over all of it.
     """
-    best = [F.min(F.when(is_loop(), F.col(name)).otherwise(offer)).alias(name) for name, offer in offers.items()]
-    before = F.first(F.when(is_loop(), F.struct(*offers)), ignorenulls=True).alias("before")
-    fell = reduce(operator.or_, (~F.col(name).eqNullSafe(F.col("before")[name]) for name in offers))
-    scratch = Scratch(seeds.sparkSession)
-    state = seeds.withColumn("fell", F.lit(True))
-    while True:
-        for _ in range(STEPS_PER_CHECK):
-            sent = graph.send(state).where(F.col("fell") | is_loop())
-            received = sent.groupBy(F.col("dst").alias("node")).agg(*best, before)
-            state = received.select("node", *offers, fell.alias("fell"))
-        state = scratch.advance(state)
-        if state.where("fell").isEmpty():
-            return state.drop("fell")
+    changed = reduce(operator.or_, (~value.eqNullSafe(own(name)) for name, value in next_values.items()))
+    next_state = [value.alias(name) for name, value in (next_values | {"changed": changed}).items()]
+    state = seeds.withColumn("changed", F.lit(True))
+    with Scratch(edges.sparkSession) as states, Scratch(edges.sparkSession) as shrinking:
+        reached = [state]
+        while True:
+            with Adjacency(edges) as graph:
+                state, settled = _advance(graph, state, next_state, states)
+                while graph.is_broadcast and not settled:
+                    state, settled = _advance(graph, state, next_state, states)
+            reached.append(state)
+            if settled:
+                nodes = reduce(DataFrame.unionByName, reached).groupBy("node")
+                return materialize(nodes.agg(*(F.min(name).alias(name) for name in next_values)))
+            with_receivers = lookup(edges, state.withColumnRenamed("node", "dst"), ["dst"])
+            edges = shrinking.advance(with_receivers.where(can_improve).select(*edges.columns))
+
+
+def _advance(graph: Adjacency, state: DataFrame, next_state: list[Column], states: Scratch) -> tuple[DataFrame, bool]:
+    """The state some steps later, and whether it has stopped changing."""
+    for _ in range(STEPS_PER_CHECK):
+        state = by_receiver(graph.send(state).where(F.col("changed") | is_loop())).agg(*next_state)
+    state = states.keep(state)
+    return state, state.where("changed").isEmpty()

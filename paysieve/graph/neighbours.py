@@ -3,57 +3,51 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.graph.edges import connectedness, links, with_degrees
+from paysieve.graph.edges import ENDS, both_ways, is_loop, links
+from paysieve.graph.numbering import Graph
 from paysieve.operators.parsing import valid_payments
 from paysieve.plans.joins import lookup
-from paysieve.plans.scratch import materialize
+from paysieve.plans.scratch import Scratch, materialize, measured
 
 
-def ties(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    """What connects each pair of `src` and a greater `dst` in a symmetric, weighted graph.
+def ties(pairs: DataFrame, graph: Graph, steps: DataFrame) -> DataFrame:
+    """What connects pairs of different nodes, given a weighted step from each node to each of its neighbours.
 
-    `direct` is whether they are neighbours, and `shared_cnt` counts their common neighbours. `shared_weight` sums, over
-    those, the product of the weights of the two edges that lead to it. Pairs with an end outside the graph are left out.
+    `direct` is whether `src` and `dst` are neighbours, and `shared_cnt` counts their common neighbours. `shared_weight`
+    sums, over those, the product of the weights of the two steps that lead to it. The result has each pair both ways.
 
-    Each distinct pair is examined once, by looking up the neighbours of its less connected end among the edges of the
+    Each distinct pair is examined once, by looking up the neighbours of its less connected end among the steps of the
     other. A pair with a hub thus costs only the few neighbours of the hub's partner.
     """
-    distinct_pairs = pairs.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    ends = connectedness("src"), connectedness("dst")
-    oriented = (
-        with_degrees(distinct_pairs, edges)
-        .dropna()
-        .select(F.least(*ends)["id"].alias("near"), F.greatest(*ends)["id"].alias("far"))
+    minor_steps, major_steps = (
+        steps.selectExpr(f"src AS {end}", "dst AS neighbour", f"weight AS {end}_weight") for end in ("minor", "major")
     )
-    near_edges, far_edges = (
-        edges.selectExpr(f"src AS {end}", "dst AS neighbour", f"weight AS {end}_weight") for end in ("near", "far")
-    )
-    candidates = lookup(near_edges, materialize(oriented), ["near"], "inner")
-    return (
-        lookup(candidates, far_edges, ["far", "neighbour"])
-        .groupBy(F.least("near", "far").alias("src"), F.greatest("near", "far").alias("dst"))
-        .agg(
-            F.bool_or(F.col("neighbour") == F.col("far")).alias("direct"),
-            F.count("far_weight").alias("shared_cnt"),
-            F.sum(F.col("near_weight").cast("double") * F.col("far_weight")).alias("shared_weight"),
+    with Scratch(pairs.sparkSession) as scratch:
+        asked = graph.by_degree(pairs.select(*ENDS).where(~is_loop())).select("minor", "major").distinct()
+        candidates = lookup(minor_steps, scratch.keep(asked), ["minor"], "inner")
+        found = (
+            lookup(candidates, major_steps, ["major", "neighbour"])
+            .groupBy(F.col("minor").alias("src"), F.col("major").alias("dst"))
+            .agg(
+                F.bool_or(F.col("neighbour") == F.col("major")).alias("direct"),
+                F.count("major_weight").alias("shared_cnt"),
+                F.sum(F.col("minor_weight").cast("double") * F.col("major_weight")).alias("shared_weight"),
+            )
         )
-    )
-
-
-def with_unordered_pair(payments: DataFrame) -> DataFrame:
-    """Add the lesser of a payment's two ids as `src` and the greater as `dst`."""
-    ids = ("from_party_id", "to_party_id")
-    return payments.withColumns({"src": F.least(*ids), "dst": F.greatest(*ids)})
+        return both_ways(materialize(found)).drop("forward")
 
 
 def screen_by_acquaintance(messages: DataFrame, tx: DataFrame) -> DataFrame:
-    """Each valid message's `relation` (self, direct, mutual or stranger), and how many counterparties its parties share."""
-    asked = with_unordered_pair(valid_payments(messages)).select("msg_id", "src", "dst")
+    """Each valid message's `relation` (self, direct, mutual or stranger), and how many counterparties both share."""
+    graph = Graph.of(links(tx))
+    payments = measured(valid_payments(messages).select("msg_id", "from_party_id", "to_party_id"))
+    to_self = (F.col("from_party_id") == F.col("to_party_id")).alias("to_self")
+    asked = materialize(graph.locate(payments).select("msg_id", *ENDS, to_self))
     relation = (
-        F.when(F.col("src") == F.col("dst"), "self")
+        F.when(F.col("to_self"), "self")
         .when(F.col("direct"), "direct")
         .when(F.col("shared_cnt") > 0, "mutual")
         .otherwise("stranger")
     )
-    answered = lookup(asked, ties(asked, materialize(links(tx))), ["src", "dst"]).fillna({"shared_cnt": 0})
+    answered = lookup(asked, ties(asked, graph, both_ways(graph.edges)), ENDS).fillna({"shared_cnt": 0})
     return answered.select("msg_id", relation.alias("relation"), "shared_cnt")

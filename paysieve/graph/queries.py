@@ -1,63 +1,63 @@
-"""Each graph analysis, over the tables of a data folder."""
+"""Each graph analysis, over the tables at a location."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.graph import communities, components, edges, neighbours, rank, reach, rings
-from paysieve.sources.tables import TX, TX_MESSAGES, DataFolder
-from paysieve.sources.warehouse import Warehouse
+from paysieve.sources.tables import TX, TX_MESSAGES
+from paysieve.sources.warehouse import Warehouse, open_tables
 
 
-def payment_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_graph_edges(spark: SparkSession, location: str) -> DataFrame:
     """Who paid whom, how often, and whether they were paid back, as written to the edge table of a working copy."""
-    return edges.refresh_edges(Warehouse.working_copy(DataFolder(spark, data_dir), TX))
+    return edges.refresh_edges(Warehouse.working_copy(open_tables(spark, location), TX))
 
 
-def payment_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_components(spark: SparkSession, location: str) -> DataFrame:
     """The networks that payments connect, with the number of blacklisted parties in each."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     return components.payment_components(data.read(TX), data.stats())
 
 
-def payment_circuits(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_circuits(spark: SparkSession, location: str) -> DataFrame:
     """The groups within which money can circulate back to whoever sent it."""
-    return components.payment_circuits(DataFolder(spark, data_dir).read(TX))
+    return components.payment_circuits(open_tables(spark, location).read(TX))
 
 
-def payment_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_communities(spark: SparkSession, location: str) -> DataFrame:
     """Close-knit circles of parties, ranked by their share of blacklisted members."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     return communities.payment_communities(data.read(TX), data.stats())
 
 
-def payment_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_rank(spark: SparkSession, location: str) -> DataFrame:
     """How central each party is to the flow of payments."""
-    return rank.payment_rank(DataFolder(spark, data_dir).read(TX))
+    return rank.payment_rank(open_tables(spark, location).read(TX))
 
 
-def payment_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_rings(spark: SparkSession, location: str) -> DataFrame:
     """Triples of parties that pass payments back to the first of them within a day."""
-    return rings.payment_rings(DataFolder(spark, data_dir).read(TX))
+    return rings.payment_rings(open_tables(spark, location).read(TX))
 
 
-def blacklist_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def blacklist_distance(spark: SparkSession, location: str) -> DataFrame:
     """How many payment links separate each party from the nearest blacklisted one."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     return reach.blacklist_distance(data.read(TX), data.stats())
 
 
-def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def blacklist_exposure(spark: SparkSession, location: str) -> DataFrame:
     """How much of each party's dealings leads, directly or not, to blacklisted parties."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     return reach.blacklist_exposure(data.read(TX), data.stats())
 
 
-def trace_onward_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def trace_onward_payments(spark: SparkSession, location: str) -> DataFrame:
     """Where money from blacklisted senders could have gone."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     return reach.trace_onward_payments(data.read(TX), data.stats())
 
 
-def screen_by_acquaintance(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_by_acquaintance(spark: SparkSession, location: str) -> DataFrame:
     """Whether the parties of each incoming payment have dealt before, share a counterparty or are strangers."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     return neighbours.screen_by_acquaintance(data.read(TX_MESSAGES), data.read(TX))

@@ -1,53 +1,56 @@
-"""PageRank over the payment graph."""
+"""PageRank over the payment graph.
+
+What parties that never send hand on is spread evenly, like the restart, and so only scales the solution. The iteration
+therefore solves `mass = 1 + damping * received mass`, which needs no total between steps, and divides by the sum at the
+end.
+
+The error that is left after a run of steps is that run's change, carried on by all further runs. The solution is the
+first run's change, its `base`, carried on in the same way. So if no node has changed by more than some fraction of its
+base, no node is off by more than that fraction.
+"""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.graph.edges import directed_edges
-from paysieve.graph.iteration import Adjacency, own
+from paysieve.graph.edges import ENDS, directed_edges
+from paysieve.graph.iteration import Adjacency, by_receiver
+from paysieve.graph.numbering import Graph
+from paysieve.plans.joins import lookup
 from paysieve.plans.scratch import Scratch
 
-STEPS_PER_CHECK = 6
+# A run has as many steps as shrink the error to this fraction. Below one half, overshooting can't make it diverge.
+DECAY_PER_RUN = 0.4
 
 
 def payment_rank(tx: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
-    """Each party's PageRank `score`, with payment counts as weights, to a relative error of at most `tolerance`.
-
-    What parties that never send hand on is spread evenly, like the restart, and so only scales the solution. The
-    iteration therefore solves `mass = 1 + damping * received mass`, which needs no total between steps, and divides by
-    the sum at the end.
-    """
-    received = F.coalesce(F.sum(F.col("mass") * F.col("weight") / F.col("sent")), F.lit(0.0))
-    next_state = ((1 + damping * received).alias("mass"), own("sent"), own("checked_mass"))
-    measures = (
-        F.count("*"),
-        F.sum("mass"),
-        F.sum(F.when(F.col("sent").isNotNull(), F.col("mass"))),
-        F.max(F.abs(F.col("mass") / F.col("checked_mass") - 1)),
-    )
+    """Each party's PageRank `score`, with payment counts as weights, to a relative error of at most `tolerance`."""
+    steps = math.ceil(math.log(DECAY_PER_RUN, damping))
+    decay = damping**steps
+    change = F.col("mass") - F.col("start")
+    next_mass = (1 + F.coalesce(F.sum(F.col("mass") * F.col("share")), F.lit(0.0))).alias("mass")
+    # Each run starts a little beyond where the last one ended, which saves about a third of the runs.
+    next_start = F.col("mass") + change * decay / (2 - decay)
+
+    graph = Graph.of(directed_edges(tx))
+    state = graph.parties.selectExpr("node", "0D AS start", "CAST(NULL AS double) AS base")
     scratch = Scratch(tx.sparkSession)
-    with Adjacency(directed_edges(tx)) as graph:
-        state = graph.send(graph.nodes).groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("sent"))
-        mass = F.lit(1 / (1 - damping))
+    with Adjacency(_shares(graph.edges, damping)) as adjacency:
         while True:
-            state = state.withColumns({"mass": mass, "checked_mass": mass})
-            for _ in range(STEPS_PER_CHECK):
-                state = graph.gather(state).agg(*next_state)
-            state = scratch.advance(state)
-            parties, total, handed_on, change = state.agg(*measures).first()
-            if not parties or change * _walk_length_bound(parties, damping) / STEPS_PER_CHECK <= tolerance:
-                return state.select(F.col("node").alias("party_id"), (F.col("mass") / total).alias("score"))
-            # Rescale so that as much mass enters as leaves, which removes the slowest part of the error.
-            mass = F.col("mass") * (parties / (total - damping * handed_on))
-
-
-def _walk_length_bound(parties: int, damping: float) -> float:
-    """By how much the largest relative change per step must be multiplied to bound every score's relative error.
-
-    The change counts once for each step of the walks that bring a party its mass, and all walks beyond a logarithmic
-    length together bring less than any party has. Dividing by the sum adds the error of an average walk.
-    """
-    mean_walk = 1 / (1 - damping)
-    return math.log(parties * mean_walk, 1 / damping) + 2 * mean_walk
+            masses = state.selectExpr("node", "start AS mass")
+            for _ in range(steps):
+                masses = by_receiver(adjacency.send(masses)).agg(next_mass)
+            state = scratch.advance(state.join(masses, "node").withColumn("base", F.coalesce("base", "mass")))
+            total, total_change, mass_error = state.agg(
+                F.sum("mass"), F.sum(F.abs(change)), F.max(F.abs(change) / F.col("base"))
+            ).first()
+            if total is None or (1 + mass_error) * (1 + total_change / total * decay / (1 - decay)) <= 1 + tolerance:
+                return graph.identify(state.select("node", (F.col("mass") / total).alias("score")))
+            state = state.select("node", next_start.alias("start"), "base")
+
+
+def _shares(edges: DataFrame, damping: float) -> DataFrame:
+    """Each edge with the `share` of its sender's mass that arrives over it."""
+    totals = edges.groupBy("src").agg(F.sum("weight").alias("sent"))
+    return lookup(edges, totals, ["src"]).select(*ENDS, (damping * F.col("weight") / F.col("sent")).alias("share"))

@@ -7,36 +7,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import DAY, moment
-from paysieve.graph.edges import links, transfers
-from paysieve.graph.iteration import Adjacency, own, spread_minimum
-from paysieve.operators.stats import blacklisted_parties, with_blacklist_flag
-from paysieve.plans.scratch import Scratch
+from paysieve.graph.edges import ENDS, at_both_ends, both_ways, links, transfers
+from paysieve.graph.iteration import Adjacency, by_receiver, own, spread_minimum
+from paysieve.graph.numbering import Graph
+from paysieve.operators.stats import with_blacklist_flag
+from paysieve.plans.scratch import Scratch, measured
 
 EXPOSURE_STEPS_PER_WRITE = 5
 
 
 def blacklist_distance(tx: DataFrame, stats: DataFrame) -> DataFrame:
     """Each party's fewest `hops` to a blacklisted party, and the smallest such `nearest_id`; null if there is none."""
-    seeds = blacklisted_parties(stats).select(
-        F.col("party_id").alias("node"), F.struct(F.lit(0).alias("hops"), F.col("party_id").alias("nearest_id")).alias("way")
+    graph = Graph.of(links(tx))
+    listed = graph.parties.join(stats.where("blacklisted"), "party_id", "left_semi")
+    # All blacklisted parties set out together, so the first to reach a node are its nearest.
+    reached = spread_minimum(
+        both_ways(graph.edges).select(*ENDS),
+        listed.selectExpr("node", "0 AS hops", "node AS nearest"),
+        can_improve=F.isnull("hops"),
+        hops=F.coalesce(own("hops"), F.min("hops") + 1),
+        nearest=F.coalesce(own("nearest"), F.min("nearest")),
     )
-    with Adjacency(links(tx).drop("weight")) as graph:
-        seeds = graph.nodes.join(seeds, "node", "left")
-        reached = spread_minimum(graph, seeds, way=F.col("way").withField("hops", F.col("way.hops") + 1))
-    return reached.select(F.col("node").alias("party_id"), "way.*")
+    everyone = graph.parties.join(graph.identify(reached, "nearest", "nearest_id"), "node", "left")
+    return everyone.select("party_id", "hops", "nearest_id")
 
 
 def trace_onward_payments(tx: DataFrame, stats: DataFrame) -> DataFrame:
-    """Whom money from blacklisted senders could have reached by payments in time order: when first, and through whom."""
-    origins = stats.where((F.col("role") == "from") & F.col("blacklisted")).select(F.col("party_id").alias("node"))
+    """Whom money from blacklisted senders could have reached, forward in time: when first, and through whom."""
+    graph = Graph.of(transfers(tx))
+    origins = graph.parties.join(stats.where((F.col("role") == "from") & F.col("blacklisted")), "party_id", "left_semi")
     before_all_payments = moment(datetime.min) - F.lit(DAY)
-    start = F.struct(before_all_payments.alias("reached_at"), F.lit(None).cast("string").alias("via_party_id"))
-    onward = F.struct(F.col("tx_dt").alias("reached_at"), F.col("src").alias("via_party_id"))
-    with Adjacency(transfers(tx)) as graph:
-        reached = spread_minimum(
-            graph, origins.withColumn("trail", start), trail=F.when(F.col("tx_dt") > F.col("trail.reached_at"), onward)
-        )
-    return reached.select(F.col("node").alias("party_id"), "trail.*").dropna(subset="via_party_id")
+    paid_at, reached_at = F.col("tx_dt"), F.col("reached_at")
+    reached = spread_minimum(
+        graph.edges,
+        origins.select("node", before_all_payments.alias("reached_at")),
+        can_improve=reached_at.isNull() | (paid_at < reached_at),
+        reached_at=F.least(own("reached_at"), F.min(F.when(paid_at > reached_at, paid_at))),
+    )
+    last_steps = (
+        at_both_ends(graph.edges, reached, "reached_at")
+        .where((paid_at > F.col("src_reached_at")) & (paid_at == F.col("dst_reached_at")))
+        .groupBy(F.col("dst").alias("node"), paid_at.alias("reached_at"))
+        .agg(F.min("src").alias("via"))
+    )
+    return graph.identify(graph.identify(measured(last_steps), "via", "via_party_id"))
 
 
 def blacklist_exposure(tx: DataFrame, stats: DataFrame, decay: float = 0.5, tolerance: float = 1e-4) -> DataFrame:
@@ -48,17 +62,18 @@ def blacklist_exposure(tx: DataFrame, stats: DataFrame, decay: float = 0.5, tole
     steps = max(1, math.ceil(math.log(tolerance, decay)) - 1)
     mean_exposure = F.sum(F.col("exposure") * F.col("weight")) / F.sum("weight")
     next_state = (
-        own("blacklisted"),
+        own("blacklisted").alias("blacklisted"),
         F.coalesce(own("direct_share"), mean_exposure).alias("direct_share"),
         F.when(own("blacklisted"), 1.0).otherwise(decay * mean_exposure).alias("exposure"),
     )
+    graph = Graph.of(links(tx))
+    state = with_blacklist_flag(graph.parties, stats).selectExpr(
+        "node", "blacklisted", "CAST(NULL AS double) AS direct_share", "CAST(blacklisted AS double) AS exposure"
+    )
     scratch = Scratch(tx.sparkSession)
-    with Adjacency(links(tx)) as graph:
-        state = with_blacklist_flag(graph.nodes.toDF("party_id"), stats).selectExpr(
-            "party_id AS node", "blacklisted", "CAST(NULL AS double) AS direct_share", "double(blacklisted) AS exposure"
-        )
+    with Adjacency(both_ways(graph.edges).drop("forward")) as adjacency:
         for steps_left in reversed(range(steps)):
-            state = graph.gather(state).agg(*next_state)
+            state = by_receiver(adjacency.send(state)).agg(*next_state)
             if steps_left % EXPOSURE_STEPS_PER_WRITE == 0:
                 state = scratch.advance(state)
-    return state.withColumnRenamed("node", "party_id")
+    return graph.identify(state)

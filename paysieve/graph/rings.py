@@ -10,16 +10,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.functions.bits import single_bit
 from paysieve.functions.times import DAY, moment, slot_of
-from paysieve.graph.edges import both_ways, connectedness, transfers, with_degrees
+from paysieve.graph.edges import ENDS, transfers
+from paysieve.graph.numbering import Graph
 from paysieve.plans.joins import lookup, lookup_all
 from paysieve.plans.ordered import as_of, number_rows
 from paysieve.plans.scratch import Scratch, materialize
 
-TRIPLE = ["party_a", "party_b", "party_c"]
+TRIPLE = ["a", "b", "c"]
 
+# Times are counted in ticks, so that they can be negated to search forwards.
 _TICK = timedelta.resolution
-_EDGE = ["src", "dst"]
 _BEFORE, _AFTER = 1, -1
 
 
@@ -29,88 +31,130 @@ def payment_rings(tx: DataFrame, within: timedelta = DAY) -> DataFrame:
     `starts` counts the distinct times at which such a loop begins, and `first_start` is the earliest.
     """
     span = within // _TICK
-    a, b, c = map(F.col, TRIPLE)
-    ticks = transfers(tx).select(*_EDGE, slot_of("tx_dt", _TICK).alias("tick"))
+    graph = Graph.of(transfers(tx).select(*ENDS, slot_of("tx_dt", _TICK).alias("tick")))
     with Scratch(tx.sparkSession) as scratch:
-        moves = scratch.keep(number_rows(ticks, _EDGE, ["tick"], "rank"))
-
-        def nearest(rows: DataFrame, src: Column, dst: Column, side: Column | int, tick: Column) -> DataFrame:
-            """Add `move`: the transfer from src to dst that is nearest to the tick, strictly on the given side of it."""
-            rows = scratch.keep(rows.withColumns({"src": src, "dst": dst, "side": F.lit(side)}))
-            wanted = lookup(moves, rows.select(*_EDGE, "side").distinct(), _EDGE, "inner")
-            events = wanted.select(*_EDGE, "side", (F.col("side") * F.col("tick")).alias("order"), "tick", "rank")
-            return as_of(rows, events, [*_EDGE, "side"], F.col("side") * tick, "move", inclusive=False)
-
-        # Any loop can be rerouted through the middle payment that is nearest to its payment on the quietest side.
-        leg, tick, found = F.col("leg"), F.col("tick"), F.col("move.tick")
-        anchors = lookup(moves, scratch.keep(_quietest_sides(moves)), _EDGE, "inner").select(*TRIPLE, "leg", "tick")
-        middles = (
-            nearest(anchors, b, c, F.when(leg == 0, _AFTER).otherwise(_BEFORE), tick + (leg == 1).cast("int"))
-            .where(F.abs(found - tick) < span)
-            .select(*TRIPLE, found.alias("middle"))
-        )
-        closed = (
-            nearest(middles, c, a, _AFTER, F.col("middle"))
-            .select(*TRIPLE, "middle", (found - span).alias("earliest"))
-            .where(F.col("earliest") < F.col("middle"))
-        )
-        # The starts that a middle payment serves are the payments from A to B between these two bounds.
-        bounds = closed.withColumn("bound", F.explode(F.lit([_AFTER, _BEFORE])))
-        is_lower = F.col("bound") == _AFTER
-        ranges = (
-            nearest(bounds, a, b, F.col("bound"), F.when(is_lower, F.col("earliest") - 1).otherwise(F.col("middle")))
-            .groupBy(*TRIPLE, "middle")
-            .agg(
-                F.min(F.when(is_lower, found)).alias("first_tick"),
-                F.min(F.when(is_lower, F.col("move.rank"))).alias("first_rank"),
-                F.max(F.when(~is_lower, F.col("move.rank"))).alias("last_rank"),
-            )
-        )
-        return _count_starts(materialize(ranges.where(F.col("first_rank") <= F.col("last_rank"))))
+        triangles = scratch.keep(_timely_triangles(graph, span, scratch))
+        moves = _Moves(graph.edges, triangles, scratch)
+        middles = _middle_payments(triangles, moves, span)
+        rings = materialize(_count_starts(scratch.keep(_start_ranges(middles, moves, span))))
+    for corner in TRIPLE:
+        rings = graph.identify(rings, corner, f"party_{corner}")
+    return rings
 
 
 def directed_triangles(edges: DataFrame) -> DataFrame:
-    """Each cycle `src` to `dst` to `top` to `src` once, with the `weights` of its edges in that order.
+    """Each cycle `src` to `dst` to `top` to `src` once, from distinct edges that have a `minor` and a `major` end.
 
     `top` is its most connected node. A node lists only its neighbours that are more connected than itself, of which
-    there are at most the square root of twice the edges, however large a hub is (Schank and Wagner, 2005).
+    there are at most the square root of the sum of all degrees, however large a hub is (Schank and Wagner, 2005).
     """
-    rises = connectedness("src") < connectedness("dst")
-    lower, upper = (F.when(rises, F.col(one)).otherwise(F.col(other)) for one, other in (_EDGE, reversed(_EDGE)))
-    uphill = with_degrees(edges, both_ways(edges)).groupBy(lower.alias("node")).agg(
-        F.collect_list(F.when(rises, upper)).alias("pays"), F.collect_list(F.when(~rises, upper)).alias("paid_by")
+    rises = F.col("src") == F.col("minor")
+    uphill = edges.groupBy("minor").agg(
+        F.collect_list(F.when(rises, F.col("major"))).alias("pays"),
+        F.collect_list(F.when(~rises, F.col("major"))).alias("paid_by"),
     )
     listed = lookup_all(
-        edges, (uphill.selectExpr("node AS dst", "pays"), ["dst"]), (uphill.selectExpr("node AS src", "paid_by"), ["src"])
+        edges.drop("minor", "major"),
+        (uphill.selectExpr("minor AS dst", "pays"), ["dst"]),
+        (uphill.selectExpr("minor AS src", "paid_by"), ["src"]),
+    )
+    return listed.withColumn("top", F.explode(F.array_intersect("pays", "paid_by"))).drop("pays", "paid_by")
+
+
+def _timely_triangles(graph: Graph, span: int, scratch: Scratch) -> DataFrame:
+    """The triangles whose sides may all have been used within one span, with their `corners` and `weights` in order.
+
+    A loop lies within two consecutive spans. Each edge has a 64-bit `calendar` that marks, modulo 64, the pairs of
+    spans in which it was used, so a triangle whose calendars share no bit has no loop.
+    """
+    slot = F.call_function("div", F.col("tick"), F.lit(span))
+    calendar = F.bit_or(single_bit(slot).bitwiseOR(single_bit(slot + 1)))
+    edges = graph.edges.groupBy(*ENDS).agg(F.struct(F.count("*").alias("weight"), calendar.alias("calendar")))
+    edges = scratch.keep(edges.toDF(*ENDS, "first"))
+    sides = lookup_all(
+        scratch.keep(directed_triangles(scratch.keep(graph.by_degree(edges)))),
+        (edges.toDF("dst", "top", "second"), ["dst", "top"]),
+        (edges.toDF("top", "src", "third"), ["top", "src"]),
     )
-    cycles = materialize(listed.select(*edges.columns, F.explode(F.array_intersect("pays", "paid_by")).alias("top")))
-    weighted = lookup_all(
-        cycles, (edges.toDF("dst", "top", "second"), ["dst", "top"]), (edges.toDF("top", "src", "third"), ["top", "src"])
+    return sides.where("first.calendar & second.calendar & third.calendar != 0").select(
+        F.array(*ENDS, "top").alias("corners"),
+        F.array("first.weight", "second.weight", "third.weight").alias("weights"),
     )
-    return weighted.select(*_EDGE, "top", F.array("weight", "second", "third").alias("weights"))
 
 
-def _quietest_sides(moves: DataFrame) -> DataFrame:
-    """Each triangle in its three rotations, with the edge that has the fewest transfers and which `leg` of it that is."""
-    triangles = directed_triangles(moves.groupBy(*_EDGE).agg(F.count("*").alias("weight")))
-    quietest = (F.array_position("weights", F.array_min("weights")) - 1).cast("int")
+def _corner(index: Column) -> Column:
+    return F.col("corners")[index % 3]
+
+
+def _side(index: Column) -> tuple[Column, Column]:
+    return _corner(index).alias("src"), _corner(index + 1).alias("dst")
+
 
-    def corner(index: Column) -> Column:
-        return F.array("src", "dst", "top")[index % 3]
+def _rotations(triangles: DataFrame) -> DataFrame:
+    """Each triangle three times, with the index of the corner that pays `first`."""
+    return triangles.withColumn("first", F.explode(F.lit([0, 1, 2])))
 
-    first = F.col("first")
-    return triangles.withColumn("first", F.explode(F.lit([0, 1, 2]))).select(
-        *(corner(first + offset).alias(name) for offset, name in enumerate(TRIPLE)),
-        corner(quietest).alias("src"),
-        corner(quietest + 1).alias("dst"),
+
+class _Moves:
+    """The transfers along the sides of the triangles, each with its `rank` among those of its edge."""
+
+    def __init__(self, all_transfers: DataFrame, triangles: DataFrame, scratch: Scratch):
+        sides = scratch.keep(_rotations(triangles).select(*_side(F.col("first"))).distinct())
+        on_sides = scratch.keep(lookup(all_transfers, sides, ENDS, "left_semi"))
+        self.rows = scratch.keep(number_rows(on_sides, ENDS, ["tick"], "rank"))
+        self._scratch = scratch
+
+    def nearest(self, rows: DataFrame, src: str, dst: str, way: Column, tick: Column) -> DataFrame:
+        """Add `move`: the transfer from `src` to `dst` that is nearest to the tick, strictly before or after it."""
+        rows = self._scratch.keep(rows.withColumns({"src": F.col(src), "dst": F.col(dst), "way": way}))
+        wanted = lookup(self.rows, rows.select(*ENDS, "way").distinct(), ENDS, "inner")
+        events = wanted.select(*ENDS, "way", (F.col("way") * F.col("tick")).alias("order"), "tick", "rank")
+        return as_of(rows, events, [*ENDS, "way"], F.col("way") * tick, "move", inclusive=False)
+
+
+def _middle_payments(triangles: DataFrame, moves: _Moves, span: int) -> DataFrame:
+    """For each triple, the ticks of enough payments from B to C that every loop can go through one as its `middle`.
+
+    A loop stays one if it is rerouted through the middle payment that is nearest to its payment on the quietest side.
+    """
+    first, leg, tick = F.col("first"), F.col("leg"), F.col("tick")
+    quietest = (F.array_position("weights", F.array_min("weights")) - 1).cast("int")
+    triples = _rotations(triangles).select(
+        *(_corner(first + offset).alias(name) for offset, name in enumerate(TRIPLE)),
+        *_side(quietest),
         F.pmod(quietest - first, F.lit(3)).alias("leg"),
     )
+    anchors = lookup(moves.rows, triples, ENDS, "inner").select(*TRIPLE, "leg", "tick")
+    # A payment on the middle leg finds itself by looking back from the tick after it.
+    way = F.when(leg == 0, _AFTER).otherwise(_BEFORE)
+    nearest = moves.nearest(anchors, "b", "c", way, F.when(leg == 1, tick + 1).otherwise(tick))
+    return nearest.where(F.abs(F.col("move.tick") - tick) < span).select(*TRIPLE, F.col("move.tick").alias("middle"))
+
+
+def _start_ranges(middles: DataFrame, moves: _Moves, span: int) -> DataFrame:
+    """For each middle payment, the ranks of the payments from A to B that start a loop through it."""
+    middle, earliest, found, rank = F.col("middle"), F.col("earliest"), F.col("move.tick"), F.col("move.rank")
+    closed = moves.nearest(middles, "c", "a", F.lit(_AFTER), middle).select(
+        *TRIPLE, middle, (found - span).alias("earliest")
+    )
+    bounds = closed.where(earliest < middle).withColumn("bound", F.explode(F.lit([_AFTER, _BEFORE])))
+    is_lower = F.col("bound") == _AFTER
+    return (
+        moves.nearest(bounds, "a", "b", F.col("bound"), F.when(is_lower, earliest - 1).otherwise(middle))
+        .groupBy(*TRIPLE, middle)
+        .agg(
+            F.min(F.when(is_lower, found)).alias("first_tick"),
+            F.min(F.when(is_lower, rank)).alias("first_rank"),
+            F.max(F.when(~is_lower, rank)).alias("last_rank"),
+        )
+        .where(F.col("first_rank") <= F.col("last_rank"))
+    )
 
 
 def _count_starts(ranges: DataFrame) -> DataFrame:
-    """The size of the union of each triple's ranges. Both ends of a range rise with `middle`, so only neighbours overlap."""
-    chained = as_of(ranges, ranges.select(*TRIPLE, "middle", "last_rank"), TRIPLE, F.col("middle"), "previous", inclusive=False)
+    """The size of the union of each triple's ranges. Their ends rise with `middle`, so one look back will do."""
+    ends = ranges.select(*TRIPLE, "middle", "last_rank")
+    chained = as_of(ranges, ends, TRIPLE, F.col("middle"), "previous", inclusive=False)
     new_starts = F.col("last_rank") - F.greatest(F.col("first_rank") - 1, "previous.last_rank")
-    return chained.groupBy(*TRIPLE).agg(
-        (moment(datetime.min) + F.min("first_tick") * F.lit(_TICK)).alias("first_start"), F.sum(new_starts).alias("starts")
-    )
+    first_start = moment(datetime.min) + F.min("first_tick") * F.lit(_TICK)
+    return chained.groupBy(*TRIPLE).agg(first_start.alias("first_start"), F.sum(new_starts).alias("starts"))

@@ -6,19 +6,19 @@ successor judges the same window against the same stats.
 
 import logging
 from dataclasses import dataclass, replace
-from datetime import datetime, time, timedelta
-from functools import partial
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.rules import Rules
-from paysieve.functions.times import DAY, moment, utc_now
+from paysieve.functions.times import moment, utc_now
+from paysieve.jobs.parties import replace_stats
 from paysieve.operators.registry import register_parties
 from paysieve.operators.stats import apply_rules
-from paysieve.operators.windows import Windows, latest_payment_time, next_window
+from paysieve.operators.windows import Windowing, Windows, latest_payment_time, next_window
 from paysieve.plans.parallel import in_parallel
-from paysieve.sources.tables import JUDGED_UNTIL, OPS_BATCH, OPS_DATA, PARTY, ROLES, STATS, TX, of_role, stack_roles
+from paysieve.sources.tables import JUDGED_UNTIL, OPS_BATCH, OPS_DATA, PARTY, TX
 from paysieve.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,21 +32,21 @@ class BatchRun:
     standings: DataFrame
 
 
-def run_next_window(warehouse: Warehouse, rules: Rules = Rules(), length: timedelta = DAY) -> BatchRun:
+def run_next_window(warehouse: Warehouse, rules: Rules = Rules(), windowing: Windowing = Windowing()) -> BatchRun:
     """Judge the window after the last completed one, whether or not its payments have all arrived."""
     with warehouse.transaction() as txn:
-        return _judge(txn, txn.stats(), next_window(txn.read(OPS_BATCH), length), rules)
+        return _judge(txn, txn.stats(), next_window(txn.read(OPS_BATCH), windowing), rules)
 
 
 def catch_up(
-    warehouse: Warehouse, rules: Rules = Rules(), length: timedelta = DAY, most_windows: int | None = None
+    warehouse: Warehouse, rules: Rules = Rules(), windowing: Windowing = Windowing(), most_windows: int | None = None
 ) -> Windows:
     """Judge the pending windows that the stored payments have passed, and return them.
 
     They are all judged in one pass. `most_windows` limits how much work a failure can lose; the next call goes on.
     """
     with warehouse.transaction() as txn:
-        windows = ready_windows(txn, length)
+        windows = ready_windows(txn, windowing)
         if most_windows is not None:
             windows = replace(windows, count=min(windows.count, most_windows))
         if windows.count > 0:
@@ -54,41 +54,40 @@ def catch_up(
     return windows
 
 
-def backfill(warehouse: Warehouse, rules: Rules = Rules()) -> BatchRun:
+def backfill(warehouse: Warehouse, rules: Rules = Rules(), windowing: Windowing = Windowing()) -> BatchRun:
     """Rebuild the stats from nothing out of all stored days, and log them so that the batch continues afterwards."""
     with warehouse.transaction() as txn:
-        return judge_history(txn, rules)
+        return judge_history(txn, rules, windowing)
 
 
-def judge_history(txn: Transaction, rules: Rules) -> BatchRun:
-    """`backfill` as part of a larger transaction."""
+def judge_history(txn: Transaction, rules: Rules, windowing: Windowing = Windowing()) -> BatchRun:
+    """`backfill` as part of a larger transaction. Its first window starts at the midnight before the first payment."""
     first, last = txn.read(TX).agg(F.min("tx_dt"), F.max("tx_dt")).first()
-    first_day = datetime.combine(first or utc_now(), time.min)
-    days = Windows(first_day, DAY, (last - first_day).days + 1 if last else 0)
-    return _judge(txn, txn.stats().limit(0), days, rules)
+    passed = Windows(datetime.combine(first or utc_now(), time.min), windowing).ending_by(last)
+    return _judge(txn, txn.stats().limit(0), passed.and_next() if last else passed, rules)
 
 
-def update_registry(warehouse: Warehouse, length: timedelta = DAY) -> DataFrame:
+def update_registry(warehouse: Warehouse, windowing: Windowing = Windowing()) -> DataFrame:
     """Register the next window's parties without judging them. Returns the registry with each row's `action`."""
     with warehouse.transaction() as txn:
-        return _register(txn, next_window(txn.read(OPS_BATCH), length))
+        return _register(txn, next_window(txn.read(OPS_BATCH), windowing))
 
 
-def ready_windows(tables: Snapshot, length: timedelta = DAY) -> Windows:
+def ready_windows(tables: Snapshot, windowing: Windowing = Windowing()) -> Windows:
     """The pending windows that end at or before the latest stored payment."""
-    pending = next_window(tables.read(OPS_BATCH), length)
+    pending = next_window(tables.read(OPS_BATCH), windowing)
     return pending.ending_by(latest_payment_time(tables.read(TX, since=pending.start)))
 
 
-def announce_ready_windows(warehouse: Warehouse, length: timedelta = DAY) -> DataFrame:
+def announce_ready_windows(warehouse: Warehouse, windowing: Windowing = Windowing()) -> DataFrame:
     """Record the ready windows in `ops_data` for a scheduler to see.
 
     Returns them and the window that is still filling, each with its `tx_cnt` and whether it is `ready`.
     """
     with warehouse.transaction() as txn:
-        ready = ready_windows(txn, length)
+        ready = ready_windows(txn, windowing)
         _note_windows(txn, ready, processed=False)
-    pending = replace(ready, count=ready.count + 1)
+    pending = ready.and_next()
     counts = pending.assign(txn.read(TX, since=pending.start)).groupBy("window").agg(F.count("*").alias("tx_cnt"))
     return (
         pending.rows(warehouse.spark)
@@ -99,25 +98,22 @@ def announce_ready_windows(warehouse: Warehouse, length: timedelta = DAY) -> Dat
 
 
 def _judge(txn: Transaction, stats: DataFrame, windows: Windows, rules: Rules) -> BatchRun:
-    started = utc_now()
-    standings = apply_rules(stats, txn.read(TX, windows.start, windows.end), windows, rules)
-    _, *written = in_parallel(
+    standings, _ = in_parallel(
         txn.spark,
-        partial(_register, txn, windows),
-        *(partial(txn.replace, STATS[role], of_role(standings, role)) for role in ROLES),
+        lambda: replace_stats(txn, apply_rules(stats, txn.read(TX, windows.start, windows.end), windows, rules)),
+        lambda: _register(txn, windows),
     )
     if txn.segments(OPS_DATA):
         _note_windows(txn, windows, processed=True)
-    entries = {"id": F.uuid(), "process_start_dt": moment(started), "process_end_dt": moment(utc_now())}
+    entries = {"id": F.uuid(), "process_start_dt": moment(txn.began_at), "process_end_dt": moment(utc_now())}
     txn.append(OPS_BATCH, windows.rows(txn.spark).drop("window").withColumns(entries))
     txn.mark(JUDGED_UNTIL, windows.end.isoformat() if windows.count else None)
     log.info("judged %d window(s) from %s to %s", windows.count, windows.start, windows.end)
-    return BatchRun(windows, stack_roles(dict(zip(ROLES, written, strict=True))))
+    return BatchRun(windows, standings)
 
 
 def _register(txn: Transaction, windows: Windows) -> DataFrame:
-    payments = windows.assign(txn.read(TX, windows.start, windows.end))
-    return txn.replace(PARTY, register_parties(txn.read(PARTY), payments))
+    return txn.replace(PARTY, register_parties(txn.read(PARTY), txn.read(TX, windows.start, windows.end), windows))
 
 
 def _note_windows(txn: Transaction, windows: Windows, processed: bool) -> None:

@@ -1,9 +1,10 @@
-"""Bringing payment files in: through the topic, or straight into the transaction table."""
+"""Bringing data in: payment files through the topic or straight into the transactions, and whole tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.text import wrap_line
@@ -15,7 +16,7 @@ from paysieve.plans.parallel import in_parallel
 from paysieve.sources.payment_files import read_payment_files
 from paysieve.sources.tables import TX, TX_ERROR, Table
 from paysieve.sources.topic import Topic
-from paysieve.sources.warehouse import Warehouse
+from paysieve.sources.warehouse import Warehouse, in_even_files
 
 log = logging.getLogger(__name__)
 
@@ -58,3 +59,10 @@ def bulk_load(warehouse: Warehouse, paths: Sequence[str]) -> LoadReport:
         )
     log.info("from %d new files, loaded %d lines and rejected %d", *counts)
     return LoadReport(*counts)
+
+
+def import_tables(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> None:
+    """Replace tables by copies of the given rows. Unlike attached transactions, imported ones are readable by day."""
+    with warehouse.transaction() as txn:
+        for table, rows in tables.items():
+            txn.replace(table, in_even_files(table, rows))

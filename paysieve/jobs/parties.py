@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 
 from paysieve.operators.stats import blacklisted_parties, edit_applies, merge_edits
 from paysieve.plans.parallel import in_parallel
-from paysieve.sources.tables import PARTY, PARTY_BLACKLISTED, ROLES, STATS, of_role, stack_roles
-from paysieve.sources.warehouse import Warehouse
+from paysieve.sources.tables import PARTY, PARTY_BLACKLISTED, ROLES, STATS, STATS_EDITS, Table, of_role, stack_roles
+from paysieve.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
+MERGED_EDITS = Table("merged_edits", STATS_EDITS.schema)
+
 
 class EditReport(NamedTuple):
     """The merged stats with each row's `action`, and the number of edits that had an unknown role or set nothing."""
@@ -21,20 +23,35 @@ class EditReport(NamedTuple):
     ignored: int
 
 
-def apply_edits(warehouse: Warehouse, edits: DataFrame) -> EditReport:
-    """Merge operators' holds, releases and limits into both stats tables."""
+def replace_stats(txn: Transaction, stats: DataFrame) -> DataFrame:
+    """Write both stats tables from the rows of both roles, and return those rows as written."""
+    written = in_parallel(txn.spark, *(partial(txn.replace, STATS[role], of_role(stats, role)) for role in ROLES))
+    return stack_roles(lambda role: written[ROLES.index(role)])
+
+
+def submit_edits(warehouse: Warehouse, edits: DataFrame) -> None:
+    """Add operators' holds, releases and limits to the pending edits."""
+    with warehouse.transaction() as txn:
+        txn.append(STATS_EDITS, edits)
+
+
+def apply_edits(warehouse: Warehouse) -> EditReport:
+    """Merge the pending edits into both stats tables, and move them to the merged ones."""
     with warehouse.transaction() as txn:
-        merged = merge_edits(txn.stats(), edits)
-        ignored, *written = in_parallel(
-            warehouse.spark,
-            edits.where(~edit_applies()).count,
-            *(partial(txn.replace, STATS[role], of_role(merged, role)) for role in ROLES),
+        pending = txn.read(STATS_EDITS)
+        txn.discard(STATS_EDITS)
+        stats, ignored, _ = in_parallel(
+            txn.spark,
+            partial(replace_stats, txn, merge_edits(txn.stats(), pending, txn.read(MERGED_EDITS))),
+            pending.where(~edit_applies()).count,
+            partial(txn.append, MERGED_EDITS, pending),
         )
     log.info("merged the edits and ignored %d", ignored)
-    return EditReport(stack_roles(dict(zip(ROLES, written, strict=True))), ignored)
+    return EditReport(stats, ignored)
 
 
 def refresh_blacklist(warehouse: Warehouse) -> DataFrame:
     """Rebuild the short table of parties that are blacklisted in either role, with their names, and return it."""
     with warehouse.transaction() as txn:
-        return txn.replace(PARTY_BLACKLISTED, blacklisted_parties(txn.stats()).join(txn.read(PARTY), "party_id", "left"))
+        named = blacklisted_parties(txn.stats()).join(txn.read(PARTY), "party_id", "left")
+        return txn.replace(PARTY_BLACKLISTED, named)

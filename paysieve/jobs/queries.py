@@ -1,4 +1,4 @@
-"""Each batch job, run on a working copy of a data folder. The result is what the job wrote, read back."""
+"""Each batch job, run on a working copy of the tables at a location. The result is what the job wrote, read back."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from paysieve.functions.rules import Reentry, Rules, rule_name
 from paysieve.functions.text import ENVELOPE_FIELDS, PAYMENT_FIELDS, SEPARATOR
 from paysieve.functions.times import day_of
-from paysieve.jobs import daily, ingest, parties, transactions
-from paysieve.jobs.cold_start import cold_start
-from paysieve.jobs.reset import reset
+from paysieve.jobs import daily, ingest, parties, startup, transactions
 from paysieve.operators.activity import PARTY_KEY
 from paysieve.operators.cleaning import expires_at
 from paysieve.operators.stats import STANDING_COLUMNS
+from paysieve.operators.windows import Windowing
 from paysieve.plans.scratch import scratch_folder
 from paysieve.sources.payment_files import unpack_archive
 from paysieve.sources.tables import (
@@ -26,79 +25,92 @@ from paysieve.sources.tables import (
     TX_DENIED,
     TX_ERROR,
     TX_LINES,
-    DataFolder,
     Table,
 )
 from paysieve.sources.topic import FolderTopic
-from paysieve.sources.warehouse import Warehouse
+from paysieve.sources.warehouse import Warehouse, open_tables
 
 _BATCH_TABLES = (OPS_BATCH, TX, PARTY, *STATS.values())
 _STICKY = Rules(reentry=Reentry.STICKY)
 
 
-def replay_files_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_files_to_topic(spark: SparkSession, location: str) -> DataFrame:
     """Publish the payment files to a new topic, and return its messages with their source, send time and line."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
-    ingest.publish_files(topic, ingest.DEFAULT_SOURCE, _payment_files(spark, data_dir))
+    ingest.publish_files(topic, ingest.DEFAULT_SOURCE, _payment_files(spark, location))
     names = (*ENVELOPE_FIELDS, "line")
     fields = F.split("payload", SEPARATOR, len(names))
     return topic.read().select(*(fields[index].alias(name) for index, name in enumerate(names)), "payload")
 
 
-def bulk_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def bulk_load_files(spark: SparkSession, location: str) -> DataFrame:
     """Load the payment files without the topic, and account for every line as a payment or as a rejection."""
-    warehouse = _working_copy(spark, data_dir)
-    ingest.bulk_load(warehouse, _payment_files(spark, data_dir))
+    warehouse = _working_copy(spark, location)
+    ingest.bulk_load(warehouse, _payment_files(spark, location))
     loaded = warehouse.read(TX).select("file_name", F.lit("loaded").alias("outcome"), *PAYMENT_FIELDS)
     refused = warehouse.read(TX_ERROR).selectExpr("file_name", "reason AS outcome", "payload AS rejected_line")
     return loaded.unionByName(refused, allowMissingColumns=True)
 
 
-def files_to_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def files_to_blacklist(spark: SparkSession, location: str) -> DataFrame:
     """Start from empty tables and the payment files, and return the parties that are blacklisted at the end."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
-    return cold_start(_working_copy(spark, data_dir), topic, _payment_files(spark, data_dir))
+    return startup.cold_start(_working_copy(spark, location), topic, _payment_files(spark, location))
 
 
-def batch_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_daily_stats(spark: SparkSession, location: str) -> DataFrame:
     """Both stats tables after the next daily batch."""
-    warehouse = _working_copy(spark, data_dir, *_BATCH_TABLES)
+    warehouse = _working_copy(spark, location, *_BATCH_TABLES)
     daily.run_next_window(warehouse)
     return warehouse.stats()
 
 
-def batch_stats_sticky(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_stats_sticky(spark: SparkSession, location: str) -> DataFrame:
     """Both stats tables after a daily batch that leaves blacklisted parties alone."""
-    warehouse = _working_copy(spark, data_dir, OPS_BATCH, TX, *STATS.values())
+    warehouse = _working_copy(spark, location, OPS_BATCH, TX, *STATS.values())
     daily.run_next_window(warehouse, _STICKY)
     return warehouse.stats().drop("reason")
 
 
-def batch_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_stats_sequential(spark: SparkSession, location: str) -> DataFrame:
+    """Both stats tables after a daily batch that at once judges anew each party that breaks a rule."""
+    warehouse = _working_copy(spark, location, *_BATCH_TABLES)
+    daily.run_next_window(warehouse, Rules(reentry=Reentry.SEQUENTIAL))
+    return warehouse.stats().drop("reason")
+
+
+def batch_stats_with_midnight(spark: SparkSession, location: str) -> DataFrame:
+    """Both stats tables after a daily batch that also counts the payments made exactly at its window's start."""
+    warehouse = _working_copy(spark, location, *_BATCH_TABLES)
+    daily.run_next_window(warehouse, windowing=Windowing(include_start=True))
+    return warehouse.stats().drop("reason")
+
+
+def batch_catch_up(spark: SparkSession, location: str) -> DataFrame:
     """Both stats tables after every pending window that the stored payments have passed."""
-    warehouse = _working_copy(spark, data_dir, *_BATCH_TABLES)
+    warehouse = _working_copy(spark, location, *_BATCH_TABLES)
     daily.catch_up(warehouse)
     return warehouse.stats().drop("reason")
 
 
-def batch_party_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_party_registry(spark: SparkSession, location: str) -> DataFrame:
     """The registry with the next window's parties, each marked as inserted, updated or kept."""
-    return daily.update_registry(_working_copy(spark, data_dir, OPS_BATCH, TX, PARTY))
+    return daily.update_registry(_working_copy(spark, location, OPS_BATCH, TX, PARTY))
 
 
-def window_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_readiness(spark: SparkSession, location: str) -> DataFrame:
     """The pending windows, their sizes, and whether the stored payments have passed them."""
-    return daily.announce_ready_windows(_working_copy(spark, data_dir, OPS_BATCH, TX))
+    return daily.announce_ready_windows(_working_copy(spark, location, OPS_BATCH, TX))
 
 
-def backfill_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_stats(spark: SparkSession, location: str) -> DataFrame:
     """Both stats tables as daily batches over the whole history would leave them."""
-    return daily.backfill(_working_copy(spark, data_dir, TX)).standings.select(*PARTY_KEY, *STANDING_COLUMNS)
+    return daily.backfill(_working_copy(spark, location, TX)).standings.select(*PARTY_KEY, *STANDING_COLUMNS)
 
 
-def backfill_stats_sticky(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_stats_sticky(spark: SparkSession, location: str) -> DataFrame:
     """The stats rebuilt with permanent blacklisting, with the day and the rule that caught each party."""
-    return daily.backfill(_working_copy(spark, data_dir, TX), _STICKY).standings.select(
+    return daily.backfill(_working_copy(spark, location, TX), _STICKY).standings.select(
         *PARTY_KEY,
         day_of("window_start").alias("state_day"),
         "last_cnt",
@@ -108,20 +120,19 @@ def backfill_stats_sticky(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_stats_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_stats_edits(spark: SparkSession, location: str) -> DataFrame:
     """Both stats tables with the operators' edits merged in."""
-    edits = DataFolder(spark, data_dir).read(STATS_EDITS)
-    return parties.apply_edits(_working_copy(spark, data_dir, *STATS.values()), edits).stats
+    return parties.apply_edits(_working_copy(spark, location, STATS_EDITS, *STATS.values())).stats
 
 
-def party_blacklisted_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_blacklisted_table(spark: SparkSession, location: str) -> DataFrame:
     """The parties that are blacklisted in either role, with their names."""
-    return parties.refresh_blacklist(_working_copy(spark, data_dir, PARTY, *STATS.values()))
+    return parties.refresh_blacklist(_working_copy(spark, location, PARTY, *STATS.values()))
 
 
-def split_and_sort_tx(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_and_sort_tx(spark: SparkSession, location: str) -> DataFrame:
     """The approved and denied tables, with each row's place in its table."""
-    warehouse = _working_copy(spark, data_dir, TX)
+    warehouse = _working_copy(spark, location, TX)
     transactions.split_by_decision(warehouse)
     approved, denied = (
         transactions.with_stored_position(warehouse.read(table)).withColumn("target", F.lit(table.name))
@@ -131,32 +142,34 @@ def split_and_sort_tx(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("tx_id", "target", "position", *PAYMENT_FIELDS, "reason")
 
 
-def expire_tx(spark: SparkSession, data_dir: str) -> DataFrame:
+def expire_tx(spark: SparkSession, location: str) -> DataFrame:
     """The transactions that survive a purge at the time of the last write."""
-    warehouse = _working_copy(spark, data_dir, TX)
+    warehouse = _working_copy(spark, location, TX)
     transactions.expire(warehouse, now=warehouse.read(TX).agg(F.max("written_at")).first()[0])
     return warehouse.read(TX).select("tx_id", "tx_dt", "reason", "written_at", expires_at().alias("expires_at"))
 
 
-def dedup_stored_tx(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_stored_tx(spark: SparkSession, location: str) -> DataFrame:
     """The first write of each payment, with how often it was stored and whether the decisions disagreed."""
-    kept = transactions.deduplicate(_working_copy(spark, data_dir, TX))
+    kept = transactions.deduplicate(_working_copy(spark, location, TX))
     return kept.select("tx_id", "tx_dt", "from_party_id", "to_party_id", "denied", "copies", "conflicting")
 
 
-def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def reset_and_reload(spark: SparkSession, location: str) -> DataFrame:
     """Everything that the transactions, the batch log and the counters hold after a reset."""
     tables = (OPS_BATCH, OPS_TX_CNT, TX)
-    warehouse = _working_copy(spark, data_dir, *tables)
-    reset(warehouse, DataFolder(spark, data_dir).read(INIT_LINES))
-    batches, counters, tx = (warehouse.read(table).select(F.lit(table.name).alias("table_name"), "*") for table in tables)
+    warehouse = _working_copy(spark, location, *tables)
+    startup.reset(warehouse, open_tables(spark, location).read(INIT_LINES))
+    batches, counters, tx = (
+        warehouse.read(table).select(F.lit(table.name).alias("table_name"), "*") for table in tables
+    )
     held = batches.unionByName(counters, allowMissingColumns=True)
     return held.unionByName(tx.select("table_name", F.col("tx_id").alias("id")), allowMissingColumns=True)
 
 
-def _working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-    return Warehouse.working_copy(DataFolder(spark, data_dir), *tables)
+def _working_copy(spark: SparkSession, location: str, *tables: Table) -> Warehouse:
+    return Warehouse.working_copy(open_tables(spark, location), *tables)
 
 
-def _payment_files(spark: SparkSession, data_dir: str) -> list[str]:
-    return unpack_archive(DataFolder(spark, data_dir).read(TX_LINES), scratch_folder(spark, "files"))
+def _payment_files(spark: SparkSession, location: str) -> list[str]:
+    return unpack_archive(open_tables(spark, location).read(TX_LINES), scratch_folder(spark, "files"))

@@ -28,7 +28,7 @@ _STATS_AFTER_BATCHES = f"""{STORED_PAYMENTS}, {SIGHTINGS}, {BOTH_STATS},
 counts AS (
     SELECT role, party_id, date_diff('microsecond', opens, tx_dt) // 86400000000 AS step, count(*) AS n
     FROM sightings, next_window, settings
-    WHERE tx_dt > opens AND date_diff('microsecond', opens, tx_dt) % 86400000000 <> 0 AND step < windows
+    WHERE tx_dt >= opens AND (midnight OR date_diff('microsecond', opens, tx_dt) % 86400000000 <> 0) AND step < windows
     GROUP BY ALL),
 states AS (
     SELECT 0 AS step, role, party_id, last_cnt::bigint AS last_cnt, max_cnt::bigint AS max_cnt, chg_limit, max_limit,
@@ -46,16 +46,30 @@ SELECT states.* EXCLUDE (step) FROM states, settings WHERE step = windows
 """
 
 STATS_AFTER_NEXT_BATCH = f"""
-WITH RECURSIVE {NEXT_WINDOW}, settings AS (SELECT 1 AS windows, false AS sticky), {_STATS_AFTER_BATCHES}"""
+WITH RECURSIVE {NEXT_WINDOW}, settings(windows, sticky, midnight) AS (SELECT 1, false, false), {_STATS_AFTER_BATCHES}"""
 
 STATS_AFTER_STICKY_BATCH = f"""
-WITH RECURSIVE {NEXT_WINDOW}, settings AS (SELECT 1 AS windows, true AS sticky), {_STATS_AFTER_BATCHES}"""
+WITH RECURSIVE {NEXT_WINDOW}, settings(windows, sticky, midnight) AS (SELECT 1, true, false), {_STATS_AFTER_BATCHES}"""
+
+STATS_AFTER_BATCH_WITH_MIDNIGHT = f"""
+WITH RECURSIVE {NEXT_WINDOW}, settings(windows, sticky, midnight) AS (SELECT 1, false, true), {_STATS_AFTER_BATCHES}"""
+
+STATS_AFTER_SEQUENTIAL_BATCH = f"""
+WITH {STORED_PAYMENTS}, {SIGHTINGS}, {NEXT_WINDOW},
+active AS (SELECT DISTINCT role, party_id, true AS counted FROM sightings, next_window
+           WHERE tx_dt > opens AND tx_dt < closes),
+judged AS (SELECT *, counted AND blacklisted AS anew
+           FROM ({STATS_AFTER_NEXT_BATCH}) LEFT JOIN active USING (role, party_id))
+SELECT role, party_id, last_cnt, if(anew, last_cnt, max_cnt) AS max_cnt, if(anew, 3, chg_limit) AS chg_limit,
+       if(anew, 30, max_limit) AS max_limit, if(anew, last_cnt > 30, blacklisted) AS blacklisted
+FROM judged
+"""
 
 _READY_WINDOWS = """
     (SELECT greatest(0, max(date_diff('microsecond', opens, tx_dt)) // 86400000000) FROM tx, next_window)"""
 
 STATS_AFTER_CATCH_UP = f"""
-WITH RECURSIVE {NEXT_WINDOW}, settings AS (SELECT {_READY_WINDOWS} AS windows, false AS sticky),
+WITH RECURSIVE {NEXT_WINDOW}, settings(windows, sticky, midnight) AS (SELECT {_READY_WINDOWS}, false, false),
 {_STATS_AFTER_BATCHES}"""
 
 PENDING_WINDOWS = f"""

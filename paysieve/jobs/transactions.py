@@ -21,12 +21,8 @@ log = logging.getLogger(__name__)
 
 def expire(warehouse: Warehouse, now: datetime | None = None) -> int:
     """Remove the transactions whose lifetime has ended by `now`, and return their number."""
-    expired = is_expired(now or utc_now())
     with warehouse.transaction() as txn:
-        tx = txn.read(TX)
-        removed = tx.where(expired).count()
-        if removed:
-            txn.rewrite(TX, tx.where(~expired))
+        removed = txn.delete(TX, is_expired(now or utc_now()))
     log.info("removed %d expired transactions", removed)
     return removed
 

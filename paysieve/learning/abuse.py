@@ -65,7 +65,7 @@ def behaviour_features(tx: DataFrame) -> DataFrame:
 
 
 def review_labels(reviews: DataFrame, held_out_from: datetime) -> DataFrame:
-    """Each reviewed party's `label`, true if any verdict is, and whether its first review is late enough to hold out."""
+    """Each reviewed party's `label`, true if any verdict is, and whether it is `held_out` by its first review."""
     return reviews.groupBy("party_id").agg(
         F.bool_or("abusive").alias("label"), (F.min("reviewed_at") >= moment(held_out_from)).alias("held_out")
     )

@@ -1,59 +1,56 @@
-"""Each model, trained on a working copy of a data folder and then applied."""
+"""Each model, trained on a working copy of the tables at a location and then applied."""
 
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.learning import abuse, segments, surprise, trips, volumes
-from paysieve.operators.parsing import valid_payments
-from paysieve.sources.tables import PARTY_REVIEWS, TX, TX_MESSAGES, DataFolder
-from paysieve.sources.warehouse import Warehouse
+from paysieve.sources.tables import PARTY_REVIEWS, TX, TX_MESSAGES
+from paysieve.sources.warehouse import Warehouse, open_tables
 
 # Reviews from the first moment on, and payments from the second, are kept from the models to measure them.
 REVIEWS_HELD_OUT_FROM = datetime(2023, 4, 24)
 PAYMENTS_HELD_OUT_FROM = date(2023, 3, 29)
 
 
-def learn_abuse_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_abuse_score(spark: SparkSession, location: str) -> DataFrame:
     """Every party's risk of abuse, beside its review verdict and whether that was held out."""
-    warehouse = Warehouse.working_copy(DataFolder(spark, data_dir), TX, PARTY_REVIEWS)
+    warehouse = Warehouse.working_copy(open_tables(spark, location), TX, PARTY_REVIEWS)
     abuse.train(warehouse, REVIEWS_HELD_OUT_FROM)
     return warehouse.read(abuse.ABUSE_SCORES)
 
 
-def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_scoring(spark: SparkSession, location: str) -> DataFrame:
     """Each streamed payment with its sender's risk, from a model trained before the stream starts."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     warehouse = Warehouse.working_copy(data, TX, PARTY_REVIEWS)
     abuse.train(warehouse, REVIEWS_HELD_OUT_FROM)
     return abuse.RiskScoring(warehouse).replay(data.read(TX_MESSAGES)).results()
 
 
-def learn_trip_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_trip_risk(spark: SparkSession, location: str) -> DataFrame:
     """Each party's risk of breaking a rule in the held-out week, beside whether it did."""
-    warehouse = Warehouse.working_copy(DataFolder(spark, data_dir), TX)
+    warehouse = Warehouse.working_copy(open_tables(spark, location), TX)
     trips.forecast(warehouse, PAYMENTS_HELD_OUT_FROM)
     return warehouse.read(trips.TRIP_RISKS)
 
 
-def learn_party_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_party_limits(spark: SparkSession, location: str) -> DataFrame:
     """A daily limit of each party's own, and how often the held-out days exceed it."""
-    return volumes.propose_limits(Warehouse.working_copy(DataFolder(spark, data_dir), TX), PAYMENTS_HELD_OUT_FROM)
+    return volumes.propose_limits(Warehouse.working_copy(open_tables(spark, location), TX), PAYMENTS_HELD_OUT_FROM)
 
 
-def learn_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_volume_anomalies(spark: SparkSession, location: str) -> DataFrame:
     """The days on which a party is far busier than expected."""
-    return volumes.volume_anomalies(DataFolder(spark, data_dir).read(TX))
+    return volumes.volume_anomalies(open_tables(spark, location).read(TX))
 
 
-def learn_party_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_party_segments(spark: SparkSession, location: str) -> DataFrame:
     """Each party's place in one of five activity segments."""
-    return segments.segment_parties(Warehouse.working_copy(DataFolder(spark, data_dir), TX))
+    return segments.segment_parties(Warehouse.working_copy(open_tables(spark, location), TX))
 
 
-def learn_payment_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_payment_surprise(spark: SparkSession, location: str) -> DataFrame:
     """Each valid message with the probability of its receiver given its sender, and that as surprise in bits."""
-    data = DataFolder(spark, data_dir)
-    weights = surprise.train(Warehouse.working_copy(data, TX))
-    incoming = valid_payments(data.read(TX_MESSAGES)).select("msg_id", "from_party_id", "to_party_id")
-    return surprise.score_payments(incoming, data.read(TX), weights)
+    data = open_tables(spark, location)
+    return surprise.train_and_score(Warehouse.working_copy(data, TX), data.read(TX_MESSAGES))

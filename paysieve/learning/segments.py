@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.operators.activity import between_two_parties
@@ -19,16 +19,23 @@ def segment_parties(warehouse: Warehouse, segments: int = 5, seed: int = 1) -> D
 
     A party's point is ln(1 + x) of its counts. The centres, each the mean of its members, are stored with the sizes.
     """
-    point = [F.log1p(name) for name in ACTIVITY_COUNTS]
     with warehouse.transaction() as txn:
-        parties = materialize(party_activity(txn.read(TX).where(between_two_parties())).select("party_id", *ACTIVITY_COUNTS))
-        vectors = parties.withColumn("features", array_to_vector(F.array(*point)))
-        if parties.isEmpty():
-            assigned = parties.withColumn("segment", F.lit(0))
-        else:
-            assigned = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, predictionCol="segment").fit(vectors).transform(vectors)
-        means = assigned.groupBy("segment").agg(F.count("*").alias("members"), F.array(*map(F.avg, point)).alias("centre"))
-        centres = txn.replace(SEGMENT_CENTRES, means)
-    distance = F.sqrt(sum((value - F.col("centre")[axis]) ** 2 for axis, value in enumerate(point)))
+        activity = party_activity(txn.read(TX).where(between_two_parties()))
+        parties = _cluster(materialize(activity.select("party_id", *ACTIVITY_COUNTS)), segments, seed)
+        described = F.count("*").alias("members"), F.array(*map(F.avg, _point())).alias("centre")
+        centres = txn.replace(SEGMENT_CENTRES, parties.groupBy("segment").agg(*described))
+    distance = F.sqrt(sum((value - F.col("centre")[axis]) ** 2 for axis, value in enumerate(_point())))
     # There is one centre per segment.
-    return assigned.join(F.broadcast(centres), "segment").select(*parties.columns, "segment", distance.alias("distance"))
+    return parties.join(F.broadcast(centres), "segment").select(*parties.columns, distance.alias("distance"))
+
+
+def _cluster(parties: DataFrame, segments: int, seed: int) -> DataFrame:
+    if parties.isEmpty():
+        return parties.withColumn("segment", F.lit(0))
+    vectors = parties.withColumn("features", array_to_vector(F.array(*_point())))
+    model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, predictionCol="segment").fit(vectors)
+    return model.transform(vectors).drop("features")
+
+
+def _point() -> list[Column]:
+    return [F.log1p(name) for name in ACTIVITY_COUNTS]

@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import moment
-from paysieve.graph.edges import both_ways, directed_edges
-from paysieve.graph.neighbours import ties, with_unordered_pair
+from paysieve.graph.edges import ENDS, both_ways, directed_edges
+from paysieve.graph.neighbours import ties
+from paysieve.graph.numbering import Graph
 from paysieve.operators.activity import between_two_parties
+from paysieve.operators.parsing import valid_payments
 from paysieve.plans.joins import lookup, lookup_all
 from paysieve.plans.literals import one_row_each
-from paysieve.plans.scratch import Scratch, materialize
+from paysieve.plans.scratch import Scratch, materialize, measured
 from paysieve.sources.tables import TX, Table
 from paysieve.sources.warehouse import Warehouse
 
@@ -36,8 +38,6 @@ FITTING_STEPS = 6
 
 SURPRISE_MODEL = Table("surprise_model", "way string, weight double")
 
-_PAIR = ["from_party_id", "to_party_id"]
-
 
 def train(warehouse: Warehouse) -> dict[str, float]:
     """Learn the weight of each way from the stored payments, store the weights and return them."""
@@ -49,6 +49,12 @@ def train(warehouse: Warehouse) -> dict[str, float]:
     return weights
 
 
+def train_and_score(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
+    """Train on the stored payments, and score each valid message against them."""
+    incoming = valid_payments(messages).select("msg_id", "from_party_id", "to_party_id")
+    return score_payments(incoming, warehouse.read(TX), train(warehouse))
+
+
 def fit_weights(tx: DataFrame) -> dict[str, float]:
     """The mixture weights. Each way is credited with one payment more than it explains, so that none is ruled out."""
     weights = dict.fromkeys(WAYS, 1 / len(WAYS))
@@ -57,11 +63,12 @@ def fit_weights(tx: DataFrame) -> dict[str, float]:
     if split is None:
         return weights
     is_later = F.col("tx_dt") > moment(split)
-    later = payments.where(is_later).groupBy(*_PAIR).count()
+    later = payments.where(is_later).groupBy("from_party_id", "to_party_id").count()
     evidence = likelihoods(later, payments.where(~is_later))
     for _ in range(FITTING_STEPS):
         parts = _weighted(weights)
-        explained = evidence.agg(*(F.sum(F.col("count") * part / sum(parts.values())) for part in parts.values())).first()
+        shares = (part / sum(parts.values()) for part in parts.values())
+        explained = evidence.agg(*(F.sum(F.col("count") * share) for share in shares)).first()
         credits = [1 + (payments_explained or 0) for payments_explained in explained]
         weights = {way: credit / sum(credits) for way, credit in zip(WAYS, credits, strict=True)}
     return weights
@@ -76,48 +83,51 @@ def score_payments(payments: DataFrame, history: DataFrame, weights: Mapping[str
     open_weight = sum(F.when(F.isnotnull(way), weights[way]).otherwise(0.0) for way in WAYS)
     probability = sum(parts.values()) / open_weight
     likeliest = F.greatest(*(F.struct(part.alias("part"), F.lit(way).alias("way")) for way, part in parts.items()))
-    scores = likelihoods(payments.select(*_PAIR).distinct(), history).select(
-        *_PAIR,
+    return likelihoods(payments, history).select(
+        *payments.columns,
         probability.alias("probability"),
         F.log2(1 / probability).alias("surprise"),
         likeliest["way"].alias("explained_by"),
     )
-    return lookup(payments, scores, _PAIR).select(*payments.columns, *scores.drop(*_PAIR).columns)
 
 
 def likelihoods(pairs: DataFrame, history: DataFrame) -> DataFrame:
-    """Add to distinct pairs the receiver's probability under each way; null where the sender has no such history."""
+    """Add to senders and receivers the receiver's probability under each way; null if the sender has no such past."""
+    graph = Graph.of(directed_edges(history))
     with Scratch(pairs.sparkSession) as scratch:
-        asked = scratch.keep(with_unordered_pair(pairs))
-        edges = scratch.keep(directed_edges(history))
-        ends = edges.unpivot("weight", ["src", "dst"], "end", "party_id").groupBy("party_id")
-        totals = scratch.keep(ends.pivot("end", ["src", "dst"]).sum("weight").toDF("party_id", "sent", "received"))
+        asked = scratch.keep(graph.locate(measured(pairs)))
+        dealings = scratch.keep(_dealings(graph.edges))
+        totals = scratch.keep(dealings.groupBy("src").sum("paid", "repaid").toDF("src", "sent", "received"))
         parties, payments = totals.agg(F.count("*"), F.sum("sent")).first()
-        dealings = F.coalesce(F.col("sent") + F.col("received"), "sent", "received")
-        # Two steps lead from s over k to r with probability w(s,k) / W(s) * w(k,r) / W(k). Giving each of the two edges
+        all_dealings = F.col("sent") + F.col("received")
+        # Two steps lead from s over k to r with probability w(s,k) / W(s) * w(k,r) / W(k). Giving each of the two steps
         # into k the root of W(k) makes the rest symmetric in s and r.
-        steps = both_ways(edges).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        scaled = lookup(steps, totals.withColumnRenamed("party_id", "dst"), ["dst"]).select(
-            "src", "dst", (F.col("weight") / F.sqrt(dealings)).alias("weight")
+        steps = lookup(dealings, totals.withColumnRenamed("src", "dst"), ["dst"]).select(
+            *ENDS, ((F.col("paid") + F.col("repaid")) / F.sqrt(all_dealings)).alias("weight")
         )
         facts = lookup_all(
             asked,
-            (edges.toDF(*_PAIR, "paid"), _PAIR),
-            (edges.toDF(*reversed(_PAIR), "paid_back"), _PAIR),
-            (ties(asked, scratch.keep(scaled)), ["src", "dst"]),
-            (totals.withColumnRenamed("party_id", "from_party_id"), ["from_party_id"]),
-            (totals.selectExpr("party_id AS to_party_id", "received AS receiver_total"), ["to_party_id"]),
-        ).fillna(0, ["paid", "paid_back", "shared_weight", "receiver_total"])
+            (dealings, ENDS),
+            (ties(asked, graph, scratch.keep(steps)), ENDS),
+            (totals, ["src"]),
+            (totals.selectExpr("src AS dst", "received AS receiver_total"), ["dst"]),
+        ).fillna(0, ["paid", "repaid", "shared_weight", "receiver_total"])
         ways = facts.select(
             *pairs.columns,
-            (F.col("paid") / F.col("sent")).alias("habit"),
-            (F.col("paid_back") / F.col("received")).alias("payback"),
-            (F.col("shared_weight") / dealings).alias("circle"),
+            F.try_divide("paid", "sent").alias("habit"),
+            F.try_divide("repaid", "received").alias("payback"),
+            (F.col("shared_weight") / all_dealings).alias("circle"),
             (F.col("receiver_total") / F.lit(payments).cast("double")).alias("popularity"),
             F.lit(1 / (parties + 1)).alias("chance"),
         )
         return materialize(ways)
 
 
+def _dealings(edges: DataFrame) -> DataFrame:
+    """For each node and each of its neighbours, how often it `paid` that one and how often it was `repaid`."""
+    paid, repaid = (F.sum(F.when(F.col("forward") == way, F.col("weight")).otherwise(0)) for way in (True, False))
+    return both_ways(edges).groupBy(*ENDS).agg(paid.alias("paid"), repaid.alias("repaid"))
+
+
 def _weighted(weights: Mapping[str, float]) -> dict[str, Column]:
     return {way: F.coalesce(way, F.lit(0.0)) * weights[way] for way in WAYS}

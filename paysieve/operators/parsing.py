@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.text import ENVELOPE_FIELDS, PAYMENT_FIELDS, SEPARATOR, parse_time, strip_line_break
 
-FAULTS = BAD_FIELD_COUNT, BAD_TIMESTAMP, MISSING_PARTY = "bad_field_count", "bad_timestamp", "missing_party"
+# The faults of a record. The first that applies is reported.
+BAD_FIELD_COUNT = "bad_field_count"
+BAD_TIMESTAMP = "bad_timestamp"
+MISSING_PARTY = "missing_party"
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -35,20 +38,16 @@ def valid_payments(messages: DataFrame) -> DataFrame:
 
 
 def _parse(records: DataFrame, text: str, leading_fields: int) -> DataFrame:
+    # A filter on plain columns would be pushed below their projection, and split the text again for every field that
+    # it tests. It can't be pushed below a generator.
+    split = records.withColumn("_fields", F.explode(F.array(F.split(strip_line_break(text), SEPARATOR))))
     complete = F.size("_fields").eqNullSafe(leading_fields + len(PAYMENT_FIELDS))
-    fields = {
-        name: F.when(complete, F.get("_fields", position)) for position, name in enumerate(PAYMENT_FIELDS, leading_fields)
-    }
+    positions = enumerate(PAYMENT_FIELDS, leading_fields)
+    fields = {name: F.when(complete, F.get("_fields", position)) for position, name in positions}
     fault = (
         F.when(~complete, BAD_FIELD_COUNT)
         .when(F.col("tx_dt").isNull(), BAD_TIMESTAMP)
         .when((F.col("from_party_id") == "") | (F.col("to_party_id") == ""), MISSING_PARTY)
     )
-    # A filter on a plain column would be pushed below the projections and split the text again for every field that
-    # it tests. It can't be pushed below a generator.
-    return (
-        records.withColumn("_fields", F.split(strip_line_break(text), SEPARATOR))
-        .withColumns(fields | {"tx_dt": parse_time(fields["tx_dt"])})
-        .withColumn("fault", F.explode(F.array(fault)))
-        .drop("_fields")
-    )
+    typed = split.withColumns(fields | {"tx_dt": parse_time(fields["tx_dt"])})
+    return typed.withColumn("fault", F.explode(F.array(fault))).drop("_fields")

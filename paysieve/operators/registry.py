@@ -8,18 +8,21 @@ from paysieve.operators.activity import OWN_NAME, by_role
 from paysieve.operators.stats import upsert_action
 
 
-def name_sightings(tx: DataFrame) -> DataFrame:
+def name_sightings(tx: DataFrame, *shared: str) -> DataFrame:
     """Each payment's two parties with their `party_name`, less the line break that a message's last field carries."""
-    return by_role(tx, "tx_dt", party_name=OWN_NAME).withColumn("party_name", strip_line_break("party_name"))
+    return by_role(tx, "tx_dt", *shared, party_name=OWN_NAME).withColumn("party_name", strip_line_break("party_name"))
 
 
-def register_parties(registry: DataFrame, tx: DataFrame) -> DataFrame:
-    """The registry with every party of `tx` under the latest name that `tx` gives it, and each row's `action`."""
-    named = F.when(F.col("party_name").isNotNull(), F.struct("tx_dt", "party_name"))
-    seen = name_sightings(tx).groupBy("party_id").agg(F.struct(F.max(named)["party_name"].alias("name")).alias("seen"))
+def register_parties(registry: DataFrame, tx: DataFrame, windows: Windows) -> DataFrame:
+    """The registry with every party of the windows, and each row's `action`.
+
+    A party gets the latest name in its last window, so that several windows at once give what one after another would.
+    """
+    recency = F.struct("window", F.col("party_name").isNotNull(), "tx_dt", "party_name")
+    seen = name_sightings(windows.assign(tx), "window").groupBy("party_id").agg(F.max(recency).alias("seen"))
     merged = registry.withColumn("stored", F.lit(True)).join(seen, "party_id", "full")
     return merged.select(
         "party_id",
-        F.when(F.col("seen").isNull(), F.col("party_name")).otherwise(F.col("seen.name")).alias("party_name"),
+        F.when(F.col("seen").isNull(), F.col("party_name")).otherwise(F.col("seen.party_name")).alias("party_name"),
         upsert_action("stored", "seen").alias("action"),
     )

@@ -4,13 +4,14 @@ Each package's `sql` module states what its queries return as plainly as SQL can
 compare the Spark results with those statements.
 """
 
-_REAL_TIME = """
-    CASE WHEN regexp_full_match(f[-5], '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z')
-              AND f[-5] NOT LIKE '0000%'
-         THEN try_strptime(f[-5], '%Y-%m-%dT%H:%M:%SZ') END"""
+# The time that the given text spells, if it is a real one.
+REAL_TIME = """
+    CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z')
+              AND {text} NOT LIKE '0000%'
+         THEN try_strptime({text}, '%Y-%m-%dT%H:%M:%SZ') END"""
 
 _PAYMENT_FIELDS = f"""
-    {_REAL_TIME} AS tx_dt, f[-4] AS from_party_id, f[-3] AS from_party_name, f[-2] AS to_party_id,
+    {REAL_TIME.format(text="f[-5]")} AS tx_dt, f[-4] AS from_party_id, f[-3] AS from_party_name, f[-2] AS to_party_id,
     f[-1] AS to_party_name,
     CASE WHEN f IS NULL THEN 'bad_field_count' WHEN tx_dt IS NULL THEN 'bad_timestamp'
          WHEN '' IN (from_party_id, to_party_id) THEN 'missing_party' END AS fault"""

@@ -5,36 +5,44 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.reasons import audit_text
 from paysieve.functions.rules import Rules, judge, stored_standing
-from paysieve.operators.activity import PARTY_KEY, by_role
+from paysieve.functions.text import is_filled
+from paysieve.operators.activity import PARTY_KEY
 from paysieve.operators.windows import Windows
 from paysieve.plans.joins import lookup
-from paysieve.sources.tables import ROLES
+from paysieve.sources.tables import ROLES, of_role, stack_roles
 
 STANDING_COLUMNS = ["last_cnt", "max_cnt", "chg_limit", "max_limit", "blacklisted"]
 EDITABLE_COLUMNS = ("blacklisted", "chg_limit", "max_limit")
 
 
-def window_counts(tx: DataFrame, windows: Windows) -> DataFrame:
-    """The `cnt` of payments per role, party and `window`, denied and repeated ones included."""
-    return by_role(windows.assign(tx), "window").groupBy(*PARTY_KEY, "window").agg(F.count("*").alias("cnt"))
+def window_counts(tx: DataFrame, windows: Windows, role: str) -> DataFrame:
+    """The `cnt` of payments per party in one role and `window`, denied and repeated ones included."""
+    party = f"{role}_party_id"
+    return windows.assign(tx).where(is_filled(party)).groupBy(party, "window").agg(F.count("*").alias("cnt"))
 
 
 def apply_rules(stats: DataFrame, tx: DataFrame, windows: Windows, rules: Rules = Rules()) -> DataFrame:
     """The stats after judging the windows in order. Parties without payments in them keep their rows.
 
-    However many windows there are, payments and stats are each read once: a party's counts, at most one per window,
+    However many windows there are, each role reads payments and stats once: a party's counts, at most one per window,
     are folded into its row. Beside the stats columns, a judged row tells about its last verdict: `window_start`,
     whether the party was `continued` or started anew, `old_last_cnt`, `old_max_cnt`, `volume` and `acceleration`.
     """
-    counts = window_counts(tx, windows)
+
+    def with_counts(role: str) -> DataFrame:
+        party = f"{role}_party_id"
+        counts = window_counts(tx, windows, role)
+        if windows.count != 1:
+            counts = counts.groupBy(party).agg(F.sort_array(F.collect_list(F.struct("window", "cnt"))).alias("counts"))
+        return of_role(stats, role).join(counts, party, "full")
+
     before = stored_standing()
     if windows.count == 1:
         after = F.when(F.col("cnt").isNotNull(), judge(before, F.col("window"), F.col("cnt"), rules))
     else:
-        counts = counts.groupBy(*PARTY_KEY).agg(F.sort_array(F.collect_list(F.struct("window", "cnt"))).alias("counts"))
         after = F.aggregate("counts", before, lambda so_far, next_: judge(so_far, next_["window"], next_["cnt"], rules))
     standings = (
-        stats.join(counts, PARTY_KEY, "full")
+        stack_roles(with_counts)
         .select(*PARTY_KEY, "reason", F.inline(F.array(F.coalesce(after, before))))
         .withColumn("reason", F.when(F.col("window").isNotNull(), audit_text()).otherwise(F.col("reason")))
     )
@@ -47,17 +55,27 @@ def edit_applies() -> Column:
     return F.col("party_role").isin(*ROLES) & sets_something
 
 
-def merge_edits(stats: DataFrame, edits: DataFrame) -> DataFrame:
-    """The stats with each column's latest edit applied, and the `action` that this was for each row."""
-    recency = F.struct("edited_at", "edit_id")
-    latest = (F.max_by(name, F.when(F.col(name).isNotNull(), recency)).alias(name) for name in EDITABLE_COLUMNS)
-    edited = (
-        edits.where(edit_applies())
-        .groupBy(F.col("party_role").alias("role"), "party_id")
-        .agg(F.struct(*latest).alias("edit"))
-    )
-    merged = stats.withColumn("stored", F.lit(True)).join(edited, PARTY_KEY, "full")
-    merged = merged.withColumns({name: F.coalesce(f"edit.{name}", name) for name in EDITABLE_COLUMNS})
+def merge_edits(stats: DataFrame, edits: DataFrame, merged_before: DataFrame) -> DataFrame:
+    """The stats with each column's latest edit applied, and the `action` that this was for each row.
+
+    If that edit is among those `merged_before`, the stored value stays, since a batch may have changed it in between.
+    An edit that is delivered late or twice therefore undoes nothing.
+    """
+    recency = F.struct("edited_at", "edit_id", "merged")
+    latest = [
+        F.max_by(F.when(~F.col("merged"), F.col(name)), F.when(F.col(name).isNotNull(), recency)).alias(name)
+        for name in EDITABLE_COLUMNS
+    ]
+    every_edit = edits.withColumn("merged", F.lit(False)).unionByName(merged_before.withColumn("merged", F.lit(True)))
+    applicable = every_edit.where(edit_applies()).withColumnRenamed("party_role", "role")
+
+    def with_edit(role: str) -> DataFrame:
+        party = f"{role}_party_id"
+        edit = F.when(~F.bool_and("merged"), F.struct(*latest))
+        edited = of_role(applicable, role).groupBy(party).agg(edit.alias("edit"))
+        return of_role(stats, role).withColumn("stored", F.lit(True)).join(edited, party, "full")
+
+    merged = stack_roles(with_edit).withColumns({name: F.coalesce(f"edit.{name}", name) for name in EDITABLE_COLUMNS})
     return merged.select(*stats.columns, upsert_action("stored", "edit").alias("action"))
 
 
@@ -68,11 +86,9 @@ def upsert_action(stored: str, written: str) -> Column:
 
 def blacklisted_parties(stats: DataFrame) -> DataFrame:
     """One row per `party_id` that is blacklisted `as_sender`, `as_receiver` or both."""
-    return (
-        stats.where("blacklisted")
-        .groupBy("party_id")
-        .agg(F.bool_or(F.col("role") == "from").alias("as_sender"), F.bool_or(F.col("role") == "to").alias("as_receiver"))
-    )
+    as_sender, as_receiver = (F.bool_or(F.col("role") == role) for role in ROLES)
+    listed = stats.where("blacklisted").groupBy("party_id")
+    return listed.agg(as_sender.alias("as_sender"), as_receiver.alias("as_receiver"))
 
 
 def with_blacklist_flag(parties: DataFrame, stats: DataFrame) -> DataFrame:
@@ -81,8 +97,11 @@ def with_blacklist_flag(parties: DataFrame, stats: DataFrame) -> DataFrame:
     return parties.join(listed, "party_id", "left").fillna({"blacklisted": False})
 
 
+def own_limits(stats: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The few parties whose `max_limit` isn't the default."""
+    return stats.where(F.col("max_limit") != rules.max_limit).select(*PARTY_KEY, "max_limit")
+
+
 def with_max_limit(rows: DataFrame, stats: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add each party's own `max_limit`, or the default where it has none."""
-    # Parties on the default limit, nearly all of them, needn't take part in the join.
-    own_limits = stats.where(F.col("max_limit") != rules.max_limit).select(*PARTY_KEY, "max_limit")
-    return lookup(rows, own_limits, PARTY_KEY).fillna({"max_limit": rules.max_limit})
+    return lookup(rows, own_limits(stats, rules), PARTY_KEY).fillna({"max_limit": rules.max_limit})

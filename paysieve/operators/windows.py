@@ -11,17 +11,34 @@ from paysieve.functions.times import DAY, moment, utc_now, whole_steps
 
 
 @dataclass(frozen=True)
-class Windows:
-    """`count` windows of equal length from `start`, numbered from 0. Each excludes both of its ends."""
+class Windowing:
+    """How time is cut into windows.
+
+    By default a window excludes both of its ends, so a payment exactly on a boundary is never counted. With
+    `include_start`, it counts toward the window that starts there.
+    """
 
-    start: datetime
     length: timedelta = DAY
-    count: int = 1
+    include_start: bool = False
 
     def __post_init__(self) -> None:
         if self.length <= timedelta(0):
             raise ValueError(f"a window must have a positive length, not {self.length}")
 
+
+@dataclass(frozen=True)
+class Windows:
+    """`count` consecutive windows from `start`, numbered from 0."""
+
+    start: datetime
+    windowing: Windowing = Windowing()
+    count: int = 1
+
+    @property
+    def length(self) -> timedelta:
+        """The length of each window."""
+        return self.windowing.length
+
     @property
     def end(self) -> datetime:
         """The end of the last window."""
@@ -31,14 +48,20 @@ class Windows:
         """The windows of this series that end at or before `time`; none without a time."""
         return replace(self, count=0 if time is None else max(0, (time - self.start) // self.length))
 
+    def and_next(self) -> Self:
+        """These windows and the one after them."""
+        return replace(self, count=self.count + 1)
+
     def start_of(self, number: Column) -> Column:
         """When the window with this number starts."""
         return moment(self.start) + number * F.lit(self.length)
 
     def assign(self, tx: DataFrame) -> DataFrame:
         """The payments inside these windows, each with its `window` number."""
-        covered = tx.where((F.col("tx_dt") > moment(self.start)) & (F.col("tx_dt") < moment(self.end)))
+        covered = tx.where((F.col("tx_dt") >= moment(self.start)) & (F.col("tx_dt") < moment(self.end)))
         numbered = covered.withColumn("window", whole_steps(F.col("tx_dt") - moment(self.start), self.length))
+        if self.windowing.include_start:
+            return numbered
         return numbered.where(F.col("tx_dt") != self.start_of(F.col("window")))
 
     def rows(self, spark: SparkSession) -> DataFrame:
@@ -50,10 +73,10 @@ class Windows:
         )
 
 
-def next_window(batch_log: DataFrame, length: timedelta = DAY) -> Windows:
+def next_window(batch_log: DataFrame, windowing: Windowing = Windowing()) -> Windows:
     """The window after the latest completed one. With none completed, it is the window that ends now."""
     completed_until = batch_log.where(F.col("process_end_dt").isNotNull()).agg(F.max("batch_end_dt")).first()[0]
-    return Windows(completed_until or utc_now().replace(microsecond=0) - length, length)
+    return Windows(completed_until or utc_now().replace(microsecond=0) - windowing.length, windowing)
 
 
 def latest_payment_time(tx: DataFrame) -> datetime | None:

@@ -1,56 +1,17 @@
 """Equi-joins for a large side in which a few keys may hold much of the data."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Literal, Self
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.plans.sizing import fits_broadcast, is_small, shuffle_partitions
-
-SALT = "_salt"
-
-# A key is split once it fills a quarter of an average task. Only the busiest keys are considered: any other holds
-# less than 1/BUSIEST_KEYS of the rows and is joined unsplit.
-LANES_PER_TASK = 4
-BUSIEST_KEYS = 1000
+from paysieve.plans.sizing import fits_broadcast, is_small
+from paysieve.plans.skew import SALT, HotKeys
 
 JoinType = Literal["left", "inner", "left_semi", "left_anti"]
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """Into how many lanes each busy key is split, by the key's hash. It affects the balance of a join, never its rows."""
-
-    keys: tuple[str, ...]
-    lanes: dict[int, int]
-
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Measure the busy keys in one pass over the key columns, with a summary of fixed size."""
-        busiest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(BUSIEST_KEYS))
-        total, top = rows.agg(F.count("*"), busiest).first()
-        all_lanes = LANES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        lanes = {key_hash: math.ceil(all_lanes * count / total) for key_hash, count in top}
-        return cls(tuple(keys), {key_hash: count for key_hash, count in lanes.items() if count > 1})
-
-    def scatter(self, rows: DataFrame, by: Column) -> DataFrame:
-        """Give each row one of its key's lanes. `by` is a number that must come out the same in a retried task."""
-        return rows.withColumn(SALT, F.pmod(by, self._lane_count()).cast("int"))
-
-    def replicate(self, rows: DataFrame) -> DataFrame:
-        """Copy each row into all of its key's lanes."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._lane_count() - 1)))
-
-    def _lane_count(self) -> Column:
-        if not self.lanes:
-            return F.lit(1)
-        entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in self.lanes.items())
-        return F.coalesce(F.expr(f"map({entries})")[F.xxhash64(*self.keys)], F.lit(1))
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType = "left") -> DataFrame:
     """Join skewed `rows` to a `table` without sending all rows of a key to one task.
 
@@ -60,16 +21,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType
     return _join(rows, rows, table, list(keys), how)
 
 
-def lookup_all(rows: DataFrame, *tables: tuple[DataFrame, Sequence[str]]) -> DataFrame:
-    """Left-join several tables, each on its own key columns of `rows`, as `lookup` would."""
+def lookup_all(rows: DataFrame, *tables: tuple[DataFrame, Sequence[str]], how: JoinType = "left") -> DataFrame:
+    """Join several tables, each on its own key columns of `rows`, as `lookup` would."""
     joined = rows
     for table, keys in tables:
-        joined = _join(joined, rows, table, list(keys), "left")
+        joined = _join(joined, rows, table, list(keys), how)
     return joined
 
 
 def _join(left: DataFrame, key_source: DataFrame, table: DataFrame, keys: list[str], how: JoinType) -> DataFrame:
-    """`key_source` has the same keys as `left` and is cheaper to read."""
+    """`key_source` has the keys of `left` and is cheaper to read."""
     few_rows = is_small(key_source)
     if few_rows and is_small(table):
         return left.join(table, keys, how)
@@ -78,6 +39,4 @@ def _join(left: DataFrame, key_source: DataFrame, table: DataFrame, keys: list[s
     if few_rows:
         return left.join(table.join(key_source.select(*keys).distinct(), keys, "left_semi"), keys, how)
     hot = HotKeys.find(key_source, keys)
-    if not hot.lanes:
-        return left.join(table, keys, how)
-    return hot.scatter(left, F.spark_partition_id()).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
+    return hot.scatter(left, F.spark_partition_id()).join(hot.replicate(table), hot.salted(*keys), how).drop(SALT)

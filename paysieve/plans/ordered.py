@@ -1,8 +1,8 @@
 """Running totals and as-of joins over groups of any size.
 
-A plain window function sorts each group in one task. Here the rows are instead cut into slices of even size along
-their order, so that a large group spans many slices. Each slice is scanned by itself and then corrected by what its
-first group has gathered in the slices before.
+A plain window function sorts each group in one task. If some group is too large for that, the rows are instead cut into
+slices of even size along their order, so that the group spans many slices. Each slice is scanned by itself and then
+corrected by what its first group has gathered in the slices before.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paysieve.plans.scratch import materialize
 from paysieve.plans.sizing import is_small
+from paysieve.plans.skew import HotKeys
 
 
 def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
@@ -62,7 +63,7 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if is_small(rows):
+    if is_small(rows) or (keys and HotKeys.find(rows, keys).fit_one_task):
         return rows.withColumn(name, aggregate(name).over(so_far.partitionBy(*keys)))
 
     # Range bounds are drawn anew on each evaluation, so the slices are written once for both of their readers.

@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.plans.sizing import is_small
 from paysieve.session import is_local
 from paysieve.sources.filesystem import FileSystem
 
@@ -60,3 +61,8 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows that a returned DataFrame will go on reading. They stay in the scratch area."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Materialize a summary of large input, so that it is computed once and joins can go by its true size."""
+    return rows if is_small(rows) else materialize(rows)

@@ -11,13 +11,13 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the whole input is below the session's broadcast threshold, so that no key in it can burden a task."""
-    return input_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+    return input_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's bound on the size of the result is below the session's broadcast threshold."""
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= _broadcast_threshold(rows.sparkSession)
+    return estimate <= broadcast_threshold(rows.sparkSession)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -26,5 +26,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold`, in bytes."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

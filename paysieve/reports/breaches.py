@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from paysieve.functions.rules import Rules
 from paysieve.functions.times import DAY, day_of, in_seconds, start_of, time_of_day, whole_steps
 from paysieve.operators.activity import PARTY_KEY, by_role, daily_counts, is_denied
-from paysieve.operators.stats import with_max_limit
+from paysieve.operators.stats import own_limits
 from paysieve.plans.joins import lookup
 from paysieve.plans.literals import one_row_each
 from paysieve.plans.ordered import number_rows, running_sum
+from paysieve.plans.scratch import measured
 from paysieve.sources.tables import ROLES
 
 _PARTY_DAY = [*PARTY_KEY, "day"]
@@ -22,14 +23,16 @@ _MINUTE = timedelta(minutes=1)
 
 def leaked_payments(tx: DataFrame, stats: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The payments that weren't denied although a party had already used up its own limit for the day."""
-    excess = _beyond_limit(tx, with_max_limit(daily_counts(tx), stats, rules))
+    # A party has at most one row per day here, so a plain join is balanced.
+    days = daily_counts(tx).join(own_limits(stats, rules), PARTY_KEY, "left").fillna({"max_limit": rules.max_limit})
+    excess = _beyond_limit(tx, days)
     return excess.where(~is_denied()).select("tx_id", *PARTY_KEY, "tx_dt", "ordinal", "max_limit")
 
 
 def batch_frequency_sweep(
     tx: DataFrame, interval_minutes: Sequence[int] = (5, 60, 360, 1440), rules: Rules = Rules()
 ) -> DataFrame:
-    """For each interval between batch runs: how many payments pass the limit before a run notices, and how soon it does.
+    """For each interval between batch runs: how many payments pass the limit before a run notices, and how soon.
 
     A breach is noticed by the first run after it. Runs fall at the multiples of the interval after midnight.
     """
@@ -60,7 +63,7 @@ def rolling_day_breaches(tx: DataFrame, rules: Rules = Rules()) -> DataFrame:
     sum of those changes.
     """
     # 24 hours touch at most two calendar days, which rules out nearly all parties before anything is sorted.
-    suspects = (
+    suspects = measured(
         daily_counts(tx)
         .groupBy(*PARTY_KEY)
         .agg(F.max("cnt").alias("max_day_cnt"))
@@ -83,12 +86,13 @@ def rolling_day_breaches(tx: DataFrame, rules: Rules = Rules()) -> DataFrame:
             F.max("max_day_cnt").alias("max_day_cnt"),
         )
     )
-    return peaks.where(F.col("peak_cnt") > rules.max_limit).withColumn("evaded", F.col("max_day_cnt") <= rules.max_limit)
+    evaded = F.col("max_day_cnt") <= rules.max_limit
+    return peaks.where(F.col("peak_cnt") > rules.max_limit).withColumn("evaded", evaded)
 
 
 def _beyond_limit(tx: DataFrame, days: DataFrame) -> DataFrame:
     """The payments whose `ordinal` in a party's day is above that day's `max_limit`. Only such days are sorted."""
-    breached = days.where(F.col("cnt") > F.col("max_limit")).select(*_PARTY_DAY, "max_limit")
+    breached = measured(days.where(F.col("cnt") > F.col("max_limit")).select(*_PARTY_DAY, "max_limit"))
     sightings = by_role(tx, "tx_id", "tx_dt", "denied", day_of("tx_dt").alias("day"))
     numbered = number_rows(lookup(sightings, breached, _PARTY_DAY, "inner"), _PARTY_DAY, ["tx_dt", "tx_id"], "ordinal")
     return numbered.where(F.col("ordinal") > F.col("max_limit"))

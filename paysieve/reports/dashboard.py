@@ -6,16 +6,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysieve.functions.text import ENVELOPE_FIELDS, SEPARATOR, parse_time, strip_line_break
 from paysieve.functions.times import SECOND, in_seconds, moment, slot_of
-from paysieve.operators.parsing import valid_payments
+from paysieve.operators.parsing import parse_messages, valid_payments
 from paysieve.operators.screening import COUNTERS, counted_by, screen
 from paysieve.operators.windows import Windows
 from paysieve.plans.literals import one_row_each
 
 ROLE_LABELS = {"from": "Senders", "to": "Receivers"}
+REPORTED_PARTIES = 10
 
 
-def blacklist_report(stats: DataFrame, n: int = 10) -> DataFrame:
+def blacklist_report(stats: DataFrame, n: int = REPORTED_PARTIES) -> DataFrame:
     """The `n` blacklisted senders and the `n` blacklisted receivers with the smallest ids, and their reasons."""
     if n < 1:
         raise ValueError(f"invalid input: n must be at least 1, not {n}")
@@ -58,6 +60,20 @@ def batch_progress(batch_log: DataFrame, upcoming: Windows) -> DataFrame:
     )
 
 
+def source_health(messages: DataFrame) -> DataFrame:
+    """Per `source` symbol: its messages, how many are malformed or lack a send time, and how long delivery takes."""
+    envelope = F.split(strip_line_break("payload"), SEPARATOR, len(ENVELOPE_FIELDS) + 1)
+    delivery = in_seconds(F.col("arrived_at") - parse_time(F.get(envelope, 1)))
+    sent = parse_messages(messages).select(envelope[0].alias("source"), "fault", delivery.alias("seconds"))
+    return sent.groupBy("source").agg(
+        F.count("*").alias("messages"),
+        F.count("fault").alias("malformed"),
+        F.count_if(F.isnull("seconds")).alias("unstamped"),
+        F.avg("seconds").alias("mean_delivery_seconds"),
+        F.max("seconds").alias("longest_delivery_seconds"),
+    )
+
+
 def counter_series(messages: DataFrame, stats: DataFrame, counters: DataFrame, polls: int = 11) -> DataFrame:
     """The running counters at the last one-second polls, up to the first poll after the last message.
 

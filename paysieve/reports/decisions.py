@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.reasons import blames
 from paysieve.functions.times import day_of
-from paysieve.operators.activity import COUNTERPARTY, PARTY_KEY, by_role, time_span
-from paysieve.reports.parties import other_party
+from paysieve.operators.activity import COUNTERPARTY, PARTY_KEY, between_two_parties, by_role, time_span
 
 # In the order of Spark's grouping ids for the cube over day and reason.
 ROLLUP_LEVELS = ["day_reason", "day", "reason", "total"]
@@ -32,11 +31,12 @@ def decision_rollup(tx: DataFrame) -> DataFrame:
 
 def denial_impact(tx: DataFrame, stats: DataFrame) -> DataFrame:
     """For each party blamed for denials: how many, with how many counterparties, and whether it is still listed."""
-    sightings = by_role(tx.where("denied"), "tx_dt", counterparty=COUNTERPARTY, blamed=(blames("from"), blames("to")))
+    others = tuple(F.when(between_two_parties(), F.col(name)) for name in COUNTERPARTY)
     impact = (
-        sightings.where("blamed")
+        by_role(tx.where("denied"), "tx_dt", counterparty=others, blamed=(blames("from"), blames("to")))
+        .where("blamed")
         .groupBy(*PARTY_KEY)
-        .agg(F.count("*").alias("denied_cnt"), F.count_distinct(other_party()).alias("counterparties"), *time_span())
+        .agg(F.count("*").alias("denied_cnt"), F.count_distinct("counterparty").alias("counterparties"), *time_span())
     )
     listed = stats.where("blacklisted").select(*PARTY_KEY, F.lit(True).alias("still_blacklisted"))
     return impact.join(listed, PARTY_KEY, "left").fillna({"still_blacklisted": False})

@@ -1,14 +1,15 @@
 """Who the parties are and how much they pay."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.text import is_filled
 from paysieve.functions.times import day_of
-from paysieve.operators.activity import COUNTERPARTY, by_role, daily_counts, time_span
+from paysieve.graph.edges import both_ways, links
+from paysieve.operators.activity import by_role, daily_counts, time_span
 from paysieve.operators.registry import name_sightings
 from paysieve.plans.joins import lookup
-from paysieve.plans.scratch import materialize
+from paysieve.plans.scratch import measured
 from paysieve.sources.tables import PARTY, ROLES, TX, Table
 from paysieve.sources.warehouse import Warehouse
 
@@ -21,21 +22,22 @@ PARTY_PROFILE = Table(
 ACTIVITY_COUNTS = ["sent_cnt", "received_cnt", "counterparties", "active_days"]
 
 
-def other_party() -> Column:
-    """A sighting's `counterparty`, or null if that is missing or the party itself."""
-    return F.when(is_filled("counterparty") & (F.col("counterparty") != F.col("party_id")), F.col("counterparty"))
-
-
 def party_activity(tx: DataFrame) -> DataFrame:
     """Each party's `ACTIVITY_COUNTS` and its first and last payment time, over both roles."""
-    parties = by_role(tx, "tx_dt", counterparty=COUNTERPARTY).groupBy("party_id")
-    return parties.agg(
-        F.count_if(F.col("role") == "from").alias("sent_cnt"),
-        F.count_if(F.col("role") == "to").alias("received_cnt"),
-        F.count_distinct(other_party()).alias("counterparties"),
-        F.count_distinct(day_of("tx_dt")).alias("active_days"),
-        *time_span(),
+    days = by_role(tx, "tx_dt").groupBy("party_id", day_of("tx_dt").alias("day"))
+    activity = (
+        days.agg(*(F.count_if(F.col("role") == role).alias(role) for role in ROLES), *time_span())
+        .groupBy("party_id")
+        .agg(
+            F.sum("from").alias("sent_cnt"),
+            F.sum("to").alias("received_cnt"),
+            F.count("day").alias("active_days"),
+            F.min("first_tx_dt").alias("first_tx_dt"),
+            F.max("last_tx_dt").alias("last_tx_dt"),
+        )
     )
+    linked = both_ways(links(tx)).groupBy(F.col("src").alias("party_id")).agg(F.count("*").alias("counterparties"))
+    return activity.join(linked, "party_id", "left").fillna({"counterparties": 0})
 
 
 def party_profiles(tx: DataFrame, registry: DataFrame, stats: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def refresh_profiles(warehouse: Warehouse) -> DataFrame:
 def name_history(tx: DataFrame) -> DataFrame:
     """Every name that each party has used in dated payments, how often and when, and which one `is_latest`."""
     sightings = name_sightings(tx.where(F.col("tx_dt").isNotNull())).where(is_filled("party_name"))
-    names = sightings.groupBy("party_id", "party_name").agg(F.count("*").alias("sightings"), *time_span())
+    names = measured(sightings.groupBy("party_id", "party_name").agg(F.count("*").alias("sightings"), *time_span()))
     latest = names.groupBy("party_id").agg(F.max(F.struct("last_tx_dt", "party_name"))["party_name"].alias("latest"))
     is_latest = (F.col("party_name") == F.col("latest")).alias("is_latest")
     return lookup(names, latest, ["party_id"]).select(*names.columns, is_latest)
@@ -79,6 +81,6 @@ def top_parties_per_day(tx: DataFrame, registry: DataFrame, n: int = 10) -> Data
     busiest_first = Window.partitionBy("role", "day").orderBy(F.desc("cnt"), "party_id")
     leaders = counts.withColumn("position", F.row_number().over(busiest_first)).where(F.col("position") <= n)
     totals = counts.groupBy("role", "day").agg(F.sum("cnt").alias("total"))
-    named = lookup(materialize(leaders.join(totals, ["role", "day"])), registry, ["party_id"])
+    named = lookup(measured(leaders.join(totals, ["role", "day"])), registry, ["party_id"])
     share = (F.col("cnt") / F.col("total")).alias("share")
     return named.select("role", "day", "position", "party_id", "party_name", "cnt", share)

@@ -1,144 +1,161 @@
-"""Each report, over the tables of a data folder and with the default parameters."""
+"""Each report, over the tables at a location and with the default parameters."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.operators.windows import next_window
 from paysieve.reports import breaches, dashboard, decisions, parties, reconciliation, verdicts
-from paysieve.sources.tables import OPS_BATCH, OPS_TX_CNT, PARTY, STATS, TX, TX_MESSAGES, DataFolder
-from paysieve.sources.warehouse import Warehouse
+from paysieve.sources.tables import OPS_BATCH, OPS_TX_CNT, PARTY, PARTY_REVIEWS, STATS, TX, TX_MESSAGES
+from paysieve.sources.warehouse import Warehouse, open_tables
 
 
-def blacklist_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def blacklist_report(spark: SparkSession, location: str) -> DataFrame:
     """The first ten blacklisted senders and receivers, with their stored reasons."""
-    return dashboard.blacklist_report(DataFolder(spark, data_dir).stats())
+    return dashboard.blacklist_report(open_tables(spark, location).stats())
 
 
-def decision_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_counts_report(spark: SparkSession, location: str) -> DataFrame:
     """The approved, denied and unknown totals as one record."""
-    return dashboard.decision_counts(DataFolder(spark, data_dir).read(OPS_TX_CNT))
+    return dashboard.decision_counts(open_tables(spark, location).read(OPS_TX_CNT))
 
 
-def batch_log_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_log_monitor(spark: SparkSession, location: str) -> DataFrame:
     """The batch's runs and completions per window, and the window that comes next."""
-    batch_log = DataFolder(spark, data_dir).read(OPS_BATCH)
+    batch_log = open_tables(spark, location).read(OPS_BATCH)
     return dashboard.batch_progress(batch_log, next_window(batch_log))
 
 
-def dashboard_counter_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_counter_series(spark: SparkSession, location: str) -> DataFrame:
     """The three running counters at the dashboard's last eleven polls."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     return dashboard.counter_series(data.read(TX_MESSAGES), data.stats(), data.read(OPS_TX_CNT))
 
 
-def rule_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_health(spark: SparkSession, location: str) -> DataFrame:
+    """The volume, the faults and the delivery delay of each source that publishes to the topic."""
+    return dashboard.source_health(open_tables(spark, location).read(TX_MESSAGES))
+
+
+def rule_audit_trail(spark: SparkSession, location: str) -> DataFrame:
     """What each rule will compare, and conclude, for every party in the next batch."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     return verdicts.audit_trail(data.stats(), data.read(TX), next_window(data.read(OPS_BATCH)))
 
 
-def explain_stored_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_blacklist_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Whom the next batch will blacklist, release, or put back on the default limits."""
+    data = open_tables(spark, location)
+    return verdicts.pending_changes(data.stats(), data.read(TX), next_window(data.read(OPS_BATCH)))
+
+
+def explain_stored_reasons(spark: SparkSession, location: str) -> DataFrame:
     """The numbers and the rule behind each current blacklisting."""
-    return verdicts.explain_reasons(DataFolder(spark, data_dir).stats())
+    return verdicts.explain_reasons(open_tables(spark, location).stats())
 
 
-def rule_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_history(spark: SparkSession, location: str) -> DataFrame:
     """Both rule tests for every party and active day."""
-    return verdicts.rule_history(DataFolder(spark, data_dir).read(TX))
+    return verdicts.rule_history(open_tables(spark, location).read(TX))
 
 
-def reentry_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def reentry_mode_comparison(spark: SparkSession, location: str) -> DataFrame:
     """The parties on which the three treatments of blacklisted parties disagree."""
-    return verdicts.compare_reentry_modes(DataFolder(spark, data_dir).read(TX))
+    return verdicts.compare_reentry_modes(open_tables(spark, location).read(TX))
 
 
-def blacklist_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def blacklist_spells(spark: SparkSession, location: str) -> DataFrame:
     """The periods that parties spend on the blacklist under consecutive daily batches."""
-    return verdicts.blacklist_spells(DataFolder(spark, data_dir).read(TX))
+    return verdicts.blacklist_spells(open_tables(spark, location).read(TX))
 
 
-def point_in_time_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_decisions(spark: SparkSession, location: str) -> DataFrame:
     """Every stored payment, decided again against the blacklist of its own day."""
-    return verdicts.point_in_time_decisions(DataFolder(spark, data_dir).read(TX))
+    return verdicts.point_in_time_decisions(open_tables(spark, location).read(TX))
+
+
+def rule_precision(spark: SparkSession, location: str) -> DataFrame:
+    """The precision and recall of each rule, measured against the verdicts of manual reviews."""
+    data = open_tables(spark, location)
+    return verdicts.rule_precision(data.read(TX), data.read(PARTY_REVIEWS))
 
 
-def limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def limit_sweep(spark: SparkSession, location: str) -> DataFrame:
     """What twenty pairs of volume and growth limits would catch."""
-    return verdicts.limit_sweep(DataFolder(spark, data_dir).read(TX))
+    return verdicts.limit_sweep(open_tables(spark, location).read(TX))
 
 
-def batch_frequency_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_frequency_sweep(spark: SparkSession, location: str) -> DataFrame:
     """What running the batch every 5 minutes, hour, 6 hours or day would let through."""
-    return breaches.batch_frequency_sweep(DataFolder(spark, data_dir).read(TX))
+    return breaches.batch_frequency_sweep(open_tables(spark, location).read(TX))
 
 
-def leaked_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaked_payments(spark: SparkSession, location: str) -> DataFrame:
     """The payments that got through although a party was already past its daily limit."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     return breaches.leaked_payments(data.read(TX), data.stats())
 
 
-def rolling_day_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_day_breaches(spark: SparkSession, location: str) -> DataFrame:
     """The parties with more than 30 payments in any 24 hours."""
-    return breaches.rolling_day_breaches(DataFolder(spark, data_dir).read(TX))
+    return breaches.rolling_day_breaches(open_tables(spark, location).read(TX))
 
 
-def tx_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def tx_quality_checks(spark: SparkSession, location: str) -> DataFrame:
     """The number of stored transactions that fail each of seven checks."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     return reconciliation.quality_checks(data.read(TX), data.read(PARTY))
 
 
-def rows_missed_by_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def rows_missed_by_batches(spark: SparkSession, location: str) -> DataFrame:
     """The stored payments that no batch has counted or ever will."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     return reconciliation.rows_missed_by_batches(data.read(TX), data.read(OPS_BATCH))
 
 
-def late_row_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_row_corrections(spark: SparkSession, location: str) -> DataFrame:
     """The counts of completed windows that late rows change."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     return reconciliation.late_row_corrections(data.read(TX), data.read(OPS_BATCH))
 
 
-def stats_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stats_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """The stats rows that disagree with a recount of the windows judged so far."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     return reconciliation.reconcile_stats(data.read(TX), data.stats(), next_window(data.read(OPS_BATCH)).start)
 
 
-def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """The drift between the running counters and the stored decisions."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     return reconciliation.reconcile_counters(data.read(TX), data.read(OPS_TX_CNT))
 
 
-def party_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_profile(spark: SparkSession, location: str) -> DataFrame:
     """Each party's name, activity and flags, as written to the profile table of a working copy."""
-    return parties.refresh_profiles(Warehouse.working_copy(DataFolder(spark, data_dir), TX, PARTY, *STATS.values()))
+    return parties.refresh_profiles(Warehouse.working_copy(open_tables(spark, location), TX, PARTY, *STATS.values()))
 
 
-def party_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_name_history(spark: SparkSession, location: str) -> DataFrame:
     """Every name that each party has used."""
-    return parties.name_history(DataFolder(spark, data_dir).read(TX))
+    return parties.name_history(open_tables(spark, location).read(TX))
 
 
-def daily_volume_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_distribution(spark: SparkSession, location: str) -> DataFrame:
     """The distribution of payments per party and day."""
-    return parties.volume_distribution(DataFolder(spark, data_dir).read(TX))
+    return parties.volume_distribution(open_tables(spark, location).read(TX))
 
 
-def top_parties_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_parties_per_day(spark: SparkSession, location: str) -> DataFrame:
     """Each day's ten busiest senders and receivers."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     return parties.top_parties_per_day(data.read(TX), data.read(PARTY))
 
 
-def daily_decision_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_decision_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Stored decisions by day and reason, with subtotals and denial rates."""
-    return decisions.decision_rollup(DataFolder(spark, data_dir).read(TX))
+    return decisions.decision_rollup(open_tables(spark, location).read(TX))
 
 
-def denial_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def denial_impact(spark: SparkSession, location: str) -> DataFrame:
     """The payments and counterparties that each blacklisting has blocked."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     return decisions.denial_impact(data.read(TX), data.stats())

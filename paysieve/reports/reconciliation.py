@@ -36,7 +36,8 @@ def quality_checks(tx: DataFrame, registry: DataFrame) -> DataFrame:
     }
     # Names are tested before the joins, which then needn't carry them.
     rows = lookup_all(tx.withColumn("broken_name", F.concat_ws("", *OWN_NAME).rlike(r"[\r\n]")), *registered)
-    tally = rows.agg(F.count("*").alias("total_rows"), *(F.count_if(fails).alias(name) for name, fails in checks.items()))
+    failures = (F.count_if(fails).alias(name) for name, fails in checks.items())
+    tally = rows.agg(F.count("*").alias("total_rows"), *failures)
     by_check = tally.unpivot("total_rows", list(checks), "check_name", "failed_rows")
     return by_check.select("check_name", "failed_rows", "total_rows")
 

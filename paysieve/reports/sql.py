@@ -7,6 +7,8 @@ from paysieve.operators.sql import (
     CALENDAR_COUNTS,
     DAILY_VERDICTS,
     NEXT_WINDOW,
+    PARSED_MESSAGES,
+    REAL_TIME,
     SCREENED_MESSAGES,
     SIGHTINGS,
     STORED_PAYMENTS,
@@ -60,12 +62,44 @@ SELECT *, coalesce(cnt > max_limit OR old_max_cnt > max_limit, false) AS volume,
 FROM compared
 """
 
+PENDING_BLACKLIST_CHANGES = f"""
+WITH {BOTH_STATS}
+SELECT role, party_id, cnt, s.blacklisted IS TRUE AS was_blacklisted, a.blacklisted,
+       (s.chg_limit <> a.chg_limit OR s.max_limit <> a.max_limit) IS TRUE AS loses_limits, s.reason AS stored_reason
+FROM ({NEXT_BATCH_AUDIT}) a LEFT JOIN stats s USING (role, party_id)
+WHERE was_blacklisted <> a.blacklisted OR loses_limits
+"""
+
+RULE_PRECISION = f"""
+WITH {STORED_PAYMENTS}, {BATCH_DAYS},
+parties AS (
+    SELECT role, unnest(['volume', 'acceleration', 'either']) AS rule,
+           unnest([bool_or(cnt > 30), bool_or(tripled), bool_or(trips)]) AS caught, bool_or(abusive) AS abusive
+    FROM days LEFT JOIN party_reviews USING (party_id) GROUP BY role, party_id)
+SELECT role, rule, count(*) FILTER (caught) AS caught_parties, count(abusive) FILTER (caught) AS reviewed_parties,
+       count(*) FILTER (caught AND abusive) AS abusive_parties,
+       abusive_parties / nullif(reviewed_parties, 0) AS precision,
+       abusive_parties / nullif(count(*) FILTER (abusive), 0) AS recall
+FROM parties GROUP BY role, rule
+"""
+
+SOURCE_HEALTH = f"""
+WITH {PARSED_MESSAGES},
+sent AS (SELECT s[1] AS source, fault,
+                date_diff('microsecond', {REAL_TIME.format(text="s[2]")}, parsed.arrived_at) / 1e6 AS seconds
+         FROM fields JOIN parsed USING (msg_id))
+SELECT source, count(*) AS messages, count(fault) AS malformed, count(*) - count(seconds) AS unstamped,
+       avg(seconds) AS mean_delivery_seconds, max(seconds) AS longest_delivery_seconds
+FROM sent GROUP BY source
+"""
+
 EXPLAINED_REASONS = rf"""
 WITH {BOTH_STATS},
 texts AS (
     SELECT role, party_id, string_split(reason[2:-2], ',') AS f,
-           regexp_full_match(reason, '\[(true|false),volume(,\d{{1,9}}){{3}},acceleration(,\d{{1,9}}){{2}},\d+(\.\d+)?\]')
-               AS long_form,
+           regexp_full_match(
+               reason, '\[(true|false),volume(,\d{{1,9}}){{3}},acceleration(,\d{{1,9}}){{2}},\d+(\.\d+)?\]'
+           ) AS long_form,
            regexp_full_match(reason, '\[(true|false),volume(,\d{{1,9}}){{2}},new_(from|to)_party\]') AS short_form
     FROM stats WHERE blacklisted),
 numbers AS (

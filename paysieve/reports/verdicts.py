@@ -1,6 +1,8 @@
 """How the rules judge parties: in the next batch, over the whole history, and under other settings."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
@@ -9,20 +11,13 @@ from pyspark.sql import functions as F
 from paysieve.functions.reasons import audit_values, verdict_kind
 from paysieve.functions.rules import Reentry, Rules, breaks_acceleration, breaks_volume, rule_name
 from paysieve.functions.times import day_of, end_of
-from paysieve.operators.activity import (
-    PARTY_KEY,
-    after_midnight,
-    batch_counts,
-    by_role,
-    is_denied,
-    party_days,
-    with_previous_day,
-)
+from paysieve.operators.activity import PARTY_KEY, batch_counts, is_denied, party_days, with_previous_day
 from paysieve.operators.history import blacklisted_after, daily_verdicts, with_rule_tests
 from paysieve.operators.stats import apply_rules
 from paysieve.operators.windows import Windows
 from paysieve.plans.joins import lookup_all
 from paysieve.plans.literals import one_row_each
+from paysieve.plans.scratch import measured
 from paysieve.sources.tables import ROLES, of_role
 
 
@@ -37,6 +32,27 @@ def audit_trail(stats: DataFrame, tx: DataFrame, window: Windows, rules: Rules =
     )
 
 
+def pending_changes(stats: DataFrame, tx: DataFrame, window: Windows, rules: Rules = Rules()) -> DataFrame:
+    """The parties whose flag the window would turn, or whose own limits it would put back to the defaults.
+
+    `stored_reason` shows, for a party about to be released, whether it is an operator's hold that ends.
+    """
+    limits = F.struct("chg_limit", "max_limit")
+    before = stats.select(
+        *PARTY_KEY,
+        F.col("blacklisted").alias("was_blacklisted"),
+        limits.alias("stored_limits"),
+        F.col("reason").alias("stored_reason"),
+    )
+    compared = audit_trail(stats, tx, window, rules).join(before, PARTY_KEY, "left").fillna({"was_blacklisted": False})
+    differs = (F.col(f"stored_limits.{name}") != F.col(name) for name in ("chg_limit", "max_limit"))
+    return (
+        compared.withColumn("loses_limits", reduce(operator.or_, differs).eqNullSafe(True))
+        .where((F.col("blacklisted") != F.col("was_blacklisted")) | F.col("loses_limits"))
+        .select(*PARTY_KEY, "cnt", "was_blacklisted", "blacklisted", "loses_limits", "stored_reason")
+    )
+
+
 def explain_reasons(stats: DataFrame) -> DataFrame:
     """The numbers in each blacklisted party's audit text, and the `rule` that they show to be broken."""
     values = audit_values(F.col("reason"))
@@ -90,19 +106,22 @@ def blacklist_spells(tx: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def point_in_time_decisions(tx: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Every dated payment, decided against the blacklist that punctual daily batches would have given at its time.
 
-    Flags are worked out once per party and day, and payments then look them up by equality.
+    Payments look up one row per party, which lists its first verdict and the few later ones that turned its flag.
     """
-    dated = tx.where(F.col("tx_dt").isNotNull()).withColumn("day", day_of("tx_dt"))
-    days = by_role(dated, "day", "tx_dt").groupBy(*PARTY_KEY, "day").agg(F.count_if(after_midnight()).alias("cnt"))
-    # A day with nothing but midnight payments gets no verdict, yet those payments need the one before it.
-    judged = daily_verdicts(days.where(F.col("cnt") > 0), rules).select(*days.columns, "blacklisted")
-    earlier = party_days().rowsBetween(Window.unboundedPreceding, -1)
-    flags = judged.unionByName(days.where(F.col("cnt") == 0), allowMissingColumns=True).select(
-        *PARTY_KEY, "day", F.last("blacklisted", ignorenulls=True).over(earlier).alias("flag")
+    turned = ~F.col("blacklisted").eqNullSafe(F.lag("blacklisted").over(party_days()))
+    turns = measured(
+        daily_verdicts(batch_counts(tx), rules)
+        .withColumn("turned", turned)
+        .where("turned")
+        .groupBy(*PARTY_KEY)
+        .agg(F.collect_list(F.struct("day", "blacklisted")).alias("turns"))
     )
-    flagged = lookup_all(
-        dated.select("tx_id", "day", "from_party_id", "to_party_id", "denied"),
-        *((of_role(flags, role).withColumnRenamed("flag", role), [f"{role}_party_id", "day"]) for role in ROLES),
+    payments = lookup_all(
+        tx.where(F.col("tx_dt").isNotNull()).select("tx_id", "tx_dt", "from_party_id", "to_party_id", "denied"),
+        *((of_role(turns, role).withColumnRenamed("turns", role), [f"{role}_party_id"]) for role in ROLES),
+    )
+    flagged = payments.withColumns(
+        {role: F.array_max(F.filter(role, lambda turn: turn["day"] < day_of("tx_dt")))["blacklisted"] for role in ROLES}
     )
     sender, receiver = (F.col(role).eqNullSafe(True) for role in ROLES)
     return flagged.select(
@@ -115,6 +134,32 @@ def point_in_time_decisions(tx: DataFrame, rules: Rules = Rules()) -> DataFrame:
     )
 
 
+def rule_precision(tx: DataFrame, reviews: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """How well each rule, per role, agrees with manual reviews. A party is abusive if any of its verdicts says so.
+
+    `precision` is the abusive share of the reviewed parties that ever broke the rule, and `recall` is the share of the
+    role's abusive parties that did.
+    """
+    tests = {"volume": "over_limit", "acceleration": "accelerated", "either": "trips"}
+    parties = with_rule_tests(batch_counts(tx), rules).groupBy(*PARTY_KEY)
+    verdicts = reviews.groupBy("party_id").agg(F.bool_or("abusive").alias("abusive"))
+    caught, abusive = F.col("caught"), F.col("abusive")
+    reviewed, confirmed = F.count_if(caught & abusive.isNotNull()), F.count_if(caught & abusive)
+    return (
+        parties.agg(*(F.bool_or(test).alias(rule) for rule, test in tests.items()))
+        .join(verdicts, "party_id", "left")
+        .unpivot(["role", "abusive"], list(tests), "rule", "caught")
+        .groupBy("role", "rule")
+        .agg(
+            F.count_if(caught).alias("caught_parties"),
+            reviewed.alias("reviewed_parties"),
+            confirmed.alias("abusive_parties"),
+            F.try_divide(confirmed, reviewed).alias("precision"),
+            F.try_divide(confirmed, F.count_if(abusive)).alias("recall"),
+        )
+    )
+
+
 def limit_sweep(
     tx: DataFrame, max_limits: Sequence[int] = (10, 20, 30, 50, 100), chg_limits: Sequence[float] = (2, 3, 5, 10)
 ) -> DataFrame:

@@ -63,5 +63,5 @@ def counterparty_counts(tx: DataFrame) -> DataFrame:
 
 
 def _estimate(sketch: Column) -> Column:
-    """A sketch that was never merged also uses the order of its updates. Merged with itself, it uses only its content."""
+    """An unmerged sketch's estimate depends on the order of its updates. Merged with itself, it no longer does."""
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.functions.bits import WORD_BITS, single_bit
 from paysieve.operators.activity import PARTY_KEY
 from paysieve.sources.tables import Table
 from paysieve.sources.warehouse import Warehouse
@@ -19,7 +20,6 @@ PARTY_FILTER = Table("party_filter", "blocks bigint, block bigint, words array<b
 
 # An entry sets one bit in each word of its block. About 0.3% of the answers for absent entries are then wrong. A stats
 # row makes one entry, and a second if it is blacklisted.
-WORD_BITS = 64
 WORDS_PER_BLOCK = 8
 BITS_PER_ENTRY = 13
 
@@ -63,5 +63,5 @@ def _block(blocks: int) -> Column:
 def _bits(kind: str) -> list[Column]:
     """An entry's bit in each word, from six bits of one hash each."""
     digest = F.xxhash64(F.lit(kind), *PARTY_KEY)
-    positions = (F.shiftright(digest, 6 * word).bitwiseAND(WORD_BITS - 1).cast("int") for word in range(WORDS_PER_BLOCK))
-    return [F.call_function("shiftleft", F.lit(1).cast("bigint"), position) for position in positions]
+    positions = (F.shiftright(digest, 6 * word) for word in range(WORDS_PER_BLOCK))
+    return [single_bit(position) for position in positions]

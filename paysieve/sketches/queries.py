@@ -1,32 +1,32 @@
-"""Each summary, built from the tables of a data folder and then asked its question."""
+"""Each summary, built from the tables at a location and then asked its question."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.operators.activity import by_role
 from paysieve.operators.parsing import valid_payments
 from paysieve.sketches import distinct, membership, quantiles
-from paysieve.sources.tables import STATS, TX, TX_MESSAGES, DataFolder
-from paysieve.sources.warehouse import Warehouse
+from paysieve.sources.tables import STATS, TX, TX_MESSAGES
+from paysieve.sources.warehouse import Warehouse, open_tables
 
 
-def approx_active_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_parties(spark: SparkSession, location: str) -> DataFrame:
     """Distinct senders, receivers and parties per day, trailing week and history, from stored daily sketches."""
-    warehouse = Warehouse.working_copy(DataFolder(spark, data_dir), TX)
+    warehouse = Warehouse.working_copy(open_tables(spark, location), TX)
     return distinct.active_parties(distinct.refresh_daily_sketches(warehouse))
 
 
-def approx_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_counterparties(spark: SparkSession, location: str) -> DataFrame:
     """How many different parties each party pays or is paid by."""
-    return distinct.counterparty_counts(DataFolder(spark, data_dir).read(TX))
+    return distinct.counterparty_counts(open_tables(spark, location).read(TX))
 
 
-def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_volume_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Each day's typical and extreme volumes per party."""
-    return quantiles.volume_quantiles(DataFolder(spark, data_dir).read(TX))
+    return quantiles.volume_quantiles(open_tables(spark, location).read(TX))
 
 
-def approx_party_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_party_lookup(spark: SparkSession, location: str) -> DataFrame:
     """Whether each party in the messages may be known and may be blacklisted, from a stored Bloom filter."""
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     party_filter = membership.refresh_filter(Warehouse.working_copy(data, *STATS.values()))
     return membership.probe(by_role(valid_payments(data.read(TX_MESSAGES))).distinct(), party_filter)

@@ -46,4 +46,6 @@ def _read_one(spark: SparkSession, path: str) -> DataFrame:
     if "file_name" in text.columns:
         # Declaring the column keeps a name like 007 from being taken for a number.
         return spark.read.schema("line string, file_name string").text(path).select(*TX_LINES.columns)
-    return text.select("_metadata.file_name", F.col("value").alias("line"))
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return text.select(file_name.alias("file_name"), F.col("value").alias("line"))

@@ -1,7 +1,7 @@
 """The service's tables, with their declared schemas."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,12 @@ class Table:
         """The column names, in order."""
         return list(self.types)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Rows with this table's columns first, cast to their types and null where missing, and then any others."""
+        given = rows.columns
+        casts = (f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in self.types.items())
+        return rows.selectExpr(*casts, *(f"`{name}`" for name in given if name not in self.types))
+
 
 PAYMENT_SCHEMA = (
     "tx_dt timestamp_ntz, from_party_id string, from_party_name string, to_party_id string, to_party_name string"
@@ -73,14 +79,23 @@ OPS_DATA = Table("ops_data", "last_batch_dt timestamp_ntz, processed boolean", k
 OPS_TX_CNT = Table("ops_tx_cnt", "id string, cnt bigint")
 INIT_LINES = Table("init_lines", "line_id bigint, target_table string, line string")
 
+# The tables that can be brought in from outside, by name.
+INPUT_TABLES = {
+    table.name: table
+    for table in (TX, TX_MESSAGES, TX_LINES, *STATS.values(), STATS_EDITS, PARTY, PARTY_REVIEWS, OPS_BATCH, OPS_TX_CNT)
+}
+
 # The mark in which the batch leaves the end of the last window that it judged, for screening to cite.
 JUDGED_UNTIL = "judged_until"
 
 
-def stack_roles(by_role: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of a sender table and a receiver table together, keyed by `role` and `party_id`."""
+def stack_roles(rows_of: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows for senders and for receivers together, keyed by `role` and `party_id`.
+
+    The role is a constant in each half, so a filter on it leaves the other half uncomputed.
+    """
     senders, receivers = (
-        by_role[role].withColumnRenamed(f"{role}_party_id", "party_id").select(F.lit(role).alias("role"), "*")
+        rows_of(role).withColumnRenamed(f"{role}_party_id", "party_id").select(F.lit(role).alias("role"), "*")
         for role in ROLES
     )
     return senders.unionByName(receivers)
@@ -94,13 +109,19 @@ def of_role(rows: DataFrame, role: str) -> DataFrame:
 class TableSource(ABC):
     """Somewhere that tables can be read from."""
 
+    spark: SparkSession
+
     @abstractmethod
     def read(self, table: Table) -> DataFrame:
         """A table's rows, in its declared schema."""
 
+    @abstractmethod
+    def paths(self, table: Table) -> list[str]:
+        """The Parquet files or folders that hold a table."""
+
     def stats(self) -> DataFrame:
         """Both stats tables as one, keyed by `role` and `party_id`."""
-        return stack_roles({role: self.read(table) for role, table in STATS.items()})
+        return stack_roles(lambda role: self.read(STATS[role]))
 
 
 @dataclass(frozen=True)
@@ -110,9 +131,8 @@ class DataFolder(TableSource):
     spark: SparkSession
     folder: str
 
-    def path(self, table: Table) -> str:
-        """Where a table lies."""
-        return f"{self.folder}/{table.name}.parquet"
-
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+        return self.spark.read.schema(table.schema).parquet(*self.paths(table))
+
+    def paths(self, table: Table) -> list[str]:
+        return [f"{self.folder}/{table.name}.parquet"]

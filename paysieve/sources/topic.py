@@ -8,12 +8,12 @@ import re
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.times import moment, utc_now
+from paysieve.functions.times import in_utc, moment, utc_now
 from paysieve.plans.sizing import input_bytes
 from paysieve.sources.filesystem import FileSystem
 from paysieve.sources.tables import TX_MESSAGES
@@ -75,11 +75,10 @@ class KafkaTopic(Topic):
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Messages from the rows of Spark's Kafka source. Offset and partition together make the `msg_id`."""
-    since_epoch = F.unix_micros("timestamp") * F.lit(timedelta.resolution)
     return records.select(
         (F.shiftleft("offset", KAFKA_PARTITION_BITS) + F.col("partition")).alias("msg_id"),
         F.col("partition").alias("topic_partition"),
-        (moment(datetime(1970, 1, 1)) + since_epoch).alias("arrived_at"),
+        in_utc("timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
     )
 

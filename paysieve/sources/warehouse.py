@@ -19,15 +19,13 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.times import day_of, moment
+from paysieve.functions.times import day_of, moment, utc_now
 from paysieve.plans.scratch import scratch_folder
 from paysieve.sources.filesystem import FileSystem
 from paysieve.sources.tables import DataFolder, Table, TableSource
 
-# Bookkeeping columns in the files: the partition day, and the commit and kind of an upserted row.
-_DAY = "stored_day"
-_VERSION = "stored_version"
-_REMOVED = "stored_removed"
+# Bookkeeping columns: a row's segment and partition day, and the commit and kind of an upserted row.
+_BOOKKEEPING = _SEGMENT, _DAY, _VERSION, _REMOVED = "stored_segment", "stored_day", "stored_version", "stored_removed"
 
 
 class ConflictError(RuntimeError):
@@ -40,6 +38,17 @@ class Segment(NamedTuple):
     path: str
     size: int | None = None
 
+    @property
+    def is_attached(self) -> bool:
+        """Whether the files belong to somebody else."""
+        return self.size is None
+
+
+def open_tables(spark: SparkSession, location: str) -> TableSource:
+    """The latest commit of the warehouse at a location, or else the `<table>.parquet` files there."""
+    snapshot = Warehouse(spark, location).snapshot()
+    return snapshot if snapshot.version else DataFolder(spark, location)
+
 
 class Warehouse(TableSource):
     """The tables below one root folder. A table that was never written is empty."""
@@ -51,21 +60,24 @@ class Warehouse(TableSource):
         self._known_version = 0
 
     @classmethod
-    def working_copy(cls, data: DataFolder, *tables: Table) -> Warehouse:
+    def working_copy(cls, data: TableSource, *tables: Table) -> Warehouse:
         """A new warehouse in the scratch area that starts with `tables` as they are in `data`."""
         warehouse = cls(data.spark, scratch_folder(data.spark, "warehouse"))
         warehouse.attach(data, *tables)
         return warehouse
 
-    def attach(self, data: DataFolder, *tables: Table) -> None:
+    def attach(self, data: TableSource, *tables: Table) -> None:
         """Let tables start from the files in `data`, which are neither copied nor ever changed."""
         with self.transaction() as txn:
             for table in tables:
-                txn.attach(table, data.path(table))
+                txn.attach(table, data.paths(table))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def paths(self, table: Table) -> list[str]:
+        return self.snapshot().paths(table)
+
     def snapshot(self) -> Snapshot:
         """All tables as of the latest commit."""
         version = self._latest_version()
@@ -121,17 +133,22 @@ class Snapshot(TableSource):
         """The folders that make up a table."""
         return self.tables.get(table.name, [])
 
+    def paths(self, table: Table) -> list[str]:
+        return [self._path(segment) for segment in self.segments(table)]
+
     def read(self, table: Table, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """A table's rows. For a dated table, the inclusive bounds restrict the read to the days they cover."""
-        segments = self.segments(table)
-        rows = self._scan(table, segments)
+        rows = self._scan(table, self.segments(table))
         if since is not None:
             rows = rows.where((F.col(_DAY) >= day_of(moment(since))) & (F.col(table.dated_by) >= moment(since)))
         if until is not None:
             rows = rows.where((F.col(_DAY) <= day_of(moment(until))) & (F.col(table.dated_by) <= moment(until)))
         if table.key:
             rows = rows.where(~F.col(_REMOVED).eqNullSafe(True))
-        return rows.drop(_DAY, _VERSION, _REMOVED)
+        return rows.drop(*_BOOKKEEPING)
+
+    def _path(self, segment: Segment) -> str:
+        return segment.path if segment.is_attached else f"{self.warehouse.root}/{segment.path}"
 
     def _scan(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
         """The rows of some segments with their bookkeeping columns; for a keyed table, each key's latest row."""
@@ -144,19 +161,23 @@ class Snapshot(TableSource):
         return latest.select(*table.key, "latest.*").select(*rows.columns)
 
     def _load(self, table: Table, segments: Sequence[Segment], types: dict[str, str]) -> DataFrame:
-        root = self.warehouse.root
+        """The warehouse's own segments are read in one scan, as the partitions of the table's folder."""
         schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
-        own = [f"{root}/{segment.path}" for segment in segments if segment.size is not None]
-        parts = [self.spark.read.schema(schema).parquet(segment.path) for segment in segments if segment.size is None]
+        parts = [
+            self.spark.read.schema(schema).parquet(segment.path).withColumn(_SEGMENT, F.lit(segment.path))
+            for segment in segments
+            if segment.is_attached
+        ]
         if not segments:
-            nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in types.items())
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in (types | {_SEGMENT: "string"}).items())
             parts = [self.spark.range(0).selectExpr(*nulls).limit(0)]
         if table.dated_by:
             parts = [part.withColumn(_DAY, day_of(table.dated_by)) for part in parts]
             schema += f", {_DAY} date"
-        if own:
-            reader = self.spark.read.schema(f"{schema}, part string").option("basePath", f"{root}/{table.name}")
-            parts.append(reader.parquet(*own).drop("part"))
+        if own := [self._path(segment) for segment in segments if not segment.is_attached]:
+            reader = self.spark.read.schema(f"{schema}, part string")
+            rows = reader.option("basePath", f"{self.warehouse.root}/{table.name}").parquet(*own)
+            parts.append(rows.withColumn(_SEGMENT, F.concat(F.lit(f"{table.name}/part="), "part")).drop("part"))
         return reduce(DataFrame.unionByName, parts)
 
 
@@ -169,8 +190,9 @@ class Transaction(Snapshot):
 
     def __init__(self, base: Snapshot):
         super().__init__(base.warehouse, base.version, base.tables, base.marks)
+        self.began_at = utc_now()
         self._added: dict[Table, list[Segment]] = defaultdict(list)
-        self._dropped: dict[Table, Sequence[Segment]] = {}
+        self._dropped: dict[Table, list[Segment]] = defaultdict(list)
         self._exclusive: set[Table] = set()
         self._new_marks: dict[str, Any] = {}
 
@@ -186,11 +208,7 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
-        present = dict(rows.dtypes)
-        types = table.types | {name: data_type for name, data_type in present.items() if name not in table.types}
-        rows = rows.selectExpr(
-            *(f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in types.items())
-        )
+        rows = table.conform(rows)
         path = f"{table.name}/part={uuid.uuid4().hex}"
         folder = f"{self.warehouse.root}/{path}"
         if table.dated_by:
@@ -199,7 +217,7 @@ class Transaction(Snapshot):
             rows.write.parquet(folder)
         segment = Segment(path, self.warehouse.files.size(folder))
         self._added[table].append(segment)
-        return self._load(table, [segment], types).drop(_DAY, _VERSION, _REMOVED)
+        return self._load(table, [segment], dict(rows.dtypes)).drop(*_BOOKKEEPING)
 
     def upsert(self, table: Table, rows: DataFrame, remove: Column | bool = False) -> None:
         """Write at most one row per key. It replaces the stored row, or deletes it where `remove` holds."""
@@ -208,9 +226,18 @@ class Transaction(Snapshot):
         changes = rows.select(*table.columns, F.lit(remove).alias(_REMOVED))
         self.append(table, changes.withColumn(_VERSION, F.lit(self.version + 1).cast("bigint")))
 
+    def discard(self, table: Table) -> None:
+        """Remove this snapshot's rows from a table. What other jobs append in the meantime stays."""
+        self._dropped[table] += self.segments(table)
+
+    def rewrite(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Put `rows` in the place of this snapshot's rows."""
+        self.discard(table)
+        return self.append(table, in_even_files(table, rows))
+
     def truncate(self, table: Table) -> None:
         """Empty a table. Any other job's change to it in the meantime is a conflict."""
-        self._dropped[table] = self.segments(table)
+        self.discard(table)
         self._exclusive.add(table)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -218,23 +245,30 @@ class Transaction(Snapshot):
         self.truncate(table)
         return self.append(table, rows)
 
-    def rewrite(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Put `rows` in the place of this snapshot's rows. What other jobs append in the meantime stays."""
-        self._dropped[table] = self.segments(table)
-        return self.append(table, in_even_files(table, rows))
-
-    def merge_segments(self, table: Table, segments: Sequence[Segment]) -> None:
-        """Store some segments as one, without changing the table's content."""
-        self._dropped[table] = [*self._dropped.get(table, []), *segments]
-        self.append(table, in_even_files(table, self._scan(table, segments).drop(_DAY)))
-
-    def attach(self, table: Table, path: str) -> None:
+    def delete(self, table: Table, condition: Column) -> int:
+        """Remove the rows for which a condition is true, and return their number. Other segments aren't rewritten."""
+        if table.key:
+            raise ValueError(f"rows of {table.name} are removed by an upsert")
+        doomed = condition.eqNullSafe(True)
+        per_segment = dict(self._scan(table, self.segments(table)).where(doomed).groupBy(_SEGMENT).count().collect())
+        if per_segment:
+            touched = [segment for segment in self.segments(table) if segment.path in per_segment]
+            self.merge_segments(table, touched, keep=~doomed)
+        return sum(per_segment.values())
+
+    def merge_segments(self, table: Table, segments: Sequence[Segment], keep: Column | bool = True) -> None:
+        """Store some segments as one, with the rows to `keep`."""
+        self._dropped[table] += segments
+        self.append(table, in_even_files(table, self._scan(table, segments).where(F.lit(keep)).drop(_SEGMENT, _DAY)))
+
+    def attach(self, table: Table, paths: Sequence[str]) -> None:
         """Make existing Parquet data the whole content of a table, in place."""
-        files = FileSystem(self.spark, path)
-        if not files.exists(path):
-            raise FileNotFoundError(path)
         self.truncate(table)
-        self._added[table].append(Segment(files.absolute(path)))
+        for path in paths:
+            files = FileSystem(self.spark, path)
+            if not files.exists(path):
+                raise FileNotFoundError(f"no table at {path}")
+            self._added[table].append(Segment(files.absolute(path)))
 
     def mark(self, name: str, value: Any) -> None:
         """Record a JSON value along with the writes. Another job's change to the same mark is a conflict."""

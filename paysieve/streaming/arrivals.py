@@ -119,10 +119,15 @@ class LateMessages(StreamJob):
         late = (
             running_max(timeline, ["topic_partition"], ARRIVAL_ORDER, F.col("tx_dt"), "progress")
             .where(delay > F.lit(self.tolerance))
-            .withColumns({"late_seconds": whole_steps(delay, SECOND), "day_passed": day_of("progress") > day_of("tx_dt")})
+            .withColumn("late_seconds", whole_steps(delay, SECOND))
+            .withColumn("day_passed", day_of("progress") > day_of("tx_dt"))
             .drop("arrived_at")
         )
-        in_parallel(txn.spark, lambda: txn.append(LATE_MESSAGES, late), lambda: txn.replace(PARTITION_PROGRESS, progress))
+        in_parallel(
+            txn.spark,
+            lambda: txn.append(LATE_MESSAGES, late),
+            lambda: txn.replace(PARTITION_PROGRESS, progress),
+        )
 
     def results(self) -> DataFrame:
         return self.warehouse.read(LATE_MESSAGES)

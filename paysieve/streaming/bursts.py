@@ -31,6 +31,8 @@ SENDER_SLOTS = Table(
     dated_by="last_tx_dt",
 )
 
+_SENDER_SLOT = ["from_party_id", "slot"]
+
 
 @dataclass(frozen=True)
 class BurstSessions(StreamJob):
@@ -57,13 +59,13 @@ class BurstSessions(StreamJob):
             activity = added.withColumn("touched", F.lit(True)).unionByName(earlier.withColumn("touched", F.lit(False)))
             slots = scratch.keep(self._touched_sessions(activity))
             alerts = (
-                lookup(activity.select("from_party_id", "slot", "to_party_id"), slots, ["from_party_id", "slot"], "inner")
+                lookup(activity.select(*_SENDER_SLOT, "to_party_id"), slots, _SENDER_SLOT, "inner")
                 .groupBy("from_party_id", "first_tx_dt", "last_tx_dt", "cnt")
                 .agg(F.count_distinct("to_party_id").alias("receivers"))
             )
             absorbed = (
                 open_alerts.select(*BURST_ALERTS.key, slot_of("first_tx_dt", self.gap).alias("slot"))
-                .join(slots.withColumnRenamed("first_tx_dt", "new_start"), ["from_party_id", "slot"])
+                .join(slots.withColumnRenamed("first_tx_dt", "new_start"), _SENDER_SLOT)
                 .where(F.col("first_tx_dt") != F.col("new_start"))
                 .select(*BURST_ALERTS.key)
             )
@@ -79,7 +81,8 @@ class BurstSessions(StreamJob):
         The stored part of such a session either has an alert, which says where it starts, or has fewer than `size`
         payments and so reaches back fewer than `size` gaps.
         """
-        senders = added.groupBy("from_party_id").agg((F.min("first_tx_dt") - F.lit(self.size * self.gap)).alias("reach"))
+        unalerted_from = F.min("first_tx_dt") - F.lit(self.size * self.gap)
+        senders = added.groupBy("from_party_id").agg(unalerted_from.alias("reach"))
         alerted = open_alerts.groupBy("from_party_id").agg(F.min("first_tx_dt").alias("alerted_from"))
         reach = senders.join(alerted, "from_party_id", "left").select(
             "from_party_id", F.least("reach", "alerted_from").alias("reach")
@@ -90,7 +93,7 @@ class BurstSessions(StreamJob):
 
     def _touched_sessions(self, activity: DataFrame) -> DataFrame:
         """One row per slot of each large enough session that the batch touches, with the session's times and count."""
-        slots = activity.groupBy("from_party_id", "slot").agg(
+        slots = activity.groupBy(*_SENDER_SLOT).agg(
             F.min("first_tx_dt").alias("first_tx_dt"),
             F.max("last_tx_dt").alias("last_tx_dt"),
             F.sum("cnt").alias("cnt"),

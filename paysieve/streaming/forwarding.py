@@ -79,9 +79,5 @@ class QuickForwarding(StreamJob):
         before = timeline.rangeBetween(Window.unboundedPreceding, -1)
         too_early = timeline.rangeBetween(Window.unboundedPreceding, -1 - self.within // SECOND)
         last_receipt = F.max(F.when(F.col("received") > 0, F.col("second"))).over(before)
-        return seconds.withColumns(
-            {
-                "incoming_cnt": F.sum("received").over(before) - F.coalesce(F.sum("received").over(too_early), F.lit(0)),
-                "gap_seconds": F.col("second") - last_receipt,
-            }
-        )
+        incoming = F.sum("received").over(before) - F.coalesce(F.sum("received").over(too_early), F.lit(0))
+        return seconds.withColumns({"incoming_cnt": incoming, "gap_seconds": F.col("second") - last_receipt})

@@ -26,7 +26,7 @@ class Quarantine(StreamJob):
     name = "quarantine"
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return parse_messages(messages)
+        return parse_messages(messages).withColumn("payload", F.when(F.col("fault").isNotNull(), F.col("payload")))
 
     def write_batch(self, batch: DataFrame, txn: Transaction) -> Mapping[str, int]:
         faults = dict(batch.groupBy("fault").count().collect())

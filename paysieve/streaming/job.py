@@ -8,7 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from typing import Any, ClassVar, Self
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -26,11 +26,13 @@ log = logging.getLogger(__name__)
 BATCH_INTERVAL = timedelta(seconds=2)
 
 # Late messages always count, so state is never evicted. RocksDB keeps it off the heap and uploads only the changes.
+# Counting its rows would cost a read before every write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _starting = threading.Lock()
@@ -61,13 +63,19 @@ class StreamJob(ABC):
     def results(self) -> DataFrame:
         """What the job has written so far."""
 
-    def start(self, messages: DataFrame, interval: timedelta = BATCH_INTERVAL) -> StreamingQuery:
-        """Run until stopped, with one batch per interval."""
-        return self._start(messages, processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
+    def start(self, messages: DataFrame, interval: timedelta | None = BATCH_INTERVAL) -> StreamingQuery:
+        """Run one batch per interval until stopped. Without an interval, stop after the messages that have arrived."""
+        writer = self.prepare(messages).writeStream.outputMode("update").foreachBatch(self._commit_batch)
+        if interval is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
+        with _streaming_defaults(messages.sparkSession):
+            return writer.start(checkpointLocation=f"{self.warehouse.root}/_streams/{self.name}")
 
     def drain(self, messages: DataFrame) -> None:
-        """Process the messages that have arrived so far, then stop."""
-        self._start(messages, availableNow=True).awaitTermination()
+        """Process the messages that have arrived so far, and wait for that."""
+        self.start(messages, interval=None).awaitTermination()
 
     def replay(self, archive: DataFrame, cuts: Sequence[datetime] | None = None) -> Self:
         """Stream archived messages through the job in arrival order, stopping and resuming between deliveries."""
@@ -84,11 +92,6 @@ class StreamJob(ABC):
     def _mark(self) -> str:
         return f"stream.{self.name}"
 
-    def _start(self, messages: DataFrame, **trigger: Any) -> StreamingQuery:
-        writer = self.prepare(messages).writeStream.outputMode("update").foreachBatch(self._commit_batch)
-        with _streaming_defaults(messages.sparkSession):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.warehouse.root}/_streams/{self.name}")
-
     def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:

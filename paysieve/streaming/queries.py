@@ -1,4 +1,4 @@
-"""Each streaming job, run over a data folder's archived messages. The result is the table that the job leaves.
+"""Each streaming job, run over the archived messages at a location. The result is the table that the job leaves.
 
 The messages are delivered in arrival order in at least two parts, and the job is stopped and resumed between them.
 """
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from paysieve.functions.reasons import blames
 from paysieve.functions.text import PAYMENT_FIELDS
 from paysieve.operators.screening import screen
-from paysieve.sources.tables import OPS_BATCH, OPS_TX_CNT, PARTY, ROLES, STATS, STATS_EDITS, TX, TX_MESSAGES, DataFolder, Table
-from paysieve.sources.warehouse import Warehouse
+from paysieve.sources.tables import OPS_BATCH, OPS_TX_CNT, PARTY, ROLES, STATS, STATS_EDITS, TX, TX_MESSAGES, Table
+from paysieve.sources.warehouse import Warehouse, open_tables
 from paysieve.streaming.arrivals import DropResends, InlineLimit, LateMessages
 from paysieve.streaming.bursts import BurstSessions
 from paysieve.streaming.forwarding import QuickForwarding
@@ -23,49 +23,49 @@ from paysieve.streaming.velocity import DailyVelocity, GrowthAlerts, SlidingVelo
 _STORED_COLUMNS = ("msg_id", "tx_id", *PAYMENT_FIELDS, "denied", "reason")
 
 
-def stream_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_initial_load(spark: SparkSession, location: str) -> DataFrame:
     """Every valid message, stored unscreened."""
-    return _replay(spark, data_dir, InitialLoad).results().select(*_STORED_COLUMNS)
+    return _replay(spark, location, InitialLoad).results().select(*_STORED_COLUMNS)
 
 
-def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quarantine(spark: SparkSession, location: str) -> DataFrame:
     """Every malformed message, with its fault and whatever fields could be read."""
-    return _replay(spark, data_dir, Quarantine).results()
+    return _replay(spark, location, Quarantine).results()
 
 
-def stream_screen_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_screen_payments(spark: SparkSession, location: str) -> DataFrame:
     """Every valid message, stored with the decision that the two blacklists give."""
-    return _replay(spark, data_dir, Screening, *STATS.values()).results().select(*_STORED_COLUMNS, "first_seen")
+    return _replay(spark, location, Screening, *STATS.values()).results().select(*_STORED_COLUMNS, "first_seen")
 
 
-def stream_decision_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_decision_counters(spark: SparkSession, location: str) -> DataFrame:
     """The counters after screening, and how much the stream `added` to each."""
-    after = _replay(spark, data_dir, Screening, OPS_TX_CNT, *STATS.values()).warehouse.read(OPS_TX_CNT)
-    before = DataFolder(spark, data_dir).read(OPS_TX_CNT).withColumnRenamed("cnt", "before")
+    after = _replay(spark, location, Screening, OPS_TX_CNT, *STATS.values()).warehouse.read(OPS_TX_CNT)
+    before = open_tables(spark, location).read(OPS_TX_CNT).withColumnRenamed("cnt", "before")
     added = F.col("cnt") - F.coalesce("before", F.lit(0))
     return after.join(before, "id", "left").select("id", added.alias("added"), "cnt")
 
 
-def stream_screen_any_role(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_screen_any_role(spark: SparkSession, location: str) -> DataFrame:
     """Decisions against one blacklist for both roles. `cross_role` marks the denials that only this adds."""
-    decided = _replay(spark, data_dir, Screening, *STATS.values(), policy=Policy.ANY_ROLE).results()
+    decided = _replay(spark, location, Screening, *STATS.values(), policy=Policy.ANY_ROLE).results()
     return decided.select("msg_id", "denied", "reason", F.col("overruled").alias("cross_role"))
 
 
-def stream_screen_live_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_screen_live_flags(spark: SparkSession, location: str) -> DataFrame:
     """Decisions that follow operators' holds and releases at once. `changed` marks those that the edits turned."""
-    decided = _replay(spark, data_dir, Screening, STATS_EDITS, *STATS.values(), policy=Policy.LIVE_EDITS).results()
+    decided = _replay(spark, location, Screening, STATS_EDITS, *STATS.values(), policy=Policy.LIVE_EDITS).results()
     flags = (blames(role).alias(f"{role}_blacklisted") for role in ROLES)
     return decided.select("msg_id", *flags, "denied", F.col("overruled").alias("changed"))
 
 
-def live_screening_with_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_screening_with_batches(spark: SparkSession, location: str) -> DataFrame:
     """Decisions while daily batches keep renewing the blacklist from the payments being stored.
 
     `stats_as_of` is the end of the last day judged before the decision, null before the first batch. `changed` marks
     the decisions that the blacklist at the start would have taken otherwise.
     """
-    data = DataFolder(spark, data_dir)
+    data = open_tables(spark, location)
     screening = Screening(Warehouse.working_copy(data, TX, PARTY, OPS_BATCH, OPS_TX_CNT, *STATS.values()))
     replay_service(screening, data.read(TX_MESSAGES))
     live = F.struct("denied", "reason", "first_seen", "stats_as_of").alias("live")
@@ -74,61 +74,61 @@ def live_screening_with_batches(spark: SparkSession, data_dir: str) -> DataFrame
     return both.select(*payments, "live.*", (F.col("live.denied") != F.col("denied")).alias("changed"))
 
 
-def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_throughput(spark: SparkSession, location: str) -> DataFrame:
     """Messages per two seconds of arrival time, and the latest payment time among them."""
-    return _replay(spark, data_dir, Throughput).results()
+    return _replay(spark, location, Throughput).results()
 
 
-def stream_first_seen_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_seen_parties(spark: SparkSession, location: str) -> DataFrame:
     """The parties that appear in the stream without having stats."""
-    return _replay(spark, data_dir, FirstSeenParties, PARTY, *STATS.values()).results()
+    return _replay(spark, location, FirstSeenParties, PARTY, *STATS.values()).results()
 
 
-def stream_heavy_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_heavy_parties(spark: SparkSession, location: str) -> DataFrame:
     """The parties with about half a percent or more of all messages, from a summary of fixed size."""
-    return _replay(spark, data_dir, HeavyParties).results()
+    return _replay(spark, location, HeavyParties).results()
 
 
-def stream_daily_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_velocity(spark: SparkSession, location: str) -> DataFrame:
     """The days on which a party went over its own limit, and when."""
-    return _replay(spark, data_dir, DailyVelocity, *STATS.values()).results()
+    return _replay(spark, location, DailyVelocity, *STATS.values()).results()
 
 
-def stream_sliding_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_velocity(spark: SparkSession, location: str) -> DataFrame:
     """The hourly sliding days in which a party went over the default limit."""
-    return _replay(spark, data_dir, SlidingVelocity).results()
+    return _replay(spark, location, SlidingVelocity).results()
 
 
-def stream_growth_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_growth_alerts(spark: SparkSession, location: str) -> DataFrame:
     """The days on which a party more than tripled the count of its previous active day."""
-    return _replay(spark, data_dir, GrowthAlerts).results()
+    return _replay(spark, location, GrowthAlerts).results()
 
 
-def stream_inline_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_inline_limit(spark: SparkSession, location: str) -> DataFrame:
     """Each payment's place in its sender's and its receiver's day, and whether that is beyond a limit."""
-    return _replay(spark, data_dir, InlineLimit, *STATS.values()).results()
+    return _replay(spark, location, InlineLimit, *STATS.values()).results()
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resends(spark: SparkSession, location: str) -> DataFrame:
     """The first arrival of each payment."""
-    return _replay(spark, data_dir, DropResends).results()
+    return _replay(spark, location, DropResends).results()
 
 
-def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_messages(spark: SparkSession, location: str) -> DataFrame:
     """The payments that arrived more than an hour behind their topic partition."""
-    return _replay(spark, data_dir, LateMessages).results()
+    return _replay(spark, location, LateMessages).results()
 
 
-def stream_burst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_burst_sessions(spark: SparkSession, location: str) -> DataFrame:
     """Each sender's runs of five or more payments with pauses of at most ten minutes."""
-    return _replay(spark, data_dir, BurstSessions).results()
+    return _replay(spark, location, BurstSessions).results()
 
 
-def stream_quick_forwarding(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quick_forwarding(spark: SparkSession, location: str) -> DataFrame:
     """The payments sent within ten minutes of the sender being paid."""
-    return _replay(spark, data_dir, QuickForwarding).results()
+    return _replay(spark, location, QuickForwarding).results()
 
 
-def _replay(spark: SparkSession, data_dir: str, job: type[StreamJob], *tables: Table, **options: object) -> StreamJob:
-    data = DataFolder(spark, data_dir)
+def _replay(spark: SparkSession, location: str, job: type[StreamJob], *tables: Table, **options: object) -> StreamJob:
+    data = open_tables(spark, location)
     return job(Warehouse.working_copy(data, *tables), **options).replay(data.read(TX_MESSAGES))

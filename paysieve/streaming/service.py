@@ -10,6 +10,7 @@ from paysieve.functions.rules import Rules
 from paysieve.functions.times import day_of
 from paysieve.jobs.daily import catch_up
 from paysieve.operators.parsing import valid_payments
+from paysieve.operators.windows import Windowing
 from paysieve.plans.scratch import scratch_folder
 from paysieve.sources.topic import FolderTopic
 from paysieve.sources.warehouse import Warehouse
@@ -19,12 +20,17 @@ POLL_INTERVAL = timedelta(minutes=1)
 
 
 def judge_alongside(
-    screening: StreamingQuery, warehouse: Warehouse, rules: Rules = Rules(), poll: timedelta = POLL_INTERVAL
+    screening: StreamingQuery,
+    warehouse: Warehouse,
+    rules: Rules = Rules(),
+    windowing: Windowing = Windowing(),
+    poll: timedelta = POLL_INTERVAL,
 ) -> None:
-    """Until the screening query stops, judge each day as soon as the stream has passed it."""
-    catch_up(warehouse, rules)
-    while not screening.awaitTermination(poll.total_seconds()):
-        catch_up(warehouse, rules)
+    """Judge each window as soon as the stream has passed it, until the screening query has stopped."""
+    stopped = False
+    while not stopped:
+        stopped = screening.awaitTermination(poll.total_seconds())
+        catch_up(warehouse, rules, windowing)
 
 
 def replay_service(screening: Screening, archive: DataFrame, rules: Rules = Rules()) -> None:

@@ -85,7 +85,8 @@ FROM running GROUP BY ALL HAVING cnt > max_limit
 
 SLIDING_DAYS_OVER_LIMIT = f"""
 WITH {PARSED_MESSAGES}, {SIGHTINGS},
-windows AS (SELECT role, party_id, date_trunc('hour', tx_dt) - to_hours(h) AS window_start FROM sightings, range(24) t(h))
+windows AS (SELECT role, party_id, date_trunc('hour', tx_dt) - to_hours(h) AS window_start
+            FROM sightings, range(24) t(h))
 SELECT role, party_id, window_start, window_start + INTERVAL 1 DAY AS window_end, count(*) AS cnt
 FROM windows GROUP BY ALL HAVING cnt > 30
 """

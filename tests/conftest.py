@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     # The zone is far from UTC and changes its clocks during the test data, so that any dependence on it shows.
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
         "spark.log.level": "ERROR",
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.sql.shuffle.partitions": "4",

@@ -10,6 +10,7 @@ import pytest
 
 from paysieve.graph import components, queries, sql
 from paysieve.graph.edges import links
+from paysieve.graph.numbering import Graph
 from paysieve.sources.tables import STATS, TX
 from tests.builders import frame, payments, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
@@ -22,7 +23,7 @@ STATEMENTS = {
 NOON = datetime(2023, 3, 1, 12)
 
 
-class Graph:
+class PlainGraph:
     def __init__(self, data_dir):
         self.payments = run_sql(
             "SELECT from_party_id AS a, to_party_id AS b, tx_dt, denied FROM tx WHERE a <> '' AND b <> '' AND a <> b",
@@ -61,7 +62,7 @@ def distances(start, successors):
 
 @pytest.fixture
 def graph(data_dir):
-    return Graph(data_dir)
+    return PlainGraph(data_dir)
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
@@ -133,7 +134,7 @@ def test_exposure(spark, data_dir, graph):
 
 
 def test_communities_are_close_knit_and_ranked(spark, sample_dir):
-    graph = Graph(sample_dir)
+    graph = PlainGraph(sample_dir)
     rows = graph.in_order(queries.payment_communities(spark, sample_dir))
     labels = np.array([row.community_id for row in rows])
     shares = (graph.weights + graph.weights.T) / (2 * graph.weights.sum())
@@ -161,7 +162,7 @@ def test_communities_recover_circles_that_share_a_hub(spark, tmp_path):
 
 def test_a_long_chain_is_one_component(spark):
     rows = [row for a, b in pairwise(range(1000)) for row in payments(f"{a:04d}", f"{b:04d}", NOON)]
-    groups = components.connected_groups(links(frame(spark, TX, rows))).collect()
+    groups = components.connected_groups(Graph.of(links(frame(spark, TX, rows))).edges).collect()
     assert list(Counter(row.group for row in groups).values()) == [1000]
 
 

@@ -11,6 +11,8 @@ STATEMENTS = {
     queries.bulk_load_files: sql.LOADED_AND_REJECTED_LINES,
     queries.files_to_blacklist: sql.FIRST_BLACKLIST,
     queries.batch_stats_sticky: sql.STATS_AFTER_STICKY_BATCH,
+    queries.batch_stats_sequential: sql.STATS_AFTER_SEQUENTIAL_BATCH,
+    queries.batch_stats_with_midnight: sql.STATS_AFTER_BATCH_WITH_MIDNIGHT,
     queries.batch_catch_up: sql.STATS_AFTER_CATCH_UP,
     queries.batch_party_registry: sql.REGISTRY_AFTER_NEXT_BATCH,
     queries.window_readiness: sql.PENDING_WINDOWS,

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -68,7 +69,8 @@ def test_streamed_risk_is_the_senders_score(spark, data_dir):
     scores = {row.party_id: row.score for row in queries.learn_abuse_score(spark, data_dir).collect()}
     streamed = sorted(queries.stream_model_scoring(spark, data_dir).collect())
     assert [row[:2] for row in streamed] == sorted(row[:2] for row in run_sql(VALID_MESSAGES, data_dir))
-    assert [row.risk for row in streamed] == pytest.approx([scores.get(row.from_party_id) for row in streamed], abs=1e-3)
+    expected = [scores.get(row.from_party_id) for row in streamed]
+    assert [row.risk for row in streamed] == pytest.approx(expected, abs=1e-3)
 
 
 def test_stream_refuses_to_score_without_a_model(warehouse, topic):
@@ -153,7 +155,7 @@ def test_real_receivers_surprise_less_than_shuffled_ones(spark, sample_dir):
 def test_a_senders_probabilities_sum_to_at_most_one(spark, awkward_dir):
     tx = DataFolder(spark, awkward_dir).read(TX)
     parties = [row.party_id for row in run_sql(sql.PARTY_ACTIVITY, awkward_dir)] + ["newcomer"]
-    pairs = spark.createDataFrame([(a, b) for a in parties for b in parties], "from_party_id string, to_party_id string")
+    pairs = spark.createDataFrame(product(parties, parties), "from_party_id string, to_party_id string")
     weights = dict(zip(surprise.WAYS, [0.4, 0.2, 0.1, 0.2, 0.1], strict=True))
     totals = surprise.score_payments(pairs, tx, weights).groupBy("from_party_id").agg(F.sum("probability"))
     # The two steps that lead a sender back to itself are the only probability that is given to nobody.

@@ -15,6 +15,9 @@ STATEMENTS = {
     queries.batch_log_monitor: sql.BATCH_PROGRESS,
     queries.dashboard_counter_series: sql.COUNTER_SERIES,
     queries.rule_audit_trail: sql.NEXT_BATCH_AUDIT,
+    queries.source_health: sql.SOURCE_HEALTH,
+    queries.pending_blacklist_changes: sql.PENDING_BLACKLIST_CHANGES,
+    queries.rule_precision: sql.RULE_PRECISION,
     queries.explain_stored_reasons: sql.EXPLAINED_REASONS,
     queries.rule_history: sql.RULE_HISTORY,
     queries.reentry_mode_comparison: sql.REENTRY_DISAGREEMENTS,
