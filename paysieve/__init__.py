@@ -2,6 +2,7 @@
 
 from paysieve.functions.rules import Reentry, Rules
 from paysieve.operators.windows import Windowing
+from paysieve.plans.scratch import scratch_scope
 from paysieve.session import build_session
 from paysieve.sources.tables import DataFolder
 from paysieve.sources.topic import FolderTopic, KafkaTopic, open_topic
@@ -19,4 +20,5 @@ __all__ = [
     "build_session",
     "open_tables",
     "open_topic",
+    "scratch_scope",
 ]

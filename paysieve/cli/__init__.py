@@ -7,6 +7,8 @@ from collections.abc import Sequence
 import paysieve
 from paysieve.cli.commands import COMMANDS
 from paysieve.cli.options import Call, summary
+from paysieve.plans.scratch import scratch_scope
+from paysieve.sources.warehouse import ConflictError
 
 
 def build_parser() -> ArgumentParser:
@@ -28,6 +30,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(paysieve.__name__).setLevel(logging.INFO)
     try:
-        args.run(Call(args))
+        with scratch_scope():
+            args.run(Call(args))
     except (ValueError, FileNotFoundError) as error:
         parser.error(str(error))
+    except ConflictError as error:
+        parser.exit(1, f"{error}; nothing was committed, so run the command again\n")

@@ -15,12 +15,6 @@ def histogram(value: Column, possible_values: int = MOST_VALUES) -> Column:
     return F.call_function("approx_top_k", value, F.lit(possible_values), F.lit(possible_values))
 
 
-def count_between(bins: Column | str, low: Column, high: Column) -> Column:
-    """How many values lie from `low` up to but not including `high`."""
-    inside = F.filter(bins, lambda entry: (entry["item"] >= low) & (entry["item"] < high))
-    return F.aggregate(inside, F.lit(0).cast("bigint"), lambda total, entry: total + entry["count"])
-
-
 def first_beyond(bins: Column | str, limit: Column) -> Column:
     """The smallest integer value at or below which more than `limit` values lie, or null."""
 

@@ -41,8 +41,8 @@ class Windows:
 
     @property
     def end(self) -> datetime:
-        """The end of the last window."""
-        return self.start + self.count * self.length
+        """The end of the last window, or of the calendar if that comes first."""
+        return self.start + min(self.count * self.length, datetime.max - self.start)
 
     def ending_by(self, time: datetime | None) -> Self:
         """The windows of this series that end at or before `time`; none without a time."""
@@ -69,7 +69,7 @@ class Windows:
         return spark.range(0, self.count, numPartitions=1).select(
             F.col("id").alias("window"),
             self.start_of(F.col("id")).alias("batch_start_dt"),
-            self.start_of(F.col("id") + 1).alias("batch_end_dt"),
+            F.least(self.start_of(F.col("id") + 1), moment(self.end)).alias("batch_end_dt"),
         )
 
 

@@ -1,6 +1,5 @@
 """Equi-joins for a large side in which a few keys may hold much of the data."""
 
-from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -12,31 +11,31 @@ from paysieve.plans.skew import SALT, HotKeys
 JoinType = Literal["left", "inner", "left_semi", "left_anti"]
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: JoinType = "left", keys_from: DataFrame | None = None
+) -> DataFrame:
     """Join skewed `rows` to a `table` without sending all rows of a key to one task.
 
     A table of checked size is broadcast. If instead `rows` is small, as a micro-batch is, its keys filter the table
     during the scan, so that the table isn't shuffled. If both are large, the busy keys are salted.
+
+    `keys_from` may name an earlier form of `rows` that has the same keys and is cheaper to read.
     """
-    return _join(rows, rows, table, list(keys), how)
+    keys_from = rows if keys_from is None else keys_from
+    few_rows = is_small(keys_from)
+    if few_rows and is_small(table):
+        return rows.join(table, keys, how)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    if few_rows:
+        return rows.join(table.join(keys_from.select(*keys).distinct(), keys, "left_semi"), keys, how)
+    hot = HotKeys.find(keys_from, keys)
+    return hot.scatter(rows, F.spark_partition_id()).join(hot.replicate(table), hot.salted(*keys), how).drop(SALT)
 
 
-def lookup_all(rows: DataFrame, *tables: tuple[DataFrame, Sequence[str]], how: JoinType = "left") -> DataFrame:
-    """Join several tables, each on its own key columns of `rows`, as `lookup` would."""
+def lookup_all(rows: DataFrame, *tables: tuple[DataFrame, list[str]]) -> DataFrame:
+    """Left-join several tables, each on its own key columns of `rows`."""
     joined = rows
     for table, keys in tables:
-        joined = _join(joined, rows, table, list(keys), how)
+        joined = lookup(joined, table, keys, keys_from=rows)
     return joined
-
-
-def _join(left: DataFrame, key_source: DataFrame, table: DataFrame, keys: list[str], how: JoinType) -> DataFrame:
-    """`key_source` has the keys of `left` and is cheaper to read."""
-    few_rows = is_small(key_source)
-    if few_rows and is_small(table):
-        return left.join(table, keys, how)
-    if fits_broadcast(table):
-        return left.join(F.broadcast(table), keys, how)
-    if few_rows:
-        return left.join(table.join(key_source.select(*keys).distinct(), keys, "left_semi"), keys, how)
-    hot = HotKeys.find(key_source, keys)
-    return hot.scatter(left, F.spark_partition_id()).join(hot.replicate(table), hot.salted(*keys), how).drop(SALT)

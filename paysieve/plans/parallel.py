@@ -1,16 +1,31 @@
-"""Independent Spark actions, submitted together so that one's idle cores serve the others."""
+"""Keeping the cores busy when one action, or one input file, wouldn't."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from paysieve.plans.sizing import input_bytes
+
+LEAST_BYTES_PER_TASK = 512 << 10
+ROW_GROUP_BYTES = 128 << 20
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """The actions' results, in order. If any fails, its error is raised once all have ended."""
+    """Run independent actions together and return their results. An error is raised once all have ended."""
     in_same_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(in_same_job_group(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, in_same_job_group(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to the cores if their files may have too few row groups to occupy them. Large inputs stay put."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    if LEAST_BYTES_PER_TASK < size < cores * ROW_GROUP_BYTES and len(rows.inputFiles()) < cores:
+        return rows.repartition(min(cores, math.ceil(size / LEAST_BYTES_PER_TASK)))
+    return rows

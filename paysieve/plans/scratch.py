@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,16 @@ from paysieve.plans.sizing import is_small
 from paysieve.session import is_local
 from paysieve.sources.filesystem import FileSystem
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, remove the scratch folders that were made in it. Use its results before that."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nobody has used yet and that every executor can reach."""
@@ -19,7 +32,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paysieve-"))
         root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/paysieve-{purpose}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/paysieve-{purpose}-{uuid.uuid4().hex}"
+    if removals := _scope.get():
+        removals.callback(FileSystem(spark, folder).remove, folder)
+    return folder
 
 
 class Scratch:
@@ -59,7 +75,7 @@ class Scratch:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows that a returned DataFrame will go on reading. They stay in the scratch area."""
+    """Write rows that a returned DataFrame will go on reading. They stay until their `scratch_scope` ends, if any."""
     return Scratch(rows.sparkSession).keep(rows)
 
 

@@ -15,7 +15,7 @@ from paysieve.operators.activity import PARTY_KEY, batch_counts, is_denied, part
 from paysieve.operators.history import blacklisted_after, daily_verdicts, with_rule_tests
 from paysieve.operators.stats import apply_rules
 from paysieve.operators.windows import Windows
-from paysieve.plans.joins import lookup_all
+from paysieve.plans.joins import lookup
 from paysieve.plans.literals import one_row_each
 from paysieve.plans.scratch import measured
 from paysieve.sources.tables import ROLES, of_role
@@ -116,13 +116,12 @@ def point_in_time_decisions(tx: DataFrame, rules: Rules = Rules()) -> DataFrame:
         .groupBy(*PARTY_KEY)
         .agg(F.collect_list(F.struct("day", "blacklisted")).alias("turns"))
     )
-    payments = lookup_all(
-        tx.where(F.col("tx_dt").isNotNull()).select("tx_id", "tx_dt", "from_party_id", "to_party_id", "denied"),
-        *((of_role(turns, role).withColumnRenamed("turns", role), [f"{role}_party_id"]) for role in ROLES),
-    )
-    flagged = payments.withColumns(
-        {role: F.array_max(F.filter(role, lambda turn: turn["day"] < day_of("tx_dt")))["blacklisted"] for role in ROLES}
-    )
+    dated = tx.where(F.col("tx_dt").isNotNull())
+    flagged = dated.select("tx_id", day_of("tx_dt").alias("day"), "from_party_id", "to_party_id", "denied")
+    flag = F.array_max(F.filter("turns", lambda turn: turn["day"] < F.col("day")))["blacklisted"]
+    for role in ROLES:
+        with_turns = lookup(flagged, of_role(turns, role), [f"{role}_party_id"], keys_from=dated)
+        flagged = with_turns.withColumn(role, flag).drop("turns")
     sender, receiver = (F.col(role).eqNullSafe(True) for role in ROLES)
     return flagged.select(
         "tx_id",

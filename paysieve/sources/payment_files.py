@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.plans.parallel import in_parallel, spread
 from paysieve.sources.tables import TX_LINES
 
 ARCHIVE_SUFFIX = ".parquet"
@@ -34,8 +35,11 @@ def unpack_archive(lines: DataFrame, folder: str) -> list[str]:
     """
     plain = F.col("file_name").rlike(PLAIN_NAME) & F.col("line").rlike(PLAIN_LINE)
     text, packed = f"{folder}/text", f"{folder}/packed{ARCHIVE_SUFFIX}"
-    lines.where(plain).write.partitionBy("file_name").text(text)
-    lines.where(~plain).write.parquet(packed)
+    in_parallel(
+        lines.sparkSession,
+        lambda: spread(lines).where(plain).write.partitionBy("file_name").text(text),
+        lambda: lines.where(~plain).write.parquet(packed),
+    )
     return [text, packed]
 
 

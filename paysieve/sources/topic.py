@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import in_utc, moment, utc_now
+from paysieve.plans.parallel import spread
 from paysieve.plans.sizing import input_bytes
 from paysieve.sources.filesystem import FileSystem
 from paysieve.sources.tables import TX_MESSAGES
@@ -118,7 +119,7 @@ class FolderTopic(Topic):
         """
         cuts = even_cuts(messages) if cuts is None else cuts
         draft, run = self._draft(), uuid.uuid4().hex
-        numbered = messages.select(*TX_MESSAGES.columns, _cuts_passed(cuts).alias("delivery"))
+        numbered = spread(messages).select(*TX_MESSAGES.columns, _cuts_passed(cuts).alias("delivery"))
         numbered.write.partitionBy("delivery").parquet(draft)
         for number in sorted(int(name.removeprefix("delivery=")) for name in self._files.names(draft)):
             self._files.rename(f"{draft}/delivery={number}", f"{self.folder}/replayed-{run}-{number}")

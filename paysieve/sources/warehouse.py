@@ -95,17 +95,20 @@ class Warehouse(TableSource):
         while txn.has_changes and not self._publish(txn.applied_to(self.snapshot())):
             pass
 
+    def commit_folders(self) -> list[str]:
+        """The folders of the commits that are still there, oldest first. Only the last is needed."""
+        return [f"{self.root}/_commits/{name}" for name in self.files.names(f"{self.root}/_commits")]
+
     def _commit_folder(self, version: int) -> str:
         return f"{self.root}/_commits/{version:012d}"
 
     def _latest_version(self) -> int:
-        """Commits are numbered without gaps, so the last one is found without listing them all."""
-        version, step = self._known_version, 1
-        while step:
-            if self.files.exists(self._commit_folder(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
+        """Commits are numbered without gaps, so once one is known, the later ones are found without a listing."""
+        version = self._known_version
+        if not self.files.exists(self._commit_folder(version)):
+            version = max(map(int, self.files.names(f"{self.root}/_commits")), default=0)
+        while self.files.exists(self._commit_folder(version + 1)):
+            version += 1
         self._known_version = version
         return version
 

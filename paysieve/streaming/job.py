@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.operators.parsing import valid_payments
-from paysieve.plans.scratch import scratch_folder
+from paysieve.plans.scratch import scratch_folder, scratch_scope
 from paysieve.plans.sizing import shuffle_partitions
 from paysieve.session import is_local
 from paysieve.sources.compaction import compact
@@ -97,7 +97,7 @@ class StreamJob(ABC):
         try:
             # Counting fills the cache and advances Spark's state, which a skipped batch must do as well.
             rows = batch.count()
-            with self.warehouse.transaction() as txn:
+            with scratch_scope(), self.warehouse.transaction() as txn:
                 progress = txn.marks.get(self._mark, {"batch_id": -1, "totals": {}})
                 if rows == 0 or batch_id <= progress["batch_id"]:
                     log.info("%s batch %d: nothing new", self.name, batch_id)

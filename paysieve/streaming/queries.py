@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.reasons import blames
 from paysieve.functions.text import PAYMENT_FIELDS
-from paysieve.operators.screening import screen
+from paysieve.operators.screening import COUNTERS, screen
+from paysieve.plans.literals import one_row_each
 from paysieve.sources.tables import OPS_BATCH, OPS_TX_CNT, PARTY, ROLES, STATS, STATS_EDITS, TX, TX_MESSAGES, Table
 from paysieve.sources.warehouse import Warehouse, open_tables
 from paysieve.streaming.arrivals import DropResends, InlineLimit, LateMessages
@@ -42,8 +43,8 @@ def stream_decision_counters(spark: SparkSession, location: str) -> DataFrame:
     """The counters after screening, and how much the stream `added` to each."""
     after = _replay(spark, location, Screening, OPS_TX_CNT, *STATS.values()).warehouse.read(OPS_TX_CNT)
     before = open_tables(spark, location).read(OPS_TX_CNT).withColumnRenamed("cnt", "before")
-    added = F.col("cnt") - F.coalesce("before", F.lit(0))
-    return after.join(before, "id", "left").select("id", added.alias("added"), "cnt")
+    counters = after.join(one_row_each(spark, "id", COUNTERS), "id", "full").join(before, "id", "left").fillna(0)
+    return counters.select("id", (F.col("cnt") - F.col("before")).alias("added"), "cnt")
 
 
 def stream_screen_any_role(spark: SparkSession, location: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Screening and the rule batch side by side: stored decisions feed each batch, whose verdicts steer later decisions."""
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -13,9 +14,11 @@ from paysieve.operators.parsing import valid_payments
 from paysieve.operators.windows import Windowing
 from paysieve.plans.scratch import scratch_folder
 from paysieve.sources.topic import FolderTopic
-from paysieve.sources.warehouse import Warehouse
+from paysieve.sources.warehouse import ConflictError, Warehouse
 from paysieve.streaming.intake import Screening
 
+log = logging.getLogger(__name__)
+
 POLL_INTERVAL = timedelta(minutes=1)
 
 
@@ -30,7 +33,10 @@ def judge_alongside(
     stopped = False
     while not stopped:
         stopped = screening.awaitTermination(poll.total_seconds())
-        catch_up(warehouse, rules, windowing)
+        try:
+            catch_up(warehouse, rules, windowing)
+        except ConflictError as conflict:
+            log.warning("the windows stay pending: %s", conflict)
 
 
 def replay_service(screening: Screening, archive: DataFrame, rules: Rules = Rules()) -> None:

@@ -1,7 +1,7 @@
 """The volume and acceleration rules, applied in the stream instead of a day later.
 
-Counts live in Spark's state store as histograms whose size the clock bounds, not the traffic. They are merged before
-the shuffle, and a batch touches only the state of the parties in it.
+Counts live in Spark's state store, in rows whose size the clock bounds, not the traffic. They are merged before the
+shuffle, and a batch touches only the state of the parties in it.
 """
 
 from dataclasses import dataclass
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.histograms import count_between, first_beyond, histogram
+from paysieve.functions.histograms import first_beyond, histogram
 from paysieve.functions.rules import Rules, breaks_acceleration, breaks_volume
 from paysieve.functions.times import DAY, HOUR, SECOND, day_of, start_of, time_of_day, whole_steps
 from paysieve.operators.activity import PARTY_KEY, by_role
@@ -62,8 +62,8 @@ class DailyVelocity(StreamJob):
 class SlidingVelocity(StreamJob):
     """Alerts on every 24-hour window, starting at a whole hour, in which a party is over the default limit.
 
-    A payment lies in 24 windows, but those start on only two days. State is kept per starting day, as the counts of
-    the 48 hours that its windows cover, and windows are formed only where those hours add up to more than the limit.
+    A payment lies in 24 windows, but those start on only two days. The windows that start on one day share a row of
+    counters, so a payment touches two rows of state per role instead of 24.
     """
 
     name = "sliding_velocity"
@@ -71,27 +71,24 @@ class SlidingVelocity(StreamJob):
     rules: Rules = Rules()
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        start_days = F.array(day_of("tx_dt"), F.date_sub(day_of("tx_dt"), 1))
-        hour = whole_steps(F.col("tx_dt") - start_of("start_day"), HOUR)
-        return (
+        hours = DAY // HOUR
+        counts = F.array(*(F.count_if(F.col("hour").between(first, first + hours - 1)) for first in range(hours)))
+        days = (
             by_role(valid_payments(messages), "tx_dt")
-            .withColumn("start_day", F.explode(start_days))
+            .withColumn("start_day", F.explode(F.array(day_of("tx_dt"), F.date_sub(day_of("tx_dt"), 1))))
+            .withColumn("hour", whole_steps(F.col("tx_dt") - start_of("start_day"), HOUR))
             .groupBy(*PARTY_KEY, "start_day")
-            .agg(F.count("*").alias("cnt"), histogram(hour, 2 * DAY // HOUR).alias("hours"))
+            .agg(counts.alias("counts"))
+        )
+        start = start_of("start_day") + F.col("first_hour") * F.lit(HOUR)
+        return (
+            days.select(*PARTY_KEY, "start_day", F.posexplode("counts").alias("first_hour", "cnt"))
             .where(breaks_volume(F.col("cnt"), self.rules.max_limit))
+            .withColumns({"window_start": start, "window_end": start + F.lit(DAY)})
         )
 
     def write_batch(self, batch: DataFrame, txn: Transaction) -> None:
-        first_hour = F.col("first_hour")
-        start = start_of("start_day") + first_hour * F.lit(HOUR)
-        windows = batch.withColumn("first_hour", F.explode(F.sequence(F.lit(0), F.lit(DAY // HOUR - 1)))).withColumns(
-            {
-                "window_start": start,
-                "window_end": start + F.lit(DAY),
-                "cnt": count_between("hours", first_hour, first_hour + DAY // HOUR),
-            }
-        )
-        txn.upsert(SLIDING_ALERTS, windows.where(breaks_volume(F.col("cnt"), self.rules.max_limit)))
+        txn.upsert(SLIDING_ALERTS, batch)
 
     def results(self) -> DataFrame:
         return self.warehouse.read(SLIDING_ALERTS)

@@ -166,6 +166,23 @@ def test_a_long_chain_is_one_component(spark):
     assert list(Counter(row.group for row in groups).values()) == [1000]
 
 
+def test_a_long_chain_is_followed_after_the_crowd_is_shed(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    chain = ["hub", *(f"link{step:02d}" for step in range(1, 14))]
+    rows = [row for number in range(5000) for row in payments("hub", f"shop{number}", NOON)]
+    for step, pair in enumerate(pairwise([*chain, "link12"])):
+        rows += payments(*pair, NOON + timedelta(hours=step))
+    data_dir = write_tables(tmp_path, {TX: rows, STATS["from"]: [("hub", 1, 1, 3.0, 30, True)], STATS["to"]: []})
+
+    def links_in(query):
+        return sorted(query(spark, data_dir).where("party_id LIKE 'link%'").collect())
+
+    assert links_in(queries.blacklist_distance) == [(party, hops, "hub") for hops, party in enumerate(chain) if hops]
+    trail = [(dst, NOON + timedelta(hours=step), src) for step, (src, dst) in enumerate(pairwise(chain))]
+    assert links_in(queries.trace_onward_payments) == trail
+    assert links_in(queries.payment_circuits) == [(party, "link12", 2, True) for party in chain[12:]]
+
+
 def test_rings_among_few_parties_with_tied_times(spark, tmp_path):
     draw = random.Random(3)
     rows = []

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from paysieve.plans.joins import lookup
 from paysieve.plans.ordered import as_of, running_max, running_sum
-from paysieve.plans.scratch import Scratch, scratch_folder
+from paysieve.plans.parallel import in_parallel
+from paysieve.plans.scratch import Scratch, materialize, scratch_folder, scratch_scope
 from paysieve.sources.filesystem import FileSystem
 from tests.comparison import assert_same_rows
 
@@ -77,3 +78,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
         first, second = (scratch.advance(spark.range(1)).inputFiles()[0] for _ in range(2))
         assert not files.exists(first) and files.exists(second)
     assert not files.exists(second) and files.exists(shared)
+
+
+def test_a_scope_removes_only_the_tables_made_in_it(spark):
+    def new_file():
+        return materialize(spark.range(1)).inputFiles()[0]
+
+    before = new_file()
+    with scratch_scope():
+        inside = [new_file(), *in_parallel(spark, new_file)]
+    remains = map(FileSystem(spark, before).exists, [before, *inside, new_file()])
+    assert list(remains) == [True, False, False, True]

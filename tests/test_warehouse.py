@@ -43,6 +43,17 @@ def test_a_failed_job_leaves_only_an_unused_folder(spark, warehouse):
     assert spark.read.parquet(leftover).collect() == [("b", "Bo")]
 
 
+def test_the_tables_outlive_the_unused_folders(spark, warehouse):
+    idle = Warehouse(spark, warehouse.root)
+    for writer, party in ((idle, "a"), (warehouse, "b"), (warehouse, "c")):
+        store(writer, {PARTY: [(party, "Ann")]})
+    compact(warehouse, PARTY, fan_in=3)
+    for folder in unused_folders(warehouse):
+        warehouse.files.remove(folder)
+    store(idle, {PARTY: [("d", "Ann")]})
+    assert content(warehouse, PARTY) == [(party, "Ann") for party in "abcd"]
+
+
 def test_simultaneous_appends_all_arrive(spark, warehouse):
     rows = [(str(number), "Ann") for number in range(8)]
     in_parallel(spark, *(partial(store, Warehouse(spark, warehouse.root), {PARTY: [row]}) for row in rows))
