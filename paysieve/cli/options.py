@@ -61,6 +61,7 @@ RULES = (
 WINDOWING = (
     Option("--window-hours", "the length of a batch window", type=float, default=Windowing.length / HOUR),
     Option("--include-start", "count payments made exactly at a window's start", action="store_true"),
+    Option("--origin", "when the first window starts, if none has been completed yet", type=utc_time),
 )
 STREAM = (
     WAREHOUSE,
@@ -111,7 +112,7 @@ class Call:
 
     @property
     def windowing(self) -> Windowing:
-        return Windowing(self.args.window_hours * HOUR, self.args.include_start)
+        return Windowing(self.args.window_hours * HOUR, self.args.include_start, self.args.origin)
 
     def deliver(self, result: DataFrame) -> None:
         """Write or print a result, as the `OUTPUT` options ask."""

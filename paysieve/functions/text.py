@@ -40,4 +40,5 @@ def wrap_line(line: Column | str, source: str, sent_at: datetime) -> Column:
 def name_based_uuid(*parts: Column | str) -> Column:
     """A version 3 UUID that depends only on `parts`, so that retried work produces the same id."""
     digest = F.md5(F.concat_ws("/", *parts))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
+    first, second, third, fourth, last = (digest.substr(*span) for span in ((1, 8), (9, 4), (14, 3), (18, 3), (21, 12)))
+    return F.concat(first, F.lit("-"), second, F.lit("-3"), third, F.lit("-8"), fourth, F.lit("-"), last)

@@ -61,9 +61,9 @@ def backfill(warehouse: Warehouse, rules: Rules = Rules(), windowing: Windowing
 
 
 def judge_history(txn: Transaction, rules: Rules, windowing: Windowing = Windowing()) -> BatchRun:
-    """`backfill` as part of a larger transaction. Its first window starts at the midnight before the first payment."""
+    """`backfill` as part of a larger transaction. Without an origin, it starts on the first payment's day."""
     first, last = txn.read(TX).agg(F.min("tx_dt"), F.max("tx_dt")).first()
-    passed = Windows(datetime.combine(first or utc_now(), time.min), windowing).ending_by(last)
+    passed = Windows(windowing.origin or datetime.combine(first or utc_now(), time.min), windowing).ending_by(last)
     return _judge(txn, txn.stats().limit(0), passed.and_next() if last else passed, rules)
 
 

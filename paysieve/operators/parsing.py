@@ -40,14 +40,14 @@ def valid_payments(messages: DataFrame) -> DataFrame:
 def _parse(records: DataFrame, text: str, leading_fields: int) -> DataFrame:
     # A filter on plain columns would be pushed below their projection, and split the text again for every field that
     # it tests. It can't be pushed below a generator.
-    split = records.withColumn("_fields", F.explode(F.array(F.split(strip_line_break(text), SEPARATOR))))
+    split = records.withColumn("_fields", F.explode(F.array(F.split(text, SEPARATOR))))
     complete = F.size("_fields").eqNullSafe(leading_fields + len(PAYMENT_FIELDS))
     positions = enumerate(PAYMENT_FIELDS, leading_fields)
     fields = {name: F.when(complete, F.get("_fields", position)) for position, name in positions}
+    fields |= {"tx_dt": parse_time(fields["tx_dt"]), "to_party_name": strip_line_break(fields["to_party_name"])}
     fault = (
         F.when(~complete, BAD_FIELD_COUNT)
         .when(F.col("tx_dt").isNull(), BAD_TIMESTAMP)
         .when((F.col("from_party_id") == "") | (F.col("to_party_id") == ""), MISSING_PARTY)
     )
-    typed = split.withColumns(fields | {"tx_dt": parse_time(fields["tx_dt"])})
-    return typed.withColumn("fault", F.explode(F.array(fault))).drop("_fields")
+    return split.withColumns(fields).withColumn("fault", F.explode(F.array(fault))).drop("_fields")

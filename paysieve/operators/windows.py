@@ -15,11 +15,12 @@ class Windowing:
     """How time is cut into windows.
 
     By default a window excludes both of its ends, so a payment exactly on a boundary is never counted. With
-    `include_start`, it counts toward the window that starts there.
+    `include_start`, it counts toward the window that starts there. `origin` is where the very first window starts.
     """
 
     length: timedelta = DAY
     include_start: bool = False
+    origin: datetime | None = None
 
     def __post_init__(self) -> None:
         if self.length <= timedelta(0):
@@ -74,9 +75,10 @@ class Windows:
 
 
 def next_window(batch_log: DataFrame, windowing: Windowing = Windowing()) -> Windows:
-    """The window after the latest completed one. With none completed, it is the window that ends now."""
+    """The window after the latest completed one. With none completed and no origin, it is the one that ends now."""
     completed_until = batch_log.where(F.col("process_end_dt").isNotNull()).agg(F.max("batch_end_dt")).first()[0]
-    return Windows(completed_until or utc_now().replace(microsecond=0) - windowing.length, windowing)
+    start = completed_until or windowing.origin or utc_now().replace(microsecond=0) - windowing.length
+    return Windows(start, windowing)
 
 
 def latest_payment_time(tx: DataFrame) -> datetime | None:

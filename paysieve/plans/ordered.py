@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.plans.scratch import materialize
-from paysieve.plans.sizing import is_small
+from paysieve.plans.sizing import is_small, shuffle_partitions
 from paysieve.plans.skew import HotKeys
 
 
@@ -66,8 +66,9 @@ def _running(
     if is_small(rows) or (keys and HotKeys.find(rows, keys).fit_one_task):
         return rows.withColumn(name, aggregate(name).over(so_far.partitionBy(*keys)))
 
+    slices = shuffle_partitions(rows.sparkSession)
     # Range bounds are drawn anew on each evaluation, so the slices are written once for both of their readers.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Only a slice's first group can have begun earlier, so this table has at most one row per slice.
     carried = (
@@ -77,7 +78,8 @@ def _running(
         .where(F.col("_carried").isNotNull())
     )
     return (
-        sliced.withColumn(name, aggregate(name).over(so_far.partitionBy(*keys, "_slice")))
+        sliced.repartitionById(slices, "_slice")
+        .withColumn(name, aggregate(name).over(so_far.partitionBy(*keys, "_slice")))
         .join(F.broadcast(carried), [*keys, "_slice"], "left")
         .withColumn(name, combine(F.col(name), F.col("_carried")))
         .select(*rows.columns)

@@ -22,6 +22,7 @@ PARTY_FILTER = Table("party_filter", "blocks bigint, block bigint, words array<b
 # row makes one entry, and a second if it is blacklisted.
 WORDS_PER_BLOCK = 8
 BITS_PER_ENTRY = 13
+BLOCKS_PER_FILE = 1_000_000
 
 
 def build_filter(stats: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def build_filter(stats: DataFrame) -> DataFrame:
         for known, listed in zip(_bits("known"), _bits("blacklisted"), strict=True)
     )
     filled = stats.groupBy(_block(blocks).alias("block")).agg(F.array(*words).alias("words"))
-    return filled.withColumn("blocks", F.lit(blocks))
+    return filled.withColumn("blocks", F.lit(blocks)).repartition(math.ceil(blocks / BLOCKS_PER_FILE), "block")
 
 
 def refresh_filter(warehouse: Warehouse) -> DataFrame:

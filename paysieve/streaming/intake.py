@@ -96,5 +96,7 @@ class Screening(InitialLoad):
 
 
 def _append_transactions(txn: Transaction, decided: DataFrame) -> DataFrame:
-    stamps = {"tx_id": name_based_uuid("msg_id", "arrived_at", *PAYMENT_FIELDS), "written_at": moment(utc_now())}
+    # A message id is unique only within its topic, so the content goes into the transaction's id as well.
+    tx_id = name_based_uuid("msg_id", F.xxhash64("arrived_at", *PAYMENT_FIELDS))
+    stamps = {"tx_id": tx_id, "written_at": moment(utc_now())}
     return txn.append(TX, decided.withColumns(stamps).drop("topic_partition", "arrived_at"))

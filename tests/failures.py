@@ -3,6 +3,8 @@
 from contextlib import AbstractContextManager
 from unittest import mock
 
+from pyspark.sql import DataFrameWriter, SparkSession
+
 from paysieve.sources.tables import Table
 from paysieve.sources.warehouse import Transaction
 
@@ -23,3 +25,18 @@ def failing_write(doomed: Table) -> AbstractContextManager:
 def failure_after_commit() -> AbstractContextManager:
     """A stream dies when it has committed a batch but Spark hasn't yet recorded that, so Spark will repeat it."""
     return mock.patch("paysieve.streaming.job.compact", side_effect=OSError("died after the commit"))
+
+
+def losing_executors(spark: SparkSession) -> AbstractContextManager:
+    """Before every Parquet write, all that lost executors would take with them is gone: caches and shuffle output."""
+    write = DataFrameWriter.parquet
+    context = spark.sparkContext._jsc
+
+    def lose_and_write(writer, path):
+        environment = context.sc().env()
+        for cached in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        write(writer, path)
+
+    return mock.patch.object(DataFrameWriter, "parquet", lose_and_write)

@@ -14,6 +14,7 @@ from paysieve.graph.numbering import Graph
 from paysieve.sources.tables import STATS, TX
 from tests.builders import frame, payments, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.failures import losing_executors
 
 STATEMENTS = {
     queries.payment_graph_edges: sql.PAYMENT_EDGES,
@@ -91,13 +92,14 @@ def test_circuits(spark, data_dir, graph):
     assert_same_rows(queries.payment_circuits(spark, data_dir).collect(), expected)
 
 
-def test_distance(spark, data_dir, graph):
+def test_distance_despite_lost_executors(spark, data_dir, graph):
     searches = {source: distances(source, graph.neighbours) for source in graph.listed}
     expected = [
         (party, *min(((hops[party], source) for source, hops in searches.items() if party in hops), default=[None] * 2))
         for party in graph.parties
     ]
-    assert_same_rows(queries.blacklist_distance(spark, data_dir).collect(), expected)
+    with losing_executors(spark):
+        assert_same_rows(queries.blacklist_distance(spark, data_dir).collect(), expected)
 
 
 def test_onward_payments(spark, data_dir, graph):

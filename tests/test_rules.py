@@ -99,6 +99,7 @@ def test_window_bounds(spark, include_start, windows):
 def test_only_a_completed_run_advances_the_window(spark):
     completed, failed = ("a", START - DAY, START, START, START), ("b", START, START + DAY, START, None)
     assert next_window(frame(spark, OPS_BATCH, [completed, failed])) == Windows(START)
+    assert next_window(frame(spark, OPS_BATCH, [failed]), Windowing(origin=START + HOUR)).start == START + HOUR
     before = utc_now() - SECOND
     assert before <= next_window(frame(spark, OPS_BATCH, [failed])).end <= utc_now()
 

@@ -17,7 +17,7 @@ from paysieve.streaming import arrivals, bursts, forwarding, monitors, queries,
 from paysieve.streaming.intake import InitialLoad, Policy, Screening
 from tests.builders import MACHINE_TIME, frame, in_arrival_order, payload, store
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
-from tests.failures import failing_write, failure_after_commit
+from tests.failures import failing_write, failure_after_commit, losing_executors
 
 NOON = datetime(2023, 3, 1, 12)
 STATEFUL_JOBS = {
@@ -51,6 +51,12 @@ def test_state_survives_other_cuts_and_a_repeated_batch(spark, awkward_dir, topi
     assert_matches_sql(job_type(warehouse).results(), STATEFUL_JOBS[job_type], awkward_dir)
 
 
+def test_recomputing_a_lost_batch_counts_nothing_twice(spark, awkward_dir):
+    with losing_executors(spark):
+        decisions = queries.stream_inline_limit(spark, awkward_dir)
+    assert_matches_sql(decisions, sql.INLINE_LIMIT_DECISIONS, awkward_dir)
+
+
 def test_screening_stores_and_counts_each_message_once_despite_failures(warehouse, topic):
     store(warehouse, {OPS_TX_CNT: [("approved", 100)], STATS["to"]: [{"to_party_id": "listed", "blacklisted": True}]})
     send(topic, payload("a", "b", NOON), payload("a", "listed", NOON), None)
