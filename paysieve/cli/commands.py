@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from paysieve.catalog import QUERIES
 from paysieve.cli import options
@@ -114,7 +115,7 @@ def cold_start(call: Call) -> None:
 @command(*STREAM)
 def initial_load(call: Call) -> None:
     """Store the topic's payments unscreened, until stopped."""
-    intake.InitialLoad(call.warehouse).start(call.messages, call.interval).awaitTermination()
+    call.run_stream(intake.InitialLoad(call.warehouse))
 
 
 @command(
@@ -127,10 +128,9 @@ def initial_load(call: Call) -> None:
 )
 def screen(call: Call) -> None:
     """Decide, store and count the topic's payments, until stopped."""
-    running = intake.Screening(call.warehouse, call.args.policy, call.args.lifetime).start(call.messages, call.interval)
-    if call.args.with_batches:
-        judge_alongside(running, call.warehouse, call.rules, call.windowing)
-    running.awaitTermination()
+    job = intake.Screening(call.warehouse, call.args.policy, call.args.lifetime)
+    batches = partial(judge_alongside, warehouse=call.warehouse, rules=call.rules, windowing=call.windowing)
+    call.run_stream(job, batches if call.args.with_batches else None)
 
 
 @command(_WATCHER, *STREAM, *RULES)
@@ -139,7 +139,7 @@ def watch(call: Call) -> None:
     job = WATCHERS[call.args.job](call.warehouse)
     if hasattr(job, "rules"):
         job = replace(job, rules=call.rules)
-    job.start(call.messages, call.interval).awaitTermination()
+    call.run_stream(job)
 
 
 @command(_WATCHER, WAREHOUSE, *OUTPUT)

@@ -1,13 +1,16 @@
 """The options that several commands share, and the objects that they describe."""
 
+import signal
 from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import cached_property
+from threading import Thread
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.functions.rules import Reentry, Rules
 from paysieve.functions.times import HOUR
@@ -17,7 +20,7 @@ from paysieve.session import build_session
 from paysieve.sources.tables import TableSource
 from paysieve.sources.topic import Topic, open_topic
 from paysieve.sources.warehouse import Warehouse, open_tables
-from paysieve.streaming.job import BATCH_INTERVAL
+from paysieve.streaming.job import BATCH_INTERVAL, StreamJob
 
 
 class Option:
@@ -98,14 +101,6 @@ class Call:
     def topic(self) -> Topic:
         return open_topic(self.spark, self.args.topic)
 
-    @property
-    def messages(self) -> DataFrame:
-        return self.topic.stream(**dict(self.args.option))
-
-    @property
-    def interval(self) -> timedelta | None:
-        return None if self.args.drain else timedelta(seconds=self.args.interval)
-
     @property
     def rules(self) -> Rules:
         return Rules(self.args.max_limit, self.args.chg_limit, self.args.reentry)
@@ -114,6 +109,25 @@ class Call:
     def windowing(self) -> Windowing:
         return Windowing(self.args.window_hours * HOUR, self.args.include_start, self.args.origin)
 
+    def run_stream(self, job: StreamJob, alongside: Callable[[StreamingQuery], None] | None = None) -> None:
+        """Run a job as the `STREAM` options ask. Ctrl-C and SIGTERM stop it cleanly."""
+        interval = None if self.args.drain else timedelta(seconds=self.args.interval)
+        running = job.start(self.topic.stream(**dict(self.args.option)), interval)
+
+        def stop(*_signal: object) -> None:
+            # The signal interrupts a call to the JVM, so this thread can't make another.
+            Thread(target=running.stop).start()
+
+        handlers = {number: signal.signal(number, stop) for number in (signal.SIGINT, signal.SIGTERM)}
+        try:
+            if alongside:
+                alongside(running)
+            running.awaitTermination()
+        finally:
+            for number, handler in handlers.items():
+                signal.signal(number, handler)
+            running.stop()
+
     def deliver(self, result: DataFrame) -> None:
         """Write or print a result, as the `OUTPUT` options ask."""
         if self.args.output:

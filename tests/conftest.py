@@ -1,13 +1,18 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from paysieve import FolderTopic, Warehouse, build_session
+from paysieve.catalog import QUERIES
+from paysieve.plans.scratch import materialize
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
+LARGE_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -47,7 +52,7 @@ def settings(spark):
 @pytest.fixture
 def large_plans(settings):
     """Treat every table as too large to broadcast, so that the salted and sliced plans run."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings(LARGE_PLANS)
 
 
 @pytest.fixture(scope="session")
@@ -60,14 +65,31 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def data_dir(request):
-    """The usual data with the default plans, and awkward data with the plans for large tables."""
-    if request.param == "awkward":
-        request.getfixturevalue("large_plans")
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir, awkward_dir):
+    """A function that gives the result of any of the test module's `queries`; on awkward data, from the large plans.
+
+    They are all run side by side beforehand, since at this size each one leaves most cores idle.
+    """
+    session = spark.newSession()
+    if data_dir == awkward_dir:
+        for key, value in LARGE_PLANS.items():
+            session.conf.set(key, value)
+
+    def run(query):
+        return materialize(query(session, data_dir))
+
+    queries = [query for query in QUERIES.values() if query.__module__ == request.module.queries.__name__]
+    with ThreadPoolExecutor(5) as pool:
+        runs = {query: pool.submit(run, query) for query in queries}
+    return lambda query: runs[query].result()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -67,17 +67,17 @@ def graph(data_dir):
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_analysis_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_analysis_matches_its_sql(result_of, data_dir, query):
+    assert_matches_sql(result_of(query), STATEMENTS[query], data_dir)
 
 
-def test_components(spark, data_dir, graph):
+def test_components(result_of, graph):
     reached = {party: distances(party, graph.neighbours).keys() for party in graph.parties}
     expected = [(party, min(group), len(group), len(group & graph.listed)) for party, group in reached.items()]
-    assert_same_rows(queries.payment_components(spark, data_dir).collect(), expected)
+    assert_same_rows(result_of(queries.payment_components).collect(), expected)
 
 
-def test_circuits(spark, data_dir, graph):
+def test_circuits(result_of, graph):
     pays = defaultdict(set)
     for payment in graph.payments:
         if not payment.denied:
@@ -89,45 +89,44 @@ def test_circuits(spark, data_dir, graph):
         for party, circuit in circuits.items()
         if len(circuit) > 1
     ]
-    assert_same_rows(queries.payment_circuits(spark, data_dir).collect(), expected)
+    assert_same_rows(result_of(queries.payment_circuits).collect(), expected)
 
 
-def test_distance_despite_lost_executors(spark, data_dir, graph):
+def test_distance(result_of, graph):
     searches = {source: distances(source, graph.neighbours) for source in graph.listed}
     expected = [
         (party, *min(((hops[party], source) for source, hops in searches.items() if party in hops), default=[None] * 2))
         for party in graph.parties
     ]
-    with losing_executors(spark):
-        assert_same_rows(queries.blacklist_distance(spark, data_dir).collect(), expected)
+    assert_same_rows(result_of(queries.blacklist_distance).collect(), expected)
 
 
-def test_onward_payments(spark, data_dir, graph):
+def test_onward_payments(result_of, graph):
     reached = {}
     for time, sender, receiver in sorted((p.tx_dt, p.a, p.b) for p in graph.payments if p.tx_dt and not p.denied):
         has_money = sender in graph.listed_senders or (sender in reached and reached[sender][0] < time)
         if has_money and receiver not in graph.listed_senders:
             reached.setdefault(receiver, (time, sender))
     expected = [(party, *trail) for party, trail in reached.items()]
-    assert_same_rows(queries.trace_onward_payments(spark, data_dir).collect(), expected)
+    assert_same_rows(result_of(queries.trace_onward_payments).collect(), expected)
 
 
-def test_rank(spark, data_dir, graph):
+def test_rank(result_of, graph):
     size = len(graph.parties)
     handed_on = np.where(graph.weights.any(axis=1, keepdims=True), graph.weights, 1)
     handed_on /= handed_on.sum(axis=1, keepdims=True)
     exact = np.linalg.solve(np.eye(size) - 0.85 * handed_on.T, np.full(size, 0.15 / size))
-    scores = [row.score for row in graph.in_order(queries.payment_rank(spark, data_dir))]
+    scores = [row.score for row in graph.in_order(result_of(queries.payment_rank))]
     assert scores == pytest.approx(exact, rel=0.01)
     assert sum(scores) == pytest.approx(1)
 
 
-def test_exposure(spark, data_dir, graph):
+def test_exposure(result_of, graph):
     shares = graph.weights + graph.weights.T
     shares /= shares.sum(axis=1, keepdims=True)
     listed = np.array([party in graph.listed for party in graph.parties])
     exact = np.linalg.solve(np.eye(len(listed)) - 0.5 * shares * ~listed[:, None], listed.astype(float))
-    rows = graph.in_order(queries.blacklist_exposure(spark, data_dir))
+    rows = graph.in_order(result_of(queries.blacklist_exposure))
     assert [row.blacklisted for row in rows] == listed.tolist()
     assert [row.direct_share for row in rows] == pytest.approx(shares @ listed)
     assert [row.exposure for row in rows] == pytest.approx(exact, abs=1e-4)
@@ -168,7 +167,7 @@ def test_a_long_chain_is_one_component(spark):
     assert list(Counter(row.group for row in groups).values()) == [1000]
 
 
-def test_a_long_chain_is_followed_after_the_crowd_is_shed(spark, tmp_path, settings):
+def test_a_long_chain_is_followed_beyond_the_crowd_despite_lost_executors(spark, tmp_path, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "64k"})
     chain = ["hub", *(f"link{step:02d}" for step in range(1, 14))]
     rows = [row for number in range(5000) for row in payments("hub", f"shop{number}", NOON)]
@@ -177,7 +176,8 @@ def test_a_long_chain_is_followed_after_the_crowd_is_shed(spark, tmp_path, setti
     data_dir = write_tables(tmp_path, {TX: rows, STATS["from"]: [("hub", 1, 1, 3.0, 30, True)], STATS["to"]: []})
 
     def links_in(query):
-        return sorted(query(spark, data_dir).where("party_id LIKE 'link%'").collect())
+        with losing_executors(spark):
+            return sorted(query(spark, data_dir).where("party_id LIKE 'link%'").collect())
 
     assert links_in(queries.blacklist_distance) == [(party, hops, "hub") for hops, party in enumerate(chain) if hops]
     trail = [(dst, NOON + timedelta(hours=step), src) for step, (src, dst) in enumerate(pairwise(chain))]

@@ -1,3 +1,5 @@
+"""What the batch jobs leave behind, against SQL."""
+
 from datetime import datetime
 
 import pytest
@@ -28,12 +30,12 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_job_matches_its_sql(result_of, data_dir, query):
+    assert_matches_sql(result_of(query), STATEMENTS[query], data_dir)
 
 
-def test_daily_batch_matches_its_sql(spark, data_dir):
-    assert_matches_sql(queries.batch_daily_stats(spark, data_dir).drop("reason"), sql.STATS_AFTER_NEXT_BATCH, data_dir)
+def test_daily_batch_matches_its_sql(result_of, data_dir):
+    assert_matches_sql(result_of(queries.batch_daily_stats).drop("reason"), sql.STATS_AFTER_NEXT_BATCH, data_dir)
 
 
 def test_published_messages_give_back_the_lines(spark, data_dir):

@@ -40,8 +40,8 @@ def test_area_under_roc_counts_ties_half(spark):
     assert area_under_roc(scored.where("label"), "label") is None
 
 
-def test_abuse_scores_cover_every_party(spark, data_dir):
-    scores = queries.learn_abuse_score(spark, data_dir)
+def test_abuse_scores_cover_every_party(result_of, data_dir):
+    scores = result_of(queries.learn_abuse_score)
     assert_matches_sql(scores.drop("score"), sql.PARTY_LABELS, data_dir)
     assert all(0 <= row.score <= 1 for row in scores.collect())
 
@@ -65,9 +65,9 @@ def test_scores_are_equal_if_training_has_one_label(warehouse):
     assert [row.score for row in warehouse.read(abuse.ABUSE_SCORES).collect()] == [0.5] * 3
 
 
-def test_streamed_risk_is_the_senders_score(spark, data_dir):
-    scores = {row.party_id: row.score for row in queries.learn_abuse_score(spark, data_dir).collect()}
-    streamed = sorted(queries.stream_model_scoring(spark, data_dir).collect())
+def test_streamed_risk_is_the_senders_score(result_of, data_dir):
+    scores = {row.party_id: row.score for row in result_of(queries.learn_abuse_score).collect()}
+    streamed = sorted(result_of(queries.stream_model_scoring).collect())
     assert [row[:2] for row in streamed] == sorted(row[:2] for row in run_sql(VALID_MESSAGES, data_dir))
     expected = [scores.get(row.from_party_id) for row in streamed]
     assert [row.risk for row in streamed] == pytest.approx(expected, abs=1e-3)
@@ -78,8 +78,8 @@ def test_stream_refuses_to_score_without_a_model(warehouse, topic):
         abuse.RiskScoring(warehouse).drain(topic.stream())
 
 
-def test_trip_risks_cover_every_earlier_party(spark, data_dir):
-    risks = queries.learn_trip_risk(spark, data_dir)
+def test_trip_risks_cover_every_earlier_party(result_of, data_dir):
+    risks = result_of(queries.learn_trip_risk)
     assert_matches_sql(risks.drop("score"), sql.HELD_OUT_TRIPS, data_dir)
     assert all(0 <= row.score <= 1 for row in risks.collect())
 
@@ -116,12 +116,12 @@ def test_learnt_limits_beat_one_limit_for_all(spark, sample_dir):
     assert loss(later.max_limit) < loss(earlier.cnt.quantile(0.95))
 
 
-def test_volume_anomalies_match_their_sql(spark, data_dir):
-    assert_matches_sql(queries.learn_volume_anomalies(spark, data_dir), sql.VOLUME_ANOMALIES, data_dir)
+def test_volume_anomalies_match_their_sql(result_of, data_dir):
+    assert_matches_sql(result_of(queries.learn_volume_anomalies), sql.VOLUME_ANOMALIES, data_dir)
 
 
-def test_segments_are_tight(spark, data_dir):
-    result = queries.learn_party_segments(spark, data_dir)
+def test_segments_are_tight(result_of, data_dir):
+    result = result_of(queries.learn_party_segments)
     assert_matches_sql(result.drop("segment", "distance"), sql.PARTY_ACTIVITY, data_dir)
     rows = result.collect()
     points, labels = np.log1p([row[1:5] for row in rows]), np.array([row.segment for row in rows])

@@ -1,3 +1,5 @@
+"""The reports against SQL, and on cases worked by hand."""
+
 import json
 from datetime import datetime, timedelta
 
@@ -43,8 +45,8 @@ NOON = datetime(2023, 3, 1, 12)
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_report_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_report_matches_its_sql(result_of, data_dir, query):
+    assert_matches_sql(result_of(query), STATEMENTS[query], data_dir)
 
 
 @pytest.mark.parametrize("n", [0, -1])

@@ -1,3 +1,5 @@
+"""The estimates against exact answers from SQL."""
+
 from datetime import date
 
 import pytest
@@ -15,23 +17,23 @@ def paired(result, statement, data_dir, key_columns):
     return pairs
 
 
-def test_active_parties(spark, data_dir):
-    for ours, exact in paired(queries.approx_active_parties(spark, data_dir), sql.EXACT_ACTIVE_PARTIES, data_dir, 2):
+def test_active_parties(result_of, data_dir):
+    for ours, exact in paired(result_of(queries.approx_active_parties), sql.EXACT_ACTIVE_PARTIES, data_dir, 2):
         assert ours[2:] == pytest.approx(exact[2:], rel=0.05, abs=2)
 
 
-def test_counterparties(spark, data_dir):
-    for ours, exact in paired(queries.approx_counterparties(spark, data_dir), sql.EXACT_COUNTERPARTIES, data_dir, 3):
+def test_counterparties(result_of, data_dir):
+    for ours, exact in paired(result_of(queries.approx_counterparties), sql.EXACT_COUNTERPARTIES, data_dir, 3):
         assert 1 <= ours.counterparties <= ours.tx_cnt
         assert ours.counterparties == pytest.approx(exact.counterparties, rel=0.05, abs=1)
 
 
-def test_volume_quantiles(spark, data_dir):
-    assert_matches_sql(queries.approx_volume_quantiles(spark, data_dir), sql.VOLUME_QUANTILES, data_dir)
+def test_volume_quantiles(result_of, data_dir):
+    assert_matches_sql(result_of(queries.approx_volume_quantiles), sql.VOLUME_QUANTILES, data_dir)
 
 
-def test_party_lookup(spark, data_dir):
-    pairs = paired(queries.approx_party_lookup(spark, data_dir), sql.EXACT_PARTY_LOOKUP, data_dir, 2)
+def test_party_lookup(result_of, data_dir):
+    pairs = paired(result_of(queries.approx_party_lookup), sql.EXACT_PARTY_LOOKUP, data_dir, 2)
     assert all(ours.maybe_known for ours, _ in pairs if ours.maybe_blacklisted)
     for fact in ("known", "blacklisted"):
         assert all(ours[f"maybe_{fact}"] for ours, exact in pairs if exact[fact])

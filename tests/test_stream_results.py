@@ -1,9 +1,17 @@
+"""What the streaming jobs leave behind, against SQL and against one message at a time."""
+
 import uuid
+from collections import Counter
+from datetime import datetime
+from itertools import groupby
 
 import pytest
 
+from paysieve.functions.times import DAY
+from paysieve.jobs.sql import STATS_AFTER_CATCH_UP
+from paysieve.operators.sql import PARSED_MESSAGES
 from paysieve.streaming import queries, sql
-from tests.comparison import assert_matches_sql, run_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 STATEMENTS = {
     queries.stream_initial_load: sql.UNSCREENED_PAYMENTS,
@@ -26,19 +34,64 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_stream_matches_its_sql(spark, data_dir, query):
-    result = query(spark, data_dir)
+def test_stream_matches_its_sql(result_of, data_dir, query):
+    result = result_of(query)
     assert_matches_sql(result.drop("tx_id"), STATEMENTS[query], data_dir)
     if "tx_id" in result.columns:
         ids = [row.tx_id for row in result.collect()]
         assert sorted(ids) == sorted({str(uuid.UUID(tx_id)) for tx_id in ids})
 
 
-def test_heavy_parties_keep_their_bounds(spark, data_dir):
-    listed = {(row.role, row.party_id): row for row in queries.stream_heavy_parties(spark, data_dir).collect()}
+def test_heavy_parties_keep_their_bounds(result_of, data_dir):
+    listed = {(row.role, row.party_id): row for row in result_of(queries.stream_heavy_parties).collect()}
     for role, party_id, cnt, total in run_sql(sql.EXACT_MESSAGE_COUNTS, data_dir):
         if row := listed.pop((role, party_id), None):
             assert cnt >= 0.004 * total and 0 <= cnt - row.estimate <= 0.001 * total and row.total == total
         else:
             assert cnt < 0.005 * total
     assert not listed
+
+
+class PlainService:
+    """Screening and punctual daily batches, one message at a time, from where the stored payments end."""
+
+    def __init__(self, data_dir):
+        self.stats = {row[:2]: row[2:] for row in run_sql(STATS_AFTER_CATCH_UP, data_dir)}
+        self.payments = run_sql("SELECT tx_dt, from_party_id, to_party_id FROM tx WHERE tx_dt IS NOT NULL", data_dir)
+        self.judged_until = datetime.combine(max(payment.tx_dt for payment in self.payments), datetime.min.time())
+
+    def screen(self, messages):
+        for _, arrival in groupby(messages, key=lambda message: message.arrived_at):
+            arrived = list(arrival)
+            for message in arrived:
+                denied = any(self.stats.get(party, [False])[-1] for party in self.parties(message))
+                yield message.msg_id, denied, self.judged_until
+            self.payments += arrived
+            while max(message.tx_dt for message in arrived) >= self.judged_until + DAY:
+                self.judge_next_day()
+
+    def judge_next_day(self):
+        inside = [payment for payment in self.payments if self.judged_until < payment.tx_dt < self.judged_until + DAY]
+        for party, cnt in Counter(party for payment in inside for party in self.parties(payment)).items():
+            last, most, chg_limit, max_limit, listed = self.stats.get(party, [None] * 5)
+            if listed is not False:
+                last, most, chg_limit, max_limit = None, None, 3, 30
+            most = max(most or 0, cnt)
+            over = max_limit is not None and most > max_limit
+            accelerated = bool(last) and chg_limit is not None and cnt / last > chg_limit
+            self.stats[party] = (cnt, most, chg_limit, max_limit, over or accelerated)
+        self.judged_until += DAY
+
+    @staticmethod
+    def parties(payment):
+        return ("from", payment.from_party_id), ("to", payment.to_party_id)
+
+
+def test_each_batch_steers_the_decisions_after_it(result_of, data_dir, sample_dir):
+    messages = run_sql(f"WITH {PARSED_MESSAGES} FROM payments ORDER BY arrived_at", data_dir)
+    decided = result_of(queries.live_screening_with_batches).collect()
+    actual = [(row.msg_id, row.denied, row.stats_as_of) for row in decided]
+    assert_same_rows(actual, PlainService(data_dir).screen(messages))
+    assert any(row.changed for row in decided)
+    if data_dir == sample_dir:
+        assert len({row.stats_as_of for row in decided}) > 2
