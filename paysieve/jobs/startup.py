@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 
 FIRST_BLACKLIST = Table("first_blacklist", "role string, party_id string, last_day date, last_cnt bigint, rule string")
 
+# The mark that counts the resets. A cold start remembers its stages only until the next one.
+RESETS = "resets"
+
 
 def reset(warehouse: Warehouse, startup_lines: DataFrame, include_stats: bool = False) -> DataFrame:
     """Empty the transactions, refill batch log and counters from the start-up lines, and return the rejected lines.
@@ -33,6 +36,7 @@ def reset(warehouse: Warehouse, startup_lines: DataFrame, include_stats: bool =
     """
     rejected = rejected_lines(startup_lines)
     with warehouse.transaction() as txn:
+        txn.mark(RESETS, txn.marks.get(RESETS, 0) + 1)
         for table in (TX, LOADED_FILES, OPS_DATA):
             txn.truncate(table)
         if include_stats:
@@ -55,7 +59,8 @@ def cold_start(
 
     The warehouse remembers each finished stage, so a second call with the same paths goes on where the first stopped.
     """
-    run = "cold-start-" + hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
+    digest = hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
+    run = f"cold-start-{warehouse.snapshot().marks.get(RESETS, 0)}-{digest}"
     stages = {
         "published": lambda _: publish_files(topic, source, paths, delivery=run),
         "loaded": lambda _: InitialLoad(warehouse).drain(topic.stream()),

@@ -72,7 +72,7 @@ def rolling_day_breaches(tx: DataFrame, rules: Rules = Rules()) -> DataFrame:
     payments = lookup(by_role(tx.where(F.col("tx_dt").isNotNull()), "tx_dt"), suspects, PARTY_KEY, "inner")
     enters = F.struct(F.col("tx_dt").alias("at"), F.lit(1).alias("change"))
     leaves = F.struct((F.col("tx_dt") + F.lit(DAY)).alias("at"), F.lit(-1).alias("change"))
-    changes = (
+    changes = measured(
         payments.select(*suspects.columns, F.inline(F.array(enters, leaves)))
         .groupBy(*suspects.columns, "at")
         .agg(F.sum("change").alias("change"))

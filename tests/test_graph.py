@@ -134,13 +134,13 @@ def test_exposure(result_of, graph):
     assert {row.exposure for row in rows if row.party_id not in connected} == {0}
 
 
-def test_communities_are_close_knit_and_ranked(spark, sample_dir):
-    graph = PlainGraph(sample_dir)
-    rows = graph.in_order(queries.payment_communities(spark, sample_dir))
+def test_communities_are_close_knit_and_ranked(result_of, graph, data_dir, sample_dir):
+    rows = graph.in_order(result_of(queries.payment_communities))
     labels = np.array([row.community_id for row in rows])
     shares = (graph.weights + graph.weights.T) / (2 * graph.weights.sum())
     modularity = (shares - np.outer(shares.sum(axis=0), shares.sum(axis=0)))[labels[:, None] == labels].sum()
-    assert modularity > 0.6
+    # Most awkward parties pay one another at random, so there are hardly any circles to find.
+    assert modularity > (0.6 if data_dir == sample_dir else 0)
 
     members = defaultdict(set)
     for row in rows:

@@ -9,6 +9,7 @@ from paysieve.functions.times import DAY, HOUR, SECOND
 from paysieve.jobs import daily, ingest, parties, sql, startup, transactions
 from paysieve.sources.startup_files import read_startup_files
 from paysieve.sources.tables import (
+    INIT_LINES,
     OPS_BATCH,
     OPS_DATA,
     OPS_TX_CNT,
@@ -105,7 +106,7 @@ def test_loading_the_same_file_again_adds_nothing(warehouse, payment_file):
     assert warehouse.read(TX_ERROR).select("file_name", "payload").collect() == [("day.txt", "junk")]
 
 
-def test_a_restarted_cold_start_repeats_no_stage(warehouse, topic, payment_file):
+def test_a_cold_start_repeats_no_stage_until_a_reset(spark, warehouse, topic, payment_file):
     with failing_write(startup.FIRST_BLACKLIST), pytest.raises(OSError):
         startup.cold_start(warehouse, topic, [str(payment_file)])
     for _ in range(2):
@@ -114,6 +115,10 @@ def test_a_restarted_cold_start_repeats_no_stage(warehouse, topic, payment_file)
     sizes = [warehouse.read(table).count() for table in (TX, TX_ERROR, PARTY, OPS_BATCH)]
     assert (topic.read().count(), sizes) == (32, [31, 1, 32, 1])
 
+    startup.reset(warehouse, frame(spark, INIT_LINES, []))
+    startup.cold_start(warehouse, topic, [str(payment_file)])
+    assert (topic.read().count(), warehouse.read(TX).count()) == (64, 31)
+
 
 @pytest.mark.parametrize("include_stats, parties_left", [(False, 1), (True, 0)])
 def test_reset_from_files(spark, warehouse, tmp_path, include_stats, parties_left):

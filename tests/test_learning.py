@@ -99,21 +99,23 @@ def test_trip_model_predicts_without_seeing_the_week(spark, sample_dir):
     assert [row.score for row in blind] == pytest.approx([row.score for row in risks], abs=1e-9)
 
 
-def test_learnt_limits_beat_one_limit_for_all(spark, sample_dir):
-    limits = queries.learn_party_limits(spark, sample_dir).toPandas()
-    days = pd.DataFrame(run_sql(sql.DAILY_COUNTS, sample_dir), columns=["role", "party_id", "day", "cnt"])
+def test_learnt_limits_beat_one_limit_for_all(result_of, data_dir, sample_dir):
+    limits = result_of(queries.learn_party_limits).toPandas()
+    days = pd.DataFrame(run_sql(sql.DAILY_COUNTS, data_dir), columns=["role", "party_id", "day", "cnt"])
     earlier = days[days.day < date(2023, 3, 29)]
     assert_same_rows(limits[["role", "party_id"]].values, earlier[["role", "party_id"]].drop_duplicates().values)
 
     later = days.drop(earlier.index).merge(limits)
     exceeded = later.cnt > later.max_limit
     assert (limits.later_days.sum(), limits.exceeded_days.sum()) == (len(later), exceeded.sum())
-    assert limits.max_limit.min() >= 1 and exceeded.mean() <= 0.07
+    assert limits.max_limit.min() >= 1
 
     def loss(limit):
         return np.maximum(0.95 * (later.cnt - limit), 0.05 * (limit - later.cnt)).mean()
 
-    assert loss(later.max_limit) < loss(earlier.cnt.quantile(0.95))
+    # The awkward data has too few days to measure a quantile on.
+    if data_dir == sample_dir:
+        assert exceeded.mean() <= 0.07 and loss(later.max_limit) < loss(earlier.cnt.quantile(0.95))
 
 
 def test_volume_anomalies_match_their_sql(result_of, data_dir):
@@ -140,15 +142,21 @@ def test_segments_with_fewer_kinds_than_segments(warehouse):
     assert [row.members for row in warehouse.read(segments.SEGMENT_CENTRES).collect()] == [2, 2]
 
 
+def test_every_valid_message_gets_a_surprise(result_of, data_dir):
+    scored = result_of(queries.learn_payment_surprise).collect()
+    assert_same_rows([row[:3] for row in scored], run_sql(VALID_MESSAGES, data_dir))
+    assert all(0 < row.probability <= 1 and row.explained_by in surprise.WAYS for row in scored)
+    assert [2**-row.surprise for row in scored] == pytest.approx([row.probability for row in scored])
+
+
 def test_real_receivers_surprise_less_than_shuffled_ones(spark, sample_dir):
-    real = queries.learn_payment_surprise(spark, sample_dir).collect()
-    assert_same_rows([row[:3] for row in real], run_sql(VALID_MESSAGES, sample_dir))
-    receivers = random.Random(1).sample([row.to_party_id for row in real], len(real))
-    pairs = list(zip((row.from_party_id for row in real), receivers, strict=True))
+    _, senders, receivers = zip(*sorted(run_sql(VALID_MESSAGES, sample_dir)), strict=True)
+    variants = {True: receivers, False: random.Random(1).sample(receivers, len(receivers))}
+    rows = [(real, *pair) for real, paid in variants.items() for pair in zip(senders, paid, strict=True)]
+    pairs = spark.createDataFrame(rows, "real boolean, from_party_id string, to_party_id string")
     tx = DataFolder(spark, sample_dir).read(TX)
-    made_up = spark.createDataFrame(pairs, "from_party_id string, to_party_id string")
-    shuffled = surprise.score_payments(made_up, tx, surprise.fit_weights(tx)).collect()
-    assert pairwise_auc([row.surprise for row in shuffled], [row.surprise for row in real]) > 0.75
+    scored = surprise.score_payments(pairs, tx, surprise.fit_weights(tx)).withColumn("score", -F.col("surprise"))
+    assert auc(scored.collect(), "real") > 0.75
 
 
 @pytest.mark.usefixtures("large_plans")

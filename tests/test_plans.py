@@ -1,6 +1,7 @@
 """The plans for skewed data give the plain plans' rows, and spread a busy key over several tasks."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -29,8 +30,9 @@ def largest_partition(rows):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_join(spark, skewed, how):
-    table = spark.range(0, 900).selectExpr("id div 2 AS key", "id AS value")
+@pytest.mark.parametrize("table_rows", [900, 10 * ROWS])
+def test_a_salted_lookup_equals_a_join(spark, skewed, how, table_rows):
+    table = spark.range(table_rows).selectExpr("id - id % 2 AS key", "id AS value")
     found = lookup(skewed, table, ["key"], how)
     assert_same_rows(found.collect(), skewed.join(table, "key", how).select(*found.columns).collect())
 
@@ -39,12 +41,19 @@ def test_a_lookup_spreads_the_busy_key(spark, skewed):
     assert largest_partition(lookup(skewed, spark.range(1000).selectExpr("id AS key", "-id"), ["key"])) < ROWS / 6
 
 
-def test_a_small_batch_filters_a_large_table_without_shuffling_it(spark, capsys):
-    batch = spark.range(5).selectExpr("id * 1000000 AS key")
-    found = lookup(batch, spark.range(3_000_000).selectExpr("id AS key", "-id AS value"), ["key"])
-    assert sorted(row.value for row in found.collect() if row.value is not None) == [-2_000_000, -1_000_000, 0]
+@pytest.mark.parametrize("threshold", ["1m", "-1"])
+def test_a_batch_filters_a_much_larger_table_before_the_shuffle(spark, settings, capsys, threshold):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    batch = spark.range(5).selectExpr("id * 100000 AS key")
+    found = lookup(batch, spark.range(300_000).selectExpr("id AS key", "-id AS value"), ["key"])
+    assert [row.value for row in sorted(found.collect())] == [0, -100_000, -200_000, None, None]
     found.explain()
-    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+    assert re.search("BroadcastHashJoin .* LeftSemi, BuildRight", capsys.readouterr().out)
+
+
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError):
+        lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
 
 
 @pytest.mark.parametrize("running, aggregate", [(running_sum, F.sum), (running_max, F.max)])
