@@ -87,26 +87,32 @@ class Call:
 
     @cached_property
     def spark(self) -> SparkSession:
+        """The session."""
         return build_session()
 
     @cached_property
     def warehouse(self) -> Warehouse:
+        """What the `WAREHOUSE` option names."""
         return Warehouse(self.spark, self.args.warehouse)
 
     @property
     def tables(self) -> TableSource:
+        """What the `TABLES` option names."""
         return open_tables(self.spark, self.args.tables)
 
     @property
     def topic(self) -> Topic:
+        """What the `TOPIC` option names."""
         return open_topic(self.spark, self.args.topic)
 
     @property
     def rules(self) -> Rules:
+        """What the `RULES` options say."""
         return Rules(self.args.max_limit, self.args.chg_limit, self.args.reentry)
 
     @property
     def windowing(self) -> Windowing:
+        """What the `WINDOWING` options say."""
         return Windowing(self.args.window_hours * HOUR, self.args.include_start, self.args.origin)
 
     def run_stream(self, job: StreamJob, alongside: Callable[[StreamingQuery], None] | None = None) -> None:

@@ -1,8 +1,6 @@
 """How the rules judge parties: in the next batch, over the whole history, and under other settings."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
@@ -37,17 +35,19 @@ def pending_changes(stats: DataFrame, tx: DataFrame, window: Windows, rules: Rul
 
     `stored_reason` shows, for a party about to be released, whether it is an operator's hold that ends.
     """
-    limits = F.struct("chg_limit", "max_limit")
-    before = stats.select(
+    before = stats.selectExpr(
         *PARTY_KEY,
-        F.col("blacklisted").alias("was_blacklisted"),
-        limits.alias("stored_limits"),
-        F.col("reason").alias("stored_reason"),
+        "blacklisted AS was_blacklisted",
+        "chg_limit AS own_chg_limit",
+        "max_limit AS own_max_limit",
+        "reason AS stored_reason",
     )
-    compared = audit_trail(stats, tx, window, rules).join(before, PARTY_KEY, "left").fillna({"was_blacklisted": False})
-    differs = (F.col(f"stored_limits.{name}") != F.col(name) for name in ("chg_limit", "max_limit"))
+    limits_differ = (F.col("own_chg_limit") != F.col("chg_limit")) | (F.col("own_max_limit") != F.col("max_limit"))
     return (
-        compared.withColumn("loses_limits", reduce(operator.or_, differs).eqNullSafe(True))
+        audit_trail(stats, tx, window, rules)
+        .join(before, PARTY_KEY, "left")
+        .withColumn("loses_limits", limits_differ)
+        .fillna(False, ["was_blacklisted", "loses_limits"])
         .where((F.col("blacklisted") != F.col("was_blacklisted")) | F.col("loses_limits"))
         .select(*PARTY_KEY, "cnt", "was_blacklisted", "blacklisted", "loses_limits", "stored_reason")
     )

@@ -25,7 +25,11 @@ from paysieve.sources.filesystem import FileSystem
 from paysieve.sources.tables import DataFolder, Table, TableSource
 
 # Bookkeeping columns: a row's segment and partition day, and the commit and kind of an upserted row.
-_BOOKKEEPING = _SEGMENT, _DAY, _VERSION, _REMOVED = "stored_segment", "stored_day", "stored_version", "stored_removed"
+_SEGMENT = "stored_segment"
+_DAY = "stored_day"
+_VERSION = "stored_version"
+_REMOVED = "stored_removed"
+_BOOKKEEPING = (_SEGMENT, _DAY, _VERSION, _REMOVED)
 
 
 class ConflictError(RuntimeError):

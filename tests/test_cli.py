@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -68,6 +69,8 @@ def test_bringing_in_tables_and_edits(spark, run, tmp_path):
 def test_every_query_is_listed_with_its_purpose(run):
     listed = dict(entry.split(": ", 1) for entry in run("queries").splitlines())
     assert listed.keys() == QUERIES.keys() and all(purpose.endswith(".") for purpose in listed.values())
+    documented = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert [name for name, purpose in listed.items() if f"| `{name}` | {purpose} |" not in documented] == []
 
 
 @pytest.mark.parametrize(
