@@ -10,8 +10,10 @@ from paysieve import Warehouse
 from paysieve.catalog import QUERIES
 from paysieve.cli import main
 from paysieve.functions.times import DAY, HOUR
+from paysieve.jobs import sql
 from paysieve.sources.tables import PARTY, PARTY_BLACKLISTED, STATS_EDITS, TX, TX_DENIED
 from tests.builders import MACHINE_TIME, line, write_tables
+from tests.comparison import assert_matches_sql, run_sql
 
 START = datetime(2023, 3, 1)
 
@@ -66,6 +68,36 @@ def test_bringing_in_tables_and_edits(spark, run, tmp_path):
     assert "/stats_edits/part=" in run("unused-folders --warehouse @/service")
 
 
+def test_batches_and_upkeep_on_attached_tables(spark, run, tmp_path, awkward_dir):
+    warehouse = Warehouse(spark, f"{tmp_path}/service")
+    run(f"attach --warehouse @/service --tables {awkward_dir} tx ops_batch from_party_stats to_party_stats")
+    assert "|true |" in run("ready-windows --warehouse @/service")
+    for command, statement in (("catch-up", sql.STATS_AFTER_CATCH_UP), ("backfill", sql.REBUILT_STATS)):
+        run(f"{command} --warehouse @/service")
+        assert_matches_sql(warehouse.stats().drop("reason"), statement, awkward_dir)
+
+    (tmp_path / "twice.txt").write_text("\n".join([line("newcomer", "shop", START)] * 2))
+    run("bulk-load --warehouse @/service @/twice.txt")
+    run("deduplicate --warehouse @/service")
+    assert warehouse.read(TX).count() == len(run_sql(sql.FIRST_WRITES, awkward_dir)) + 1
+
+
+def test_training_and_applying_the_models(run, tmp_path, awkward_dir):
+    (tmp_path / "day.txt").write_text(line("climber", "sink", START))
+    run(f"attach --warehouse @/service --tables {awkward_dir} tx party_reviews")
+    run("publish --topic @/topic @/day.txt")
+    run("train-abuse --warehouse @/service --cut 2023-04-24")
+    run("watch risk_scoring --warehouse @/service --topic @/topic --drain")
+    for command in (
+        "findings risk_scoring",
+        "score-surprise --topic @/topic",
+        "forecast-trips --cut 2023-03-29",
+        "propose-limits --cut 2023-03-29",
+        "segment-parties",
+    ):
+        assert "climber" in run(f"{command} --warehouse @/service --show 200")
+
+
 def test_every_query_is_listed_with_its_purpose(run):
     listed = dict(entry.split(": ", 1) for entry in run("queries").splitlines())
     assert listed.keys() == QUERIES.keys() and all(purpose.endswith(".") for purpose in listed.values())
