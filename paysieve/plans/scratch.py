@@ -26,16 +26,21 @@ def scratch_scope() -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nobody has used yet and that every executor can reach."""
+    folder = lasting_folder(spark, purpose)
+    if removals := _scope.get():
+        removals.callback(FileSystem(spark, folder).remove, folder)
+    return folder
+
+
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """Like `scratch_folder`, for something small that the session needs beyond the current `scratch_scope`."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paysieve-"))
         root = spark.sparkContext.getCheckpointDir()
-    folder = f"{root.rstrip('/')}/paysieve-{purpose}-{uuid.uuid4().hex}"
-    if removals := _scope.get():
-        removals.callback(FileSystem(spark, folder).remove, folder)
-    return folder
+    return f"{root.rstrip('/')}/paysieve-{purpose}-{uuid.uuid4().hex}"
 
 
 class Scratch:
