@@ -91,7 +91,7 @@ def score(docs: DataFrame, model: PpmModel, *, text: str = "text", most_broadcas
     """
     edges = model.nodes.agg(F.sum(F.size("symbol_costs"))).first()[0] or 0
     measure = _measure_in_place if edges <= most_broadcast_edges else _measure_by_join
-    return measure(docs, model, text).withColumn("score", -math.log10(2) * F.col("code_bits"))
+    return measure(docs, model, text).drop("score").withColumn("score", -math.log10(2) * F.col("code_bits"))
 
 
 class Trie:
