@@ -1,5 +1,10 @@
 """Close-knit circles of parties, by the Louvain method (Blondel and others, 2008) with many nodes moving at once."""
 
+import logging
+import math
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,19 +16,23 @@ from paysieve.plans.joins import lookup
 from paysieve.plans.ordered import number_rows
 from paysieve.plans.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
+# The gain in modularity below which a further sweep isn't worth making.
+TOLERANCE = 5e-4
 # If every node moved in every sweep, neighbours would keep swapping places.
 MOVING_SHARE = 0.7
 # Gains that differ by less count as equal. A node then stays where it is, or else picks at random.
 TIE = 1e-9
 
 
-def payment_communities(tx: DataFrame, stats: DataFrame, levels: int = 3, sweeps: int = 5) -> DataFrame:
+def payment_communities(tx: DataFrame, stats: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each party's community, named after its smallest id, with its size and its blacklisted members.
 
     `risk_rank` numbers the communities from 1 by falling `blacklisted_share`; ties go to the larger one, then by id.
     """
     graph = Graph.of(links(tx))
-    members = group_members(graph, modularity_groups(graph.edges, levels, sweeps), stats)
+    members = group_members(graph, modularity_groups(graph.edges, tolerance), stats)
     communities = (
         describe_groups(members)
         .withColumnRenamed("smallest_id", "community_id")
@@ -34,57 +43,74 @@ def payment_communities(tx: DataFrame, stats: DataFrame, levels: int = 3, sweeps
     return lookup(members.select("party_id", "group"), ranked, ["group"]).drop("group")
 
 
-def modularity_groups(edges: DataFrame, levels: int, sweeps: int) -> DataFrame:
+def modularity_groups(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each `node` of a weighted graph with its `group`. The direction of the edges doesn't matter.
 
     On each level nodes move to the neighbouring group that most raises modularity; the groups then become the nodes of
     the next level. Modularity discounts what busy parties would share by chance, so a hub doesn't swallow the graph.
+    A level ends when another sweep would gain less than `tolerance`, and levels are added until nothing merges.
     """
     total_strength = 2 * (edges.agg(F.sum("weight")).first()[0] or 1)
+    found, sweeps = [], count()
     with Scratch(edges.sparkSession) as shrinking, Scratch(edges.sparkSession) as merges:
-        found = [_move_nodes(edges, total_strength, range(sweeps), merges)]
-        for level in range(1, levels):
+        while True:
+            found.append(_move_nodes(edges, total_strength, tolerance, sweeps, merges))
+            nodes, groups = found[-1].agg(F.count("*"), F.count_distinct("group")).first()
+            log.info("level %d: %d nodes form %d groups", len(found), nodes, groups)
+            if groups == nodes:
+                return outermost_groups(found)
             merged = relabel(edges, found[-1]).groupBy(*lesser_end_first()).agg(F.sum("weight").alias("weight"))
             edges = shrinking.advance(merged)
-            found.append(_move_nodes(edges, total_strength, range(level * sweeps, (level + 1) * sweeps), merges))
-        return outermost_groups(found)
 
 
-def _move_nodes(edges: DataFrame, total_strength: int, sweeps: range, results: Scratch) -> DataFrame:
+def _move_nodes(
+    edges: DataFrame, total_strength: int, tolerance: float, sweeps: Iterator[int], results: Scratch
+) -> DataFrame:
     """One level. `edges` may have loops, which hold the weight inside the groups of the level before.
 
-    A node's `strength` is the weight of its edges, and a group's `volume` the strength of its nodes.
+    A node's `strength` is the weight of its edges, and a group's `volume` the strength of its nodes. Simultaneous moves
+    can spoil each other, so after a sweep that sets no new record, half as many nodes may move.
     """
     symmetric = both_ways(edges).drop("forward")
     strengths = symmetric.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("double").alias("strength"))
     strengths = results.keep(strengths)
     between = lookup(symmetric.where(~is_loop()), strengths.toDF("dst", "dst_strength"), ["dst"])
+    moving_share, record = MOVING_SHARE, -math.inf
     with Adjacency(between) as graph, Scratch(edges.sparkSession) as scratch:
         state = strengths.withColumns({"group": F.col("node"), "volume": F.col("strength")})
-        for sweep in sweeps[:-1]:
-            choices = scratch.advance(_choose_groups(graph.send(state), total_strength, sweep))
-            state = lookup(choices, choices.groupBy("group").agg(F.sum("strength").alias("volume")), ["group"])
-        return results.keep(_choose_groups(graph.send(state), total_strength, sweeps[-1]).drop("strength"))
-
-
-def _choose_groups(sent: DataFrame, total_strength: int, sweep: int) -> DataFrame:
-    """Each node's best `group` among its own and those of its neighbours."""
-    may_move = _chance(F.lit(sweep), "dst") < MOVING_SHARE
-    options = (
-        sent.where(is_loop() | may_move)
-        .groupBy(F.col("dst").alias("node"), "group")
-        .agg(
-            F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"),
-            F.max("volume").alias("volume"),
-            F.max(F.coalesce("dst_strength", "strength")).alias("strength"),
-            F.bool_or(is_loop()).alias("is_own"),
-        )
+        while True:
+            sweep = F.lit(next(sweeps))
+            prospects = scratch.advance(_prospects(graph.send(state), total_strength, sweep))
+            fit, gain = prospects.agg(F.zeroifnull(F.sum("fit")), F.zeroifnull(F.sum("gain"))).first()
+            moving_share, record = (moving_share if fit > record else moving_share / 2), max(fit, record)
+            if moving_share * 2 * gain / total_strength < tolerance:
+                return results.keep(prospects.select("node", "group"))
+            group = F.when(_chance(sweep, "node") < moving_share, F.col("best")).otherwise(F.col("group"))
+            moved = prospects.select("node", "strength", group.alias("group"))
+            state = lookup(moved, moved.groupBy("group").agg(F.sum("strength").alias("volume")), ["group"])
+
+
+def _prospects(sent: DataFrame, total_strength: int, sweep: Column) -> DataFrame:
+    """Each node's `fit` in its own `group`, and the `gain` from moving alone to the `best` one among its neighbours'.
+
+    Apart from a constant, the fits sum to modularity times the total strength.
+    """
+    options = sent.groupBy(F.col("dst").alias("node"), "group").agg(
+        F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"),
+        F.max("volume").alias("volume"),
+        F.max(F.coalesce("dst_strength", "strength")).alias("strength"),
+        F.bool_or(is_loop()).alias("is_own"),
     )
     others_in_group = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") * others_in_group / total_strength
-    preference = F.when(F.col("is_own"), 1).otherwise(_chance(F.lit(sweep), "group"))
-    best = F.max_by("group", gain + TIE * preference)
-    return options.groupBy("node").agg(best.alias("group"), F.max("strength").alias("strength"))
+    fit = F.col("weight") - F.col("strength") * others_in_group / total_strength
+    preference = F.when(F.col("is_own"), 1).otherwise(_chance(sweep, "group"))
+    return options.groupBy("node").agg(
+        F.max("strength").alias("strength"),
+        F.max_by("group", "is_own").alias("group"),
+        F.max_by(fit, "is_own").alias("fit"),
+        F.max_by("group", fit + TIE * preference).alias("best"),
+        (F.max(fit) - F.max_by(fit, "is_own")).alias("gain"),
+    )
 
 
 def _chance(*values: Column | str) -> Column:

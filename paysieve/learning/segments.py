@@ -1,5 +1,7 @@
 """Kinds of parties by activity, so that rules can differ for casual users, shops and bulk senders."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,12 @@ from paysieve.reports.parties import ACTIVITY_COUNTS, party_activity
 from paysieve.sources.tables import TX, Table
 from paysieve.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+# The fit ends when a step moves no centre further than this. The number of steps has no limit of its own.
+TOLERANCE = 0.005
+UNLIMITED_STEPS = 2**31 - 1
+
 SEGMENT_CENTRES = Table("segment_centres", "segment int, members bigint, centre array<double>")
 
 
@@ -33,7 +41,8 @@ def _cluster(parties: DataFrame, segments: int, seed: int) -> DataFrame:
     if parties.isEmpty():
         return parties.withColumn("segment", F.lit(0))
     vectors = parties.withColumn("features", array_to_vector(F.array(*_point())))
-    model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, predictionCol="segment").fit(vectors)
+    model = KMeans(k=segments, seed=seed, tol=TOLERANCE, maxIter=UNLIMITED_STEPS, predictionCol="segment").fit(vectors)
+    log.info("the segments settled after %d steps", model.summary.numIter)
     return model.transform(vectors).drop("features")
 
 

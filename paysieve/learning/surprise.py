@@ -14,6 +14,7 @@ the later part.
 
 import logging
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ log = logging.getLogger(__name__)
 
 WAYS = ("habit", "payback", "circle", "popularity", "chance")
 HISTORY_SHARE = 0.8
-FITTING_STEPS = 6
+# The fit ends when a step changes no weight by this much.
+TOLERANCE = 1e-4
 
 SURPRISE_MODEL = Table("surprise_model", "way string, weight double")
 
@@ -55,23 +57,30 @@ def train_and_score(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     return score_payments(incoming, warehouse.read(TX), train(warehouse))
 
 
-def fit_weights(tx: DataFrame) -> dict[str, float]:
-    """The mixture weights. Each way is credited with one payment more than it explains, so that none is ruled out."""
-    weights = dict.fromkeys(WAYS, 1 / len(WAYS))
+def fit_weights(tx: DataFrame, tolerance: float = TOLERANCE) -> dict[str, float]:
+    """The mixture weights, improved until a step changes none of them by `tolerance`."""
+    weights, evidence = dict.fromkeys(WAYS, 1 / len(WAYS)), later_payments(tx)
+    while True:
+        before, weights = weights, improve_weights(weights, evidence)
+        if max(abs(weights[way] - before[way]) for way in WAYS) < tolerance:
+            return weights
+
+
+def later_payments(tx: DataFrame) -> DataFrame:
+    """The `count` per sender and receiver in the later part of the history, with `likelihoods` from the earlier."""
     payments = tx.where(between_two_parties())
     split = payments.agg(F.percentile_approx("tx_dt", HISTORY_SHARE)).first()[0]
-    if split is None:
-        return weights
-    is_later = F.col("tx_dt") > moment(split)
+    is_later = F.col("tx_dt") > moment(split or datetime.max)
     later = payments.where(is_later).groupBy("from_party_id", "to_party_id").count()
-    evidence = likelihoods(later, payments.where(~is_later))
-    for _ in range(FITTING_STEPS):
-        parts = _weighted(weights)
-        shares = (part / sum(parts.values()) for part in parts.values())
-        explained = evidence.agg(*(F.sum(F.col("count") * share) for share in shares)).first()
-        credits = [1 + (payments_explained or 0) for payments_explained in explained]
-        weights = {way: credit / sum(credits) for way, credit in zip(WAYS, credits, strict=True)}
-    return weights
+    return likelihoods(later, payments.where(~is_later))
+
+
+def improve_weights(weights: Mapping[str, float], evidence: DataFrame) -> dict[str, float]:
+    """One step of the fit. Each way is credited with one payment more than it explains, so that none is ruled out."""
+    weighted = evidence.withColumns(_weighted(weights)).withColumn("scale", F.col("count") / sum(map(F.col, WAYS)))
+    explained = weighted.selectExpr(*(f"sum({way} * scale)" for way in WAYS)).first()
+    credits = [1 + (payments_explained or 0) for payments_explained in explained]
+    return {way: credit / sum(credits) for way, credit in zip(WAYS, credits, strict=True)}
 
 
 def score_payments(payments: DataFrame, history: DataFrame, weights: Mapping[str, float]) -> DataFrame:

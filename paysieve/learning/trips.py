@@ -17,18 +17,17 @@ from paysieve.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 HORIZON_DAYS = 7
-TRAINING_WEEKS = 2
 
 TRIP_MODEL = Table("trip_model", MODEL_SCHEMA)
 TRIP_RISKS = Table("trip_risks", "role string, party_id string, tripped boolean, score double")
 
 
-def outlooks(tx: DataFrame, cuts: list[date], rules: Rules = Rules()) -> DataFrame:
+def outlooks(counts: DataFrame, cuts: list[date], rules: Rules = Rules()) -> DataFrame:
     """For each `cut` and each party active before it: whether it `tripped` in the week from the cut, then its features.
 
-    The features use only days before the cut. They are rates, so that they compare between cuts.
+    The features use only the daily counts before the cut. They are rates, so that they compare between cuts.
     """
-    days = with_rule_tests(batch_counts(tx), rules).withColumn("cut", F.explode(F.lit(cuts)))
+    days = with_rule_tests(counts, rules).withColumn("cut", F.explode(F.lit(cuts)))
     age = F.datediff("cut", "day")
     past = age > 0
     cnt = F.when(past, F.col("cnt"))
@@ -57,14 +56,19 @@ def outlooks(tx: DataFrame, cuts: list[date], rules: Rules = Rules()) -> DataFra
     return described.where(F.col("rate").isNotNull())
 
 
-def forecast(warehouse: Warehouse, cut: date, rules: Rules = Rules()) -> float | None:
+def forecast(warehouse: Warehouse, cut: date, rules: Rules = Rules(), weeks: int | None = None) -> float | None:
     """Store each party's risk of tripping in the week from `cut`, from a model fitted to the weeks before it.
 
+    It learns from every earlier week that has payments, or if `weeks` is given, from that many just before the cut.
     Returns the area under the ROC curve on the predicted week, as far as it is stored already.
     """
-    cuts = [cut - timedelta(HORIZON_DAYS * weeks) for weeks in range(TRAINING_WEEKS + 1)]
     with warehouse.transaction() as txn, Scratch(warehouse.spark) as scratch:
-        parties = scratch.keep(outlooks(txn.read(TX), cuts, rules))
+        counts = scratch.keep(batch_counts(txn.read(TX)))
+        weeks_back = counts.select(F.ceil(F.datediff(F.lit(cut), "day") / HORIZON_DAYS)).distinct().collect()
+        # Nothing precedes the very first week, so there is nothing to learn from it.
+        earlier = sorted(back for (back,) in weeks_back if back > 0)[:-1]
+        cuts = [cut - timedelta(HORIZON_DAYS * back) for back in (0, *earlier) if weeks is None or back <= weeks]
+        parties = scratch.keep(outlooks(counts, cuts, rules))
         features = parties.drop(*PARTY_KEY, "cut", "tripped").columns
         model = LogisticModel.fit(parties.where(F.col("cut") < cut), features, "tripped", penalty=0.002)
         txn.replace(TRIP_MODEL, model.rows(txn.spark))

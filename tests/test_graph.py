@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from paysieve.graph import components, queries, sql
+from paysieve.graph import communities, components, queries, sql
 from paysieve.graph.edges import links
 from paysieve.graph.numbering import Graph
 from paysieve.sources.tables import STATS, TX
@@ -141,6 +141,9 @@ def test_communities_are_close_knit_and_ranked(result_of, graph, data_dir, sampl
     modularity = (shares - np.outer(shares.sum(axis=0), shares.sum(axis=0)))[labels[:, None] == labels].sum()
     # Most awkward parties pay one another at random, so there are hardly any circles to find.
     assert modularity > (0.6 if data_dir == sample_dir else 0)
+    membership = labels[:, None] == np.unique(labels)
+    merging_gains = 2 * membership.T @ (shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))) @ membership
+    assert np.triu(merging_gains, 1).max() < communities.TOLERANCE
 
     members = defaultdict(set)
     for row in rows:

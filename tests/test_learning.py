@@ -133,6 +133,8 @@ def test_segments_are_tight(result_of, data_dir):
     assert [row.distance for row in rows] == pytest.approx(own)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
     assert (own**2).sum() <= 0.45 * ((points - points.mean(axis=0)) ** 2).sum()
+    one_step_on = np.array([points[distances.argmin(axis=1) == segment].mean(axis=0) for segment in range(5)])
+    assert np.linalg.norm(one_step_on - centres, axis=1).max() < segments.TOLERANCE
 
 
 def test_segments_with_fewer_kinds_than_segments(warehouse):
@@ -155,8 +157,11 @@ def test_real_receivers_surprise_less_than_shuffled_ones(spark, sample_dir):
     rows = [(real, *pair) for real, paid in variants.items() for pair in zip(senders, paid, strict=True)]
     pairs = spark.createDataFrame(rows, "real boolean, from_party_id string, to_party_id string")
     tx = DataFolder(spark, sample_dir).read(TX)
-    scored = surprise.score_payments(pairs, tx, surprise.fit_weights(tx)).withColumn("score", -F.col("surprise"))
+    weights = surprise.fit_weights(tx)
+    scored = surprise.score_payments(pairs, tx, weights).withColumn("score", -F.col("surprise"))
     assert auc(scored.collect(), "real") > 0.75
+    one_step_on = surprise.improve_weights(weights, surprise.later_payments(tx))
+    assert one_step_on == pytest.approx(weights, abs=surprise.TOLERANCE)
 
 
 @pytest.mark.usefixtures("large_plans")
