@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paysieve.graph.edges import ENDS, both_ways, is_loop, links
 from paysieve.graph.numbering import Graph
 from paysieve.operators.parsing import valid_payments
-from paysieve.plans.joins import lookup
+from paysieve.plans.joins import fan_out, lookup
 from paysieve.plans.scratch import Scratch, materialize, measured
 
 
@@ -24,7 +24,7 @@ def ties(pairs: DataFrame, graph: Graph, steps: DataFrame) -> DataFrame:
     )
     with Scratch(pairs.sparkSession) as scratch:
         asked = graph.by_degree(pairs.select(*ENDS).where(~is_loop())).select("minor", "major").distinct()
-        candidates = lookup(minor_steps, scratch.keep(asked), ["minor"], "inner")
+        candidates = fan_out(minor_steps, scratch.keep(asked), ["minor"])
         found = (
             lookup(candidates, major_steps, ["major", "neighbour"])
             .groupBy(F.col("minor").alias("src"), F.col("major").alias("dst"))

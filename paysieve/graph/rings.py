@@ -14,7 +14,7 @@ from paysieve.functions.bits import single_bit
 from paysieve.functions.times import DAY, moment, slot_of
 from paysieve.graph.edges import ENDS, transfers
 from paysieve.graph.numbering import Graph
-from paysieve.plans.joins import lookup, lookup_all
+from paysieve.plans.joins import fan_out, lookup, lookup_all
 from paysieve.plans.ordered import as_of, number_rows
 from paysieve.plans.scratch import Scratch, materialize
 
@@ -42,44 +42,37 @@ def payment_rings(tx: DataFrame, within: timedelta = DAY) -> DataFrame:
     return rings
 
 
-def directed_triangles(edges: DataFrame) -> DataFrame:
-    """Each cycle `src` to `dst` to `top` to `src` once, from distinct edges that have a `minor` and a `major` end.
+def _timely_triangles(graph: Graph, span: int, scratch: Scratch) -> DataFrame:
+    """The triangles whose sides may all have been used within one span, with their `corners` and `weights` in order.
 
-    `top` is its most connected node. A node lists only its neighbours that are more connected than itself, of which
-    there are at most the square root of the sum of all degrees, however large a hub is (Schank and Wagner, 2005).
+    Each is found once, from the side opposite its most connected node. A node lists only its neighbours that are more
+    connected than itself, of which there are at most the square root of the sum of all degrees, however large a hub is
+    (Schank and Wagner, 2005).
+
+    A loop lies within two consecutive spans. Each edge has a 64-bit `calendar` that marks, modulo 64, the pairs of
+    spans in which it was used, so a triangle whose calendars share no bit has no loop and is never listed.
     """
-    rises = F.col("src") == F.col("minor")
+    slot = F.call_function("div", F.col("tick"), F.lit(span))
+    calendar = F.bit_or(single_bit(slot).bitwiseOR(single_bit(slot + 1)))
+    use = F.struct(F.count("*").alias("weight"), calendar.alias("calendar")).alias("use")
+    edges = scratch.keep(graph.by_degree(scratch.keep(graph.edges.groupBy(*ENDS).agg(use))))
+    rises, neighbour = F.col("src") == F.col("minor"), F.struct("major", "use")
     uphill = edges.groupBy("minor").agg(
-        F.collect_list(F.when(rises, F.col("major"))).alias("pays"),
-        F.collect_list(F.when(~rises, F.col("major"))).alias("paid_by"),
+        F.map_from_entries(F.collect_list(F.when(rises, neighbour))).alias("pays"),
+        F.map_from_entries(F.collect_list(F.when(~rises, neighbour))).alias("paid_by"),
     )
     listed = lookup_all(
         edges.drop("minor", "major"),
         (uphill.selectExpr("minor AS dst", "pays"), ["dst"]),
         (uphill.selectExpr("minor AS src", "paid_by"), ["src"]),
     )
-    return listed.withColumn("top", F.explode(F.array_intersect("pays", "paid_by"))).drop("pays", "paid_by")
 
+    def triangle(top: Column, second: Column, third: Column) -> Column:
+        shared_spans = F.col("use.calendar").bitwiseAND(second["calendar"]).bitwiseAND(third["calendar"])
+        weights = F.array("use.weight", second["weight"], third["weight"])
+        return F.when(shared_spans != 0, F.struct(F.array(*ENDS, top).alias("corners"), weights.alias("weights")))
 
-def _timely_triangles(graph: Graph, span: int, scratch: Scratch) -> DataFrame:
-    """The triangles whose sides may all have been used within one span, with their `corners` and `weights` in order.
-
-    A loop lies within two consecutive spans. Each edge has a 64-bit `calendar` that marks, modulo 64, the pairs of
-    spans in which it was used, so a triangle whose calendars share no bit has no loop.
-    """
-    slot = F.call_function("div", F.col("tick"), F.lit(span))
-    calendar = F.bit_or(single_bit(slot).bitwiseOR(single_bit(slot + 1)))
-    edges = graph.edges.groupBy(*ENDS).agg(F.struct(F.count("*").alias("weight"), calendar.alias("calendar")))
-    edges = scratch.keep(edges.toDF(*ENDS, "first"))
-    sides = lookup_all(
-        scratch.keep(directed_triangles(scratch.keep(graph.by_degree(edges)))),
-        (edges.toDF("dst", "top", "second"), ["dst", "top"]),
-        (edges.toDF("top", "src", "third"), ["top", "src"]),
-    )
-    return sides.where("first.calendar & second.calendar & third.calendar != 0").select(
-        F.array(*ENDS, "top").alias("corners"),
-        F.array("first.weight", "second.weight", "third.weight").alias("weights"),
-    )
+    return listed.select(F.inline(F.array_compact(F.map_values(F.map_zip_with("pays", "paid_by", triangle)))))
 
 
 def _corner(index: Column) -> Column:
@@ -124,7 +117,7 @@ def _middle_payments(triangles: DataFrame, moves: _Moves, span: int) -> DataFram
         *_side(quietest),
         F.pmod(quietest - first, F.lit(3)).alias("leg"),
     )
-    anchors = lookup(moves.rows, triples, ENDS, "inner").select(*TRIPLE, "leg", "tick")
+    anchors = fan_out(moves.rows, triples, ENDS).select(*TRIPLE, "leg", "tick")
     # A payment on the middle leg finds itself by looking back from the tick after it.
     way = F.when(leg == 0, _AFTER).otherwise(_BEFORE)
     nearest = moves.nearest(anchors, "b", "c", way, F.when(leg == 1, tick + 1).otherwise(tick))

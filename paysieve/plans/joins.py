@@ -2,44 +2,40 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.bits import single_bit
-from paysieve.plans.sizing import fits_broadcast, input_bytes, is_small
+from paysieve.plans.sizing import fits_broadcast, is_small, shuffle_partitions
 from paysieve.plans.skew import SALT, HotKeys
 
 JoinType = Literal["left", "inner", "left_semi", "left_anti"]
 
-# A table this many times the size of the rows is first filtered by a bitmap of their keys, which takes 8 MB at most.
-# For two million keys it lets through about 2% of the others.
-MUCH_LARGER = 4
-BITMAP_WORDS = 1 << 19
-
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: JoinType = "left", keys_from: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: JoinType = "left",
+    keys_from: DataFrame | None = None,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Join skewed `rows` to a `table` without sending all rows of a key to one task.
 
-    A table of checked size is broadcast. One that is much larger than `rows`, as the stats are than a micro-batch, is
-    filtered during its scan, so that little of it is shuffled. If `rows` is large, its busy keys are salted.
+    A table of checked size is broadcast. Otherwise, if `rows` is large, its busy keys are salted.
 
-    `keys_from` may name an earlier form of `rows` that has the same keys and is cheaper to read.
+    Finding those takes a pass over the keys. `keys_from` may name something cheaper to read for that: an earlier form
+    of `rows`, or a summary in which each row stands for `weight` of them.
     """
-    if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
-        raise TypeError(f"{keys} must have the same types on both sides, or their hashes would differ")
+    _check_types(rows, table, keys)
     keys_from = rows if keys_from is None else keys_from
-    few_rows = is_small(keys_from)
+    few_rows = is_small(keys_from if weight is None else rows)
     if few_rows and is_small(table):
         return rows.join(table, keys, how)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if input_bytes(table) > MUCH_LARGER * input_bytes(keys_from):
-        table = _possible_matches(table, keys_from, keys)
     if few_rows:
         return rows.join(table, keys, how)
-    hot = HotKeys.find(keys_from, keys)
+    hot = HotKeys.find(keys_from, keys, weight)
     return hot.scatter(rows, F.spark_partition_id()).join(hot.replicate(table), hot.salted(*keys), how).drop(SALT)
 
 
@@ -51,11 +47,20 @@ def lookup_all(rows: DataFrame, *tables: tuple[DataFrame, list[str]]) -> DataFra
     return joined
 
 
-def _possible_matches(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """All of the table's rows that have a match, and a few that don't. A key sets two bits in one word."""
-    digest = F.xxhash64(*keys)
-    word = F.pmod(digest, F.lit(BITMAP_WORDS))
-    bits = single_bit(F.shiftright(digest, 32)).bitwiseOR(single_bit(F.shiftright(digest, 48)))
-    bitmap = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(bitmap), is_marked, "left_semi")
+def fan_out(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join in which a row may have many matches. A key is salted by the number of rows that it produces."""
+    _check_types(rows, table, keys)
+    if is_small(rows) and is_small(table):
+        return rows.join(table, keys)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    matches = table.groupBy(*keys).agg(F.count("*").alias("_matches"))
+    hot = HotKeys.find(sizes.join(matches, keys, "left"), keys, F.col("_rows") * F.coalesce("_matches", F.lit(1)))
+    salted = hot.salted(*keys)
+    # Left to itself, Spark would size the tasks by what they read and not by what they produce.
+    dealt = hot.scatter(rows, F.xxhash64(*rows.columns)).repartition(shuffle_partitions(rows.sparkSession), *salted)
+    return dealt.join(hot.replicate(table), salted).drop(SALT)
+
+
+def _check_types(rows: DataFrame, table: DataFrame, keys: list[str]) -> None:
+    if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, or their hashes would differ")

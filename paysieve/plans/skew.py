@@ -25,12 +25,12 @@ class HotKeys:
     lanes: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Measure the buckets in one pass over the key columns."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> Self:
+        """Measure the buckets in one pass over the key columns. Each row counts once, or `weight` times."""
         tasks = shuffle_partitions(rows.sparkSession)
         all_lanes = LANES_PER_TASK * tasks
         bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_TASK * tasks)).cast("int")
-        loads = rows.groupBy(bucket.alias("bucket")).count()
+        loads = rows.groupBy(bucket.alias("bucket")).agg(F.sum(F.lit(1) if weight is None else weight).alias("count"))
         # Fewer than `all_lanes` buckets can each hold more than one lane's share of the rows.
         fullest = F.slice(F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False), 1, all_lanes)
         total, candidates = loads.agg(F.sum("count"), fullest).first()

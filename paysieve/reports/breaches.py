@@ -62,14 +62,12 @@ def rolling_day_breaches(tx: DataFrame, rules: Rules = Rules()) -> DataFrame:
     Each payment raises its party's count at its own time and lowers it a day later; the rolling count is the running
     sum of those changes.
     """
+    totals = F.max("cnt").alias("max_day_cnt"), F.sum("cnt").alias("cnt")
+    parties = measured(daily_counts(tx).groupBy(*PARTY_KEY).agg(*totals))
     # 24 hours touch at most two calendar days, which rules out nearly all parties before anything is sorted.
-    suspects = measured(
-        daily_counts(tx)
-        .groupBy(*PARTY_KEY)
-        .agg(F.max("cnt").alias("max_day_cnt"))
-        .where(2 * F.col("max_day_cnt") > rules.max_limit)
-    )
-    payments = lookup(by_role(tx.where(F.col("tx_dt").isNotNull()), "tx_dt"), suspects, PARTY_KEY, "inner")
+    suspects = measured(parties.where(2 * F.col("max_day_cnt") > rules.max_limit))
+    sightings = by_role(tx.where(F.col("tx_dt").isNotNull()), "tx_dt")
+    payments = lookup(sightings, suspects, PARTY_KEY, "inner", keys_from=parties, weight=F.col("cnt"))
     enters = F.struct(F.col("tx_dt").alias("at"), F.lit(1).alias("change"))
     leaves = F.struct((F.col("tx_dt") + F.lit(DAY)).alias("at"), F.lit(-1).alias("change"))
     changes = measured(
@@ -92,7 +90,9 @@ def rolling_day_breaches(tx: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def _beyond_limit(tx: DataFrame, days: DataFrame) -> DataFrame:
     """The payments whose `ordinal` in a party's day is above that day's `max_limit`. Only such days are sorted."""
+    days = measured(days)
     breached = measured(days.where(F.col("cnt") > F.col("max_limit")).select(*_PARTY_DAY, "max_limit"))
     sightings = by_role(tx, "tx_id", "tx_dt", "denied", day_of("tx_dt").alias("day"))
-    numbered = number_rows(lookup(sightings, breached, _PARTY_DAY, "inner"), _PARTY_DAY, ["tx_dt", "tx_id"], "ordinal")
+    on_breached_days = lookup(sightings, breached, _PARTY_DAY, "inner", keys_from=days, weight=F.col("cnt"))
+    numbered = number_rows(measured(on_breached_days), _PARTY_DAY, ["tx_dt", "tx_id"], "ordinal")
     return numbered.where(F.col("ordinal") > F.col("max_limit"))

@@ -111,17 +111,17 @@ def point_in_time_decisions(tx: DataFrame, rules: Rules = Rules()) -> DataFrame:
     turned = ~F.col("blacklisted").eqNullSafe(F.lag("blacklisted").over(party_days()))
     turns = measured(
         daily_verdicts(batch_counts(tx), rules)
-        .withColumn("turned", turned)
-        .where("turned")
+        .withColumn("turn", F.when(turned, F.struct("day", "blacklisted")))
         .groupBy(*PARTY_KEY)
-        .agg(F.collect_list(F.struct("day", "blacklisted")).alias("turns"))
+        .agg(F.collect_list("turn").alias("turns"), F.sum("cnt").alias("cnt"))
     )
     dated = tx.where(F.col("tx_dt").isNotNull())
     flagged = dated.select("tx_id", day_of("tx_dt").alias("day"), "from_party_id", "to_party_id", "denied")
     flag = F.array_max(F.filter("turns", lambda turn: turn["day"] < F.col("day")))["blacklisted"]
     for role in ROLES:
-        with_turns = lookup(flagged, of_role(turns, role), [f"{role}_party_id"], keys_from=dated)
-        flagged = with_turns.withColumn(role, flag).drop("turns")
+        parties = of_role(turns, role)
+        with_turns = lookup(flagged, parties, [f"{role}_party_id"], keys_from=parties, weight=F.col("cnt"))
+        flagged = with_turns.withColumn(role, flag).drop("turns", "cnt")
     sender, receiver = (F.col(role).eqNullSafe(True) for role in ROLES)
     return flagged.select(
         "tx_id",

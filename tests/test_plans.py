@@ -1,14 +1,13 @@
 """The plans for skewed data give the plain plans' rows, and spread a busy key over several tasks."""
 
 import random
-import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paysieve.plans.joins import lookup
+from paysieve.plans.joins import fan_out, lookup
 from paysieve.plans.ordered import as_of, running_max, running_sum
 from paysieve.plans.parallel import in_parallel
 from paysieve.plans.scratch import Scratch, materialize, scratch_folder, scratch_scope
@@ -41,14 +40,16 @@ def test_a_lookup_spreads_the_busy_key(spark, skewed):
     assert largest_partition(lookup(skewed, spark.range(1000).selectExpr("id AS key", "-id"), ["key"])) < ROWS / 6
 
 
-@pytest.mark.parametrize("threshold", ["1m", "-1"])
-def test_a_batch_filters_a_much_larger_table_before_the_shuffle(spark, settings, capsys, threshold):
-    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
-    batch = spark.range(5).selectExpr("id * 100000 AS key")
-    found = lookup(batch, spark.range(300_000).selectExpr("id AS key", "-id AS value"), ["key"])
-    assert [row.value for row in sorted(found.collect())] == [0, -100_000, -200_000, None, None]
-    found.explain()
-    assert re.search("BroadcastHashJoin .* LeftSemi, BuildRight", capsys.readouterr().out)
+def test_a_summary_can_name_the_busy_keys(spark, skewed):
+    table, counts = spark.range(1000).selectExpr("id AS key", "-id"), skewed.groupBy("key").count()
+    assert largest_partition(lookup(skewed, table, ["key"], keys_from=counts, weight=F.col("count"))) < ROWS / 6
+
+
+def test_a_key_with_few_rows_and_many_matches_is_spread(spark, skewed):
+    rows = spark.range(3000).selectExpr("id AS row", "if(id < 40, 0, id) AS key")
+    joined = fan_out(rows, skewed.where("id < 3000"), ["key"])
+    assert_same_rows(joined.collect(), rows.join(skewed.where("id < 3000"), "key").collect())
+    assert largest_partition(joined) < joined.count() / 4
 
 
 def test_a_lookup_refuses_keys_of_different_types(spark):
