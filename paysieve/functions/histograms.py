@@ -1,18 +1,25 @@
 """Exact histograms over a bounded range of values, as an aggregate that merges and that a stream can keep as state."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MOST_VALUES = 1_000_000
+# The most items that Spark lets one frequent-items summary track.
+SUMMARY_CAPACITY = 1_000_000
 
 
-def histogram(value: Column, possible_values: int = MOST_VALUES) -> Column:
-    """How often each value occurs, as an unordered array of (item, count).
+def histogram(value: Column, possible_values: int) -> Column:
+    """How often each integer from 0 to below `possible_values` occurs, as an unordered array of (item, count).
 
-    Spark's frequent-items summary takes memory only for the values it has met, and is exact while they number at most
-    `possible_values`.
+    Spark's frequent-items summary takes memory only for the values it has met, and is exact within its capacity. The
+    range is divided among as many summaries as that takes. Each counts the others' values as null.
     """
-    return F.call_function("approx_top_k", value, F.lit(possible_values), F.lit(possible_values))
+    summaries = math.ceil(possible_values / (SUMMARY_CAPACITY - 1))
+    capacity = F.lit(math.ceil(possible_values / summaries) + 1)
+    shares = (F.when(value % summaries == number, value) for number in range(summaries))
+    counted = F.concat(*(F.call_function("approx_top_k", share, capacity, capacity) for share in shares))
+    return F.filter(counted, lambda entry: entry["item"].isNotNull())
 
 
 def first_beyond(bins: Column | str, limit: Column) -> Column:

@@ -1,10 +1,10 @@
 """The text formats of payment files and messages."""
 
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paysieve.functions.times import row_clock
+
 # A file line holds the payment fields; a message holds the envelope fields and then a file line.
 SEPARATOR = ";"
 ENVELOPE_FIELDS = ("source", "sent_dt")
@@ -30,11 +30,16 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 
-def wrap_line(line: Column | str, source: str, sent_at: datetime) -> Column:
-    """The message payload that carries a file line."""
+def spell_time(time: Column) -> Column:
+    """The text that spells a time, to the second."""
+    return F.concat(F.replace(F.substring(time.cast("string"), 1, 19), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
+def wrap_line(line: Column | str, source: str) -> Column:
+    """The message payload that carries a file line, stamped with the time at which this very message is sent."""
     if SEPARATOR in source:
         raise ValueError(f"a source symbol can't contain {SEPARATOR!r}: {source!r}")
-    return F.concat_ws(SEPARATOR, F.lit(source), F.lit(sent_at.strftime(TIME_FORMAT)), line)
+    return F.concat_ws(SEPARATOR, F.lit(source), spell_time(row_clock()), line)
 
 
 def name_based_uuid(*parts: Column | str) -> Column:

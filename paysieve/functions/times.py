@@ -18,6 +18,12 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def row_clock() -> Column:
+    """The executor's clock when it computes a row. Spark's own current time stands still for a whole query."""
+    milliseconds = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint")
+    return in_utc(F.timestamp_millis(milliseconds))
+
+
 def moment(value: datetime) -> Column:
     """A timestamp literal."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")
@@ -28,6 +34,11 @@ def in_utc(instant: Column | str) -> Column:
     return moment(datetime(1970, 1, 1)) + F.unix_micros(instant) * F.lit(timedelta.resolution)
 
 
+def as_instant(time: Column | str) -> Column:
+    """A zoneless time in UTC as a zoned timestamp. It undoes `in_utc`."""
+    return F.timestamp_micros(whole_steps(_column(time) - moment(datetime(1970, 1, 1)), timedelta.resolution))
+
+
 def day_of(time: Column | str) -> Column:
     """The calendar day of a timestamp."""
     return _column(time).cast("date")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.rules import Rules
 from paysieve.functions.times import moment, utc_now
-from paysieve.jobs.parties import replace_stats
+from paysieve.jobs.parties import renew_blacklist, replace_stats
 from paysieve.operators.registry import register_parties
 from paysieve.operators.stats import apply_rules
 from paysieve.operators.windows import Windowing, Windows, latest_payment_time, next_window
@@ -39,14 +39,18 @@ def run_next_window(warehouse: Warehouse, rules: Rules = Rules(), windowing: Win
 
 
 def catch_up(
-    warehouse: Warehouse, rules: Rules = Rules(), windowing: Windowing = Windowing(), most_windows: int | None = None
+    warehouse: Warehouse,
+    rules: Rules = Rules(),
+    windowing: Windowing = Windowing(),
+    most_windows: int | None = None,
+    until: datetime | None = None,
 ) -> Windows:
-    """Judge the pending windows that the stored payments have passed, and return them.
+    """Judge the pending windows that end by `until`, or else by the latest stored payment, and return them.
 
     They are all judged in one pass. `most_windows` limits how much work a failure can lose; the next call goes on.
     """
     with warehouse.transaction() as txn:
-        windows = ready_windows(txn, windowing)
+        windows = ready_windows(txn, windowing, until)
         if most_windows is not None:
             windows = replace(windows, count=min(windows.count, most_windows))
         if windows.count > 0:
@@ -54,17 +58,24 @@ def catch_up(
     return windows
 
 
-def backfill(warehouse: Warehouse, rules: Rules = Rules(), windowing: Windowing = Windowing()) -> BatchRun:
-    """Rebuild the stats from nothing out of all stored days, and log them so that the batch continues afterwards."""
+def backfill(
+    warehouse: Warehouse, rules: Rules = Rules(), windowing: Windowing = Windowing(), register: bool = False
+) -> BatchRun:
+    """Rebuild the stats from nothing out of all stored days, and log them so that the batch continues afterwards.
+
+    With `register`, the parties are also entered in the registry, which takes another pass over the payments.
+    """
     with warehouse.transaction() as txn:
-        return judge_history(txn, rules, windowing)
+        return judge_history(txn, rules, windowing, register)
 
 
-def judge_history(txn: Transaction, rules: Rules, windowing: Windowing = Windowing()) -> BatchRun:
+def judge_history(
+    txn: Transaction, rules: Rules, windowing: Windowing = Windowing(), register: bool = True
+) -> BatchRun:
     """`backfill` as part of a larger transaction. Without an origin, it starts on the first payment's day."""
     first, last = txn.read(TX).agg(F.min("tx_dt"), F.max("tx_dt")).first()
     passed = Windows(windowing.origin or datetime.combine(first or utc_now(), time.min), windowing).ending_by(last)
-    return _judge(txn, txn.stats().limit(0), passed.and_next() if last else passed, rules)
+    return _judge(txn, txn.stats().limit(0), passed.and_next() if last else passed, rules, register)
 
 
 def update_registry(warehouse: Warehouse, windowing: Windowing = Windowing()) -> DataFrame:
@@ -73,10 +84,10 @@ def update_registry(warehouse: Warehouse, windowing: Windowing = Windowing()) ->
         return _register(txn, next_window(txn.read(OPS_BATCH), windowing))
 
 
-def ready_windows(tables: Snapshot, windowing: Windowing = Windowing()) -> Windows:
-    """The pending windows that end at or before the latest stored payment."""
+def ready_windows(tables: Snapshot, windowing: Windowing = Windowing(), until: datetime | None = None) -> Windows:
+    """The pending windows that end at or before `until`, or else the latest stored payment."""
     pending = next_window(tables.read(OPS_BATCH), windowing)
-    return pending.ending_by(latest_payment_time(tables.read(TX, since=pending.start)))
+    return pending.ending_by(until or latest_payment_time(tables.read(TX, since=pending.start)))
 
 
 def announce_ready_windows(warehouse: Warehouse, windowing: Windowing = Windowing()) -> DataFrame:
@@ -97,12 +108,13 @@ def announce_ready_windows(warehouse: Warehouse, windowing: Windowing = Windowin
     )
 
 
-def _judge(txn: Transaction, stats: DataFrame, windows: Windows, rules: Rules) -> BatchRun:
-    standings, _ = in_parallel(
+def _judge(txn: Transaction, stats: DataFrame, windows: Windows, rules: Rules, register: bool = True) -> BatchRun:
+    standings, registry = in_parallel(
         txn.spark,
         lambda: replace_stats(txn, apply_rules(stats, txn.read(TX, windows.start, windows.end), windows, rules)),
-        lambda: _register(txn, windows),
+        lambda: _register(txn, windows) if register else txn.read(PARTY),
     )
+    renew_blacklist(txn, standings, registry)
     if txn.segments(OPS_DATA):
         _note_windows(txn, windows, processed=True)
     entries = {"id": F.uuid(), "process_start_dt": moment(txn.began_at), "process_end_dt": moment(utc_now())}

@@ -35,7 +35,7 @@ class LoadReport(NamedTuple):
 def publish_files(topic: Topic, source: str, paths: Sequence[str], delivery: str | None = None) -> int:
     """Send every line, unchecked, as one message stamped with `source` and the time. Returns the number sent."""
     lines = read_payment_files(topic.spark, paths)
-    sent = topic.publish(lines.select(wrap_line("line", source, utc_now()).alias("payload")), delivery)
+    sent = topic.publish(lines.select(wrap_line("line", source).alias("payload")), delivery)
     log.info("sent %d messages", sent)
     return sent
 
@@ -43,19 +43,21 @@ def publish_files(topic: Topic, source: str, paths: Sequence[str], delivery: str
 def bulk_load(warehouse: Warehouse, paths: Sequence[str]) -> LoadReport:
     """Store each line as an unscreened transaction, or in the error table.
 
-    A file that was loaded before, with the same name and the same lines, is skipped.
+    A file with the same name and the same lines as another is loaded only once, be that in an earlier load or in this.
     """
     lines = read_payment_files(warehouse.spark, paths)
-    files = lines.groupBy("file_name").agg(F.count("*").alias("lines"), F.sum(F.hash("line")).alias("checksum"))
+    file_key = ["origin", "file_name"]
+    contents = lines.groupBy(*file_key).agg(F.count("*").alias("lines"), F.sum(F.hash("line")).alias("checksum"))
+    files = contents.groupBy(*LOADED_FILES.columns).agg(F.min("origin").alias("origin"))
     with warehouse.transaction() as txn:
         new_files = txn.append(LOADED_FILES, files.join(txn.read(LOADED_FILES), LOADED_FILES.columns, "left_anti"))
-        parsed = parse_lines(lookup(lines, new_files.select("file_name"), ["file_name"], "left_semi"))
+        parsed = parse_lines(lookup(lines, new_files.select(*file_key), file_key, "left_semi").drop("origin"))
         payments = pass_through(accepted(parsed)).withColumns({"tx_id": F.uuid(), "written_at": moment(utc_now())})
         counts = in_parallel(
             warehouse.spark,
             new_files.count,
-            lambda: txn.append(TX, payments).count(),
-            lambda: txn.append(TX_ERROR, rejected(parsed)).count(),
+            lambda: txn.append(TX, in_even_files(TX, payments)).count(),
+            lambda: txn.upsert(TX_ERROR, rejected(parsed).withColumn("error_id", F.uuid())).count(),
         )
     log.info("from %d new files, loaded %d lines and rejected %d", *counts)
     return LoadReport(*counts)

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from paysieve.operators.stats import blacklisted_parties, edit_applies, merge_edits
 from paysieve.plans.parallel import in_parallel
 from paysieve.sources.tables import PARTY, PARTY_BLACKLISTED, ROLES, STATS, STATS_EDITS, Table, of_role, stack_roles
-from paysieve.sources.warehouse import Transaction, Warehouse
+from paysieve.sources.warehouse import Segment, Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
 MERGED_EDITS = Table("merged_edits", STATS_EDITS.schema)
 
+# The mark that names the segments of the stats from which the short blacklist was made.
+BLACKLIST_BASIS = "blacklist_basis"
+
 
 class EditReport(NamedTuple):
     """The merged stats with each row's `action`, and the number of edits that had an unknown role or set nothing."""
@@ -29,6 +32,13 @@ def replace_stats(txn: Transaction, stats: DataFrame) -> DataFrame:
     return stack_roles(lambda role: written[ROLES.index(role)])
 
 
+def renew_blacklist(txn: Transaction, stats: DataFrame, registry: DataFrame) -> None:
+    """If the warehouse has a short blacklist, make it agree with the stats that this transaction has written."""
+    if txn.segments(PARTY_BLACKLISTED):
+        segments = [segment for segment, table in txn.written.items() if table in STATS.values()]
+        _replace_blacklist(txn, stats, registry, segments)
+
+
 def submit_edits(warehouse: Warehouse, edits: DataFrame) -> None:
     """Add operators' holds, releases and limits to the pending edits."""
     with warehouse.transaction() as txn:
@@ -46,12 +56,35 @@ def apply_edits(warehouse: Warehouse) -> EditReport:
             pending.where(~edit_applies()).count,
             partial(txn.append, MERGED_EDITS, pending),
         )
+        renew_blacklist(txn, stats, txn.read(PARTY))
     log.info("merged the edits and ignored %d", ignored)
     return EditReport(stats, ignored)
 
 
 def refresh_blacklist(warehouse: Warehouse) -> DataFrame:
-    """Rebuild the short table of parties that are blacklisted in either role, with their names, and return it."""
+    """Build the short table of parties that are blacklisted in either role, with their names, and return it.
+
+    From then on, each batch and each merge of edits keeps it up to date, and screening reads it.
+    """
     with warehouse.transaction() as txn:
-        named = blacklisted_parties(txn.stats()).join(txn.read(PARTY), "party_id", "left")
-        return txn.replace(PARTY_BLACKLISTED, named)
+        return _replace_blacklist(txn, txn.stats(), txn.read(PARTY), _stats_segments(txn))
+
+
+def current_blacklist(tables: Snapshot) -> DataFrame:
+    """The short blacklist without its names. If the table is missing or older than the stats, it is derived afresh."""
+    if tables.marks.get(BLACKLIST_BASIS) == _basis(_stats_segments(tables)):
+        return tables.read(PARTY_BLACKLISTED).drop("party_name")
+    return blacklisted_parties(tables.stats())
+
+
+def _replace_blacklist(txn: Transaction, stats: DataFrame, registry: DataFrame, segments: list[Segment]) -> DataFrame:
+    txn.mark(BLACKLIST_BASIS, _basis(segments))
+    return txn.replace(PARTY_BLACKLISTED, blacklisted_parties(stats).join(registry, "party_id", "left"))
+
+
+def _stats_segments(tables: Snapshot) -> list[Segment]:
+    return [segment for table in STATS.values() for segment in tables.segments(table)]
+
+
+def _basis(segments: list[Segment]) -> list[str]:
+    return sorted(segment.path for segment in segments)

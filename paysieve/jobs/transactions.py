@@ -1,7 +1,7 @@
 """Upkeep of the transaction table."""
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,8 @@ from paysieve.operators.cleaning import first_writes, is_expired
 from paysieve.plans.joins import lookup
 from paysieve.plans.ordered import running_sum
 from paysieve.plans.parallel import in_parallel
+from paysieve.plans.scratch import measured
+from paysieve.sources.compaction import reserved
 from paysieve.sources.tables import TX, TX_APPROVED, TX_DENIED
 from paysieve.sources.warehouse import Warehouse
 
@@ -20,17 +22,21 @@ log = logging.getLogger(__name__)
 
 
 def expire(warehouse: Warehouse, now: datetime | None = None) -> int:
-    """Remove the transactions whose lifetime has ended by `now`, and return their number."""
-    with warehouse.transaction() as txn:
+    """Remove the transactions whose lifetime has ended by `now`, and return their number. Other days aren't touched."""
+    with reserved(warehouse, TX) as txn:
         removed = txn.delete(TX, is_expired(now or utc_now()))
     log.info("removed %d expired transactions", removed)
     return removed
 
 
-def deduplicate(warehouse: Warehouse) -> DataFrame:
-    """Keep only the first write of each payment. Returns the kept rows with `copies` and `conflicting`."""
-    with warehouse.transaction() as txn:
-        return txn.rewrite(TX, first_writes(txn.read(TX)))
+def deduplicate(warehouse: Warehouse, first: date = date.min, last: date = date.max) -> DataFrame:
+    """Keep only the first write of each payment. Returns the kept rows with `copies` and `conflicting`.
+
+    The copies of a payment share its day, so the work can be confined to the days from `first` to `last`.
+    """
+    with reserved(warehouse, TX) as txn:
+        segments = txn.segments(TX, first, last)
+        return txn.rewrite(TX, first_writes(txn.read_segments(TX, segments)), segments)
 
 
 def split_by_decision(warehouse: Warehouse) -> None:
@@ -49,7 +55,7 @@ def with_stored_position(table: DataFrame) -> DataFrame:
     """Add each row's `position` in a table that one sorted write left, from 1. Only the file sizes are shuffled."""
     numbers = r"\Apart-(\d+)-.*c(\d+)\.[a-z.\d]+\z"
     placed = table.select("*", "_metadata.file_name", "_metadata.row_index")
-    files = placed.groupBy("file_name").agg(F.count("*").alias("rows"))
+    files = measured(placed.groupBy("file_name").agg(F.count("*").alias("rows")))
     files = files.withColumns(
         {name: F.regexp_extract("file_name", numbers, group).cast("int") for name, group in (("task", 1), ("piece", 2))}
     )

@@ -20,6 +20,7 @@ from paysieve.plans.scratch import Scratch
 from paysieve.sources.tables import PARTY_REVIEWS, TX, Table
 from paysieve.sources.warehouse import Transaction, Warehouse
 from paysieve.streaming.job import StreamJob
+from paysieve.streaming.lookups import Side
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,8 @@ ABUSE_MODEL = Table("abuse_model", MODEL_SCHEMA)
 ABUSE_SCORES = Table("abuse_scores", "party_id string, label boolean, held_out boolean, score double")
 SCORED_MESSAGES = Table("scored_messages", "msg_id bigint, from_party_id string, risk double")
 
+_SCORES = Side("abuse scores", (ABUSE_SCORES,), lambda tables: tables.read(ABUSE_SCORES).select("party_id", "score"))
+
 
 def behaviour_features(tx: DataFrame) -> DataFrame:
     """One row of numeric features per `party_id` in either role: logarithms of counts, and smoothed shares."""
@@ -101,7 +104,8 @@ class RiskScoring(StreamJob):
         return valid_payments(messages).select("msg_id", "from_party_id")
 
     def write_batch(self, batch: DataFrame, txn: Transaction) -> None:
-        risks = txn.read(ABUSE_SCORES).selectExpr("party_id AS from_party_id", "score AS risk")
+        scores = self.lookups.rows_for(_SCORES, txn, batch.withColumnRenamed("from_party_id", "party_id"))
+        risks = scores.selectExpr("party_id AS from_party_id", "score AS risk")
         txn.append(SCORED_MESSAGES, lookup(batch, risks, ["from_party_id"]))
 
     def results(self) -> DataFrame:

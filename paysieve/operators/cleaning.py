@@ -18,8 +18,9 @@ def expires_at() -> Column:
 
 
 def is_expired(now: datetime) -> Column:
-    """Whether a transaction's lifetime has ended at or before `now`."""
-    return (expires_at() <= moment(now)).eqNullSafe(True)
+    """Whether a transaction's lifetime has ended at or before `now`; null for one without a lifetime."""
+    # Parquet can test the first two conditions against its statistics, and so skips the files of lasting rows.
+    return (F.col("ttl_seconds") > 0) & (F.col("written_at") < moment(now)) & (expires_at() <= moment(now))
 
 
 def first_writes(tx: DataFrame) -> DataFrame:

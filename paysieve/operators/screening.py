@@ -4,6 +4,8 @@ Each `screen` function adds `denied` and its `reason`, `first_seen` for a paymen
 role, and `overruled` for a decision that differs from the plain lookup's.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,13 @@ from paysieve.sources.tables import ROLES, of_role
 COUNTERS = ("approved", "denied", "unknown")
 
 
+class PartyLists(NamedTuple):
+    """All that screening needs of the stats: each `role` and `party_id` that is `known`, and the short `blacklist`."""
+
+    known: DataFrame
+    blacklist: DataFrame
+
+
 def pass_through(payments: DataFrame) -> DataFrame:
     """Approve payments without screening them."""
     return payments.withColumns({"denied": F.lit(False), "reason": F.lit(PASSTHRU)})
@@ -23,29 +32,29 @@ def pass_through(payments: DataFrame) -> DataFrame:
 
 def screen(payments: DataFrame, stats: DataFrame) -> DataFrame:
     """The plain lookup: the sender among the senders' stats and the receiver among the receivers'."""
-    return _decide(_with_stored_flags(payments, stats), _stored("from"), _stored("to"), payments.columns)
-
-
-def screen_any_role(payments: DataFrame, stats: DataFrame) -> DataFrame:
-    """A party that is blacklisted in either role can neither send nor receive."""
     listed = F.col("blacklisted").eqNullSafe(True)
 
     def flags(role: str) -> tuple[DataFrame, list[str]]:
-        table = stats.groupBy(F.col("party_id").alias(f"{role}_party_id")).agg(
-            F.bool_or(F.when(F.col("role") == role, listed)).alias(f"{role}_stored"),
-            F.bool_or(listed).alias(f"{role}_listed"),
-        )
-        return table, [f"{role}_party_id"]
+        party = f"{role}_party_id"
+        return of_role(stats, role).select(party, _known(role), listed.alias(f"{role}_stored")), [party]
 
-    sender, receiver = (F.col(f"{role}_listed").eqNullSafe(True) for role in ROLES)
-    return _decide(lookup_all(payments, *map(flags, ROLES)), sender, receiver, payments.columns)
+    return _decide(lookup_all(payments, *map(flags, ROLES)), _stored("from"), _stored("to"), payments.columns)
 
 
-def screen_with_edits(payments: DataFrame, stats: DataFrame, edits: DataFrame) -> DataFrame:
+def screen_by_role(payments: DataFrame, lists: PartyLists) -> DataFrame:
+    """The plain lookup, against the short blacklist."""
+    return _decide(_with_flags(payments, lists), _stored("from"), _stored("to"), payments.columns)
+
+
+def screen_any_role(payments: DataFrame, lists: PartyLists) -> DataFrame:
+    """A party that is blacklisted in either role can neither send nor receive."""
+    sender, receiver = (F.col(f"{role}_stored").isNotNull() for role in ROLES)
+    return _decide(_with_flags(payments, lists), sender, receiver, payments.columns)
+
+
+def screen_with_edits(payments: DataFrame, lists: PartyLists, flag_edits: DataFrame) -> DataFrame:
     """The latest hold or release made by the time a message arrived takes the place of the party's stored flag."""
-    changes = edits.where(F.col("blacklisted").isNotNull()).select(
-        F.col("party_role").alias("role"), "party_id", "edited_at", "edit_id", "blacklisted"
-    )
+    changes = flag_edits.select(*PARTY_KEY, "edited_at", "edit_id", "blacklisted")
     edited_parties = changes.select(*PARTY_KEY).distinct()
     affected = lookup(by_role(payments, "msg_id", "arrived_at"), edited_parties, PARTY_KEY, "left_semi")
     edited_flags = (
@@ -53,7 +62,7 @@ def screen_with_edits(payments: DataFrame, stats: DataFrame, edits: DataFrame) -
         .groupBy("msg_id")
         .agg(*(F.max(F.when(F.col("role") == role, F.col("edit.blacklisted"))).alias(f"{role}_edit") for role in ROLES))
     )
-    flagged = _with_stored_flags(payments, stats).join(edited_flags, "msg_id", "left")
+    flagged = _with_flags(payments, lists).join(edited_flags, "msg_id", "left")
     sender, receiver = (F.coalesce(f"{role}_edit", _stored(role)) for role in ROLES)
     return _decide(flagged, sender, receiver, payments.columns)
 
@@ -70,14 +79,18 @@ def add_to_counters(counters: DataFrame, decided: DataFrame) -> DataFrame:
     return counters.unionByName(added).groupBy("id").agg(F.sum("cnt").alias("cnt"))
 
 
-def _with_stored_flags(payments: DataFrame, stats: DataFrame) -> DataFrame:
-    """Add `from_stored` and `to_stored`: the party's flag, or null if it has no row."""
+def _with_flags(payments: DataFrame, lists: PartyLists) -> DataFrame:
+    """Add per role whether the party is `known`, and its `stored` flag, which is null unless it is on the blacklist."""
+    tables = []
+    for role, flag in zip(ROLES, ("as_sender", "as_receiver"), strict=True):
+        party = f"{role}_party_id"
+        tables.append((of_role(lists.known, role).select(party, _known(role)), [party]))
+        tables.append((lists.blacklist.selectExpr(f"party_id AS {party}", f"{flag} AS {role}_stored"), [party]))
+    return lookup_all(payments, *tables)
 
-    def flags(role: str) -> tuple[DataFrame, list[str]]:
-        flag = F.col("blacklisted").eqNullSafe(True).alias(f"{role}_stored")
-        return of_role(stats, role).select(f"{role}_party_id", flag), [f"{role}_party_id"]
 
-    return lookup_all(payments, *map(flags, ROLES))
+def _known(role: str) -> Column:
+    return F.lit(True).alias(f"{role}_known")
 
 
 def _stored(role: str) -> Column:
@@ -89,6 +102,6 @@ def _decide(flagged: DataFrame, sender: Column, receiver: Column, payment_column
         *payment_columns,
         (sender | receiver).alias("denied"),
         decision_reason(sender, receiver).alias("reason"),
-        (F.col("from_stored").isNull() | F.col("to_stored").isNull()).alias("first_seen"),
+        (F.col("from_known").isNull() | F.col("to_known").isNull()).alias("first_seen"),
         ((sender | receiver) != (_stored("from") | _stored("to"))).alias("overruled"),
     )

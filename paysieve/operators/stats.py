@@ -5,33 +5,33 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.reasons import audit_text
 from paysieve.functions.rules import Rules, judge, stored_standing
-from paysieve.functions.text import is_filled
-from paysieve.operators.activity import PARTY_KEY
+from paysieve.operators.activity import PARTY_KEY, by_role
 from paysieve.operators.windows import Windows
 from paysieve.plans.joins import lookup
+from paysieve.plans.scratch import measured
 from paysieve.sources.tables import ROLES, of_role, stack_roles
 
 STANDING_COLUMNS = ["last_cnt", "max_cnt", "chg_limit", "max_limit", "blacklisted"]
 EDITABLE_COLUMNS = ("blacklisted", "chg_limit", "max_limit")
 
 
-def window_counts(tx: DataFrame, windows: Windows, role: str) -> DataFrame:
-    """The `cnt` of payments per party in one role and `window`, denied and repeated ones included."""
-    party = f"{role}_party_id"
-    return windows.assign(tx).where(is_filled(party)).groupBy(party, "window").agg(F.count("*").alias("cnt"))
+def window_counts(tx: DataFrame, windows: Windows) -> DataFrame:
+    """The `cnt` of payments per role, party and `window`, denied and repeated ones included."""
+    return by_role(windows.assign(tx), "window").groupBy(*PARTY_KEY, "window").agg(F.count("*").alias("cnt"))
 
 
 def apply_rules(stats: DataFrame, tx: DataFrame, windows: Windows, rules: Rules = Rules()) -> DataFrame:
     """The stats after judging the windows in order. Parties without payments in them keep their rows.
 
-    However many windows there are, each role reads payments and stats once: a party's counts, at most one per window,
-    are folded into its row. Beside the stats columns, a judged row tells about its last verdict: `window_start`,
-    whether the party was `continued` or started anew, `old_last_cnt`, `old_max_cnt`, `volume` and `acceleration`.
+    However many windows there are, payments and stats are read once: a party's counts, at most one per window, are
+    folded into its row. Beside the stats columns, a judged row tells about its last verdict: `window_start`, whether
+    the party was `continued` or started anew, `old_last_cnt`, `old_max_cnt`, `volume` and `acceleration`.
     """
+    both_roles = measured(window_counts(tx, windows))
 
     def with_counts(role: str) -> DataFrame:
         party = f"{role}_party_id"
-        counts = window_counts(tx, windows, role)
+        counts = of_role(both_roles, role)
         if windows.count != 1:
             counts = counts.groupBy(party).agg(F.sort_array(F.collect_list(F.struct("window", "cnt"))).alias("counts"))
         return of_role(stats, role).join(counts, party, "full")
@@ -79,6 +79,17 @@ def merge_edits(stats: DataFrame, edits: DataFrame, merged_before: DataFrame) ->
     return merged.select(*stats.columns, upsert_action("stored", "edit").alias("action"))
 
 
+def unsuperseded_flag_edits(pending: DataFrame, merged: DataFrame) -> DataFrame:
+    """The pending holds and releases that are newer than the last one merged for their party."""
+    recency = F.struct("edited_at", "edit_id")
+    pending, merged = (
+        edits.where(F.col("blacklisted").isNotNull()).withColumnRenamed("party_role", "role")
+        for edits in (pending, merged)
+    )
+    compared = lookup(pending, merged.groupBy(*PARTY_KEY).agg(F.max(recency).alias("last_merged")), PARTY_KEY)
+    return compared.where(~(recency <= F.col("last_merged")).eqNullSafe(True)).drop("last_merged")
+
+
 def upsert_action(stored: str, written: str) -> Column:
     """'inserted', 'updated' or 'kept', from two columns that are null where a side of a full join has no row."""
     return F.when(F.col(stored).isNull(), "inserted").when(F.col(written).isNull(), "kept").otherwise("updated")

@@ -1,18 +1,87 @@
-"""Tables in other systems, such as a Cassandra keyspace, read through whichever Spark connector is installed."""
+"""Tables in other systems, such as a Cassandra keyspace, reached through whichever Spark connector is installed."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paysieve.functions.times import in_utc
+from paysieve.functions.times import as_instant, in_utc
+from paysieve.sources.compaction import compact
 from paysieve.sources.tables import Table
+from paysieve.sources.warehouse import Warehouse
 
 TABLE_PLACEHOLDER = "{table}"
 
 
 def read_external(spark: SparkSession, table: Table, source_format: str, options: Mapping[str, str]) -> DataFrame:
     """A table from a Spark data source, in its declared schema. `{table}` in an option stands for the table's name."""
-    named = {key: value.replace(TABLE_PLACEHOLDER, table.name) for key, value in options.items()}
-    rows = spark.read.format(source_format).options(**named).load()
+    rows = spark.read.format(source_format).options(**_for_table(options, table)).load()
     zoneless = {name: in_utc(name) for name, data_type in rows.dtypes if data_type == "timestamp"}
     return table.conform(rows.withColumns(zoneless)).select(*table.columns)
+
+
+def delivered(table: Table) -> Table:
+    """A table as a destination holds it: keyed by its first column, and with the `last_run` that wrote each row."""
+    return Table(table.name, f"{table.schema}, last_run int", key=(table.columns[0],))
+
+
+class Destination(ABC):
+    """A keyed store outside the service's own tables. Runs are numbered per `name`."""
+
+    name: str
+
+    @abstractmethod
+    def read(self, table: Table) -> DataFrame:
+        """What the store holds of a table, in its `delivered` schema."""
+
+    @abstractmethod
+    def upsert(self, table: Table, rows: DataFrame, run: int) -> None:
+        """Write rows in the place of any that have their keys."""
+
+
+def open_destination(spark: SparkSession, kind: str, settings: Mapping[str, str]) -> Destination:
+    """The `folder` at the setting `path`, or the store behind the Spark connector that `kind` names."""
+    if kind != "folder":
+        return ConnectorDestination(spark, kind, settings)
+    if "path" not in settings:
+        raise ValueError("a folder destination needs the setting path")
+    return FolderDestination(spark, settings["path"])
+
+
+class FolderDestination(Destination):
+    """A warehouse of its own. An upsert adds only the rows sent, and appears whole or not at all."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._store = Warehouse(spark, folder)
+        self.name = self._store.root
+
+    def read(self, table: Table) -> DataFrame:
+        return self._store.read(delivered(table))
+
+    def upsert(self, table: Table, rows: DataFrame, run: int) -> None:
+        with self._store.transaction() as txn:
+            txn.upsert(delivered(table), rows.withColumn("last_run", F.lit(run)))
+        compact(self._store, delivered(table))
+
+
+class ConnectorDestination(Destination):
+    """Existing tables behind a connector whose appends replace rows by primary key, as Cassandra's do."""
+
+    def __init__(self, spark: SparkSession, source_format: str, options: Mapping[str, str]):
+        self._spark = spark
+        self._format = source_format
+        self._options = options
+        self.name = source_format
+
+    def read(self, table: Table) -> DataFrame:
+        return read_external(self._spark, delivered(table), self._format, self._options)
+
+    def upsert(self, table: Table, rows: DataFrame, run: int) -> None:
+        zoned = {name: as_instant(name) for name, data_type in rows.dtypes if data_type == "timestamp_ntz"}
+        writer = rows.withColumns(zoned | {"last_run": F.lit(run)}).write.format(self._format)
+        writer.options(**_for_table(self._options, table)).save(mode="append")
+
+
+def _for_table(options: Mapping[str, str], table: Table) -> dict[str, str]:
+    return {key: value.replace(TABLE_PLACEHOLDER, table.name) for key, value in options.items()}

@@ -1,5 +1,7 @@
 """Small file operations on whatever storage the Spark session can reach."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,11 @@ class FileSystem:
         """The bytes stored under a folder."""
         return self._hadoop.getContentSummary(self._path(folder)).getLength()
 
+    def modified_at(self, path: str) -> datetime:
+        """When a file or folder was last changed, in UTC."""
+        milliseconds = self._hadoop.getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, UTC).replace(tzinfo=None)
+
     def rename(self, source: str, target: str) -> None:
         """Move a folder. If `target` is an existing folder, `source` ends up inside it."""
         if not self._hadoop.rename(self._path(source), self._path(target)):

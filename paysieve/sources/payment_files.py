@@ -20,11 +20,12 @@ PLAIN_LINE = r"\A(?!\uFEFF)[^\r\n]*\z"
 def read_payment_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The `file_name` and `line` of every line under `paths`, which name text files, folders of them, or archives.
 
-    A file may be stored in pieces, in a folder called `file_name=<its name>`.
+    A file may be stored in pieces, in a folder called `file_name=<its name>`. Files of the same name are told apart by
+    `origin`, which also differs if several of the paths lead to one file.
     """
     if not paths:
         raise ValueError("no payment files given")
-    return reduce(DataFrame.unionByName, (_read_one(spark, path) for path in paths))
+    return reduce(DataFrame.unionByName, (_read_one(spark, path, number) for number, path in enumerate(paths)))
 
 
 def unpack_archive(lines: DataFrame, folder: str) -> list[str]:
@@ -43,13 +44,15 @@ def unpack_archive(lines: DataFrame, folder: str) -> list[str]:
     return [text, packed]
 
 
-def _read_one(spark: SparkSession, path: str) -> DataFrame:
+def _read_one(spark: SparkSession, path: str, number: int) -> DataFrame:
+    folder = F.left("_metadata.file_path", F.length("_metadata.file_path") - F.length("_metadata.file_name"))
+    origin = F.xxhash64(F.lit(number), folder).alias("origin")
     if path.rstrip("/").endswith(ARCHIVE_SUFFIX):
-        return spark.read.schema(TX_LINES.schema).parquet(path)
+        return spark.read.schema(TX_LINES.schema).parquet(path).select(*TX_LINES.columns, origin)
     text = spark.read.text(path)
     if "file_name" in text.columns:
         # Declaring the column keeps a name like 007 from being taken for a number.
-        return spark.read.schema("line string, file_name string").text(path).select(*TX_LINES.columns)
+        return spark.read.schema("line string, file_name string").text(path).select(*TX_LINES.columns, origin)
     # Spark gives the name as part of a URI, in which a plus sign stands for itself.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
+    return text.select(file_name.alias("file_name"), F.col("value").alias("line"), origin)

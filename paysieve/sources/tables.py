@@ -15,13 +15,14 @@ class Table:
     """A named schema.
 
     `key` is set for tables that are changed by upserts. `dated_by` names the timestamp by whose day a warehouse
-    partitions the table.
+    partitions the table, and `sorted_by` the order within its files.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     dated_by: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -54,7 +55,12 @@ TX = Table(
 )
 TX_APPROVED = Table("tx_approved", f"tx_id string, {PAYMENT_SCHEMA}")
 TX_DENIED = Table("tx_denied", f"tx_id string, {PAYMENT_SCHEMA}, reason string")
-TX_ERROR = Table("tx_error", f"msg_id bigint, file_name string, reason string, payload string, {PAYMENT_SCHEMA}")
+# Several jobs may read the same malformed message. They give it the same id, so that it is listed once.
+TX_ERROR = Table(
+    "tx_error",
+    f"error_id string, msg_id bigint, file_name string, reason string, payload string, {PAYMENT_SCHEMA}",
+    key=("error_id",),
+)
 TX_MESSAGES = Table("tx_messages", "msg_id bigint, topic_partition int, arrived_at timestamp_ntz, payload string")
 TX_LINES = Table("tx_lines", "file_name string, line string")
 

@@ -31,15 +31,18 @@ class Topic(ABC):
 
     @abstractmethod
     def publish(self, payloads: DataFrame, delivery: str | None = None) -> int:
-        """Send the `payload` column, without keys, and return the number of messages sent."""
+        """Send the `payload` column, without keys, and return the number of messages sent.
+
+        Any other columns stay with their messages as notes.
+        """
 
     @abstractmethod
     def stream(self, **options: str) -> DataFrame:
         """All messages as a stream. `options` go to Spark's source, for example to bound the size of a batch."""
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The messages that the topic holds now."""
+    def read(self, **notes: str) -> DataFrame:
+        """The messages that the topic holds now, with the notes of the given names and types."""
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
@@ -61,7 +64,7 @@ class KafkaTopic(Topic):
         self._connection = {"kafka.bootstrap.servers": servers}
 
     def publish(self, payloads: DataFrame, delivery: str | None = None) -> int:
-        records = payloads.select(F.col("payload").alias("value"))
+        records = to_kafka_records(payloads)
         records.write.format("kafka").options(**self._connection, topic=self.name).save()
         return records.count()
 
@@ -69,18 +72,28 @@ class KafkaTopic(Topic):
         options = {**self._connection, "subscribe": self.name, "startingOffsets": "earliest", **options}
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
-    def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self._connection, subscribe=self.name)
-        return from_kafka_records(reader.load())
+    def read(self, **notes: str) -> DataFrame:
+        reader = self.spark.read.format("kafka").options(**self._connection, subscribe=self.name, includeHeaders=True)
+        return from_kafka_records(reader.load(), **notes)
+
+
+def to_kafka_records(payloads: DataFrame) -> DataFrame:
+    """The rows for Spark's Kafka sink. Notes become headers, in text."""
+    headers = [
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in payloads.drop("payload").columns
+    ]
+    return payloads.select(F.col("payload").alias("value"), *([F.array(*headers).alias("headers")] if headers else []))
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def from_kafka_records(records: DataFrame, **notes: str) -> DataFrame:
     """Messages from the rows of Spark's Kafka source. Offset and partition together make the `msg_id`."""
     return records.select(
         (F.shiftleft("offset", KAFKA_PARTITION_BITS) + F.col("partition")).alias("msg_id"),
         F.col("partition").alias("topic_partition"),
         in_utc("timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
+        *(F.map_from_entries("headers")[name].cast("string").cast(kind).alias(name) for name, kind in notes.items()),
     )
 
 
@@ -92,6 +105,8 @@ class FolderTopic(Topic):
         self._files = FileSystem(spark, folder)
         self.folder = self._files.absolute(folder)
         self._files.make_folder(self.folder)
+        self._counted_deliveries: set[str] = set()
+        self._next_id = 0
 
     def publish(self, payloads: DataFrame, delivery: str | None = None) -> int:
         """A named delivery is sent only once, however often it is published."""
@@ -101,13 +116,12 @@ class FolderTopic(Topic):
         target = f"{self.folder}/sent-{delivery}"
         if self._files.exists(target):
             return 0
-        last_id = self.read().agg(F.max("msg_id")).first()[0] if self._files.names(self.folder) else None
         draft = self._draft()
         payloads.select(
-            (F.monotonically_increasing_id() + (0 if last_id is None else last_id + 1)).alias("msg_id"),
+            (F.monotonically_increasing_id() + self._first_free_id()).alias("msg_id"),
             F.spark_partition_id().alias("topic_partition"),
             moment(utc_now()).alias("arrived_at"),
-            "payload",
+            *payloads.columns,
         ).write.parquet(draft)
         self._files.rename(draft, target)
         return self.spark.read.schema(TX_MESSAGES.schema).parquet(target).count()
@@ -129,8 +143,17 @@ class FolderTopic(Topic):
         reader = self.spark.readStream.schema(TX_MESSAGES.schema).options(recursiveFileLookup=True, **options)
         return reader.parquet(self.folder)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(TX_MESSAGES.schema).options(recursiveFileLookup=True).parquet(self.folder)
+    def read(self, **notes: str) -> DataFrame:
+        schema = ", ".join([TX_MESSAGES.schema, *map(" ".join, notes.items())])
+        return self.spark.read.schema(schema).options(recursiveFileLookup=True).parquet(self.folder)
+
+    def _first_free_id(self) -> int:
+        """Deliveries never change, so a publisher reads the ids of each only once."""
+        if new := set(self._files.names(self.folder)) - self._counted_deliveries:
+            messages = self.spark.read.schema(TX_MESSAGES.schema).parquet(*(f"{self.folder}/{name}" for name in new))
+            self._next_id = max(self._next_id, messages.agg(F.max("msg_id") + 1).first()[0] or 0)
+            self._counted_deliveries |= new
+        return self._next_id
 
     def _draft(self) -> str:
         """Spark's readers skip folders whose name starts with an underscore."""

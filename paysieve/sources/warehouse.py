@@ -1,18 +1,19 @@
 """Parquet tables that jobs change together or not at all.
 
-Spark writes every change to a new folder, a segment. A numbered commit file lists the segments that make up each
-table. Readers therefore see whole commits only, and a job that dies leaves nothing to undo. Nothing is ever
-overwritten or deleted. Jobs that run side by side need storage that renames folders atomically.
+Spark writes every change to new folders, the segments: one per write, or for a dated table one per write and day. A
+numbered commit file lists the segments that make up each table. Readers therefore see whole commits only, and a job
+that dies leaves nothing to undo. Jobs that run side by side need storage that renames folders atomically.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -30,6 +31,8 @@ _DAY = "stored_day"
 _VERSION = "stored_version"
 _REMOVED = "stored_removed"
 _BOOKKEEPING = (_SEGMENT, _DAY, _VERSION, _REMOVED)
+# Spark's name for the partition of a null day.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConflictError(RuntimeError):
@@ -47,6 +50,12 @@ class Segment(NamedTuple):
         """Whether the files belong to somebody else."""
         return self.size is None
 
+    @property
+    def day(self) -> date | None:
+        """The day of all its rows, if it is a dated part of the warehouse's own."""
+        named = None if self.is_attached else re.search(rf"/{_DAY}=(\d{{4}}-\d\d-\d\d)\Z", self.path)
+        return named and date.fromisoformat(named[1])
+
 
 def open_tables(spark: SparkSession, location: str) -> TableSource:
     """The latest commit of the warehouse at a location, or else the `<table>.parquet` files there."""
@@ -62,6 +71,7 @@ class Warehouse(TableSource):
         self.files = FileSystem(spark, root)
         self.root = self.files.absolute(root)
         self._known_version = 0
+        self._own: dict[Segment, Table] = {}
 
     @classmethod
     def working_copy(cls, data: TableSource, *tables: Table) -> Warehouse:
@@ -82,12 +92,12 @@ class Warehouse(TableSource):
     def paths(self, table: Table) -> list[str]:
         return self.snapshot().paths(table)
 
-    def snapshot(self) -> Snapshot:
-        """All tables as of the latest commit."""
-        version = self._latest_version()
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """All tables as of one commit, by default the latest."""
+        version = self._latest_version() if version is None else version
         if version == 0:
             return Snapshot(self, 0, {}, {})
-        commit = json.loads(self.files.read_text(f"{self._commit_folder(version)}/commit.json"))
+        commit = json.loads(self.files.read_text(f"{self.commit_folder(version)}/commit.json"))
         tables = {name: [Segment(*entry) for entry in entries] for name, entries in commit["tables"].items()}
         return Snapshot(self, version, tables, commit["marks"])
 
@@ -98,20 +108,34 @@ class Warehouse(TableSource):
         yield txn
         while txn.has_changes and not self._publish(txn.applied_to(self.snapshot())):
             pass
-
-    def commit_folders(self) -> list[str]:
-        """The folders of the commits that are still there, oldest first. Only the last is needed."""
-        return [f"{self.root}/_commits/{name}" for name in self.files.names(f"{self.root}/_commits")]
-
-    def _commit_folder(self, version: int) -> str:
+        self._own.update(txn.written)
+
+    def own_segments(self) -> dict[Segment, Table]:
+        """The segments that were written and committed through this object and are still on disk."""
+        return self._own.copy()
+
+    def free(self, segment: Segment) -> None:
+        """Delete one of the `own_segments` that nobody reads any more."""
+        table = self._own.pop(segment)
+        folder = f"{self.root}/{segment.path}"
+        self.files.remove(folder)
+        if table.dated_by and not self.files.names(write := folder.rpartition("/")[0]):
+            self.files.remove(write)
+
+    def versions(self) -> list[int]:
+        """The numbers of the commits that are still there, oldest first."""
+        return list(map(int, self.files.names(f"{self.root}/_commits")))
+
+    def commit_folder(self, version: int) -> str:
+        """Where a commit lies."""
         return f"{self.root}/_commits/{version:012d}"
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so once one is known, the later ones are found without a listing."""
         version = self._known_version
-        if not self.files.exists(self._commit_folder(version)):
-            version = max(map(int, self.files.names(f"{self.root}/_commits")), default=0)
-        while self.files.exists(self._commit_folder(version + 1)):
+        if not self.files.exists(self.commit_folder(version)):
+            version = max(self.versions(), default=0)
+        while self.files.exists(self.commit_folder(version + 1)):
             version += 1
         self._known_version = version
         return version
@@ -120,7 +144,7 @@ class Warehouse(TableSource):
         """Claim the snapshot's number. Of two jobs that rename a folder to it, the first keeps the commit file."""
         writer = uuid.uuid4().hex
         text = json.dumps({"writer": writer, "tables": snapshot.tables, "marks": snapshot.marks})
-        draft, final = f"{self.root}/_commits/_draft-{writer}", self._commit_folder(snapshot.version)
+        draft, final = f"{self.root}/_commits/_draft-{writer}", self.commit_folder(snapshot.version)
         self.files.write_text(f"{draft}/commit.json", text)
         self.files.rename(draft, final)
         return self.files.read_text(f"{final}/commit.json") == text
@@ -136,23 +160,43 @@ class Snapshot(TableSource):
         self.tables = tables
         self.marks = marks
 
-    def segments(self, table: Table) -> list[Segment]:
-        """The folders that make up a table."""
-        return self.tables.get(table.name, [])
+    def segments(self, table: Table, first: date = date.min, last: date = date.max) -> list[Segment]:
+        """The folders that make up a table, or those of them that may hold rows from the `first` to the `last` day."""
+        segments = self.tables.get(table.name, [])
+        if (first, last) == (date.min, date.max):
+            return segments
+        return [part for part in segments if part.is_attached or (part.day and first <= part.day <= last)]
 
     def paths(self, table: Table) -> list[str]:
         return [self._path(segment) for segment in self.segments(table)]
 
     def read(self, table: Table, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """A table's rows. For a dated table, the inclusive bounds restrict the read to the days they cover."""
-        rows = self._scan(table, self.segments(table))
+        days = (since or datetime.min).date(), (until or datetime.max).date()
+        rows = self.read_segments(table, self.segments(table, *days))
         if since is not None:
-            rows = rows.where((F.col(_DAY) >= day_of(moment(since))) & (F.col(table.dated_by) >= moment(since)))
+            rows = rows.where(F.col(table.dated_by) >= moment(since))
         if until is not None:
-            rows = rows.where((F.col(_DAY) <= day_of(moment(until))) & (F.col(table.dated_by) <= moment(until)))
-        if table.key:
-            rows = rows.where(~F.col(_REMOVED).eqNullSafe(True))
-        return rows.drop(*_BOOKKEEPING)
+            rows = rows.where(F.col(table.dated_by) <= moment(until))
+        return rows
+
+    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
+        """The rows of a dated table on some days, and those that are filed under no day."""
+        wanted = {None, *days}
+        return self.read_segments(table, [segment for segment in self.segments(table) if segment.day in wanted])
+
+    def read_segments(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
+        """The rows in some of a table's segments."""
+        rows = self._scan(table, segments)
+        return (rows.where(~F.col(_REMOVED).eqNullSafe(True)) if table.key else rows).drop(*_BOOKKEEPING)
+
+    def per_segment(
+        self, table: Table, segments: Sequence[Segment], condition: Column, aggregate: Column
+    ) -> dict[Segment, Any]:
+        """An aggregate of the rows that meet a condition, for each of the segments that has any."""
+        by_path = {segment.path: segment for segment in segments}
+        found = self._scan(table, segments).where(condition).groupBy(_SEGMENT).agg(aggregate)
+        return {by_path[path]: value for path, value in found.collect()}
 
     def _path(self, segment: Segment) -> str:
         return segment.path if segment.is_attached else f"{self.warehouse.root}/{segment.path}"
@@ -184,7 +228,10 @@ class Snapshot(TableSource):
         if own := [self._path(segment) for segment in segments if not segment.is_attached]:
             reader = self.spark.read.schema(f"{schema}, part string")
             rows = reader.option("basePath", f"{self.warehouse.root}/{table.name}").parquet(*own)
-            parts.append(rows.withColumn(_SEGMENT, F.concat(F.lit(f"{table.name}/part="), "part")).drop("part"))
+            path = f"'{table.name}/part=' || part"
+            if table.dated_by:
+                path += f" || '/{_DAY}=' || coalesce(string({_DAY}), '{_NO_DAY}')"
+            parts.append(rows.withColumn(_SEGMENT, F.expr(path)).drop("part"))
         return reduce(DataFrame.unionByName, parts)
 
 
@@ -199,14 +246,14 @@ class Transaction(Snapshot):
         super().__init__(base.warehouse, base.version, base.tables, base.marks)
         self.began_at = utc_now()
         self._added: dict[Table, list[Segment]] = defaultdict(list)
-        self._dropped: dict[Table, list[Segment]] = defaultdict(list)
+        self._dropped: dict[Table, set[Segment]] = defaultdict(set)
         self._exclusive: set[Table] = set()
         self._new_marks: dict[str, Any] = {}
 
     @property
-    def written_tables(self) -> list[Table]:
-        """The tables that got new segments."""
-        return list(self._added)
+    def written(self) -> dict[Segment, Table]:
+        """The new segments, each with its table."""
+        return {segment: table for table, added in self._added.items() for segment in added if not segment.is_attached}
 
     @property
     def has_changes(self) -> bool:
@@ -218,28 +265,33 @@ class Transaction(Snapshot):
         rows = table.conform(rows)
         path = f"{table.name}/part={uuid.uuid4().hex}"
         folder = f"{self.warehouse.root}/{path}"
+        files = self.warehouse.files
         if table.dated_by:
-            rows.withColumn(_DAY, day_of(table.dated_by)).write.partitionBy(_DAY).parquet(folder)
+            by_day = rows.withColumn(_DAY, day_of(table.dated_by)).sortWithinPartitions(_DAY, *table.sorted_by)
+            by_day.write.partitionBy(_DAY).parquet(folder)
+            segments = [Segment(f"{path}/{day}", files.size(f"{folder}/{day}")) for day in files.names(folder)]
+            if not segments:
+                files.remove(folder)
         else:
             rows.write.parquet(folder)
-        segment = Segment(path, self.warehouse.files.size(folder))
-        self._added[table].append(segment)
-        return self._load(table, [segment], dict(rows.dtypes)).drop(*_BOOKKEEPING)
+            segments = [Segment(path, files.size(folder))]
+        self._added[table] += segments
+        return self._load(table, segments, dict(rows.dtypes)).drop(*_BOOKKEEPING)
 
-    def upsert(self, table: Table, rows: DataFrame, remove: Column | bool = False) -> None:
+    def upsert(self, table: Table, rows: DataFrame, remove: Column | bool = False) -> DataFrame:
         """Write at most one row per key. It replaces the stored row, or deletes it where `remove` holds."""
         if not table.key:
             raise ValueError(f"{table.name} has no key to upsert by")
-        changes = rows.select(*table.columns, F.lit(remove).alias(_REMOVED))
-        self.append(table, changes.withColumn(_VERSION, F.lit(self.version + 1).cast("bigint")))
+        changes = table.conform(rows).select(*table.columns, F.lit(remove).alias(_REMOVED))
+        return self.append(table, changes.withColumn(_VERSION, F.lit(self.version + 1).cast("bigint")))
 
     def discard(self, table: Table) -> None:
         """Remove this snapshot's rows from a table. What other jobs append in the meantime stays."""
-        self._dropped[table] += self.segments(table)
+        self._dropped[table].update(self.segments(table))
 
-    def rewrite(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Put `rows` in the place of this snapshot's rows."""
-        self.discard(table)
+    def rewrite(self, table: Table, rows: DataFrame, segments: Sequence[Segment] | None = None) -> DataFrame:
+        """Put `rows` in the place of some segments, by default all of this snapshot's."""
+        self._dropped[table].update(self.segments(table) if segments is None else segments)
         return self.append(table, in_even_files(table, rows))
 
     def truncate(self, table: Table) -> None:
@@ -252,21 +304,21 @@ class Transaction(Snapshot):
         self.truncate(table)
         return self.append(table, rows)
 
-    def delete(self, table: Table, condition: Column) -> int:
-        """Remove the rows for which a condition is true, and return their number. Other segments aren't rewritten."""
+    def delete(self, table: Table, condition: Column, among: Sequence[Segment] | None = None) -> int:
+        """Remove the rows for which a condition is true, and return their number.
+
+        Only the segments that hold such rows are rewritten, and only those `among` the given ones are searched.
+        """
         if table.key:
             raise ValueError(f"rows of {table.name} are removed by an upsert")
-        doomed = condition.eqNullSafe(True)
-        per_segment = dict(self._scan(table, self.segments(table)).where(doomed).groupBy(_SEGMENT).count().collect())
-        if per_segment:
-            touched = [segment for segment in self.segments(table) if segment.path in per_segment]
-            self.merge_segments(table, touched, keep=~doomed)
-        return sum(per_segment.values())
+        doomed = self.per_segment(table, self.segments(table) if among is None else among, condition, F.count("*"))
+        if doomed:
+            self.merge_segments(table, list(doomed), keep=~condition.eqNullSafe(True))
+        return sum(doomed.values())
 
     def merge_segments(self, table: Table, segments: Sequence[Segment], keep: Column | bool = True) -> None:
-        """Store some segments as one, with the rows to `keep`."""
-        self._dropped[table] += segments
-        self.append(table, in_even_files(table, self._scan(table, segments).where(F.lit(keep)).drop(_SEGMENT, _DAY)))
+        """Store some segments as one per day, with the rows to `keep`."""
+        self.rewrite(table, self._scan(table, segments).where(F.lit(keep)).drop(_SEGMENT, _DAY), segments)
 
     def attach(self, table: Table, paths: Sequence[str]) -> None:
         """Make existing Parquet data the whole content of a table, in place."""
@@ -285,7 +337,7 @@ class Transaction(Snapshot):
         """The snapshot that follows `latest` if this transaction commits now."""
         clashes = [name for name in self._new_marks if latest.marks.get(name) != self.marks.get(name)]
         clashes += [table.name for table in self._exclusive if latest.segments(table) != self.segments(table)]
-        clashes += [table.name for table, old in self._dropped.items() if not set(old) <= set(latest.segments(table))]
+        clashes += [table.name for table, old in self._dropped.items() if not old <= set(latest.segments(table))]
         if clashes:
             raise ConflictError(f"changed by another job: {', '.join(sorted(set(clashes)))}")
         tables = dict(latest.tables)

@@ -19,6 +19,7 @@ from paysieve.plans.parallel import in_parallel
 from paysieve.sources.tables import ROLES, Table
 from paysieve.sources.warehouse import Transaction
 from paysieve.streaming.job import StreamJob
+from paysieve.streaming.lookups import limits_side
 
 ARRIVAL_ORDER = ["arrived_at", "msg_id"]
 
@@ -61,7 +62,8 @@ class InlineLimit(StreamJob):
         newest_first = {"age": moment(datetime.max) - F.col("arrived_at"), "tie": F.bitwise_not("msg_id")}
         step = F.coalesce(F.col("total") + 1, F.lit(-1))
         counted = running_sum(batch.withColumns(newest_first), [*PARTY_KEY, "day"], list(newest_first), step, "ordinal")
-        sightings = with_max_limit(counted.where(F.col("msg_id").isNotNull()), txn.stats(), self.rules)
+        limits = self.lookups.rows_for(limits_side(self.rules), txn, batch)
+        sightings = with_max_limit(counted.where(F.col("msg_id").isNotNull()), limits, self.rules)
         decisions = sightings.groupBy("msg_id").agg(
             *(F.max(F.when(F.col("role") == role, F.col("ordinal"))).alias(f"{role}_ordinal") for role in ROLES),
             F.bool_or(breaks_volume(F.col("ordinal"), F.col("max_limit"))).alias("denied"),

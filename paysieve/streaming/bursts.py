@@ -1,44 +1,51 @@
 """Rapid runs of payments by one sender.
 
 Time is cut into slots as long as the gap, so that payments within a slot always share a session. Sessions are then
-formed from one row per sender and slot, however many payments it holds.
+formed from one row per sender and slot, however many payments it holds, and one row per session that has an alert.
 """
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.functions.times import moment, slot_of
+from paysieve.functions.times import DAY, slot_of
 from paysieve.operators.activity import time_span
 from paysieve.operators.parsing import valid_payments
 from paysieve.plans.joins import lookup
-from paysieve.plans.scratch import Scratch
 from paysieve.sources.tables import Table
 from paysieve.sources.warehouse import Transaction
 from paysieve.streaming.job import StreamJob
+from paysieve.streaming.slots import days_of, read_slots, slots_around
 
+# A session is filed under its start. One that lasts over a day is undated, so that it is found from any of its days.
 BURST_ALERTS = Table(
     "burst_alerts",
-    "from_party_id string, first_tx_dt timestamp_ntz, last_tx_dt timestamp_ntz, cnt bigint, receivers bigint",
-    key=("from_party_id", "first_tx_dt"),
+    "from_party_id string, first_tx_dt timestamp_ntz, last_tx_dt timestamp_ntz, cnt bigint, filed_under timestamp_ntz",
+    key=("from_party_id", "first_tx_dt", "filed_under"),
+    dated_by="filed_under",
 )
 SENDER_SLOTS = Table(
     "sender_slots",
     "from_party_id string, slot bigint, to_party_id string, first_tx_dt timestamp_ntz, last_tx_dt timestamp_ntz, "
     "cnt bigint",
     dated_by="last_tx_dt",
+    sorted_by=("slot", "from_party_id"),
 )
 
 _SENDER_SLOT = ["from_party_id", "slot"]
+_SESSION = ["from_party_id", "first_tx_dt", "last_tx_dt", "cnt"]
+# The kinds of parts from which sessions are formed. An alert sorts before the stored slots that it already counts.
+_ALERT, _STORED, _ADDED = range(3)
 
 
 @dataclass(frozen=True)
 class BurstSessions(StreamJob):
     """Alerts on sessions of at least `size` payments, each at most `gap` after the one before.
 
-    A late payment can extend a session or join two, so each batch forms anew the sessions that it touches.
+    A late payment can extend a session or join two. What it joins either has an alert, which gives its times and its
+    count, or has fewer than `size` payments and so lies within `size` slots. A batch reads nothing else.
     """
 
     name = "burst_sessions"
@@ -52,65 +59,52 @@ class BurstSessions(StreamJob):
     def write_batch(self, batch: DataFrame, txn: Transaction) -> None:
         pairs = batch.groupBy("from_party_id", slot_of("tx_dt", self.gap).alias("slot"), "to_party_id")
         added = txn.append(SENDER_SLOTS, pairs.agg(*time_span(), F.count("*").alias("cnt")))
-        earliest = added.agg(F.min("first_tx_dt")).first()[0]
-        open_alerts = txn.read(BURST_ALERTS).where(F.col("last_tx_dt") + F.lit(self.gap) >= moment(earliest))
-        with Scratch(txn.spark) as scratch:
-            earlier = self._earlier_activity(txn, added, open_alerts)
-            activity = added.withColumn("touched", F.lit(True)).unionByName(earlier.withColumn("touched", F.lit(False)))
-            slots = scratch.keep(self._touched_sessions(activity))
-            alerts = (
-                lookup(activity.select(*_SENDER_SLOT, "to_party_id"), slots, _SENDER_SLOT, "inner")
-                .groupBy("from_party_id", "first_tx_dt", "last_tx_dt", "cnt")
-                .agg(F.count_distinct("to_party_id").alias("receivers"))
-            )
-            absorbed = (
-                open_alerts.select(*BURST_ALERTS.key, slot_of("first_tx_dt", self.gap).alias("slot"))
-                .join(slots.withColumnRenamed("first_tx_dt", "new_start"), _SENDER_SLOT)
-                .where(F.col("first_tx_dt") != F.col("new_start"))
-                .select(*BURST_ALERTS.key)
-            )
-            changes = alerts.unionByName(absorbed, allowMissingColumns=True)
-            txn.upsert(BURST_ALERTS, changes, remove=F.col("cnt").isNull())
+        txn.upsert(BURST_ALERTS, self._changes(self._parts_around(added, txn)), remove=F.col("cnt").isNull())
 
     def results(self) -> DataFrame:
-        return self.warehouse.read(BURST_ALERTS)
-
-    def _earlier_activity(self, txn: Transaction, added: DataFrame, open_alerts: DataFrame) -> DataFrame:
-        """The stored slots that can share a session with the added ones.
+        """The alerts, with their distinct `receivers`.
 
-        The stored part of such a session either has an alert, which says where it starts, or has fewer than `size`
-        payments and so reaches back fewer than `size` gaps.
+        Those are counted here. A batch would have to read all of a session for it, and a busy sender's never ends.
         """
-        unalerted_from = F.min("first_tx_dt") - F.lit(self.size * self.gap)
-        senders = added.groupBy("from_party_id").agg(unalerted_from.alias("reach"))
-        alerted = open_alerts.groupBy("from_party_id").agg(F.min("first_tx_dt").alias("alerted_from"))
-        reach = senders.join(alerted, "from_party_id", "left").select(
-            "from_party_id", F.least("reach", "alerted_from").alias("reach")
-        )
-        since = reach.agg(F.greatest(F.min("reach"), moment(datetime.min))).first()[0]
-        stored = lookup(txn.read(SENDER_SLOTS, since), reach, ["from_party_id"], "inner")
-        return stored.where(F.col("last_tx_dt") >= F.col("reach")).drop("reach")
-
-    def _touched_sessions(self, activity: DataFrame) -> DataFrame:
-        """One row per slot of each large enough session that the batch touches, with the session's times and count."""
-        slots = activity.groupBy(*_SENDER_SLOT).agg(
-            F.min("first_tx_dt").alias("first_tx_dt"),
-            F.max("last_tx_dt").alias("last_tx_dt"),
-            F.sum("cnt").alias("cnt"),
-            F.bool_or("touched").alias("touched"),
-        )
-        in_order = Window.partitionBy("from_party_id").orderBy("slot")
-        pause = F.col("first_tx_dt") - F.lag("last_tx_dt").over(in_order)
-        numbered = slots.withColumn("opens", pause > F.lit(self.gap)).withColumn(
-            "session", F.count_if("opens").over(in_order)
-        )
-        session = Window.partitionBy("from_party_id", "session")
-        described = numbered.select(
-            "from_party_id",
-            "slot",
-            F.min("first_tx_dt").over(session).alias("first_tx_dt"),
-            F.max("last_tx_dt").over(session).alias("last_tx_dt"),
-            F.sum("cnt").over(session).alias("cnt"),
-            F.bool_or("touched").over(session).alias("touched"),
+        tables = self.warehouse.snapshot()
+        slots = F.sequence(slot_of("first_tx_dt", self.gap), slot_of("last_tx_dt", self.gap))
+        covered = tables.read(BURST_ALERTS).select(*_SESSION, F.explode(slots).alias("slot"))
+        paid = lookup(tables.read(SENDER_SLOTS).select(*_SENDER_SLOT, "to_party_id"), covered, _SENDER_SLOT, "inner")
+        return paid.groupBy(*_SESSION).agg(F.count_distinct("to_party_id").alias("receivers"))
+
+    def _parts_around(self, added: DataFrame, txn: Transaction) -> DataFrame:
+        nearby = slots_around(added, self.size)
+        alerts = txn.read_days(BURST_ALERTS, days_of(nearby, self.gap, earlier_days=1))
+        stored = _per_slot(read_slots(txn, SENDER_SLOTS, nearby, self.gap), _STORED)
+        earlier = alerts.withColumn("kind", F.lit(_ALERT)).unionByName(stored, allowMissingColumns=True)
+        of_same_senders = earlier.join(added.select("from_party_id").distinct(), "from_party_id", "left_semi")
+        return of_same_senders.unionByName(_per_slot(added, _ADDED), allowMissingColumns=True)
+
+    def _changes(self, parts: DataFrame) -> DataFrame:
+        """The alert of each large enough session with added payments, and with no count, those that it replaces."""
+        kind, first, last = F.col("kind"), F.col("first_tx_dt"), F.col("last_tx_dt")
+        in_order = Window.partitionBy("from_party_id").orderBy(first, kind)
+        pause = first - F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        is_counted = (kind == _STORED) & (first <= F.max(F.when(kind == _ALERT, last)).over(in_order))
+        sessions = (
+            parts.withColumns({"opens": pause > F.lit(self.gap), "cnt": F.when(is_counted, 0).otherwise(F.col("cnt"))})
+            .withColumn("session", F.count_if("opens").over(in_order))
+            .groupBy("from_party_id", "session")
+            .agg(
+                *_totals(),
+                F.bool_or(kind == _ADDED).alias("touched"),
+                F.collect_list(F.when(kind == _ALERT, F.struct(first, "filed_under"))).alias("replaced"),
+            )
+            .where(F.col("touched") & (F.col("cnt") >= self.size))
         )
-        return described.where(F.col("touched") & (F.col("cnt") >= self.size)).drop("touched")
+        own_key = F.struct(first, F.when(last - first <= F.lit(DAY), first).alias("filed_under"))
+        keys = sessions.withColumn("key", F.explode(F.array_union(F.array(own_key), "replaced")))
+        return keys.select("from_party_id", "key.*", last, F.when(F.col("key") == own_key, F.col("cnt")).alias("cnt"))
+
+
+def _per_slot(pairs: DataFrame, kind: int) -> DataFrame:
+    return pairs.groupBy(*_SENDER_SLOT).agg(*_totals()).select(*_SESSION, F.lit(kind).alias("kind"))
+
+
+def _totals() -> tuple[Column, ...]:
+    return F.min("first_tx_dt").alias("first_tx_dt"), F.max("last_tx_dt").alias("last_tx_dt"), F.sum("cnt").alias("cnt")

@@ -1,12 +1,12 @@
 """Payments sent within minutes of the sender being paid, a sign of money being passed through."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.functions.times import SECOND, moment, slot_of
+from paysieve.functions.times import SECOND, slot_of
 from paysieve.operators.activity import between_two_parties, by_role
 from paysieve.operators.parsing import valid_payments
 from paysieve.plans.joins import lookup
@@ -14,6 +14,7 @@ from paysieve.plans.parallel import in_parallel
 from paysieve.sources.tables import Table
 from paysieve.sources.warehouse import Transaction
 from paysieve.streaming.job import StreamJob
+from paysieve.streaming.slots import read_slots, slots_around
 
 FORWARDING_ALERTS = Table(
     "forwarding_alerts",
@@ -22,8 +23,9 @@ FORWARDING_ALERTS = Table(
 )
 STREAMED_TRANSFERS = Table(
     "streamed_transfers",
-    "msg_id bigint, tx_dt timestamp_ntz, from_party_id string, to_party_id string",
+    "msg_id bigint, tx_dt timestamp_ntz, from_party_id string, to_party_id string, slot bigint",
     dated_by="tx_dt",
+    sorted_by=("slot", "from_party_id"),
 )
 
 
@@ -32,7 +34,8 @@ class QuickForwarding(StreamJob):
     """Alerts on each payment whose sender was paid at most `within` earlier, whichever message arrives first.
 
     Incoming and outgoing payments are never paired. They are counted per party and second, and those counts are summed
-    within slots as long as `within`, so the work per party and slot is bounded by the seconds in two slots.
+    within slots as long as `within`, so the work per party and slot is bounded by the seconds in two slots. A
+    batch reads only the stored slots next to its own, however late a message is.
     """
 
     name = "quick_forwarding"
@@ -40,7 +43,8 @@ class QuickForwarding(StreamJob):
     within: timedelta = timedelta(minutes=10)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return valid_payments(messages).where(between_two_parties()).select(*STREAMED_TRANSFERS.columns)
+        transfers = valid_payments(messages).where(between_two_parties())
+        return transfers.withColumn("slot", slot_of("tx_dt", self.within)).select(*STREAMED_TRANSFERS.columns)
 
     def write_batch(self, batch: DataFrame, txn: Transaction) -> None:
         in_parallel(
@@ -54,8 +58,7 @@ class QuickForwarding(StreamJob):
 
     def _alerts_around(self, batch: DataFrame, txn: Transaction) -> DataFrame:
         """The alerts of all slots that the batch touches."""
-        since = batch.agg(F.greatest(F.min("tx_dt") - F.lit(2 * self.within), moment(datetime.min))).first()[0]
-        transfers = batch.unionByName(txn.read(STREAMED_TRANSFERS, since))
+        transfers = batch.unionByName(read_slots(txn, STREAMED_TRANSFERS, slots_around(batch, 1), self.within))
         touched = self._in_slots(batch).select("party_id", "slot").distinct()
         seconds = (
             lookup(self._in_slots(transfers), touched, ["party_id", "slot"], "left_semi")
@@ -69,9 +72,9 @@ class QuickForwarding(StreamJob):
 
     def _in_slots(self, transfers: DataFrame) -> DataFrame:
         """Each payment in its sender's slot, and in the two slots of its receiver whose payments it can feed."""
-        slot = slot_of("tx_dt", self.within)
+        slot = F.col("slot")
         slots = F.when(F.col("role") == "to", F.array(slot, slot + 1)).otherwise(F.array(slot))
-        return by_role(transfers, "tx_dt").withColumn("slot", F.explode(slots))
+        return by_role(transfers, "tx_dt", "slot").withColumn("slot", F.explode(slots))
 
     def _with_recent_receipts(self, seconds: DataFrame) -> DataFrame:
         """The difference of two growing frames takes one pass, where a sliding frame would be summed for every row."""

@@ -2,22 +2,30 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.text import PAYMENT_FIELDS, name_based_uuid
 from paysieve.functions.times import moment, utc_now
 from paysieve.operators import screening
+from paysieve.operators.activity import by_role
 from paysieve.operators.parsing import accepted, parse_messages, rejected
 from paysieve.plans.parallel import in_parallel
-from paysieve.sources.tables import JUDGED_UNTIL, OPS_TX_CNT, STATS_EDITS, TX, TX_ERROR
+from paysieve.sources.compaction import GRACE
+from paysieve.sources.tables import JUDGED_UNTIL, OPS_TX_CNT, TX, TX_ERROR
 from paysieve.sources.warehouse import Transaction
 from paysieve.streaming.job import StreamJob
+from paysieve.streaming.lookups import BLACKLIST, FLAG_EDITS, PARTIES_WITH_STATS, Side
+from paysieve.streaming.upkeep import Upkeep
 
 SCREENED_LIFETIME_SECONDS = 3600
 
+# The mark that holds the latest arrival time, where screening keeps its clock by that.
+ARRIVED_UNTIL = "arrived_until"
+
 
 @dataclass(frozen=True)
 class Quarantine(StreamJob):
@@ -33,7 +41,8 @@ class Quarantine(StreamJob):
         valid = faults.pop(None, 0)
         writes = []
         if faults:
-            writes.append(lambda: txn.append(TX_ERROR, rejected(batch)))
+            errors = rejected(batch.withColumn("error_id", _message_uuid("payload")))
+            writes.append(lambda: txn.upsert(TX_ERROR, errors))
         if valid:
             writes.append(lambda: self.write_payments(accepted(batch), txn))
         in_parallel(txn.spark, *writes)
@@ -43,7 +52,7 @@ class Quarantine(StreamJob):
         """Store a batch's valid messages. This job leaves them to others."""
 
     def results(self) -> DataFrame:
-        return self.warehouse.read(TX_ERROR).where(F.col("msg_id").isNotNull()).drop("file_name")
+        return self.warehouse.read(TX_ERROR).where(F.col("msg_id").isNotNull()).drop("error_id", "file_name")
 
 
 @dataclass(frozen=True)
@@ -56,7 +65,7 @@ class InitialLoad(Quarantine):
     name = "intake"
 
     def write_payments(self, payments: DataFrame, txn: Transaction) -> None:
-        _append_transactions(txn, screening.pass_through(payments))
+        _append_transactions(txn, screening.pass_through(payments), moment(utc_now()))
 
     def results(self) -> DataFrame:
         return self.warehouse.read(TX).where(F.col("msg_id").isNotNull())
@@ -75,28 +84,68 @@ class Policy(StrEnum):
     """As BY_ROLE, but operators' holds and releases count from the moment they are made, before they are merged."""
 
 
+class Clock(StrEnum):
+    """By which time screened payments are stamped and expire."""
+
+    MACHINE = "machine"
+    """The real time."""
+
+    ARRIVAL = "arrival"
+    """The time at which the messages reached the topic, so that a replay ends as the live service did."""
+
+
 @dataclass(frozen=True)
 class Screening(InitialLoad):
-    """Decides each payment against the latest committed stats, stores it, and adds it to the decision counters."""
+    """Decides each payment against the latest committed stats, stores it, and adds it to the decision counters.
+
+    Its `upkeep` removes the payments whose lifetime has ended.
+    """
 
     policy: Policy = Policy.BY_ROLE
     lifetime_seconds: int | None = SCREENED_LIFETIME_SECONDS
+    clock: Clock = Clock.MACHINE
+
+    def write_batch(self, batch: DataFrame, txn: Transaction) -> Mapping[str, int]:
+        if self.clock == Clock.ARRIVAL:
+            latest = batch.agg(F.max("arrived_at")).first()[0].isoformat()
+            txn.mark(ARRIVED_UNTIL, max(latest, txn.marks.get(ARRIVED_UNTIL, latest)))
+        return super().write_batch(batch, txn)
 
     def write_payments(self, payments: DataFrame, txn: Transaction) -> None:
         notes = {"ttl_seconds": F.lit(self.lifetime_seconds), "stats_as_of": F.lit(txn.marks.get(JUDGED_UNTIL))}
-        stored = _append_transactions(txn, self._decide(payments, txn).withColumns(notes))
+        written_at = F.col("arrived_at") if self.clock == Clock.ARRIVAL else moment(utc_now())
+        stored = _append_transactions(txn, self._decide(payments, txn).withColumns(notes), written_at)
         txn.replace(OPS_TX_CNT, screening.add_to_counters(txn.read(OPS_TX_CNT), stored))
 
+    def now(self) -> datetime | None:
+        """The time on the job's clock. The arrival clock has none before the first message."""
+        if self.clock == Clock.MACHINE:
+            return utc_now()
+        latest = self.warehouse.snapshot().marks.get(ARRIVED_UNTIL)
+        return latest and datetime.fromisoformat(latest)
+
+    def upkeep(self, grace: timedelta = GRACE) -> Upkeep:
+        return Upkeep(self.warehouse, grace, self.now)
+
     def _decide(self, payments: DataFrame, txn: Transaction) -> DataFrame:
+        parties = by_role(payments)
+
+        def rows_of(side: Side) -> DataFrame:
+            return self.lookups.rows_for(side, txn, parties)
+
+        lists = screening.PartyLists(rows_of(PARTIES_WITH_STATS), rows_of(BLACKLIST))
         if self.policy == Policy.ANY_ROLE:
-            return screening.screen_any_role(payments, txn.stats())
+            return screening.screen_any_role(payments, lists)
         if self.policy == Policy.LIVE_EDITS:
-            return screening.screen_with_edits(payments, txn.stats(), txn.read(STATS_EDITS))
-        return screening.screen(payments, txn.stats())
+            return screening.screen_with_edits(payments, lists, rows_of(FLAG_EDITS))
+        return screening.screen_by_role(payments, lists)
+
+
+def _message_uuid(*content: str) -> Column:
+    """A message id is unique only within its topic, so some of the content goes in as well."""
+    return name_based_uuid("msg_id", F.xxhash64("arrived_at", *content))
 
 
-def _append_transactions(txn: Transaction, decided: DataFrame) -> DataFrame:
-    # A message id is unique only within its topic, so the content goes into the transaction's id as well.
-    tx_id = name_based_uuid("msg_id", F.xxhash64("arrived_at", *PAYMENT_FIELDS))
-    stamps = {"tx_id": tx_id, "written_at": moment(utc_now())}
+def _append_transactions(txn: Transaction, decided: DataFrame, written_at: Column) -> DataFrame:
+    stamps = {"tx_id": _message_uuid(*PAYMENT_FIELDS), "written_at": written_at}
     return txn.append(TX, decided.withColumns(stamps).drop("topic_partition", "arrived_at"))

@@ -1,12 +1,13 @@
 """What all streaming jobs share: exactly-once commits of micro-batches to a warehouse."""
 
+import json
 import logging
 import threading
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from typing import ClassVar, Self
 
@@ -17,9 +18,11 @@ from paysieve.operators.parsing import valid_payments
 from paysieve.plans.scratch import scratch_folder, scratch_scope
 from paysieve.plans.sizing import shuffle_partitions
 from paysieve.session import is_local
-from paysieve.sources.compaction import compact
+from paysieve.sources.compaction import GRACE
 from paysieve.sources.topic import FolderTopic
-from paysieve.sources.warehouse import ConflictError, Transaction, Warehouse
+from paysieve.sources.warehouse import Transaction, Warehouse
+from paysieve.streaming.lookups import Lookups
+from paysieve.streaming.upkeep import Upkeep, run_alongside
 
 log = logging.getLogger(__name__)
 
@@ -38,18 +41,23 @@ STATE_SETTINGS = {
 _starting = threading.Lock()
 
 
+class LostPositionError(ValueError):
+    """A job's checkpoint isn't the one whose batches the warehouse holds, so its place in the topic is unknown."""
+
+
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A job that turns a stream of messages into changes of a warehouse.
 
-    A batch's writes are committed together with its number. Spark repeats the last batch after a failure; if that
-    batch had been committed, it is recognised and skipped. The stream's position and state lie in the warehouse too,
-    under the job's name, so a new instance resumes where the last one stopped.
+    A batch's writes are committed together with its number and the id of its checkpoint. Spark repeats the last batch
+    after a failure; if that batch had been committed, it is recognised and skipped. The stream's position and state lie
+    in the warehouse too, under the job's name, so a new instance resumes where the last one stopped.
     """
 
     name: ClassVar[str]
 
     warehouse: Warehouse
+    lookups: Lookups = field(default_factory=Lookups, init=False, repr=False, compare=False)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         """The streaming plan. An aggregation in it passes on the groups that each batch changed."""
@@ -65,25 +73,43 @@ class StreamJob(ABC):
 
     def start(self, messages: DataFrame, interval: timedelta | None = BATCH_INTERVAL) -> StreamingQuery:
         """Run one batch per interval until stopped. Without an interval, stop after the messages that have arrived."""
+        self._check_position()
         writer = self.prepare(messages).writeStream.outputMode("update").foreachBatch(self._commit_batch)
         if interval is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
         with _streaming_defaults(messages.sparkSession):
-            return writer.start(checkpointLocation=f"{self.warehouse.root}/_streams/{self.name}")
+            return writer.start(checkpointLocation=self._checkpoint)
+
+    def upkeep(self, grace: timedelta = GRACE) -> Upkeep:
+        """The chore that keeps this job's tables small, to be given to `run_alongside`."""
+        return Upkeep(self.warehouse, grace)
 
     def drain(self, messages: DataFrame) -> None:
         """Process the messages that have arrived so far, and wait for that."""
-        self.start(messages, interval=None).awaitTermination()
+        try:
+            self.start(messages, interval=None).awaitTermination()
+        finally:
+            self.lookups.release()
 
-    def replay(self, archive: DataFrame, cuts: Sequence[datetime] | None = None) -> Self:
+    def replay(
+        self, archive: DataFrame, cuts: Sequence[datetime] | None = None, chores: Sequence[Callable[[], object]] = ()
+    ) -> Self:
         """Stream archived messages through the job in arrival order, stopping and resuming between deliveries."""
         topic = FolderTopic(self.warehouse.spark, scratch_folder(self.warehouse.spark, "topic"))
-        for _ in topic.replay(archive, cuts):
-            self.drain(topic.stream())
+        try:
+            for _ in topic.replay(archive, cuts):
+                run_alongside(self.start(topic.stream(), interval=None), *chores)
+        finally:
+            self.lookups.release()
         return self
 
+    def accept_new_position(self) -> None:
+        """Let the job go on after its checkpoint was lost. Whatever its source then delivers is taken to be new."""
+        with self.warehouse.transaction() as txn:
+            txn.mark(self._mark, {"totals": self.totals()})
+
     def totals(self) -> Counter[str]:
         """The sums of the counts that the committed batches reported."""
         return Counter(self.warehouse.snapshot().marks.get(self._mark, {}).get("totals"))
@@ -92,23 +118,45 @@ class StreamJob(ABC):
     def _mark(self) -> str:
         return f"stream.{self.name}"
 
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.warehouse.root}/_streams/{self.name}"
+
+    def _checkpoint_id(self) -> str:
+        return json.loads(self.warehouse.files.read_text(f"{self._checkpoint}/metadata"))["id"]
+
+    def _check_position(self) -> None:
+        """A new or outdated checkpoint would use batch numbers again, and those batches would be taken for repeats."""
+        files, progress = self.warehouse.files, self.warehouse.snapshot().marks.get(self._mark, {})
+        if "batch_id" in progress and not (
+            files.exists(f"{self._checkpoint}/metadata")
+            and self._checkpoint_id() == progress["checkpoint_id"]
+            and any(int(name) >= progress["batch_id"] for name in files.names(f"{self._checkpoint}/offsets"))
+        ):
+            raise LostPositionError(
+                f"{self._checkpoint} doesn't hold batch {progress['batch_id']}, which the warehouse has committed; "
+                "restore that folder, or accept a new position"
+            )
+
     def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             # Counting fills the cache and advances Spark's state, which a skipped batch must do as well.
             rows = batch.count()
             with scratch_scope(), self.warehouse.transaction() as txn:
-                progress = txn.marks.get(self._mark, {"batch_id": -1, "totals": {}})
-                if rows == 0 or batch_id <= progress["batch_id"]:
+                progress = txn.marks.get(self._mark, {})
+                if rows == 0 or batch_id == progress.get("batch_id"):
                     log.info("%s batch %d: nothing new", self.name, batch_id)
                     return
-                report = dict(self.write_batch(batch, txn) or {"rows": rows})
-                txn.mark(self._mark, {"batch_id": batch_id, "totals": Counter(progress["totals"]) + Counter(report)})
+                counts = dict(self.write_batch(batch, txn) or {"rows": rows})
+                totals = Counter(progress.get("totals")) + Counter(counts)
+                txn.mark(self._mark, {"checkpoint_id": self._checkpoint_id(), "batch_id": batch_id, "totals": totals})
         finally:
             batch.unpersist()
-        log.info("%s batch %d: %s", self.name, batch_id, report)
-        with suppress(ConflictError):
-            compact(self.warehouse, *txn.written_tables)
+        self._report(batch_id, counts)
+
+    def _report(self, batch_id: int, counts: Mapping[str, int]) -> None:
+        log.info("%s batch %d: %s", self.name, batch_id, counts)
 
 
 @contextmanager

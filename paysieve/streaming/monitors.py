@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from paysieve.operators.activity import PARTY_KEY, by_role
 from paysieve.operators.parsing import parse_messages, valid_payments
 from paysieve.plans.joins import lookup
-from paysieve.sources.tables import PARTY, Table
+from paysieve.sources.tables import Table
 from paysieve.sources.warehouse import Transaction
 from paysieve.streaming.arrivals import ARRIVAL_ORDER
 from paysieve.streaming.job import StreamJob
+from paysieve.streaming.lookups import PARTIES_WITH_STATS, REGISTERED_PARTIES
 
 STREAM_PROGRESS = Table(
     "stream_progress",
@@ -67,8 +68,8 @@ class FirstSeenParties(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, txn: Transaction) -> None:
-        unknown = lookup(batch, txn.stats().select(*PARTY_KEY), PARTY_KEY, "left_anti")
-        registry = txn.read(PARTY).select("party_id", F.lit(True).alias("registered"))
+        unknown = lookup(batch, self.lookups.rows_for(PARTIES_WITH_STATS, txn, batch), PARTY_KEY, "left_anti")
+        registry = self.lookups.rows_for(REGISTERED_PARTIES, txn, unknown).withColumn("registered", F.lit(True))
         txn.upsert(FIRST_SEEN_PARTIES, lookup(unknown, registry, ["party_id"]).fillna({"registered": False}))
 
     def results(self) -> DataFrame:

@@ -3,11 +3,14 @@
 The messages are delivered in arrival order in at least two parts, and the job is stopped and resumed between them.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.reasons import blames
 from paysieve.functions.text import PAYMENT_FIELDS
+from paysieve.operators.cleaning import expires_at
 from paysieve.operators.screening import COUNTERS, screen
 from paysieve.plans.literals import one_row_each
 from paysieve.sources.tables import OPS_BATCH, OPS_TX_CNT, PARTY, ROLES, STATS, STATS_EDITS, TX, TX_MESSAGES, Table
@@ -15,7 +18,7 @@ from paysieve.sources.warehouse import Warehouse, open_tables
 from paysieve.streaming.arrivals import DropResends, InlineLimit, LateMessages
 from paysieve.streaming.bursts import BurstSessions
 from paysieve.streaming.forwarding import QuickForwarding
-from paysieve.streaming.intake import InitialLoad, Policy, Quarantine, Screening
+from paysieve.streaming.intake import Clock, InitialLoad, Policy, Quarantine, Screening
 from paysieve.streaming.job import StreamJob
 from paysieve.streaming.monitors import FirstSeenParties, HeavyParties, Throughput
 from paysieve.streaming.service import replay_service
@@ -75,6 +78,20 @@ def live_screening_with_batches(spark: SparkSession, location: str) -> DataFrame
     return both.select(*payments, "live.*", (F.col("live.denied") != F.col("denied")).alias("changed"))
 
 
+def stream_retention(spark: SparkSession, location: str) -> DataFrame:
+    """The transactions that are left when screened ones expire beside the stream, by the clock of their arrival."""
+    data = open_tables(spark, location)
+    screening = Screening(Warehouse.working_copy(data, TX, *STATS.values()), clock=Clock.ARRIVAL)
+    # Nobody else reads the working copy, so its space can be freed at once.
+    screening.replay(data.read(TX_MESSAGES), chores=[screening.upkeep(grace=timedelta(0))])
+    return screening.warehouse.read(TX).select(
+        F.when(F.col("msg_id").isNull(), "tx").otherwise("stream").alias("origin"),
+        F.coalesce(F.col("msg_id").cast("string"), "tx_id").alias("row_id"),
+        *("tx_dt", "from_party_id", "to_party_id", "denied", "written_at"),
+        expires_at().alias("expires_at"),
+    )
+
+
 def stream_throughput(spark: SparkSession, location: str) -> DataFrame:
     """Messages per two seconds of arrival time, and the latest payment time among them."""
     return _replay(spark, location, Throughput).results()

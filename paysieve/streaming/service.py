@@ -1,61 +1,93 @@
-"""Screening and the rule batch side by side: stored decisions feed each batch, whose verdicts steer later decisions."""
+"""Screening and the rule batch side by side: stored decisions feed each batch, whose verdicts steer later decisions.
 
-import logging
+A window must not be judged before the stream has passed it, since payments stored afterwards are never counted. The
+latest payment time is no measure of that, because one message with a wrong date would close every window before it.
+"""
+
+import math
+from collections import Counter
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.functions.rules import Rules
-from paysieve.functions.times import day_of
 from paysieve.jobs.daily import catch_up
 from paysieve.operators.parsing import valid_payments
-from paysieve.operators.windows import Windowing
-from paysieve.plans.scratch import scratch_folder
+from paysieve.operators.windows import Windowing, Windows, next_window
+from paysieve.plans.ordered import number_rows
+from paysieve.plans.scratch import Scratch, scratch_folder
+from paysieve.sources.tables import OPS_BATCH, TX
 from paysieve.sources.topic import FolderTopic
-from paysieve.sources.warehouse import ConflictError, Warehouse
+from paysieve.sources.warehouse import Warehouse
+from paysieve.streaming.arrivals import ARRIVAL_ORDER
 from paysieve.streaming.intake import Screening
 
-log = logging.getLogger(__name__)
+# The share of a usual window's payments that must be dated in the next window to show that the stream has reached it.
+WITNESS_SHARE = 0.01
+# After a long pause, this many payments will do even if a usual window has fewer.
+QUORUM = 100
+
 
-POLL_INTERVAL = timedelta(minutes=1)
+def reached_windows(counts: Mapping[int, int]) -> dict[int, int]:
+    """The later windows that the stream has reached, each with the number of payments in it that show as much.
 
+    `counts` has the payments in each window, 0 being the first pending one. The further a window lies beyond the last
+    one reached, the more payments it takes, up to a usual window's worth.
+    """
+    witnesses, last, usual = {}, 0, max(counts.get(-1, 0), counts.get(0, 0))
+    for window in sorted(number for number in counts if number > 0):
+        needed = math.ceil(min((window - last) * max(1, WITNESS_SHARE * usual), max(QUORUM, usual)))
+        if counts[window] >= needed:
+            witnesses[window], last, usual = needed, window, max(counts.get(last, 0), counts[window])
+    return witnesses
 
-def judge_alongside(
-    screening: StreamingQuery,
-    warehouse: Warehouse,
-    rules: Rules = Rules(),
-    windowing: Windowing = Windowing(),
-    poll: timedelta = POLL_INTERVAL,
-) -> None:
-    """Judge each window as soon as the stream has passed it, until the screening query has stopped."""
-    stopped = False
-    while not stopped:
-        stopped = screening.awaitTermination(poll.total_seconds())
-        try:
-            catch_up(warehouse, rules, windowing)
-        except ConflictError as conflict:
-            log.warning("the windows stay pending: %s", conflict)
+
+def judge_passed_windows(warehouse: Warehouse, rules: Rules = Rules(), windowing: Windowing = Windowing()) -> Windows:
+    """Judge the pending windows before the last one that the stream has reached, and return them."""
+    pending = next_window(warehouse.read(OPS_BATCH), windowing)
+    passed = replace(pending, count=max(reached_windows(_stored_counts(warehouse, pending)), default=0))
+    return catch_up(warehouse, rules, windowing, until=passed.end) if passed.count else passed
 
 
 def replay_service(screening: Screening, archive: DataFrame, rules: Rules = Rules()) -> None:
     """Run archived messages through screening and punctual batches, with a result that doesn't depend on timing.
 
-    Screening stops after the message that first reaches a new day, the batch judges the days that are now complete,
-    and screening resumes against the new blacklist.
+    Screening stops soon after it has reached a new day, the batch judges the days that are now complete, and screening
+    resumes against the new blacklist.
     """
     warehouse = screening.warehouse
     topic = FolderTopic(warehouse.spark, scratch_folder(warehouse.spark, "topic"))
-    catch_up(warehouse, rules)
-    for _ in topic.replay(archive, day_changes(archive)):
+    pending = Windows(judge_passed_windows(warehouse, rules).end)
+    for _ in topic.replay(archive, _batch_times(warehouse, archive, pending)):
         screening.drain(topic.stream())
-        catch_up(warehouse, rules)
+        judge_passed_windows(warehouse, rules)
+
+
+def _batch_times(warehouse: Warehouse, archive: DataFrame, pending: Windows) -> list[datetime]:
+    """For each later window that the archive reaches, the moment just after its last witness has arrived."""
+    with Scratch(archive.sparkSession) as scratch:
+        arrivals = scratch.keep(_numbered(valid_payments(archive), pending).select("window", *ARRIVAL_ORDER))
+        witnesses = reached_windows(_stored_counts(warehouse, pending) + _counts(arrivals))
+        if not witnesses:
+            return []
+        needed = F.map_from_arrays(F.lit(list(witnesses)).cast("array<bigint>"), F.lit(list(witnesses.values())))
+        ranked = number_rows(arrivals, ["window"], ARRIVAL_ORDER, "rank")
+        last_witnesses = ranked.where(F.col("rank") == needed[F.col("window")]).collect()
+    return sorted({witness.arrived_at + timedelta.resolution for witness in last_witnesses})
+
+
+def _stored_counts(warehouse: Warehouse, pending: Windows) -> Counter[int]:
+    return _counts(_numbered(warehouse.snapshot().read(TX, since=pending.start - pending.length), pending))
+
+
+def _counts(payments: DataFrame) -> Counter[int]:
+    return Counter(dict(payments.groupBy("window").count().collect()))
 
 
-def day_changes(archive: DataFrame) -> list[datetime]:
-    """The moments just after payment time first reached each new day; at most one per calendar day."""
-    days = valid_payments(archive).groupBy(day_of("tx_dt").alias("day")).agg(F.min("arrived_at").alias("reached_at"))
-    this_day_or_later = Window.orderBy(F.desc("day"))
-    arrivals = days.select(F.min("reached_at").over(this_day_or_later)).distinct().collect()
-    return sorted(arrival + timedelta.resolution for (arrival,) in arrivals)[1:]
+def _numbered(payments: DataFrame, pending: Windows) -> DataFrame:
+    """The payments from the last judged window on, each with its `window`, which is -1 for that one."""
+    series = Windows(pending.start - pending.length, Windowing(pending.length, include_start=True))
+    return series.ending_by(datetime.max).assign(payments).withColumn("window", F.col("window") - 1)

@@ -140,3 +140,16 @@ SELECT o.msg_id, o.from_party_id AS party_id, o.tx_dt, count(*) AS incoming_cnt,
 FROM transfers o JOIN transfers i ON i.to_party_id = o.from_party_id
 WHERE date_diff('second', i.tx_dt, o.tx_dt) BETWEEN 1 AND 600 GROUP BY ALL
 """
+
+RETAINED_TRANSACTIONS = f"""
+WITH {SCREENED_MESSAGES},
+stored AS (
+    SELECT 'tx' AS origin, tx_id AS row_id, tx_dt, from_party_id, to_party_id, denied, written_at,
+           if(ttl_seconds > 0, written_at + to_seconds(ttl_seconds), NULL) AS expires_at
+    FROM tx
+    UNION ALL
+    SELECT 'stream', msg_id::varchar, tx_dt, from_party_id, to_party_id, denied, arrived_at,
+           arrived_at + INTERVAL 1 HOUR
+    FROM screened)
+SELECT * FROM stored WHERE (expires_at <= (SELECT max(arrived_at) FROM tx_messages)) IS NOT TRUE
+"""

@@ -5,8 +5,9 @@ shuffle, and a batch touches only the state of the parties in it.
 """
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.histograms import first_beyond, histogram
@@ -18,6 +19,7 @@ from paysieve.operators.stats import with_max_limit
 from paysieve.sources.tables import Table
 from paysieve.sources.warehouse import Transaction
 from paysieve.streaming.job import StreamJob
+from paysieve.streaming.lookups import limits_side
 
 DAILY_ALERTS = Table(
     "daily_velocity_alerts",
@@ -33,6 +35,7 @@ GROWTH_ALERTS = Table(
     "growth_alerts",
     "role string, party_id string, day date, cnt bigint, prev_day date, prev_cnt bigint",
     key=(*PARTY_KEY, "day"),
+    dated_by="day",
 )
 
 
@@ -50,7 +53,8 @@ class DailyVelocity(StreamJob):
         return days.agg(F.count("*").alias("cnt"), histogram(second, DAY // SECOND).alias("seconds"))
 
     def write_batch(self, batch: DataFrame, txn: Transaction) -> None:
-        over = with_max_limit(batch, txn.stats(), self.rules).where(breaks_volume(F.col("cnt"), F.col("max_limit")))
+        limits = self.lookups.rows_for(limits_side(self.rules), txn, batch)
+        over = with_max_limit(batch, limits, self.rules).where(breaks_volume(F.col("cnt"), F.col("max_limit")))
         breached_at = start_of("day") + first_beyond("seconds", F.col("max_limit")) * F.lit(SECOND)
         txn.upsert(DAILY_ALERTS, over.withColumn("breached_at", breached_at))
 
@@ -96,31 +100,42 @@ class SlidingVelocity(StreamJob):
 
 @dataclass(frozen=True)
 class GrowthAlerts(StreamJob):
-    """Alerts on days that outgrow the party's previous active day, and withdraws alerts that late messages undo."""
+    """Alerts on days that outgrow the party's previous active day, and withdraws alerts that late messages undo.
+
+    A message can change only the alerts of its own day and of the party's next active one, so only those are written.
+    """
 
     name = "growth_alerts"
 
     rules: Rules = Rules()
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        parties = by_role(valid_payments(messages), "tx_dt").groupBy(*PARTY_KEY)
-        calendars = parties.agg(F.sort_array(histogram(day_of("tx_dt"))).alias("days"))
-        with_previous = F.transform(
-            "days",
-            lambda entry, index: F.struct(
-                entry["item"].alias("day"),
-                entry["count"].alias("cnt"),
-                F.get("days", index - 1)["item"].alias("prev_day"),
-                F.get("days", index - 1)["count"].alias("prev_cnt"),
-            ),
-        )
-        # Counts only rise, so a day that wouldn't even outgrow a single payment has never had an alert to withdraw.
-        could_alert = F.col("prev_day").isNotNull() & breaks_acceleration(F.col("cnt"), F.lit(1), self.rules.chg_limit)
-        return calendars.select(*PARTY_KEY, F.inline(with_previous)).where(could_alert)
+        """The `day_number` of each message, and for each of their parties one row with the counts of all its `days`."""
+        day_number = F.datediff(day_of("tx_dt"), _first_day()).alias("day_number")
+        sightings = by_role(valid_payments(messages), day_number)
+        days = F.sort_array(histogram(F.col("day_number"), date.max.toordinal())).alias("days")
+        return sightings.unionByName(sightings.groupBy(*PARTY_KEY).agg(days), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, txn: Transaction) -> None:
+        touched = batch.groupBy(*PARTY_KEY).agg(F.collect_set("day_number").alias("touched"))
+        steps = F.transform("days", lambda day, at: F.struct(day.alias("this"), F.get("days", at - 1).alias("before")))
+        this, before = F.col("this"), F.col("before")
+        # Counts only rise, so a day that wouldn't even outgrow a single payment has never had an alert to withdraw.
+        could_alert = before.isNotNull() & breaks_acceleration(this["count"], F.lit(1), self.rules.chg_limit)
+        changed = (
+            batch.where(F.size("days") > 1)
+            .join(touched, PARTY_KEY)
+            .select(*PARTY_KEY, "touched", F.inline(steps))
+            .where(could_alert & F.arrays_overlap("touched", F.array(this["item"], before["item"])))
+            .withColumns({"day": F.date_add(_first_day(), this["item"]), "cnt": this["count"]})
+            .withColumns({"prev_day": F.date_add(_first_day(), before["item"]), "prev_cnt": before["count"]})
+        )
         alerting = breaks_acceleration(F.col("cnt"), F.col("prev_cnt"), self.rules.chg_limit)
-        txn.upsert(GROWTH_ALERTS, batch, remove=~alerting)
+        txn.upsert(GROWTH_ALERTS, changed, remove=~alerting)
 
     def results(self) -> DataFrame:
         return self.warehouse.read(GROWTH_ALERTS)
+
+
+def _first_day() -> Column:
+    return F.lit(date.min.isoformat()).cast("date")

@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve import Warehouse
-from paysieve.sources.tables import Table
+from paysieve import FolderTopic, Warehouse
+from paysieve.sources.tables import TX_MESSAGES, Table
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -66,3 +66,7 @@ def payload(sender: str, receiver: str, time: datetime) -> str:
 def in_arrival_order(*payloads: str | None) -> list[tuple]:
     """Message rows that arrive one second apart on one partition, with ids from 0."""
     return [(index, 0, MACHINE_TIME + timedelta(seconds=index), text) for index, text in enumerate(payloads)]
+
+
+def send(topic: FolderTopic, *payloads: str | None) -> None:
+    topic.publish(frame(topic.spark, TX_MESSAGES, in_arrival_order(*payloads)).select("payload").coalesce(1))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from paysieve.sources.tables import Table
 from paysieve.sources.warehouse import Transaction
+from paysieve.streaming.job import StreamJob
 
 
 def failing_write(doomed: Table) -> AbstractContextManager:
@@ -24,7 +25,7 @@ def failing_write(doomed: Table) -> AbstractContextManager:
 
 def failure_after_commit() -> AbstractContextManager:
     """A stream dies when it has committed a batch but Spark hasn't yet recorded that, so Spark will repeat it."""
-    return mock.patch("paysieve.streaming.job.compact", side_effect=OSError("died after the commit"))
+    return mock.patch.object(StreamJob, "_report", side_effect=OSError("died after the commit"))
 
 
 def losing_executors(spark: SparkSession) -> AbstractContextManager:

@@ -106,6 +106,17 @@ def test_loading_the_same_file_again_adds_nothing(warehouse, payment_file):
     assert warehouse.read(TX_ERROR).select("file_name", "payload").collect() == [("day.txt", "junk")]
 
 
+def test_files_of_one_name_are_told_apart_by_their_lines(warehouse, tmp_path):
+    for folder, sender in (("a", "a"), ("b", "b"), ("copy", "c"), ("original", "c")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "day.txt").write_text("\n".join([line(sender, "shop", START)] * 3))
+    stored = []
+    for folders in (["a"], ["b"], ["a", "b", "a/day.txt"], ["copy", "original"]):
+        ingest.bulk_load(warehouse, [str(tmp_path / folder) for folder in folders])
+        stored.append(warehouse.read(TX).count())
+    assert stored == [3, 6, 6, 9]
+
+
 def test_a_cold_start_repeats_no_stage_until_a_reset(spark, warehouse, topic, payment_file):
     with failing_write(startup.FIRST_BLACKLIST), pytest.raises(OSError):
         startup.cold_start(warehouse, topic, [str(payment_file)])

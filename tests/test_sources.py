@@ -11,7 +11,7 @@ from paysieve.operators.parsing import parse_messages
 from paysieve.sources.external import read_external
 from paysieve.sources.payment_files import read_payment_files
 from paysieve.sources.tables import OPS_BATCH, TX_MESSAGES
-from paysieve.sources.topic import from_kafka_records
+from paysieve.sources.topic import from_kafka_records, to_kafka_records
 from tests.builders import frame, in_arrival_order
 from tests.comparison import assert_same_rows
 
@@ -38,7 +38,7 @@ def test_payment_files_are_read_line_by_line(spark, tmp_path):
     (tmp_path / "día 1+2%.txt").write_bytes(b"one\r\n\none\n two ")
     (tmp_path / "second.txt.gz").write_bytes(gzip.compress("dréi\n".encode()))
     expected = [("día 1+2%.txt", line) for line in ("one", "", "one", " two ")] + [("second.txt.gz", "dréi")]
-    assert_same_rows(read_payment_files(spark, [str(tmp_path)]).collect(), expected)
+    assert_same_rows(read_payment_files(spark, [str(tmp_path)]).drop("origin").collect(), expected)
 
 
 def test_a_named_delivery_is_sent_once_and_ids_never_repeat(topic, tmp_path):
@@ -72,6 +72,14 @@ def test_kafka_records_become_messages(spark):
     assert list(by_id.values()) == [(0, SKIPPED_HOUR, "one"), (1, SKIPPED_HOUR, None), (0, SKIPPED_HOUR, "dréi")]
 
 
+def test_notes_travel_in_kafka_headers(spark):
+    payloads = frame(spark, TX_MESSAGES, [(7, 0, SKIPPED_HOUR, "one")]).toDF("position", "unread", "due_at", "payload")
+    records = to_kafka_records(payloads)
+    received = records.selectExpr("*", "0 AS partition", "0L AS offset", "now() AS timestamp")
+    messages = from_kafka_records(received, position="bigint", due_at="timestamp_ntz")
+    assert messages.select("payload", "position", "due_at").collect() == [("one", 7, SKIPPED_HOUR)]
+
+
 def test_an_external_table_gets_the_declared_schema(spark, tmp_path):
     rows = [(SKIPPED_HOUR.replace(tzinfo=UTC), 7, "unused")]
     spark.createDataFrame(rows, "batch_end_dt timestamp, id int, note string").write.orc(str(tmp_path / "ops_batch"))

@@ -1,5 +1,6 @@
 """What the streaming jobs leave behind, against SQL and against one message at a time."""
 
+import math
 import uuid
 from collections import Counter
 from datetime import datetime
@@ -20,6 +21,7 @@ STATEMENTS = {
     queries.stream_decision_counters: sql.COUNTERS_AFTER_SCREENING,
     queries.stream_screen_any_role: sql.ANY_ROLE_DECISIONS,
     queries.stream_screen_live_flags: sql.LIVE_FLAG_DECISIONS,
+    queries.stream_retention: sql.RETAINED_TRANSACTIONS,
     queries.stream_throughput: sql.MESSAGES_PER_INTERVAL,
     queries.stream_first_seen_parties: sql.PARTIES_WITHOUT_STATS,
     queries.stream_daily_velocity: sql.DAYS_OVER_LIMIT,
@@ -53,7 +55,10 @@ def test_heavy_parties_keep_their_bounds(result_of, data_dir):
 
 
 class PlainService:
-    """Screening and punctual daily batches, one message at a time, from where the stored payments end."""
+    """Screening and punctual daily batches, one message at a time, from where the stored payments end.
+
+    A day is reached when it has 1% of the payments that the busier of the two days before it gets in the end.
+    """
 
     def __init__(self, data_dir):
         self.stats = {row[:2]: row[2:] for row in run_sql(STATS_AFTER_CATCH_UP, data_dir)}
@@ -61,14 +66,18 @@ class PlainService:
         self.judged_until = datetime.combine(max(payment.tx_dt for payment in self.payments), datetime.min.time())
 
     def screen(self, messages):
+        totals = Counter(payment.tx_dt.date() for payment in self.payments + messages)
+        awaited = {day: math.ceil(0.01 * max(1, totals[day - DAY], totals[day - 2 * DAY])) for day in totals}
         for _, arrival in groupby(messages, key=lambda message: message.arrived_at):
             arrived = list(arrival)
             for message in arrived:
                 denied = any(self.stats.get(party, [False])[-1] for party in self.parties(message))
                 yield message.msg_id, denied, self.judged_until
             self.payments += arrived
-            while max(message.tx_dt for message in arrived) >= self.judged_until + DAY:
-                self.judge_next_day()
+            for message in arrived:
+                awaited[message.tx_dt.date()] -= 1
+                while awaited[message.tx_dt.date()] == 0 and message.tx_dt >= self.judged_until + DAY:
+                    self.judge_next_day()
 
     def judge_next_day(self):
         inside = [payment for payment in self.payments if self.judged_until < payment.tx_dt < self.judged_until + DAY]

@@ -1,17 +1,19 @@
 """How the streaming jobs behave across batches, failures and changes to the stats."""
 
+import shutil
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from paysieve import DataFolder, Warehouse
+from paysieve import DataFolder, FolderTopic, Warehouse
 from paysieve.functions.times import DAY, HOUR, SECOND
 from paysieve.jobs import parties
-from paysieve.sources.tables import OPS_TX_CNT, PARTY, STATS, STATS_EDITS, TX, TX_ERROR, TX_MESSAGES
-from paysieve.streaming import arrivals, bursts, forwarding, monitors, queries, sql, velocity
-from paysieve.streaming.intake import InitialLoad, Policy, Screening
-from tests.builders import MACHINE_TIME, frame, in_arrival_order, payload, store
+from paysieve.sources.tables import OPS_BATCH, OPS_TX_CNT, PARTY, STATS, STATS_EDITS, TX, TX_ERROR, TX_MESSAGES
+from paysieve.streaming import arrivals, bursts, forwarding, monitors, queries, service, sql, velocity
+from paysieve.streaming.intake import InitialLoad, Policy, Quarantine, Screening
+from paysieve.streaming.job import LostPositionError
+from tests.builders import MACHINE_TIME, frame, in_arrival_order, payload, send, store
 from tests.comparison import assert_matches_sql
 from tests.failures import failing_write, failure_after_commit, losing_executors
 
@@ -30,10 +32,6 @@ STATEFUL_JOBS = {
 }
 
 
-def send(topic, *payloads):
-    topic.publish(frame(topic.spark, TX_MESSAGES, in_arrival_order(*payloads)).coalesce(1))
-
-
 @pytest.mark.parametrize("job_type", STATEFUL_JOBS)
 def test_state_survives_other_cuts_and_a_repeated_batch(spark, awkward_dir, topic, job_type):
     data = DataFolder(spark, awkward_dir)
@@ -114,3 +112,81 @@ def test_a_late_message_joins_two_bursts(warehouse, topic):
         job.drain(topic.stream())
         sessions.append([row.cnt for row in sorted(job.results().collect())])
     assert sessions == [[30, 2], [33]]
+
+
+def test_a_burst_that_grows_beyond_a_day_stays_one_alert(warehouse, topic):
+    job = bursts.BurstSessions(warehouse, gap=12 * HOUR, size=2)
+    for half_days in ([0, 1], [2, 3, 4, 5, 6, 7, 8], [4], [-1]):
+        send(topic, *(payload("a", f"shop{step % 3}", NOON + step * 12 * HOUR) for step in half_days))
+        job.drain(topic.stream())
+    assert job.results().collect() == [("a", NOON - 12 * HOUR, NOON + 4 * DAY, 11, 3)]
+
+
+def test_growth_is_counted_over_the_whole_calendar(warehouse, topic):
+    first, last = datetime(1, 1, 1, 12), datetime(9999, 12, 31, 12)
+    send(topic, payload("a", "b", first), *[payload("a", "c", last)] * 4)
+    velocity.GrowthAlerts(warehouse).drain(topic.stream())
+    assert velocity.GrowthAlerts(warehouse).results().collect() == [("from", "a", last.date(), 4, first.date(), 1)]
+
+
+def test_a_lost_checkpoint_is_an_error_until_a_new_position_is_accepted(spark, warehouse, topic, tmp_path):
+    send(topic, payload("a", "b", NOON))
+    InitialLoad(warehouse).drain(topic.stream())
+    shutil.copytree(tmp_path / "warehouse", tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    job, other_topic = InitialLoad(Warehouse(spark, f"{tmp_path}/copy")), FolderTopic(spark, f"{tmp_path}/other")
+    send(other_topic, payload("c", "d", NOON), payload("e", "f", NOON))
+    with pytest.raises(LostPositionError):
+        job.drain(other_topic.stream())
+    job.accept_new_position()
+    job.drain(other_topic.stream())
+    assert job.results().count() == job.totals()["valid"] == 3
+
+
+def test_two_jobs_list_a_malformed_message_once(warehouse, topic):
+    # The junk is made up, and sent twice.
+    send(topic, "junk", "junk", payload("a", "b", NOON))
+    for job in (Quarantine(warehouse), Screening(warehouse)):
+        job.drain(topic.stream())
+    assert sorted(row.msg_id for row in warehouse.read(TX_ERROR).collect()) == [0, 1]
+
+
+def test_an_older_release_does_not_lift_a_merged_hold(spark, warehouse, topic):
+    def edit(edit_id, seconds, blacklisted):
+        return edit_id, MACHINE_TIME + seconds * SECOND, "from", "a", blacklisted
+
+    parties.submit_edits(warehouse, frame(spark, STATS_EDITS, [edit(1, 0, False), edit(3, 2, True)]))
+    parties.apply_edits(warehouse)
+    redelivered_and_late, newer = [edit(1, 0, False), edit(9, 1, False), edit(2, 2, False)], [edit(4, 2, False)]
+    for delivery in (redelivered_and_late, newer):
+        parties.submit_edits(warehouse, frame(spark, STATS_EDITS, delivery))
+        send(topic, payload("a", "b", NOON))
+        Screening(warehouse, Policy.LIVE_EDITS).drain(topic.stream())
+    assert [row.denied for row in warehouse.read(TX).orderBy("msg_id").collect()] == [True, False]
+
+
+def test_a_message_from_the_future_does_not_switch_the_rules_off(spark, warehouse):
+    midnight, future = datetime(2023, 3, 1), datetime(2032, 3, 1)
+    store(warehouse, {OPS_BATCH: [("seed", midnight - DAY, midnight, midnight, midnight)]})
+    sent = [("outlier", "b", future), *[("busy", "shop", NOON)] * 40, ("c", "d", NOON + DAY), ("busy", "d", NOON + DAY)]
+    archive = frame(spark, TX_MESSAGES, in_arrival_order(*(payload(*payment) for payment in sent)))
+    service.replay_service(Screening(warehouse), archive)
+    stored = warehouse.read(TX).orderBy("msg_id").collect()
+    assert [row.denied for row in stored] == [False] * 42 + [True] and stored[0].tx_dt == future
+    assert sorted(row.batch_end_dt for row in warehouse.read(OPS_BATCH).collect()) == [midnight, midnight + DAY]
+
+
+@pytest.mark.parametrize(
+    "counts, reached",
+    [
+        ({}, 0),
+        ({0: 40, 1: 1}, 1),
+        ({0: 40, 2: 1}, 0),
+        ({0: 5000, 1: 49}, 0),
+        ({-1: 5000, 0: 60, 1: 1}, 0),
+        ({0: 5000, 1: 4000, 2: 50, 900: 300}, 2),
+        ({0: 5000, 30: 1500}, 30),
+        ({3000: 100}, 3000),
+    ],
+)
+def test_progress_takes_more_witnesses_the_further_it_leaps(counts, reached):
+    assert max(service.reached_windows(counts), default=0) == reached

@@ -1,6 +1,6 @@
 """Commits are whole or absent, whoever else is writing."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -39,7 +39,7 @@ def test_a_failed_job_leaves_only_an_unused_folder(spark, warehouse):
         txn.replace(PARTY, frame(spark, PARTY, [("b", "Bo")]))
         raise InterruptedError
     assert content(warehouse, PARTY) == [("a", "Ann")]
-    (leftover,) = unused_folders(warehouse)
+    (leftover,) = unused_folders(warehouse, grace=timedelta(0))
     assert spark.read.parquet(leftover).collect() == [("b", "Bo")]
 
 
@@ -47,8 +47,8 @@ def test_the_tables_outlive_the_unused_folders(spark, warehouse):
     idle = Warehouse(spark, warehouse.root)
     for writer, party in ((idle, "a"), (warehouse, "b"), (warehouse, "c")):
         store(writer, {PARTY: [(party, "Ann")]})
-    compact(warehouse, PARTY, fan_in=3)
-    for folder in unused_folders(warehouse):
+    compact(warehouse, PARTY, most_small=2)
+    for folder in unused_folders(warehouse, grace=timedelta(0)):
         warehouse.files.remove(folder)
     store(idle, {PARTY: [("d", "Ann")]})
     assert content(warehouse, PARTY) == [(party, "Ann") for party in "abcd"]
@@ -90,19 +90,17 @@ def test_the_latest_upsert_wins_before_and_after_compaction(spark, warehouse):
         with warehouse.transaction() as txn:
             txn.upsert(KEYED, frame(spark, KEYED, rows), remove=F.isnull("cnt"))
     assert content(warehouse, KEYED) == [("a", 2), ("c", 3)]
-    compact(warehouse, KEYED, fan_in=3)
+    compact(warehouse, KEYED, most_small=2)
     assert content(warehouse, KEYED) == [("a", 2), ("c", 3)]
     assert len(warehouse.paths(KEYED)) == 1
 
 
-def test_a_bounded_read_skips_the_other_days(warehouse, capsys):
+def test_a_bounded_read_skips_the_other_days(warehouse):
     times = [None, NOON - DAY, NOON - HOUR, NOON, NOON + DAY]
     store(warehouse, {TX: [row for time in times for row in payments("a", "b", time)]})
     bounded = warehouse.snapshot().read(TX, since=NOON, until=NOON + HOUR)
     assert [row.tx_dt for row in bounded.collect()] == [NOON]
-    bounded.explain("formatted")
-    (filters,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters"))
-    assert ">= 2023-03-01" in filters and "<= 2023-03-01" in filters
+    assert [Path(path).parent.name for path in bounded.inputFiles()] == ["stored_day=2023-03-01"]
 
 
 def test_working_copies_leave_their_origin_unchanged(spark, warehouse, tmp_path):
