@@ -1,25 +1,27 @@
 """The subcommands. Each one passes its options to a job of the library."""
 
+import json
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from paysieve.catalog import QUERIES
 from paysieve.cli import options
 from paysieve.cli.options import OUTPUT, RULES, STREAM, TABLES, TOPIC, WAREHOUSE, WINDOWING, Call, Option
 from paysieve.graph.edges import refresh_edges
-from paysieve.jobs import daily, ingest, parties, startup, transactions
+from paysieve.jobs import daily, delivery, ingest, parties, rehearsal, startup, transactions
 from paysieve.learning import abuse, segments, surprise, trips, volumes
 from paysieve.reports import dashboard
 from paysieve.reports.parties import refresh_profiles
 from paysieve.sketches.distinct import refresh_daily_sketches
 from paysieve.sketches.membership import refresh_filter
 from paysieve.sources import compaction
-from paysieve.sources.external import read_external
+from paysieve.sources.external import open_destination, read_external
 from paysieve.sources.startup_files import read_startup_files
 from paysieve.sources.tables import INPUT_TABLES, OPS_BATCH, OPS_TX_CNT, STATS_EDITS
 from paysieve.streaming import arrivals, bursts, forwarding, intake, monitors, velocity
-from paysieve.streaming.service import judge_alongside
+from paysieve.streaming.service import judge_passed_windows
 
 Command = Callable[[Call], None]
 
@@ -82,6 +84,19 @@ def import_tables(call: Call) -> None:
     ingest.import_tables(call.warehouse, rows)
 
 
+@command(
+    WAREHOUSE,
+    Option("--kind", "folder, with the option path, or a Spark connector that upserts by key", required=True),
+    options.READ_OPTIONS,
+    Option("names", "the tables to send", nargs="+", choices=delivery.DELIVERABLE_TABLES),
+)
+def sync(call: Call) -> None:
+    """Send new and changed rows to an external store. In an option, {table} stands for each table's name."""
+    destination = open_destination(call.spark, call.args.kind, dict(call.args.option))
+    tables = [delivery.DELIVERABLE_TABLES[name] for name in dict.fromkeys(call.args.names)]
+    print(json.dumps(delivery.synchronize(call.warehouse, destination, tables)))
+
+
 @command(
     WAREHOUSE,
     Option("--batch-log", "the start-up file of the batch log", required=True),
@@ -100,6 +115,18 @@ def publish(call: Call) -> None:
     ingest.publish_files(call.topic, call.args.source, call.args.files)
 
 
+@command(
+    TOPIC,
+    options.SOURCE,
+    Option("--speed", "how many times faster than real time", type=float, default=rehearsal.DEFAULT_SPEED),
+    Option("--start", "when the earliest payment is due, instead of now", type=options.utc_time),
+    options.FILES,
+)
+def rehearse(call: Call) -> None:
+    """Send the lines of the payment files to the topic in time order, each when it is due."""
+    rehearsal.replay_paced(call.topic, call.args.source, call.args.files, call.args.speed, call.args.start)
+
+
 @command(WAREHOUSE, options.FILES)
 def bulk_load(call: Call) -> None:
     """Store payment files as unscreened transactions, without the topic."""
@@ -122,15 +149,16 @@ def initial_load(call: Call) -> None:
     *STREAM,
     Option("--policy", "which flags decide", type=intake.Policy, choices=list(intake.Policy), default="by-role"),
     Option("--lifetime", "seconds to keep a payment; 0 for ever", type=int, default=intake.SCREENED_LIFETIME_SECONDS),
+    Option("--clock", "by which time payments expire", choices=list(intake.Clock), default="machine"),
     Option("--with-batches", "also judge each window as soon as the stream has passed it", action="store_true"),
     *RULES,
     *WINDOWING,
 )
 def screen(call: Call) -> None:
-    """Decide, store and count the topic's payments, until stopped."""
-    job = intake.Screening(call.warehouse, call.args.policy, call.args.lifetime)
-    batches = partial(judge_alongside, warehouse=call.warehouse, rules=call.rules, windowing=call.windowing)
-    call.run_stream(job, batches if call.args.with_batches else None)
+    """Decide, store and count the topic's payments, and remove them when they expire, until stopped."""
+    job = intake.Screening(call.warehouse, call.args.policy, call.args.lifetime, intake.Clock(call.args.clock))
+    judge = partial(judge_passed_windows, call.warehouse, call.rules, call.windowing)
+    call.run_stream(job, *([judge] if call.args.with_batches else []))
 
 
 @command(_WATCHER, *STREAM, *RULES)
@@ -160,10 +188,10 @@ def catch_up(call: Call) -> None:
     daily.catch_up(call.warehouse, call.rules, call.windowing, call.args.most_windows)
 
 
-@command(WAREHOUSE, *RULES, *WINDOWING)
+@command(WAREHOUSE, *RULES, *WINDOWING, Option("--register", "also fill the registry", action="store_true"))
 def backfill(call: Call) -> None:
     """Rebuild both stats tables from all stored payments."""
-    daily.backfill(call.warehouse, call.rules, call.windowing)
+    daily.backfill(call.warehouse, call.rules, call.windowing, call.args.register)
 
 
 @command(WAREHOUSE, *WINDOWING, *OUTPUT)
@@ -190,10 +218,14 @@ def expire(call: Call) -> None:
     transactions.expire(call.warehouse, call.args.now)
 
 
-@command(WAREHOUSE)
+@command(
+    WAREHOUSE,
+    Option("--first-day", "the first day to clean", type=date.fromisoformat, default=date.min),
+    Option("--last-day", "the last day to clean", type=date.fromisoformat, default=date.max),
+)
 def deduplicate(call: Call) -> None:
     """Keep only the first write of each stored payment."""
-    transactions.deduplicate(call.warehouse)
+    transactions.deduplicate(call.warehouse, call.args.first_day, call.args.last_day)
 
 
 @command(WAREHOUSE)
@@ -208,10 +240,10 @@ def refresh(call: Call) -> None:
     DERIVED_TABLES[call.args.table](call.warehouse)
 
 
-@command(WAREHOUSE)
+@command(WAREHOUSE, options.GRACE_HOURS)
 def unused_folders(call: Call) -> None:
-    """List the folders that the warehouse no longer needs. They may be deleted while no job runs."""
-    for folder in compaction.unused_folders(call.warehouse):
+    """List the folders that the warehouse no longer needs. They may be deleted, in this order, while jobs run."""
+    for folder in compaction.unused_folders(call.warehouse, call.grace):
         print(folder)
 
 
@@ -221,10 +253,10 @@ def train_abuse(call: Call) -> None:
     abuse.train(call.warehouse, call.args.cut)
 
 
-@command(WAREHOUSE, _CUT, *RULES, *OUTPUT)
+@command(WAREHOUSE, _CUT, *RULES, *OUTPUT, Option("--weeks", "learn from only this many weeks, not all", type=int))
 def forecast_trips(call: Call) -> None:
     """Predict which parties will break a rule in the week from the cut."""
-    trips.forecast(call.warehouse, call.args.cut.date(), call.rules)
+    trips.forecast(call.warehouse, call.args.cut.date(), call.rules, call.args.weeks)
     call.deliver(call.warehouse.read(trips.TRIP_RISKS))
 
 

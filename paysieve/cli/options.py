@@ -10,17 +10,18 @@ from threading import Thread
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.functions.rules import Reentry, Rules
 from paysieve.functions.times import HOUR
 from paysieve.jobs.ingest import DEFAULT_SOURCE
 from paysieve.operators.windows import Windowing
 from paysieve.session import build_session
+from paysieve.sources.compaction import GRACE
 from paysieve.sources.tables import TableSource
 from paysieve.sources.topic import Topic, open_topic
 from paysieve.sources.warehouse import Warehouse, open_tables
 from paysieve.streaming.job import BATCH_INTERVAL, StreamJob
+from paysieve.streaming.upkeep import run_alongside
 
 
 class Option:
@@ -53,7 +54,7 @@ def summary(function: Callable) -> str:
 WAREHOUSE = Option("--warehouse", "the folder that holds the service's tables", required=True)
 TABLES = Option("--tables", "a warehouse, or a folder of <table>.parquet files", required=True)
 TOPIC = Option("--topic", "kafka://host:port/name, or a folder", required=True)
-READ_OPTIONS = Option("--option", "KEY=VALUE for Spark's reader", type=key_and_value, action="append", default=[])
+READ_OPTIONS = Option("--option", "KEY=VALUE for the data source", type=key_and_value, action="append", default=[])
 FILES = Option("files", "payment files, or folders of them", nargs="+")
 SOURCE = Option("--source", "the symbol that marks these messages", default=DEFAULT_SOURCE)
 RULES = (
@@ -66,12 +67,15 @@ WINDOWING = (
     Option("--include-start", "count payments made exactly at a window's start", action="store_true"),
     Option("--origin", "when the first window starts, if none has been completed yet", type=utc_time),
 )
+GRACE_HOURS = Option("--grace-hours", "the longest that any other job runs", type=float, default=GRACE / HOUR)
 STREAM = (
     WAREHOUSE,
     TOPIC,
     READ_OPTIONS,
     Option("--interval", "seconds between micro-batches", type=float, default=BATCH_INTERVAL.total_seconds()),
     Option("--drain", "stop after the messages that have arrived so far", action="store_true"),
+    Option("--accept-new-position", "go on although the job's checkpoint has been lost", action="store_true"),
+    GRACE_HOURS,
 )
 OUTPUT = (
     Option("--output", "write the whole result as Parquet to this new folder"),
@@ -115,8 +119,15 @@ class Call:
         """What the `WINDOWING` options say."""
         return Windowing(self.args.window_hours * HOUR, self.args.include_start, self.args.origin)
 
-    def run_stream(self, job: StreamJob, alongside: Callable[[StreamingQuery], None] | None = None) -> None:
-        """Run a job as the `STREAM` options ask. Ctrl-C and SIGTERM stop it cleanly."""
+    @property
+    def grace(self) -> timedelta:
+        """What the `GRACE_HOURS` option says."""
+        return self.args.grace_hours * HOUR
+
+    def run_stream(self, job: StreamJob, *chores: Callable[[], object]) -> None:
+        """Run a job as the `STREAM` options ask, with the chores and its upkeep. Ctrl-C and SIGTERM stop it cleanly."""
+        if self.args.accept_new_position:
+            job.accept_new_position()
         interval = None if self.args.drain else timedelta(seconds=self.args.interval)
         running = job.start(self.topic.stream(**dict(self.args.option)), interval)
 
@@ -126,9 +137,7 @@ class Call:
 
         handlers = {number: signal.signal(number, stop) for number in (signal.SIGINT, signal.SIGTERM)}
         try:
-            if alongside:
-                alongside(running)
-            running.awaitTermination()
+            run_alongside(running, *chores, job.upkeep(self.grace))
         finally:
             for number, handler in handlers.items():
                 signal.signal(number, handler)

@@ -1,17 +1,21 @@
 """Each batch job, run on a working copy of the tables at a location. The result is what the job wrote, read back."""
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.rules import Reentry, Rules, rule_name
 from paysieve.functions.text import ENVELOPE_FIELDS, PAYMENT_FIELDS, SEPARATOR
 from paysieve.functions.times import day_of
-from paysieve.jobs import daily, ingest, parties, startup, transactions
+from paysieve.jobs import daily, delivery, ingest, parties, rehearsal, startup, transactions
 from paysieve.operators.activity import PARTY_KEY
 from paysieve.operators.cleaning import expires_at
 from paysieve.operators.stats import STANDING_COLUMNS
 from paysieve.operators.windows import Windowing
 from paysieve.plans.scratch import scratch_folder
+from paysieve.sources.external import FolderDestination
 from paysieve.sources.payment_files import unpack_archive
 from paysieve.sources.tables import (
     INIT_LINES,
@@ -32,15 +36,23 @@ from paysieve.sources.warehouse import Warehouse, open_tables
 
 _BATCH_TABLES = (OPS_BATCH, TX, PARTY, *STATS.values())
 _STICKY = Rules(reentry=Reentry.STICKY)
+# It lies in the past, so that no message has to wait.
+_REHEARSAL_START = datetime(2024, 2, 5, 15)
 
 
 def replay_files_to_topic(spark: SparkSession, location: str) -> DataFrame:
     """Publish the payment files to a new topic, and return its messages with their source, send time and line."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
     ingest.publish_files(topic, ingest.DEFAULT_SOURCE, _payment_files(spark, location))
-    names = (*ENVELOPE_FIELDS, "line")
-    fields = F.split("payload", SEPARATOR, len(names))
-    return topic.read().select(*(fields[index].alias(name) for index, name in enumerate(names)), "payload")
+    return _unwrapped(topic.read()).select(*ENVELOPE_FIELDS, "line", "payload")
+
+
+def replay_history_paced(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the payment files in time order at 200 times their pace, and return when each was due and was sent."""
+    topic = FolderTopic(spark, scratch_folder(spark, "topic"))
+    rehearsal.replay_paced(topic, ingest.DEFAULT_SOURCE, _payment_files(spark, location), start=_REHEARSAL_START)
+    messages = _unwrapped(topic.read(position="bigint", due_at="timestamp_ntz"))
+    return messages.select("position", "due_at", "line", "sent_dt", "payload")
 
 
 def bulk_load_files(spark: SparkSession, location: str) -> DataFrame:
@@ -167,6 +179,29 @@ def reset_and_reload(spark: SparkSession, location: str) -> DataFrame:
     return held.unionByName(tx.select("table_name", F.col("tx_id").alias("id")), allowMissingColumns=True)
 
 
+def sync_external_store(spark: SparkSession, location: str) -> DataFrame:
+    """What an empty store holds after two deliveries, between which the operators' edits are merged."""
+    tables = delivery.DELIVERABLE_TABLES.values()
+    warehouse = _working_copy(spark, location, STATS_EDITS, *tables)
+    store = FolderDestination(spark, scratch_folder(spark, "store"))
+    delivery.synchronize(warehouse, store)
+    parties.apply_edits(warehouse)
+    delivery.synchronize(warehouse, store)
+    held = (
+        store.read(table).withColumnRenamed(table.columns[0], "row_key").withColumn("table_name", F.lit(table.name))
+        for table in tables
+    )
+    everything = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), held)
+    values = ("party_name", *STANDING_COLUMNS, "reason", *PAYMENT_FIELDS, "denied")
+    return everything.select("table_name", "row_key", "last_run", *values)
+
+
+def _unwrapped(messages: DataFrame) -> DataFrame:
+    names = (*ENVELOPE_FIELDS, "line")
+    fields = F.split("payload", SEPARATOR, len(names))
+    return messages.withColumns({name: fields[index] for index, name in enumerate(names)})
+
+
 def _working_copy(spark: SparkSession, location: str, *tables: Table) -> Warehouse:
     return Warehouse.working_copy(open_tables(spark, location), *tables)
 

@@ -6,6 +6,7 @@ from paysieve.operators.sql import (
     DAILY_VERDICTS,
     NEXT_WINDOW,
     PARSED_LINES,
+    REAL_TIME,
     SIGHTINGS,
     STORED_PAYMENTS,
 )
@@ -173,3 +174,29 @@ accepted AS (
 SELECT * EXCLUDE (line_id) FROM accepted WHERE id <> ''
 QUALIFY row_number() OVER (PARTITION BY table_name, id ORDER BY line_id DESC) = 1
 """
+
+PACED_LINES = f"""
+WITH dated AS (SELECT line, {REAL_TIME.format(text="split_part(line, ';', 1)")} AS tx_dt FROM tx_lines)
+SELECT row_number() OVER (ORDER BY tx_dt NULLS FIRST, line) AS position,
+       TIMESTAMP '2024-02-05 15:00:00'
+           + to_seconds(coalesce(date_diff('second', min(tx_dt) OVER (), tx_dt) // 200, 0)) AS due_at,
+       line
+FROM dated
+"""
+
+DELIVERED_ROWS = f"""
+WITH {BOTH_STATS},
+edited AS (SELECT role, party_id, last_cnt, max_cnt, chg_limit, max_limit, blacklisted, reason FROM ({EDITED_STATS})),
+runs AS (SELECT 1 AS last_run, * FROM (FROM edited INTERSECT FROM stats)
+         UNION ALL
+         SELECT 2, * FROM (FROM edited EXCEPT FROM stats))
+SELECT 'party' AS table_name, party_id AS row_key, 1 AS last_run, party_name FROM party
+UNION ALL BY NAME
+SELECT role || '_party_stats' AS table_name, party_id AS row_key, last_run, last_cnt::bigint AS last_cnt,
+       max_cnt::bigint AS max_cnt, chg_limit, max_limit, blacklisted, reason
+FROM runs
+UNION ALL BY NAME
+SELECT 'tx' AS table_name, tx_id AS row_key, 1 AS last_run, reason, tx_dt, from_party_id, from_party_name, to_party_id,
+       to_party_name, denied
+FROM tx
+"""

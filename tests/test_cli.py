@@ -44,7 +44,7 @@ def test_from_a_reset_to_a_denial(spark, run, tmp_path):
     run("publish --topic @/topic @/first.txt")
     run("initial-load --warehouse @/service --topic @/topic --drain")
     run("batch --warehouse @/service --max-limit 2")
-    run("publish --topic @/topic --source web @/second.txt")
+    run("rehearse --topic @/topic --source web --speed 1e6 @/second.txt")
     run("screen --warehouse @/service --topic @/topic --drain --with-batches --reentry sticky")
     assert "[true,volume,3,2,new_from_party]" in run("blacklist --tables @/service -n 1")
     assert json.loads(run("counters --tables @/service")) == {"results": {"approved": 1, "denied": 1, "unknown": 1}}
@@ -65,7 +65,9 @@ def test_bringing_in_tables_and_edits(spark, run, tmp_path):
     run("merge-edits --warehouse @/service")
     run("refresh party_blacklisted --warehouse @/service")
     assert Warehouse(spark, f"{tmp_path}/service").read(PARTY_BLACKLISTED).collect() == [("a", "Ann", False, True)]
-    assert "/stats_edits/part=" in run("unused-folders --warehouse @/service")
+    assert "/stats_edits/part=" in run("unused-folders --warehouse @/service --grace-hours 0")
+    sent = run("sync --warehouse @/service --kind folder --option path=@/store party to_party_stats")
+    assert json.loads(sent) == {"party": 1, "to_party_stats": 1}
 
 
 def test_batches_and_upkeep_on_attached_tables(spark, run, tmp_path, awkward_dir):
@@ -91,7 +93,7 @@ def test_training_and_applying_the_models(run, tmp_path, awkward_dir):
     for command in (
         "findings risk_scoring",
         "score-surprise --topic @/topic",
-        "forecast-trips --cut 2023-03-29",
+        "forecast-trips --cut 2023-03-29 --weeks 2",
         "propose-limits --cut 2023-03-29",
         "segment-parties",
     ):

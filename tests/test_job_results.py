@@ -26,6 +26,7 @@ STATEMENTS = {
     queries.expire_tx: sql.UNEXPIRED_TRANSACTIONS,
     queries.dedup_stored_tx: sql.FIRST_WRITES,
     queries.reset_and_reload: sql.TABLES_AFTER_RESET,
+    queries.sync_external_store: sql.DELIVERED_ROWS,
 }
 
 
@@ -45,3 +46,11 @@ def test_published_messages_give_back_the_lines(spark, data_dir):
     for message in messages:
         assert message.payload == f"1;{message.sent_dt};{message.line}"
         assert started <= datetime.strptime(message.sent_dt, TIME_FORMAT) <= utc_now()
+
+
+def test_paced_messages_keep_their_places(result_of, data_dir):
+    messages = result_of(queries.replay_history_paced)
+    assert_matches_sql(messages.drop("sent_dt", "payload"), sql.PACED_LINES, data_dir)
+    for message in messages.collect():
+        assert message.payload == f"1;{message.sent_dt};{message.line}"
+        assert message.due_at <= datetime.strptime(message.sent_dt, TIME_FORMAT) <= utc_now()
