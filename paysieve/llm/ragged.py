@@ -76,9 +76,18 @@ class Ragged(NamedTuple):
 
     def take(self, numbers: np.ndarray) -> Self:
         """The sequences with these numbers."""
-        lengths = self.lengths[numbers]
+        lengths = self.offsets[numbers + 1] - self.offsets[numbers]
         return Ragged(self.values[ranges(self.offsets[numbers], lengths)], offsets_of(lengths))
 
+    def filter(self, is_kept: np.ndarray) -> Self:
+        """These sequences with only some of their values."""
+        return Ragged(self.values[is_kept], offsets_of(self.sums(is_kept)))
+
+    def followed_by(self, more: Self) -> Self:
+        """These sequences and then some more."""
+        offsets = np.append(self.offsets[:-1], len(self.values) + more.offsets)
+        return Ragged(np.append(self.values, more.values), offsets)
+
     def expand(self, table: Self) -> Self:
         """These sequences with each value replaced by the whole sequence that it numbers in `table`."""
         parts = table.take(self.values)

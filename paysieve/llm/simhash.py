@@ -113,7 +113,8 @@ def tile_pairs(fingerprints: DataFrame, method: SimHash, scratch: Scratch) -> Da
     cells = max(1, math.ceil(fingerprints.count() / method.cell_size))
     keys = (F.col("fingerprint").bitwiseAND(mask) for mask in _agreeing_bits(cells, method.radius))
     homes = F.array(*(choice * cells + F.pmod(F.xxhash64(key), F.lit(cells)) for choice, key in enumerate(keys)))
-    placed = fingerprints.select("fingerprint", F.bit_count("fingerprint").alias("ones"), F.explode(homes).alias("cell"))
+    ones = F.bit_count("fingerprint").alias("ones")
+    placed = fingerprints.select("fingerprint", ones, F.explode(homes).alias("cell"))
 
     needed = F.ceil(F.max("count") / method.tile_size).alias("parts")
     crowded = placed.groupBy("cell", "ones").count().groupBy("cell").agg(needed).where(F.col("parts") > 1)

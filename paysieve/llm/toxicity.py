@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from paysieve.llm.blockmax import BlockMaxIndex
 from paysieve.llm.characters import words
 from paysieve.llm.columns import Carried, named, text_of
-from paysieve.llm.ragged import Ragged, offsets_of
+from paysieve.llm.ragged import Ragged, numbered, offsets_of
 from paysieve.llm.tasks import Columns, summarize_texts, with_text_results
 from paysieve.plans.scratch import Scratch
 from paysieve.plans.sizing import shuffle_partitions
 
-STEM_LETTERS = 5
+STEM_LETTERS = (4, 6, 8)
+# One example can vouch for a term only this often, so that a single rant doesn't make its words telling.
+MOST_USES = 3
 # Keeps the vote of an identical example finite.
 LEAST_DISTANCE = 0.05
 # The weight of an imagined neighbour that votes the base rate. It decides where no example is near.
@@ -36,9 +38,9 @@ RESULTS = "score double, terms array<string>, evidence array<struct<doc_id:bigin
 class Settings:
     """How a model is fitted.
 
-    At most `max_examples` labelled documents, chosen by a hash of their ids, serve as examples. A term is used if toxic
-    examples hold it `least_lift` times as often as others, with a log-likelihood ratio of `least_evidence`; 20 means
-    about p = 0.00001. The `max_terms` strongest are kept. The two maxima bound the broadcast model.
+    At most `max_examples` labelled documents, chosen by a hash of their ids, serve as examples. A term is kept if toxic
+    examples use it `least_lift` times as often as others, with a log-likelihood ratio of `least_evidence`; 20 means
+    about p = 0.00001. Only the `max_terms` strongest count. The two maxima bound the broadcast model.
     """
 
     neighbours: int = 15
@@ -129,7 +131,7 @@ def fit(
     distinct = labelled.groupBy("text").agg(F.min("id").alias("id"), majority)
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.keep(distinct.repartition(shuffle_partitions(docs.sparkSession), "text"))
-        vocabulary = _telling_terms(examples, settings)
+        vocabulary = _telling_terms(examples, settings, scratch)
 
         def vectorize(texts: Ragged) -> Columns:
             terms, counts = count_terms(texts, vocabulary)
@@ -173,58 +175,59 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5,
 
 def count_terms(texts: Ragged, vocabulary: pa.Array) -> TermCounts:
     """How often each text holds each term of a vocabulary. The number after its last term counts all words."""
-    spellings, uses = _terms(texts)
-    numbers = pc.index_in(spellings, vocabulary).fill_null(-1).to_numpy()
-    found = [(numbers[use.values], use.owners) for use in uses]
-    size = len(vocabulary) + 1
-    keys = np.concatenate([owners[terms >= 0] * size + terms[terms >= 0] for terms, owners in found])
-    keys, counts = np.unique(keys, return_counts=True)
-    with_words = np.flatnonzero(uses[0].lengths)
-    keys, counts = np.append(keys, with_words * size + size - 1), np.append(counts, uses[0].lengths[with_words])
-    order = np.argsort(keys)
-    offsets = offsets_of(np.bincount(keys // size, minlength=texts.size))
-    return TermCounts(Ragged(keys[order] % size, offsets), counts[order])
+    spellings, of_words, found = _terms(texts)
+    numbers = pc.index_in(spellings, vocabulary).fill_null(-1).to_numpy()[of_words.values]
+    terms, counts = _tally(found.expand(Ragged(numbers, of_words.offsets).filter(numbers >= 0)), len(vocabulary))
+    counts = np.insert(counts, terms.offsets[1:], found.lengths)
+    return TermCounts(terms.ended_with(len(vocabulary)).filter(counts > 0), counts[counts > 0])
 
 
-def _terms(texts: Ragged) -> tuple[pa.Array, tuple[Ragged, Ragged]]:
-    """The distinct terms, and each text's words and stems as numbers into those. A short word's stem is null."""
+def _terms(texts: Ragged) -> tuple[pa.Array, Ragged, Ragged]:
+    """The distinct terms; for each distinct word, itself and its stems among those; and each text's words."""
     distinct, found = words(Ragged.of_strings(pc.utf8_lower(texts.to_strings())), str.isalnum)
-    stems = pc.utf8_replace_slice(distinct, STEM_LETTERS, 1 << 31, "*")
-    stems = pc.if_else(pc.greater(pc.utf8_length(distinct), STEM_LETTERS), stems, None).dictionary_encode("encode")
-    stem_numbers = len(distinct) + stems.indices.to_numpy()
-    return pa.concat_arrays([distinct, stems.dictionary]), (found, Ragged(stem_numbers[found.values], found.offsets))
+    forms = [distinct, *(pc.utf8_replace_slice(distinct, letters, 1 << 31, "*") for letters in STEM_LETTERS)]
+    has_form = pc.utf8_length(distinct).to_numpy()[:, None] > np.array([0, *STEM_LETTERS])
+    word, form = np.nonzero(has_form)
+    spelled = pa.concat_arrays(forms).take(form * len(distinct) + word)
+    return *numbered(spelled, offsets_of(has_form.sum(axis=1))), found
 
 
-def _telling_terms(examples: DataFrame, settings: Settings) -> pa.Array:
-    """The terms that toxic examples hold far more often than the others, strongest first."""
+def _tally(uses: Ragged, kinds: int) -> TermCounts:
+    pairs, counts = np.unique(uses.owners * kinds + uses.values, return_counts=True)
+    owners, terms = np.divmod(pairs, kinds)
+    return TermCounts(Ragged(terms, offsets_of(np.bincount(owners, minlength=uses.size))), counts)
 
-    def count_holders(chunks: Iterator[Ragged]) -> Iterator[Columns]:
-        for spellings, uses in map(_terms, chunks):
-            pairs = np.sort(np.concatenate([use.owners * len(spellings) + use.values for use in uses]))
-            distinct_pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-            yield spellings, np.bincount(distinct_pairs % len(spellings), minlength=len(spellings))
 
-    def holders_among(label: int, name: str) -> DataFrame:
+def _telling_terms(examples: DataFrame, settings: Settings, scratch: Scratch) -> pa.Array:
+    """The terms that toxic examples use far more often than the others, strongest first."""
+
+    def count_uses(chunks: Iterator[Ragged]) -> Iterator[Columns]:
+        for spellings, of_words, found in map(_terms, chunks):
+            terms, counts = _tally(found.expand(of_words), len(spellings))
+            yield spellings, np.bincount(terms.values, np.minimum(counts, MOST_USES))
+
+    def uses_among(label: int, name: str) -> DataFrame:
         chosen = examples.where(F.col("label") == label)
-        return summarize_texts(chosen, "text", count_holders, f"term string, {name} bigint")
+        return summarize_texts(chosen, "text", count_uses, f"term string, {name} double")
 
-    sizes = dict(examples.groupBy("label").count().collect())
-    if len(sizes) < 2:
+    sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    uses = uses_among(1, "toxic").unionByName(uses_among(0, "clean"), allowMissingColumns=True).fillna(0)
+    totals = scratch.keep(uses.groupBy("term").agg(*sums))
+    all_toxic, all_clean = totals.agg(*sums).first()
+    if not all_toxic or not all_clean:
         return pa.array([], pa.large_string())
-    holders = holders_among(1, "toxic").unionByName(holders_among(0, "clean"), allowMissingColumns=True).fillna(0)
-    totals = holders.dropna().groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     evidence = 2 * (
-        _log_likelihood(toxic, sizes[1])
-        + _log_likelihood(clean, sizes[0])
-        - _log_likelihood(toxic + clean, sizes[0] + sizes[1])
+        _log_likelihood(toxic, all_toxic)
+        + _log_likelihood(clean, all_clean)
+        - _log_likelihood(toxic + clean, all_toxic + all_clean)
     )
-    is_telling = (toxic / sizes[1] >= settings.least_lift * clean / sizes[0]) & (evidence >= settings.least_evidence)
+    is_telling = (toxic / all_toxic >= settings.least_lift * clean / all_clean) & (evidence >= settings.least_evidence)
     strongest = totals.where(is_telling).orderBy(evidence.desc(), "term").limit(settings.max_terms)
     return pa.array([row.term for row in strongest.collect()], pa.large_string())
 
 
-def _log_likelihood(hits: Column, trials: int) -> Column:
+def _log_likelihood(hits: Column, trials: float) -> Column:
     """Of a binomial outcome, under its own rate."""
     return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0) for count in (hits, trials - hits))
 

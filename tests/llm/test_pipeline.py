@@ -12,7 +12,7 @@ from tests.llm.test_toxicity import corpus, labels
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ORDINARY = dict(corpus(range(100, 400)))
-PLANTED = [(500, ORDINARY[101]), (501, ORDINARY[102].replace("an", "AN")), (502, f"{prose(7, 9)} password=made-up-word")]
+PLANTED = [(500, ORDINARY[101]), (501, ORDINARY[102].replace("an", "AN")), (502, f"{prose(7, 9)} password=invented")]
 
 
 def corpus_folder(spark, folder, rows, marks):

@@ -27,7 +27,7 @@ MADE_UP = {
     "url_password": "://nobody:nothing@",
 }
 
-ATOMS = st.sampled_from(["a", "b", "ab", "abc", "Ba", "é", ".", "[ab]", "[a-c]", "[^a]", r"\w", r"\b", "(?=a)", "(?<!b)"])
+ATOMS = st.sampled_from(r"a b ab abc Ba é . [ab] [a-c] [^a] \w \b (?=a) (?<!b)".split())
 PATTERNS = st.recursive(
     ATOMS,
     lambda parts: st.lists(parts, min_size=2, max_size=4).map("".join)
@@ -40,8 +40,8 @@ PATTERNS = st.recursive(
 
 def scan_everything(text, rules=RULES):
     matches = ((rule, match) for rule in rules for match in re.finditer(rule.pattern, text or "", re.ASCII))
-    spans = [(rule.kind, *match.span()) for rule, match in matches if len(match[rule.group]) >= (rule.least_length or 1)]
-    return sorted(spans, key=lambda span: span[1])
+    kept = ((rule, match) for rule, match in matches if len(match[rule.group]) >= (rule.least_length or 1))
+    return sorted(((rule.kind, *match.span()) for rule, match in kept), key=lambda span: span[1])
 
 
 @settings(deadline=None, database=None, max_examples=300)
