@@ -20,6 +20,7 @@ from paysieve.llm.characters import words
 from paysieve.llm.columns import Carried, named, text_of
 from paysieve.llm.ragged import Ragged, numbered, offsets_of
 from paysieve.llm.tasks import Columns, summarize_texts, with_text_results
+from paysieve.plans.ordered import running_sum
 from paysieve.plans.scratch import Scratch
 from paysieve.plans.sizing import shuffle_partitions
 
@@ -38,14 +39,17 @@ RESULTS = "score double, terms array<string>, evidence array<struct<doc_id:bigin
 class Settings:
     """How a model is fitted.
 
-    At most `max_examples` labelled documents, chosen by a hash of their ids, serve as examples. A term is kept if toxic
-    examples use it `least_lift` times as often as others, with a log-likelihood ratio of `least_evidence`; 20 means
-    about p = 0.00001. Only the `max_terms` strongest count. The two maxima bound the broadcast model.
+    The examples are labelled documents, drawn by a hash of their ids until there are `max_examples` or their vectors
+    hold `max_postings` weights. That bounds the broadcast model, at some 50 bytes per posting.
+
+    A term is kept if toxic examples use it `least_lift` times as often as others, with a log-likelihood ratio of
+    `least_evidence`; 20 means about p = 0.00001. Only the `max_terms` strongest count.
     """
 
     neighbours: int = 15
     max_examples: int = 50_000
-    max_terms: int = 4096
+    max_postings: int = 2_000_000
+    max_terms: int = 8192
     least_lift: float = 10.0
     least_evidence: float = 20.0
 
@@ -124,9 +128,9 @@ def fit(
     example's vote without itself. With no examples at all, every score is 0.25.
     """
     majority = (F.avg("label") >= 0.5).cast("int").alias("label")
-    ids, in_drawing_order = named(id_column).cast("bigint").alias("id"), (F.xxhash64("id"), "id")
+    ids, turn = named(id_column).cast("bigint").alias("id"), F.xxhash64("id")
     marked = labels.select(ids, named(label).cast("int").alias("label")).dropna().groupBy("id").agg(majority)
-    drawn = marked.orderBy(*in_drawing_order).limit(settings.max_examples)
+    drawn = marked.orderBy(turn).limit(settings.max_examples)
     labelled = docs.select(ids, text_of(text).alias("text")).join(F.broadcast(drawn), "id")
     distinct = labelled.groupBy("text").agg(F.min("id").alias("id"), majority)
     with Scratch(docs.sparkSession) as scratch:
@@ -137,11 +141,14 @@ def fit(
             terms, counts = count_terms(texts, vocabulary)
             return terms.to_lists(), Ragged(counts, terms.offsets).to_lists()
 
-        vectors = with_text_results(examples, "text", vectorize, "terms array<int>, counts array<int>").drop("text")
-        # One id may stand for many texts, so the bound is applied once more.
-        table = vectors.orderBy(*in_drawing_order, "terms", "counts").limit(settings.max_examples).toArrow()
+        vectors = with_text_results(examples, "text", vectorize, "terms array<int>, counts array<int>")
+        vectors = scratch.keep(vectors.withColumn("turn", F.struct(turn, F.xxhash64("text"))).drop("text"))
+        so_far = running_sum(vectors, [], ["turn"], F.size("terms"), "postings")
+        # One id may stand for many texts, so the bound on examples is applied once more.
+        bounded = so_far.where(F.col("postings") <= settings.max_postings).orderBy("turn").limit(settings.max_examples)
+        table = bounded.toArrow().sort_by("id")
     idf = _inverse_document_frequencies(docs, text, vocabulary)
-    return ToxicityModel(vocabulary, idf, table.sort_by("id"), settings.neighbours)
+    return ToxicityModel(vocabulary, idf, table, settings.neighbours)
 
 
 def score(docs: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataFrame:

@@ -78,9 +78,10 @@ def test_odd_rows_get_low_scores_and_are_kept(spark, model):
     assert_same_rows(toxicity.drop_toxic(docs, model).collect(), [row for row in docs.collect() if row.doc_id != 77])
 
 
-def test_the_number_of_examples_is_bounded(spark):
+@pytest.mark.parametrize("bound", [{"max_examples": 1}, {"max_postings": 1}])
+def test_the_number_of_examples_is_bounded(spark, bound):
     docs, marks = documents(spark, corpus(range(50))), labels(spark, [(id_, 1) for id_ in range(50)])
-    one = toxicity.fit(docs, marks, toxicity.Settings(max_examples=1))
+    one = toxicity.fit(docs, marks, toxicity.Settings(**bound))
     assert toxicity.score(documents(spark, [(1, "")]), one).first().score == pytest.approx(1.5 / 3)
 
 
