@@ -72,13 +72,19 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, *, text: str =
 
 
 def redact(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, *, text: str = "text", marker: str = "[REDACTED]"
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    *,
+    text: str = "text",
+    length: str | None = None,
+    marker: str = "[REDACTED]",
 ) -> DataFrame:
     """Put one marker in the place of each secret, or of each group of overlapping ones.
 
-    All other columns, and texts without secrets, null ones included, stay exactly as they are.
+    If a `length` column is named, it gets the new number of code points. Rows without secrets, those with a null or
+    empty text included, and all other columns stay exactly as they are.
     """
-    rules, carried = tuple(rules), Carried(docs, without=[text])
+    rules, carried = tuple(rules), Carried(docs)
 
     def redact_chunk(texts: Ragged) -> Columns:
         found = enumerate(_scanner(rules).scan(texts))
@@ -86,8 +92,10 @@ def redact(
 
     texts = docs.select(*carried.packed, named(text).alias("text"))
     redacted = with_text_results(texts, "text", redact_chunk, "redacted string")
-    rows = redacted.select(*carried.unpacked, F.coalesce("redacted", "text").alias(text))
-    return rows.select(*map(named, docs.columns))
+    new_values = {text: F.col("redacted"), length: F.length("redacted")}
+    aliases = dict(zip(docs.columns, carried.aliases, strict=True))
+    changes = {aliases[name]: F.coalesce(value, aliases[name]) for name, value in new_values.items() if name}
+    return redacted.withColumns(changes).select(*carried.unpacked)
 
 
 class Scanner:
