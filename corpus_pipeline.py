@@ -1,7 +1,10 @@
 """From raw documents to tokenized training data.
 
 Each stage takes the session, the documents that the stage before has kept, and the corpus folder. All but the last
-return the columns of the documents. To run it: spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
+return the columns of the documents. Extra columns pass through whatever their names, texts of any length are processed
+whole, and an empty table gives an empty one.
+
+To run it: spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
 import argparse
@@ -18,28 +21,43 @@ from paysieve.plans.scratch import Scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled examples mark as more likely toxic than not."""
+    """Drop the documents that their nearest labelled examples mark as more likely toxic than not.
+
+    Only the text counts, so repeated rows share their fate. A null or empty text is as toxic as the average example.
+    """
     docs = spread(docs)
     return toxicity.drop_toxic(docs, toxicity.fit(docs, corpus.training_labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Null ids come last, a hash of the row settles ties, and one of repeated rows stays. Wordless texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=3, radius=2))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out credentials, keeping the rest of their documents, and bring `n_chars` up to date."""
-    return secret_scan.redact(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Blank out credentials, keeping the rest of their documents, and give those their new `n_chars`.
+
+    Every row stays, and one without credentials, or with a null text, is unchanged.
+    """
+    return secret_scan.redact(docs, length="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones, and put the documents into their reading order."""
+    """Thin out large sources and repeat small ones, and put the documents into their reading order.
+
+    The null source is a source like any other, repeated rows each count, and a null or empty text is one token long.
+    """
     return mixing.in_reading_order(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids."""
+    """Replace each text by its token `ids` and their number, `n_tokens`, which also replace columns of those names.
+
+    Every row stays. A null or empty text has no ids.
+    """
     return bpe.encode(docs, Vocabulary.load(MULTILINGUAL_VOCABULARY)).drop("text")
 
 
