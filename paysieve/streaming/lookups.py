@@ -12,7 +12,7 @@ from paysieve.operators.activity import PARTY_KEY
 from paysieve.operators.stats import own_limits, unsuperseded_flag_edits
 from paysieve.plans.scratch import materialize
 from paysieve.plans.sizing import fits_broadcast, is_small, shuffle_partitions
-from paysieve.sources.tables import PARTY, STATS, STATS_EDITS, Table
+from paysieve.sources.tables import PARTY, PARTY_BLACKLISTED, STATS, STATS_EDITS, Table
 from paysieve.sources.warehouse import Snapshot
 
 
@@ -27,7 +27,7 @@ class Side:
 
 _STATS = tuple(STATS.values())
 
-BLACKLIST = Side("blacklist", _STATS, current_blacklist)
+BLACKLIST = Side("blacklist", (PARTY_BLACKLISTED, *_STATS), current_blacklist)
 PARTIES_WITH_STATS = Side("parties with stats", _STATS, lambda tables: tables.stats().select(*PARTY_KEY))
 REGISTERED_PARTIES = Side("registered parties", (PARTY,), lambda tables: tables.read(PARTY).select("party_id"))
 FLAG_EDITS = Side(

@@ -9,7 +9,7 @@ import pytest
 from paysieve import Warehouse
 from paysieve.functions.times import DAY, HOUR, SECOND
 from paysieve.jobs import transactions
-from paysieve.sources.compaction import MOST_SMALL_SEGMENTS, unused_folders
+from paysieve.sources.compaction import MOST_SEGMENTS, unused_folders
 from paysieve.sources.tables import TX, TX_MESSAGES
 from paysieve.sources.warehouse import Transaction
 from paysieve.streaming.intake import Clock, InitialLoad, Screening
@@ -32,7 +32,7 @@ def test_a_purge_commits_while_many_batches_land_and_other_days_keep_their_files
     lasting = payments("old", "b", NOON - DAY) + payments("kept", "b", NOON)
     store(warehouse, {TX: lasting + payments("expired", "b", NOON, ttl_seconds=1)})
     untouched, rewrite, job = warehouse.paths(TX)[0], Transaction.rewrite, InitialLoad(warehouse)
-    batches = MOST_SMALL_SEGMENTS + 1
+    batches = MOST_SEGMENTS + 1
 
     def slow_rewrite(*args):
         for _ in range(batches):

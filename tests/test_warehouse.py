@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paysieve import ConflictError, DataFolder, Warehouse, open_tables
 from paysieve.functions.times import DAY, HOUR
 from paysieve.plans.parallel import in_parallel
+from paysieve.sources import compaction
 from paysieve.sources.compaction import compact, unused_folders
 from paysieve.sources.tables import OPS_TX_CNT, PARTY, TX, Table
 from tests.builders import frame, payments, store, write_tables
@@ -47,7 +48,7 @@ def test_the_tables_outlive_the_unused_folders(spark, warehouse):
     idle = Warehouse(spark, warehouse.root)
     for writer, party in ((idle, "a"), (warehouse, "b"), (warehouse, "c")):
         store(writer, {PARTY: [(party, "Ann")]})
-    compact(warehouse, PARTY, most_small=2)
+    compact(warehouse, PARTY, most=2)
     for folder in unused_folders(warehouse, grace=timedelta(0)):
         warehouse.files.remove(folder)
     store(idle, {PARTY: [("d", "Ann")]})
@@ -90,11 +91,23 @@ def test_the_latest_upsert_wins_before_and_after_compaction(spark, warehouse):
         with warehouse.transaction() as txn:
             txn.upsert(KEYED, frame(spark, KEYED, rows), remove=F.isnull("cnt"))
     assert content(warehouse, KEYED) == [("a", 2), ("c", 3)]
-    compact(warehouse, KEYED, most_small=2)
+    compact(warehouse, KEYED, most=2)
     assert content(warehouse, KEYED) == [("a", 2), ("c", 3)]
     assert len(warehouse.paths(KEYED)) == 1
 
 
+def test_large_segments_are_merged_only_once_their_day_is_closed(warehouse, monkeypatch):
+    monkeypatch.setattr(compaction, "SMALL_SEGMENT_BYTES", 0)
+    for time in (NOON - DAY, NOON, NOON, NOON):
+        store(warehouse, {TX: payments("a", "b", time)})
+    before = warehouse.paths(TX)
+    compact(warehouse, TX, most=2)
+    assert warehouse.paths(TX) == before
+    monkeypatch.setattr(compaction, "CLOSED_AFTER", timedelta(0))
+    compact(warehouse, TX, most=2)
+    assert len(warehouse.paths(TX)) == 2 and warehouse.paths(TX)[0] == before[0] and warehouse.read(TX).count() == 4
+
+
 def test_a_bounded_read_skips_the_other_days(warehouse):
     times = [None, NOON - DAY, NOON - HOUR, NOON, NOON + DAY]
     store(warehouse, {TX: [row for time in times for row in payments("a", "b", time)]})
