@@ -1,4 +1,4 @@
-"""A read-only hash table in flat arrays, which is cheap to broadcast and looks up whole arrays of keys at once."""
+"""A hash table in flat arrays, which is cheap to broadcast and looks up whole arrays of keys at once."""
 
 from collections.abc import Sequence
 
@@ -11,13 +11,22 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 class HashTable:
     """Open addressing with linear probing, at most half full. A key is one or more 64-bit words and is kept in full."""
 
-    def __init__(self, *words: np.ndarray):
-        """Index distinct keys, given as one array per word."""
-        self._bits = (2 * len(words[0]) + 1).bit_length()
+    def __init__(self, *words: np.ndarray, room: int = 0):
+        """Index distinct keys, given as one array per word, and leave `room` for more."""
+        capacity = len(words[0]) + room
+        self.size = 0
+        self._bits = (2 * capacity + 1).bit_length()
         # The spare key lets the -1 of an empty slot be used as an index.
-        self._words = [np.append(word, word.dtype.type(0)) for word in words]
+        self._words = [np.zeros(capacity + 1, word.dtype) for word in words]
         self._slots = np.full(1 << self._bits, -1, np.int32)
-        homeless, slots = np.arange(len(words[0])), self._first_slots(words)
+        self.add(*words)
+
+    def add(self, *words: np.ndarray) -> None:
+        """Index more keys, which take the next places. They must be new and distinct."""
+        homeless, slots = self.size + np.arange(len(words[0])), self._first_slots(words)
+        for stored, word in zip(self._words, words, strict=True):
+            stored[homeless] = word
+        self.size += len(homeless)
         while homeless.size:
             free = self._slots[slots] < 0
             self._slots[slots[free]] = homeless[free]

@@ -13,30 +13,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from paysieve.llm.hashtable import HashTable
+from paysieve.llm.piece_cache import LONGEST_KEY, keys_of
 from paysieve.llm.ragged import Ragged
 from paysieve.llm.tasks import Columns, map_batches, summarize_texts, with_text_results
 from paysieve.llm.vocabulary import Encoder, Vocabulary, worker_encoder
 from paysieve.plans.scratch import Scratch
 
-# A key is two words: the bytes of a pre-token, and then its length.
-LONGEST_KEY = 15
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-
 SUMMARY = "pieces array<binary>, counts array<bigint>"
 SUMMARIES_PER_MERGE = 32
 
 
 class FrequentLengths:
-    """The numbers of tokens in some short pre-tokens, in about 30 bytes each. It serves any corpus."""
+    """The numbers of tokens in some short pre-tokens, in about 40 bytes each. It serves any corpus."""
 
     def __init__(self, vocabulary: Vocabulary, pieces: pa.Array):
         self.vocabulary = vocabulary
-        self._table = HashTable(*_keys(pieces))
+        self._table = HashTable(*keys_of(pieces))
         self._lengths = np.append(Encoder(vocabulary).encode_pieces(pieces).lengths, -1).astype(np.int16)
 
     def look_up(self, pieces: pa.Array) -> np.ndarray:
         """The number of tokens in each piece, or -1 if it isn't in the table."""
-        return self._lengths[self._table.find(*_keys(pieces))].astype(np.int64)
+        return self._lengths[self._table.find(*keys_of(pieces))].astype(np.int64)
 
 
 def frequent_lengths(
@@ -86,17 +83,6 @@ def count_tokens(docs: DataFrame, frequent: FrequentLengths, *, text: str = "tex
     return with_text_results(docs, text, count, "n_bytes bigint, n_tokens bigint")
 
 
-def _keys(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Two words per piece. Those of a piece that is too long for the table equal no key in it."""
-    raw = Ragged.of_strings(pieces)
-    padded = np.append(raw.values, np.zeros(16, np.uint8))
-    word_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-    starts, lengths = raw.offsets[:-1], np.minimum(raw.lengths, LONGEST_KEY + 1)
-    first = word_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-    second = word_at[starts + 8] & _LOW_BYTES[np.clip(lengths - 8, 0, 7)]
-    return first, second | lengths.astype(np.uint64) << 56
-
-
 def _commonest(tallies: Iterable[pa.Table], capacity: int) -> pa.Table:
     top = pa.table({"piece": pa.array([], pa.large_binary()), "count": pa.array([], pa.int64())})
     for tally in tallies:

@@ -3,11 +3,10 @@
 import base64
 import json
 import os
-from array import array
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache, lru_cache
-from itertools import islice, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import Self
 
@@ -17,12 +16,12 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from paysieve.llm import pretokens
-from paysieve.llm.ragged import Ragged, numbered
+from paysieve.llm.piece_cache import PieceCache
+from paysieve.llm.ragged import Ragged, numbered, offsets_of
 
-# A worker's cache takes about 130 bytes per piece.
-CACHED_PIECES = 1 << 20
-LONGEST_CACHED_PIECE = 64
-PIECES_PER_CALL = 1024
+CACHED_PIECES = 2_000_000
+# Few enough for the library's results to stay in the processor's cache.
+PIECES_PER_CALL = 64
 
 
 @dataclass(frozen=True)
@@ -47,7 +46,7 @@ class Encoder:
     """Gives the ids that the vocabulary's library gives, with no added tokens, truncation or padding."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = PieceCache(CACHED_PIECES)
         self._special_strings: list[str] | None = None
         if vocabulary.is_sentencepiece:
             self._library = SentencePieceProcessor(model_proto=vocabulary.definition)
@@ -74,24 +73,21 @@ class Encoder:
 
     def encode_pieces(self, distinct: pa.Array) -> Ragged:
         """The ids of each piece, from the cache or else from the library."""
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._cache.get, pieces))
-        missed = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missed), PIECES_PER_CALL):
-            places = missed[first : first + PIECES_PER_CALL]
-            for place, ids in zip(places, self._call_library([pieces[at].decode() for at in places]), strict=True):
-                encoded[place] = array("I", ids).tobytes()
-                if len(pieces[place]) <= LONGEST_CACHED_PIECE:
-                    self._cache[pieces[place]] = encoded[place]
-        if len(self._cache) > CACHED_PIECES:
-            # Frequent pieces are met first, so the older half is the more useful one.
-            self._cache = dict(islice(self._cache.items(), CACHED_PIECES // 2))
-        return Ragged.of_buffers(encoded, np.uint32)
-
-    def _call_library(self, texts: list[str]) -> Iterable[list[int]]:
-        if isinstance(self._library, SentencePieceProcessor):
-            return self._library.encode(texts, num_threads=1)
-        return (encoding.ids for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False))
+        is_cached, cached = self._cache.get(distinct)
+        missed = distinct.filter(~is_cached)
+        lists = list(self._call_library(missed.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()))
+        encoded = Ragged(np.fromiter(chain.from_iterable(lists), np.uint32), offsets_of(list(map(len, lists))))
+        self._cache.put(missed, encoded)
+        places = np.where(is_cached, is_cached.cumsum(), cached.size + (~is_cached).cumsum()) - 1
+        return cached.followed_by(encoded).take(places)
+
+    def _call_library(self, texts: list[str]) -> Iterator[list[int]]:
+        for first in range(0, len(texts), PIECES_PER_CALL):
+            some = texts[first : first + PIECES_PER_CALL]
+            if isinstance(self._library, SentencePieceProcessor):
+                yield from self._library.encode(some, num_threads=1)
+            else:
+                yield from (coded.ids for coded in self._library.encode_batch_fast(some, add_special_tokens=False))
 
 
 @lru_cache(maxsize=1)

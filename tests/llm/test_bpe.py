@@ -51,8 +51,9 @@ def test_plain_text_is_cut_into_single_pre_tokens():
     assert [piece.decode() for piece in pieces.take(texts.values).to_pylist()] == expected
 
 
-def test_a_full_cache_changes_no_id(monkeypatch):
-    monkeypatch.setattr(vocabulary, "CACHED_PIECES", 20)
+@pytest.mark.parametrize("capacity", [20, 200])
+def test_a_full_cache_changes_no_id(monkeypatch, capacity):
+    monkeypatch.setattr(vocabulary, "CACHED_PIECES", capacity)
     encoder = Encoder(Vocabulary.load(BYTE_VOCABULARY))
     for text in (prose(seed, 200) for seed in range(3)):
         assert as_lists(encoder.encode(as_texts([text]))) == [library_ids(BYTE_VOCABULARY, text)]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from paysieve.llm import token_counts
+from paysieve.llm.piece_cache import LONGEST_KEY
 from paysieve.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from paysieve.llm.token_counts import FrequentLengths, count_tokens, frequent_lengths
 from paysieve.llm.vocabulary import Vocabulary
@@ -42,9 +43,9 @@ def test_the_table_holds_what_is_commonest_over_all_partitions(spark, monkeypatc
 
 
 def test_a_long_or_padded_piece_is_never_taken_for_a_stored_one():
-    table = FrequentLengths(Vocabulary.load(BYTE_VOCABULARY), pieces("a" * 15, "!"))
-    assert (table.look_up(pieces("a" * 15, "!")) > 0).all()
-    assert (table.look_up(pieces("a" * 16, "a" * (256 + 15), "!\0", "")) == -1).all()
+    table = FrequentLengths(Vocabulary.load(BYTE_VOCABULARY), pieces("a" * LONGEST_KEY, "!"))
+    assert (table.look_up(pieces("a" * LONGEST_KEY, "!")) > 0).all()
+    assert (table.look_up(pieces("a" * (LONGEST_KEY + 1), "a" * (256 + LONGEST_KEY), "!\0", "")) == -1).all()
 
 
 def test_an_empty_corpus_gives_an_empty_table_that_still_works(spark):
