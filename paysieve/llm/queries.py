@@ -19,6 +19,7 @@ from paysieve.llm import (
     toxicity,
     unigram,
 )
+from paysieve.llm.columns import row_digest
 from paysieve.llm.vocabulary import Vocabulary
 from paysieve.plans.scratch import materialize, scratch_folder
 
@@ -51,7 +52,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = corpus.read_texts(spark, folder).withColumn("held_out", corpus.in_fold(corpus.LANGUAGE_MODEL_TEST_FOLD))
     training = docs.where(~F.col("held_out"))
     baseline = unigram.train(training)
-    scored = unigram.score(ppm.score(docs, ppm.train(training)), baseline)
+    # Each model gets a pass of its own. Chained, they would need two Python workers per task, and twice the memory.
+    docs = docs.withColumn("row", row_digest(docs))
+    coded = ppm.score(docs, ppm.train(training)).select("row", *ppm.RESULTS).distinct()
+    scored = unigram.score(docs, baseline).join(coded, "row")
     train_tokens = F.lit(baseline.total).cast("bigint").alias("train_tokens")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "code_bits")
 
@@ -68,7 +72,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each text is to be toxic, learnt from the labels of four folds, with the terms and examples behind it."""
+    """How likely each text is to be toxic by the labels of four folds, with the terms and examples behind that."""
     docs = corpus.read_texts(spark, folder)
     model = toxicity.fit(docs, corpus.training_labels(spark, folder))
     return toxicity.score(docs, model).select(
