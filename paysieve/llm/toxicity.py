@@ -130,7 +130,9 @@ def fit(
     majority = (F.avg("label") >= 0.5).cast("int").alias("label")
     ids, turn = named(id_column).cast("bigint").alias("id"), F.xxhash64("id")
     marked = labels.select(ids, named(label).cast("int").alias("label")).dropna().groupBy("id").agg(majority)
-    drawn = marked.orderBy(turn).limit(settings.max_examples)
+    # The first turns lie well within this share of all hashes, so the other labels needn't reach the task that draws.
+    share = (2 * settings.max_examples + 100) / max(1, marked.count())
+    drawn = marked.where(turn / 2.0**64 + 0.5 <= share).orderBy(turn).limit(settings.max_examples)
     labelled = docs.select(ids, text_of(text).alias("text")).join(F.broadcast(drawn), "id")
     distinct = labelled.groupBy("text").agg(F.min("id").alias("id"), majority)
     with Scratch(docs.sparkSession) as scratch:
@@ -155,7 +157,7 @@ def score(docs: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataF
     """Add `score`, the probability that a text is toxic, with the telling `terms` in it and the `evidence`.
 
     The evidence lists the nearest examples, nearest first, with their `cosine` and the share of `toxic` labels among
-    the examples with that same vector. A null, empty or wordless text has none and gets the score of the base rate.
+    the examples with that same vector. A null or empty text scores like any other without a telling term.
     Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -181,12 +183,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5,
 
 
 def count_terms(texts: Ragged, vocabulary: pa.Array) -> TermCounts:
-    """How often each text holds each term of a vocabulary. The number after its last term counts all words."""
+    """How often each text holds each term of a vocabulary. One more term counts all its words and its end."""
     spellings, of_words, found = _terms(texts)
     numbers = pc.index_in(spellings, vocabulary).fill_null(-1).to_numpy()[of_words.values]
     terms, counts = _tally(found.expand(Ragged(numbers, of_words.offsets).filter(numbers >= 0)), len(vocabulary))
-    counts = np.insert(counts, terms.offsets[1:], found.lengths)
-    return TermCounts(terms.ended_with(len(vocabulary)).filter(counts > 0), counts[counts > 0])
+    return TermCounts(terms.ended_with(len(vocabulary)), np.insert(counts, terms.offsets[1:], found.lengths + 1))
 
 
 def _terms(texts: Ragged) -> tuple[pa.Array, Ragged, Ragged]:

@@ -38,7 +38,7 @@ def multilingual():
     return Vocabulary.load(MULTILINGUAL_VOCABULARY)
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(TRICKY_TEXTS, min_size=1, max_size=6))
 def test_encoding_by_pieces_equals_encoding_whole_texts(named_encoder, texts):
     name, encoder = named_encoder

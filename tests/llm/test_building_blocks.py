@@ -17,7 +17,7 @@ from tests.llm.samples import as_texts, documents, plan_of
 KEYS = st.tuples(st.integers(0, 5), st.sampled_from([0, 1, 2, 3, 1 << 40, 1 << 63, (1 << 64) - 1]))
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(KEYS, unique=True), st.lists(KEYS))
 def test_a_hash_table_finds_exactly_its_keys(stored, asked):
     def by_word(keys):
@@ -27,7 +27,7 @@ def test_a_hash_table_finds_exactly_its_keys(stored, asked):
     assert found.tolist() == [stored.index(key) if key in stored else -1 for key in asked]
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.text("ab1 .,é語\n–🙂"), min_size=1))
 def test_words_never_run_from_one_text_into_the_next(texts):
     distinct, found = words(as_texts(texts), str.isalnum)

@@ -44,7 +44,7 @@ def scan_everything(text, rules=RULES):
     return sorted(((rule.kind, *match.span()) for rule, match in kept), key=lambda span: span[1])
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(PATTERNS, st.lists(st.text("aAbBcé ", max_size=14), min_size=5, max_size=20))
 def test_an_indexed_scan_equals_a_full_scan(pattern, texts):
     rules = [Rule("any", pattern)]

@@ -27,7 +27,7 @@ def folder(spark, tmp_path_factory):
     return path
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.integers(0, 900), st.integers(0, 32), st.integers(0, 32), st.floats(0.1, 100))
 def test_blocks_round_trip(count, usual_bits, outlier_bits, percentile):
     draw = np.random.default_rng(count)

@@ -74,7 +74,8 @@ def test_odd_rows_get_low_scores_and_are_kept(spark, model):
     docs = with_clashes(documents(spark, [*ODD_ROWS, (77, "zork, you fnord quux")]), "score", "terms")
     scored = toxicity.score(docs, model)
     assert "Exchange" not in plan_of(scored)
-    assert all(0 < row.score < 1 and (row.text or not row.evidence) for row in scored.collect())
+    (harmless,) = {row.score for row in scored.collect() if row.doc_id != 77}
+    assert 0 < harmless < 0.01
     assert_same_rows(toxicity.drop_toxic(docs, model).collect(), [row for row in docs.collect() if row.doc_id != 77])
 
 
@@ -82,7 +83,8 @@ def test_odd_rows_get_low_scores_and_are_kept(spark, model):
 def test_the_number_of_examples_is_bounded(spark, bound):
     docs, marks = documents(spark, corpus(range(50))), labels(spark, [(id_, 1) for id_ in range(50)])
     one = toxicity.fit(docs, marks, toxicity.Settings(**bound))
-    assert toxicity.score(documents(spark, [(1, "")]), one).first().score == pytest.approx(1.5 / 3)
+    # A single vote of weight 20 stands against a prior of weight 0.5 at the rate 0.5.
+    assert toxicity.score(documents(spark, [(1, "")]), one).first().score == pytest.approx(20.25 / 20.5)
 
 
 def test_empty_tables(spark):
