@@ -10,7 +10,6 @@ To run it: spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paysieve import build_session, scratch_scope
 from paysieve.llm import bpe, corpus, mixing, secret_scan, simhash, toxicity
@@ -23,7 +22,7 @@ from paysieve.plans.scratch import Scratch
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that their nearest labelled examples mark as more likely toxic than not.
 
-    Only the text counts, so repeated rows share their fate. A null or empty text is as toxic as the average example.
+    Only the text counts, so repeated rows share their fate. A null or empty text is judged like any harmless one.
     """
     docs = spread(docs)
     return toxicity.drop_toxic(docs, toxicity.fit(docs, corpus.training_labels(spark, sf_dir)))
