@@ -15,7 +15,7 @@ class Table:
     """A named schema.
 
     `key` is set for tables that are changed by upserts. `dated_by` names the timestamp by whose day a warehouse
-    partitions the table, and `sorted_by` the order within its files.
+    partitions the table, and `sorted_by` the order within a day's files.
     """
 
     name: str

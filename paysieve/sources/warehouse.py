@@ -33,6 +33,8 @@ _REMOVED = "stored_removed"
 _BOOKKEEPING = (_SEGMENT, _DAY, _VERSION, _REMOVED)
 # Spark's name for the partition of a null day.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+# A table is sorted so that readers can skip most of it, and the page is the least that Parquet reads.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
 
 
 class ConflictError(RuntimeError):
@@ -40,7 +42,7 @@ class ConflictError(RuntimeError):
 
 
 class Segment(NamedTuple):
-    """A Parquet folder below the warehouse root, or, with no size, an attached path outside it."""
+    """A Parquet folder below the warehouse root, or, with no size, the attached paths outside it, one per line."""
 
     path: str
     size: int | None = None
@@ -168,7 +170,7 @@ class Snapshot(TableSource):
         return [part for part in segments if part.is_attached or (part.day and first <= part.day <= last)]
 
     def paths(self, table: Table) -> list[str]:
-        return [self._path(segment) for segment in self.segments(table)]
+        return self._paths(self.segments(table))
 
     def read(self, table: Table, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """A table's rows. For a dated table, the inclusive bounds restrict the read to the days they cover."""
@@ -198,8 +200,9 @@ class Snapshot(TableSource):
         found = self._scan(table, segments).where(condition).groupBy(_SEGMENT).agg(aggregate)
         return {by_path[path]: value for path, value in found.collect()}
 
-    def _path(self, segment: Segment) -> str:
-        return segment.path if segment.is_attached else f"{self.warehouse.root}/{segment.path}"
+    def _paths(self, segments: Sequence[Segment]) -> list[str]:
+        located = (part.path if part.is_attached else f"{self.warehouse.root}/{part.path}" for part in segments)
+        return [path for lines in located for path in lines.split("\n")]
 
     def _scan(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
         """The rows of some segments with their bookkeeping columns; for a keyed table, each key's latest row."""
@@ -215,7 +218,7 @@ class Snapshot(TableSource):
         """The warehouse's own segments are read in one scan, as the partitions of the table's folder."""
         schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
         parts = [
-            self.spark.read.schema(schema).parquet(segment.path).withColumn(_SEGMENT, F.lit(segment.path))
+            self.spark.read.schema(schema).parquet(*self._paths([segment])).withColumn(_SEGMENT, F.lit(segment.path))
             for segment in segments
             if segment.is_attached
         ]
@@ -225,7 +228,7 @@ class Snapshot(TableSource):
         if table.dated_by:
             parts = [part.withColumn(_DAY, day_of(table.dated_by)) for part in parts]
             schema += f", {_DAY} date"
-        if own := [self._path(segment) for segment in segments if not segment.is_attached]:
+        if own := self._paths([segment for segment in segments if not segment.is_attached]):
             reader = self.spark.read.schema(f"{schema}, part string")
             rows = reader.option("basePath", f"{self.warehouse.root}/{table.name}").parquet(*own)
             path = f"'{table.name}/part=' || part"
@@ -268,7 +271,7 @@ class Transaction(Snapshot):
         files = self.warehouse.files
         if table.dated_by:
             by_day = rows.withColumn(_DAY, day_of(table.dated_by)).sortWithinPartitions(_DAY, *table.sorted_by)
-            by_day.write.partitionBy(_DAY).parquet(folder)
+            by_day.write.options(**(_SMALL_PAGES if table.sorted_by else {})).partitionBy(_DAY).parquet(folder)
             segments = [Segment(f"{path}/{day}", files.size(f"{folder}/{day}")) for day in files.names(folder)]
             if not segments:
                 files.remove(folder)
@@ -323,11 +326,14 @@ class Transaction(Snapshot):
     def attach(self, table: Table, paths: Sequence[str]) -> None:
         """Make existing Parquet data the whole content of a table, in place."""
         self.truncate(table)
+        absolute = []
         for path in paths:
             files = FileSystem(self.spark, path)
             if not files.exists(path):
                 raise FileNotFoundError(f"no table at {path}")
-            self._added[table].append(Segment(files.absolute(path)))
+            absolute.append(files.absolute(path))
+        if absolute:
+            self._added[table].append(Segment("\n".join(absolute)))
 
     def mark(self, name: str, value: Any) -> None:
         """Record a JSON value along with the writes. Another job's change to the same mark is a conflict."""

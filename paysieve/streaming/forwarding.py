@@ -11,6 +11,7 @@ from paysieve.operators.activity import between_two_parties, by_role
 from paysieve.operators.parsing import valid_payments
 from paysieve.plans.joins import lookup
 from paysieve.plans.parallel import in_parallel
+from paysieve.plans.scratch import measured
 from paysieve.sources.tables import Table
 from paysieve.sources.warehouse import Transaction
 from paysieve.streaming.job import StreamJob
@@ -60,21 +61,21 @@ class QuickForwarding(StreamJob):
         """The alerts of all slots that the batch touches."""
         transfers = batch.unionByName(read_slots(txn, STREAMED_TRANSFERS, slots_around(batch, 1), self.within))
         touched = self._in_slots(batch).select("party_id", "slot").distinct()
+        sightings = measured(lookup(self._in_slots(transfers), touched, ["party_id", "slot"], "left_semi"))
         seconds = (
-            lookup(self._in_slots(transfers), touched, ["party_id", "slot"], "left_semi")
-            .groupBy("party_id", "slot", "tx_dt")
+            sightings.groupBy("party_id", "slot", "tx_dt")
             .agg(F.count_if(F.col("role") == "to").alias("received"), F.bool_or(F.col("role") == "from").alias("sent"))
             .withColumn("second", slot_of("tx_dt", SECOND))
         )
         fed = self._with_recent_receipts(seconds).where(F.col("sent") & (F.col("incoming_cnt") > 0))
-        outgoing = transfers.select("msg_id", F.col("from_party_id").alias("party_id"), "tx_dt")
+        outgoing = sightings.where(F.col("role") == "from").select("msg_id", "party_id", "tx_dt")
         return lookup(outgoing, fed.select(*FORWARDING_ALERTS.columns[1:]), ["party_id", "tx_dt"], "inner")
 
     def _in_slots(self, transfers: DataFrame) -> DataFrame:
         """Each payment in its sender's slot, and in the two slots of its receiver whose payments it can feed."""
         slot = F.col("slot")
         slots = F.when(F.col("role") == "to", F.array(slot, slot + 1)).otherwise(F.array(slot))
-        return by_role(transfers, "tx_dt", "slot").withColumn("slot", F.explode(slots))
+        return by_role(transfers, "msg_id", "tx_dt", "slot").withColumn("slot", F.explode(slots))
 
     def _with_recent_receipts(self, seconds: DataFrame) -> DataFrame:
         """The difference of two growing frames takes one pass, where a sliding frame would be summed for every row."""

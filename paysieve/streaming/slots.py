@@ -2,6 +2,8 @@
 
 from collections.abc import Collection
 from datetime import date, timedelta
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +11,9 @@ from paysieve.functions.times import DAY
 from paysieve.sources.tables import Table
 from paysieve.sources.warehouse import Snapshot
 
+# Parquet skips pages by ranges, not by sets. More ranges than this would take longer to compile than they save.
+MOST_RANGES = 32
+
 
 def slots_around(rows: DataFrame, reach: int) -> set[int]:
     """The slots at most `reach` away from the `slot` of any row. The calendar bounds their number."""
@@ -24,4 +29,13 @@ def days_of(slots: Collection[int], length: timedelta, earlier_days: int = 0) ->
 
 def read_slots(tables: Snapshot, table: Table, slots: Collection[int], length: timedelta) -> DataFrame:
     """The rows in some slots. Other days aren't opened, and within a day Parquet skips the pages of other slots."""
-    return tables.read_days(table, days_of(slots, length)).where(f"slot IN ({', '.join(map(str, sorted(slots)))})")
+    ordered = sorted(slots)
+    gaps = nlargest(MOST_RANGES - 1, (gap for gap in pairwise(ordered) if _width(gap) > 1), key=_width)
+    bounds = sorted([ordered[0], *(end for gap in gaps for end in gap), ordered[-1]])
+    ranges = (f"slot BETWEEN {first} AND {last}" for first, last in zip(bounds[::2], bounds[1::2], strict=True))
+    rows = tables.read_days(table, days_of(slots, length))
+    return rows.where(f"({' OR '.join(ranges)}) AND slot IN ({', '.join(map(str, ordered))})")
+
+
+def _width(gap: tuple[int, int]) -> int:
+    return gap[1] - gap[0]
