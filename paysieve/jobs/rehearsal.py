@@ -21,8 +21,8 @@ log = logging.getLogger(__name__)
 DEFAULT_SPEED = 200
 
 
-def schedule(lines: DataFrame, speed: float, start: datetime, scratch: Scratch) -> DataFrame:
-    """Each `line` with its `position`, from 1, and the whole second from `start` at which it is `due_at`.
+def schedule(lines: DataFrame, speed: float, scratch: Scratch) -> DataFrame:
+    """Each `line` with its `position`, from 1, and the whole seconds that it must `wait` after the start.
 
     Lines are ordered by their payment time and then by their text. Those without a readable time come first.
     """
@@ -31,31 +31,32 @@ def schedule(lines: DataFrame, speed: float, start: datetime, scratch: Scratch)
     payment_time = parse_time(F.substring_index("line", SEPARATOR, 1)).alias("tx_dt")
     # The number tells copies of a line apart, so that a flood of them can be divided among tasks.
     dated = scratch.keep(lines.select("line", payment_time, F.monotonically_increasing_id().alias("copy")))
-    first = dated.agg(F.min("tx_dt")).first()[0] or start
+    first = dated.agg(F.min("tx_dt")).first()[0] or datetime.min
     wait = F.zeroifnull(F.floor(whole_steps(F.col("tx_dt") - moment(first), SECOND) / speed))
     numbered = number_rows(dated, [], ["tx_dt", "line", "copy"], "position")
-    return scratch.keep(numbered.select("position", (moment(start) + wait * F.lit(SECOND)).alias("due_at"), "line"))
+    return scratch.keep(numbered.select("position", wait.alias("wait"), "line"))
 
 
 def replay_paced(
     topic: Topic, source: str, paths: Sequence[str], speed: float = DEFAULT_SPEED, start: datetime | None = None
 ) -> int:
-    """Send every line of the payment files when it is due, and return the number sent. `start` defaults to now.
+    """Send every line of the payment files when it is due, and return the number sent.
 
-    Each message keeps its `position` and `due_at` in the topic. All that are due are sent together, by the executors.
-    The schedule is stored in order, so a delivery reads only its own stretch of it.
+    `start` defaults to the moment when the lines have been sorted. Each message keeps its `position` and `due_at` in
+    the topic. All that are due are sent together, by the executors, which read only that stretch of the schedule.
     """
     payload, sent = wrap_line("line", source).alias("payload"), 0
     with Scratch(topic.spark) as scratch:
-        start = start or utc_now().replace(microsecond=0)
-        planned = schedule(read_payment_files(topic.spark, paths), speed, start, scratch)
+        planned = schedule(read_payment_files(topic.spark, paths), speed, scratch)
         # There is at most one of these for each second that the replay lasts.
-        moments = sorted(due_at for (due_at,) in planned.select("due_at").distinct().collect())
-        while moments:
-            time.sleep(max(0, (moments[0] - utc_now()).total_seconds()))
-            if due := bisect_right(moments, utc_now()):
-                lines = planned.where(F.col("due_at").between(moment(moments[0]), moment(moments[due - 1])))
-                sent += topic.publish(lines.orderBy("position").select(payload, "position", "due_at"))
-                del moments[:due]
+        waits = sorted(wait for (wait,) in planned.select("wait").distinct().collect())
+        start = start or utc_now().replace(microsecond=0)
+        due_at = (moment(start) + F.col("wait") * F.lit(SECOND)).alias("due_at")
+        while waits:
+            time.sleep(max(0, waits[0] - (utc_now() - start) / SECOND))
+            if due := bisect_right(waits, (utc_now() - start) / SECOND):
+                lines = planned.where(F.col("wait").between(waits[0], waits[due - 1]))
+                sent += topic.publish(lines.orderBy("position").select(payload, "position", due_at))
+                del waits[:due]
     log.info("sent %d messages", sent)
     return sent
