@@ -23,9 +23,9 @@ def names_without(rows: DataFrame, unwanted: Iterable[str]) -> list[str]:
 
 
 def row_digest(rows: DataFrame) -> Column:
-    """128 bits that stand for a whole row, so that narrow tables can refer to it whatever its id is."""
+    """128 bits, in hexadecimal, that stand for a whole row, so that narrow tables can refer to it without an id."""
     fields = [part for name in rows.columns for part in (named(name).isNull(), named(name).cast("string"))]
-    return F.struct(F.xxhash64(F.lit(0), *fields).alias("high"), F.xxhash64(F.lit(1), *fields).alias("low"))
+    return F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(half), *fields)), 16, "0") for half in range(2)))
 
 
 class Carried:
