@@ -21,6 +21,8 @@ from paysieve.sources.filesystem import FileSystem
 
 # Working arrays take some tens of bytes per byte of text, so this bounds the memory of a task.
 CHUNK_BYTES = 2 << 20
+# A batch is held several times over, in the JVM and in Python, and gains nothing from being much larger than a chunk.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -32,7 +34,7 @@ def with_computed(
 
     Only `source` goes to Python. The other columns stay in the JVM and can still be pruned and filtered at the scan.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -62,7 +64,7 @@ def map_batches(
     rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that `convert` makes from the batches of each partition."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,13 +89,15 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this library even if it isn't installed on them."""
-    _ship_once(spark.sparkContext)
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the executors this library, in case it isn't installed there, and small batches unless told otherwise."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(4 * CHUNK_BYTES))
+    _ship_package(spark.sparkContext)
 
 
 @cache
-def _ship_once(context: SparkContext) -> None:
+def _ship_package(context: SparkContext) -> None:
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
         return

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from paysieve.llm.ragged import Ragged
-from paysieve.llm.tasks import ship_package
+from paysieve.llm.tasks import prepare_workers
 
 # The score arrays that are filled together, sized to stay in a core's cache.
 SCORES_AT_ONCE = 1 << 16
@@ -47,7 +47,7 @@ def top_k(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     spark = corpus.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     weight_types = (side.schema["weights"].dataType.elementType for side in (queries, corpus))
     score_type = "bigint" if all(isinstance(kind, IntegralType) for kind in weight_types) else "double"
     queries, corpus = _usable(queries, score_type), _usable(corpus, score_type)
