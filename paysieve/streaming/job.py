@@ -106,9 +106,12 @@ class StreamJob(ABC):
         return self
 
     def accept_new_position(self) -> None:
-        """Let the job go on after its checkpoint was lost. Whatever its source then delivers is taken to be new."""
-        with self.warehouse.transaction() as txn:
-            txn.mark(self._mark, {"totals": self.totals()})
+        """If the job's checkpoint was lost, let it go on. Whatever its source then delivers is taken to be new."""
+        try:
+            self._check_position()
+        except LostPositionError:
+            with self.warehouse.transaction() as txn:
+                txn.mark(self._mark, {"totals": self.totals()})
 
     def totals(self) -> Counter[str]:
         """The sums of the counts that the committed batches reported."""
