@@ -87,10 +87,11 @@ def _commonest(tallies: Iterable[pa.Table], capacity: int) -> pa.Table:
     top = pa.table({"piece": pa.array([], pa.large_binary()), "count": pa.array([], pa.int64())})
     for tally in tallies:
         both = pa.concat_tables([top, tally.cast(top.schema)])
-        totals = both.group_by("piece", use_threads=False).aggregate([("count", "sum")])
-        top = pa.table({"piece": totals["piece"], "count": totals["count_sum"]})
+        pieces = both["piece"].combine_chunks().dictionary_encode()
+        totals = np.bincount(pieces.indices, both["count"]).astype(np.int64)
+        top = pa.table({"piece": pieces.dictionary, "count": totals})
         if len(top) > capacity:
-            top = top.take(np.argpartition(-top["count"].to_numpy(), capacity)[:capacity])
+            top = top.take(np.sort(np.argsort(-totals, kind="stable")[:capacity]))
     return top
 
 
