@@ -10,6 +10,7 @@ exclusion therefore rescales all of the parent's other probabilities by one fact
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -41,6 +42,7 @@ class PpmModel:
     """A trie of byte contexts, with one row per `node`: its bytes behind a leading 1 bit.
 
     `symbol_costs` maps each symbol seen after the context to its code length; `escape_cost` is charged for any other.
+    `mass` is the count of all its symbols and its escape.
     """
 
     nodes: DataFrame
@@ -57,7 +59,7 @@ def train(docs: DataFrame, *, order: int = 4, text: str = "text") -> PpmModel:
 
     def count(chunks: Iterator[Ragged]) -> Iterator[Columns]:
         for texts in chunks:
-            for grams in _grams(texts, order):
+            for grams in _grams(texts, order, GRAMS_COUNTED_AT_ONCE):
                 yield np.unique(grams.values, return_counts=True)
 
     counted = summarize_texts(docs, text, count, "gram bigint, count bigint")
@@ -77,29 +79,36 @@ def train(docs: DataFrame, *, order: int = 4, text: str = "text") -> PpmModel:
     escape = F.count("*") / F.max("mass") * parent_mass / (parent_mass - excluded_mass)
     symbol_costs = F.map_from_entries(F.collect_list(F.struct("symbol", _cost(F.col("count") / F.col("mass")))))
     by_node = edges.join(inherited, ["parent", "symbol"], "left").groupBy("node")
-    nodes = by_node.agg(_cost(escape).alias("escape_cost"), symbol_costs.alias("symbol_costs"))
+    nodes = by_node.agg(F.max("mass"), _cost(escape), symbol_costs).toDF("node", "mass", "escape_cost", "symbol_costs")
     return PpmModel(materialize(nodes), order)
 
 
 def score(docs: DataFrame, model: PpmModel, *, text: str = "text", most_broadcast_edges: int = 1 << 21) -> DataFrame:
-    """Add `code_bits`, the code length of each text and its end, and `score`, the same as a log10 probability.
+    """Replace each text by `code_bits`, the code length of it and its end, and `score`, that as a log10 probability.
 
     A null or empty text is charged for its end alone. A model of no documents charges 8 bits per symbol.
 
     A trie of at most `most_broadcast_edges` pairs of context and symbol, some 40 bytes each, is broadcast, and nothing
-    is shuffled. A larger one is joined to each text's distinct grams, with exactly the same results.
+    is shuffled. Of a larger one, that much of the commonest contexts is broadcast, and only the grams that these don't
+    predict are joined to the rest. The results are exactly the same.
     """
-    edges = model.nodes.agg(F.sum(F.size("symbol_costs"))).first()[0] or 0
-    measure = _measure_in_place if edges <= most_broadcast_edges else _measure_by_join
-    return measure(docs, model, text).drop("score").withColumn("score", -math.log10(2) * F.col("code_bits"))
+    carried = Carried(docs, without=(text, *RESULTS))
+    edges = model.nodes.agg(_edge_count()).first()[0] or 0
+    texts = docs.select(*carried.packed, named(text).alias("text"))
+    if edges <= most_broadcast_edges:
+        priced = _price_in_place(texts, model)
+    else:
+        priced = _price_with_join(texts, model, _commonest_contexts(model, most_broadcast_edges))
+    bits = F.col("cost") / UNITS_PER_BIT
+    return priced.select(*carried.unpacked, bits.alias("code_bits"), (-math.log10(2) * bits).alias("score"))
 
 
 class Trie:
-    """A model in memory."""
+    """Some or all of a model's nodes, in memory."""
 
-    def __init__(self, model: PpmModel):
+    def __init__(self, rows: DataFrame):
         entries = (F.map_keys("symbol_costs").alias("symbols"), F.map_values("symbol_costs").alias("costs"))
-        table = model.nodes.select("node", "escape_cost", *entries).toArrow()
+        table = rows.select("node", "escape_cost", *entries).toArrow()
         nodes, symbols = table["node"].to_numpy(), Ragged.of_lists(table["symbols"])
         self._nodes = HashTable(nodes)
         self._edges = HashTable(nodes[symbols.owners] << 8 | symbols.values)
@@ -107,41 +116,55 @@ class Trie:
         self._escape_costs = np.append(table["escape_cost"].to_numpy(), 0)
         self._symbol_costs = np.append(Ragged.of_lists(table["costs"]).values, 0)
 
+    def costs_without_escape(self, grams: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The code length of each symbol that its context of `depth` bytes has seen, else 0, and which ones escape."""
+        places = self._edges.find(_suffixes(grams, depth + 1))
+        return self._symbol_costs[places], places < 0
+
     def costs(self, grams: np.ndarray, depth: int) -> np.ndarray:
         """The code length of each gram's symbol after the last `depth` bytes of its context."""
         if depth < 0:
             return np.full(len(grams), UNSEEN_SYMBOL_COST)
-        leading_bit = 1 << 8 * (depth + 1)
-        edges = grams & (leading_bit - 1) | leading_bit
-        places = self._edges.find(edges)
-        costs, escaped = self._symbol_costs[places], np.flatnonzero(places < 0)
-        escape_costs = self._escape_costs[self._nodes.find(edges[escaped] >> 8)]
-        costs[escaped] = escape_costs + self.costs(grams[escaped], depth - 1)
+        costs, escapes = self.costs_without_escape(grams, depth)
+        contexts = self._nodes.find(_suffixes(grams[escapes] >> 8, depth))
+        costs[escapes] = self._escape_costs[contexts] + self.costs(grams[escapes], depth - 1)
         return costs
 
 
-def _measure_in_place(docs: DataFrame, model: PpmModel, text: str) -> DataFrame:
-    shared, order = docs.sparkSession.sparkContext.broadcast(Trie(model)), model.order
+def _price_in_place(texts: DataFrame, model: PpmModel) -> DataFrame:
+    shared, order = texts.sparkSession.sparkContext.broadcast(Trie(model.nodes)), model.order
 
-    def measure(texts: Ragged) -> Columns:
-        parts = _grams(texts, order, GRAMS_SCORED_AT_ONCE)
-        return [sum(grams.sums(shared.value.costs(grams.values, order)) for grams in parts) / UNITS_PER_BIT]
+    def price(chunk: Ragged) -> Columns:
+        parts = _grams(chunk, order, GRAMS_SCORED_AT_ONCE)
+        return [sum(grams.sums(shared.value.costs(grams.values, order)) for grams in parts)]
 
-    return with_text_results(docs, text, measure, "code_bits double")
+    return with_text_results(texts, "text", price, "cost bigint")
 
 
-def _measure_by_join(docs: DataFrame, model: PpmModel, text: str) -> DataFrame:
-    carried, order = Carried(docs, without=RESULTS), model.order
+def _commonest_contexts(model: PpmModel, most_edges: int) -> DataFrame:
+    """The heaviest nodes of the highest order, taken in whole classes of similar mass, of which there are few."""
+    longest = model.nodes.where(F.col("node") >= 1 << 8 * model.order).withColumn("class", F.floor(8 * F.log2("mass")))
+    classes = sorted(longest.groupBy("class").agg(_edge_count()).collect(), reverse=True)
+    so_far = accumulate(edges for _, edges in classes)
+    left_out = (number for (number, _), edges in zip(classes, so_far, strict=True) if edges > most_edges)
+    return longest.where(F.col("class") > next(left_out, 0))
 
-    def distinct_grams(texts: Ragged) -> Columns:
-        alone = (Ragged.of_buffers([texts.at(number).tobytes()]) for number in range(texts.size))
-        whole = (np.concatenate([grams.values for grams in _grams(one, order)]) for one in alone)
-        return list(map(list, zip(*(np.unique(grams, return_counts=True) for grams in whole), strict=True)))
 
-    texts = docs.select(*carried.packed, named(text).alias("text"))
-    counted = with_text_results(texts, "text", distinct_grams, "gram array<bigint>, count array<bigint>")
-    rows = materialize(counted.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    uses = rows.select("row", F.inline(F.arrays_zip("gram", "count")))
+def _price_with_join(texts: DataFrame, model: PpmModel, common_nodes: DataFrame) -> DataFrame:
+    shared, order = texts.sparkSession.sparkContext.broadcast(Trie(common_nodes)), model.order
+
+    def price_common(chunk: Ragged) -> Columns:
+        common_cost, rare = 0, []
+        for grams in _grams(chunk, order, GRAMS_SCORED_AT_ONCE):
+            costs, is_rare = shared.value.costs_without_escape(grams.values, order)
+            common_cost += grams.sums(costs)
+            rare.append(grams.filter(is_rare))
+        values, offsets = zip(*rare, strict=True)
+        return common_cost, Ragged(np.concatenate(values), sum(offsets)).to_lists()
+
+    begun = with_text_results(texts, "text", price_common, "common_cost bigint, rare array<bigint>")
+    rows = materialize(begun.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    uses = rows.select("row", F.explode("rare").alias("gram"))
 
     steps = lookup(materialize(_at_every_depth(uses.select("gram").distinct(), order)), model.nodes, ["node"])
     step = F.struct("depth", F.try_element_at("symbol_costs", "symbol").alias("symbol_cost"), "escape_cost")
@@ -151,11 +174,11 @@ def _measure_by_join(docs: DataFrame, model: PpmModel, text: str) -> DataFrame:
         lambda shorter, node: F.coalesce(node["symbol_cost"], shorter + node["escape_cost"], shorter),
     )
     priced = lookup(uses, materialize(steps.groupBy("gram").agg(from_root_to_leaf.alias("cost"))), ["gram"], "inner")
-    totals = priced.groupBy("row").agg((F.sum(F.col("count") * F.col("cost")) / UNITS_PER_BIT).alias("code_bits"))
-    return rows.join(totals, "row").select(*carried.unpacked, "code_bits")
+    totals = priced.groupBy("row").agg(F.sum("cost").alias("rare_cost"))
+    return rows.join(totals, "row", "left").withColumn("cost", F.col("common_cost") + F.zeroifnull("rare_cost"))
 
 
-def _grams(texts: Ragged, order: int, at_once: int = GRAMS_COUNTED_AT_ONCE) -> Iterator[Ragged]:
+def _grams(texts: Ragged, order: int, at_once: int) -> Iterator[Ragged]:
     """The gram of every byte and end, in consecutive parts. Each part has a sequence, often empty, for every text."""
     before, after = bytes([START]) * 7, bytes([END])
     stream = b"".join(before + texts.at(number).tobytes() + after for number in range(texts.size))
@@ -168,6 +191,12 @@ def _grams(texts: Ragged, order: int, at_once: int = GRAMS_COUNTED_AT_ONCE) -> I
         offsets = offsets - len(grams)
 
 
+def _suffixes(packed: np.ndarray, length: int) -> np.ndarray:
+    """The last so many bytes of each, behind a leading 1 bit."""
+    leading_bit = 1 << 8 * length
+    return packed & (leading_bit - 1) | leading_bit
+
+
 def _at_every_depth(grams: DataFrame, order: int) -> DataFrame:
     """Each `gram` once per `depth`, with its `symbol` and the `node` of that many bytes of its context."""
     deepened = grams.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
@@ -179,5 +208,9 @@ def _node(gram: Column, depth: Column) -> Column:
     return F.shiftright(gram, 8) % leading_bit + leading_bit
 
 
+def _edge_count() -> Column:
+    return F.sum(F.size("symbol_costs"))
+
+
 def _cost(probability: Column) -> Column:
     return F.rint(-F.log2(probability) * UNITS_PER_BIT).cast("bigint")
