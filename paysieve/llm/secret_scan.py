@@ -45,8 +45,8 @@ GENERIC_RULES = (
 FORMAT_RULES = (
     Rule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-        r"(?:[^-]*-----END [A-Z ]{0,20}PRIVATE KEY-----|(?:\s+[A-Za-z0-9+/=]{40,})*)",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:(?:-?[^-])*+-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----|(?:\s+[A-Za-z0-9+/=]{40,})*)",
     ),
     Rule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{40,})"),
     Rule("gitlab", r"\bglpat-[\w-]{20,}"),
@@ -56,6 +56,11 @@ FORMAT_RULES = (
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("bearer", r"\bBearer [\w.~+/-]{24,}=*"),
     Rule("url_password", r"://[^\s:/@]+:[^\s/@]+@"),
+    # A quoted password with a symbol at which "assign" stops. One that starts like a placeholder or a mask is none.
+    Rule(
+        "quoted_password",
+        r"""(?i)(?:password|passwd)["']? *[:=] *(["'])(?![$<{%*])(?![\w+/.=-]*\1)[^\s"']{8,}\1""",
+    ),
 )
 RULES = GENERIC_RULES + FORMAT_RULES
 

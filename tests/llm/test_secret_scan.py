@@ -25,6 +25,7 @@ MADE_UP = {
     "jwt": "eyJxxxxxxxx.eyJxxxxxxxx.xxxxxxxx",
     "bearer": "Bearer " + "x" * 24,
     "url_password": "://nobody:nothing@",
+    "quoted_password": "password: 'n0t@real!word'",
 }
 
 ATOMS = st.sampled_from(r"a b ab abc Ba é . [ab] [a-c] [^a] \w \b (?=a) (?<!b)".split())
@@ -74,6 +75,26 @@ def test_each_rule_finds_its_kind_at_code_points(rule):
     assert Scanner(RULES).scan(as_texts([f"é🙂 {secret} end"])) == [[(rule.kind, 3, 3 + len(secret))]]
 
 
+@pytest.mark.parametrize(
+    "label, headers",
+    [
+        ("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00"),
+        ("PGP PRIVATE KEY BLOCK", "Comment: made-up"),
+    ],
+)
+def test_a_private_key_with_header_lines_is_covered_whole(label, headers):
+    key = f"-----BEGIN {label}-----\n{headers}\n\nbm90IGEga2V5\n-----END {label}-----"
+    spans = [("private_key", start, start + len(key)) for start in (0, len(key) + 6)]
+    assert Scanner(RULES).scan(as_texts([f"{key} then {key}"])) == [spans]
+
+
+def test_a_quoted_password_is_covered_past_its_symbols_unless_it_is_a_placeholder():
+    leaky = 'passwd="not-a-real#tail"'
+    placeholders = [f"password = '{value}'" for value in ("${PASSWORD}", "<your-password>", "{{password}}", "********")]
+    found = Scanner(RULES).scan(as_texts([leaky, *placeholders]))
+    assert found == [[("assign", 0, leaky.index("#")), ("quoted_password", 0, len(leaky))], [], [], [], []]
+
+
 def test_short_matches_are_dropped_and_not_searched_again():
     texts = ["token=secret : long-enough-value", "passwd=1234567", "AKIA" + "X" * 11, "a" * 31, "toKen=long-enough"]
     assert Scanner(RULES).scan(as_texts(texts)) == [[]] * len(texts)
