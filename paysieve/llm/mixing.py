@@ -87,7 +87,8 @@ def mix(
 
     They are `n_tokens`; the source's `weight` and the `exponent` behind it; the `epoch`, from 0; and `position`, the
     share of the source's quota that has been read at the middle of the document. In the order of position, every
-    stretch of the result holds the sources by their weights. A quota is met to within half a document.
+    stretch of the result holds the sources by their weights. A quota is met to within half a document, so a source
+    whose quota rounds to nothing isn't read.
 
     `tokens` defaults to `word_count()`. A document counts as at least one token, even if its text or count is null or
     empty. The null source is a source like any other, and repeated rows are separate documents. The result depends only
@@ -140,7 +141,8 @@ def _readings(sizes: DataFrame, quotas: DataFrame, recipe: Recipe, scratch: Scra
     members = scratch.keep(documents.withColumns({"identity": identity, "block": block}).drop("row", "copy"))
 
     visits = scratch.keep(
-        members.groupBy("source", "block", "source_tokens", "quota")
+        members.where(quota > 0)
+        .groupBy("source", "block", "source_tokens", "quota")
         .agg(F.sum(n_tokens).alias("block_tokens"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("CAST((quota - 1) DIV source_tokens AS int)"))))
         .withColumn("turn", F.xxhash64(seed, "source", "epoch", "block"))

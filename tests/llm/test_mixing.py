@@ -94,6 +94,12 @@ def test_the_natural_mix_of_odd_rows_is_a_permutation(spark):
     assert_same_rows(ordered.collect(), docs.collect())
 
 
+def test_a_source_whose_quota_rounds_to_nothing_is_not_read(spark):
+    rows = [(f"word{number}", "web") for number in range(100)] + [(None, "blank")]
+    readings = mixing.mix(table(spark, rows, "text string, source string"), Recipe(flatten=0, budget=20))
+    assert [row.source for row in readings.collect()] == ["web"] * 10
+
+
 def test_an_empty_table_or_budget_gives_no_rows(spark, skewed):
     assert mixing.mix(table(spark, [], "text string, source string")).collect() == []
     assert mixing.mix(skewed, Recipe(budget=0), tokens=F.col("size")).collect() == []
