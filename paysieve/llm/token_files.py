@@ -13,6 +13,7 @@ Spark commits the manifest rows of the successful ones, so what a lost executor
 """
 
 import math
+import re
 import struct
 from collections.abc import Iterator
 from itertools import chain
@@ -55,7 +56,8 @@ def write_tokens(
 
     A null or empty text gives the end id alone. Null ids come first. Rows with the same id are all written, in an order
     that depends only on their texts. Other columns are ignored, and an empty table gives a manifest without files. The
-    folder must be on storage that Arrow can reach too, such as a shared disk or HDFS.
+    folder must be on storage that Arrow can reach too, such as a shared disk, HDFS or S3. Arrow takes its credentials
+    from the executors' environment, not from Hadoop's settings.
     """
     if not 0 < percentile <= 100:
         raise ValueError(f"the percentile must be above 0 and at most 100, not {percentile}")
@@ -180,10 +182,15 @@ class TokenFile:
         return Ragged(self.tokens(starts[0], starts[-1]), starts - starts[0])
 
 
+def arrow_uri(folder: str) -> str:
+    """The URI under which Arrow finds a folder that Hadoop names so. Hadoop has schemes of its own for S3."""
+    return quote(re.sub(r"\As3[an]:", "s3:", folder), safe=":/@")
+
+
 def _file_bytes(docs: DataFrame) -> int:
     """The size of the files behind the documents. Without files, Spark knows no size."""
     return input_bytes(docs) if docs.inputFiles() else 0
 
 
 def _locate(folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    return arrow_fs.FileSystem.from_uri(quote(folder, safe=":/@"))
+    return arrow_fs.FileSystem.from_uri(arrow_uri(folder))

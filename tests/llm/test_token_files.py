@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from paysieve.llm import pfor
 from paysieve.llm.queries import WORD_VOCABULARY
-from paysieve.llm.token_files import TokenFile, read_tokens, write_tokens
+from paysieve.llm.token_files import TokenFile, arrow_uri, read_tokens, write_tokens
 from paysieve.llm.vocabulary import Vocabulary
 from tests.comparison import assert_same_rows
 from tests.llm.samples import ODD_ROWS, documents, library_ids, with_clashes
@@ -73,6 +73,11 @@ def test_what_a_lost_task_left_behind_is_ignored(spark, folder):
         TokenFile(stream)
 
 
+def test_folders_are_named_as_arrow_knows_them():
+    assert arrow_uri("s3a://made-up/my tokens") == arrow_uri("s3://made-up/my tokens") == "s3://made-up/my%20tokens"
+    assert arrow_uri("hdfs://made-up:8020/s3a://tokens") == "hdfs://made-up:8020/s3a://tokens"
+
+
 def test_an_empty_table_gives_an_empty_corpus(spark, tmp_path):
     write_tokens(documents(spark, []), str(tmp_path), Vocabulary.load(WORD_VOCABULARY), end_id=END_ID)
     assert read_tokens(spark, str(tmp_path)).collect() == []
