@@ -12,6 +12,14 @@ from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
 LARGE_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# The tests spend their time planning and compiling thousands of small queries, which takes room for classes and code.
+JVM_OPTIONS = (
+    "-Xms3g",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=768m",
+)
 
 
 @pytest.fixture(scope="session")
@@ -19,11 +27,12 @@ def spark(tmp_path_factory):
     # The zone is far from UTC and changes its clocks during the test data, so that any dependence on it shows.
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.buffer.pageSize": "1m",
         "spark.log.level": "ERROR",
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("paysieve-tests", "local[*]", settings)
     if not session.conf.get("spark.checkpoint.dir", None):
