@@ -4,6 +4,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, TimestampType
+
+# Different values of these types can print alike: nested strings aren't quoted, and times lack their zone's offset.
+AMBIGUOUS_AS_TEXT = (ArrayType, MapType, StructType, TimestampType)
 
 
 def named(name: str) -> Column:
@@ -25,6 +29,8 @@ def names_without(rows: DataFrame, unwanted: Iterable[str]) -> list[str]:
 def row_digest(rows: DataFrame) -> Column:
     """128 bits, in hexadecimal, that stand for a whole row, so that narrow tables can refer to it without an id."""
     fields = [part for name in rows.columns for part in (named(name).isNull(), named(name).cast("string"))]
+    ambiguous = (field.name for field in rows.schema if isinstance(field.dataType, AMBIGUOUS_AS_TEXT))
+    fields += [F.to_json(F.array(named(name))) for name in ambiguous]
     return F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(half), *fields)), 16, "0") for half in range(2)))
 
 

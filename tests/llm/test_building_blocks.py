@@ -4,10 +4,12 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from paysieve.llm.characters import words
+from paysieve.llm.columns import row_digest
 from paysieve.llm.hashtable import HashTable
 from paysieve.llm.ragged import Ragged
 from paysieve.llm.tasks import CHUNK_BYTES, with_text_results
@@ -58,3 +60,21 @@ def test_broken_utf8_is_repaired_before_python_sees_it(spark):
     # The bytes are deliberately corrupted.
     docs = spark.range(1).selectExpr("CAST(X'61FF62' AS string) AS text")
     assert with_text_results(docs, "text", lambda texts: [texts.to_strings()], "seen string").first().seen == "a�b"
+
+
+@pytest.mark.parametrize(
+    "one, other",
+    [
+        ("array('a, b')", "array('a', 'b')"),
+        ("array('null')", "array(NULL)"),
+        ("map('a', 'b -> c')", "map('a -> b', 'c')"),
+        ("struct('a, b', 'c')", "struct('a', 'b, c')"),
+        # The session's clocks show half past two at both of these moments.
+        ("timestamp'2023-04-01T16:00:00Z'", "timestamp'2023-04-01T17:00:00Z'"),
+        ("array(timestamp_micros(1))", "array(timestamp_micros(2))"),
+    ],
+)
+def test_only_equal_rows_share_a_digest(spark, one, other):
+    rows = spark.range(3).selectExpr(f"IF(id < 2, {one}, {other}) AS `a.b`")
+    first, repeated, different = rows.select(row_digest(rows)).collect()
+    assert first == repeated != different
