@@ -8,6 +8,7 @@ exclusion therefore rescales all of the parent's other probabilities by one fact
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -16,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysieve.llm.adaptive import SYMBOLS, code_lengths
 from paysieve.llm.columns import Carried, named
 from paysieve.llm.hashtable import HashTable
 from paysieve.llm.ragged import Ragged
@@ -25,7 +27,6 @@ from paysieve.plans.scratch import materialize
 
 # Two bytes that UTF-8 never uses. One fills the context before a text, and the other is the symbol that ends it.
 START, END = 0xFE, 0xFF
-SYMBOLS = 256
 # A gram is a context and its next symbol, packed into a 64-bit integer with the symbol lowest.
 HIGHEST_ORDER = 6
 GRAMS_COUNTED_AT_ONCE = 1 << 22
@@ -54,8 +55,7 @@ def train(docs: DataFrame, *, order: int = 4, text: str = "text") -> PpmModel:
 
     Grams are counted within each task before they are shuffled, and no later group has more than 256 rows.
     """
-    if not 0 <= order <= HIGHEST_ORDER:
-        raise ValueError(f"the order must be between 0 and {HIGHEST_ORDER}, not {order}")
+    _check_order(order)
 
     def count(chunks: Iterator[Ragged]) -> Iterator[Columns]:
         for texts in chunks:
@@ -99,8 +99,24 @@ def score(docs: DataFrame, model: PpmModel, *, text: str = "text", most_broadcas
         priced = _price_in_place(texts, model)
     else:
         priced = _price_with_join(texts, model, _commonest_contexts(model, most_broadcast_edges))
-    bits = F.col("cost") / UNITS_PER_BIT
-    return priced.select(*carried.unpacked, bits.alias("code_bits"), (-math.log10(2) * bits).alias("score"))
+    return priced.select(*carried.unpacked, *_results(F.col("cost") / UNITS_PER_BIT))
+
+
+def score_adaptively(docs: DataFrame, *, order: int = 4, text: str = "text") -> DataFrame:
+    """Like `score`, but each text is coded by a model of its own, which starts empty and learns as it reads.
+
+    That measures how much a text repeats itself, in any language and without training. A null or empty text costs
+    8 bits, for its end. Nothing is shuffled. A task needs up to 200 bytes of memory per byte of its longest text.
+    """
+    _check_order(order)
+
+    def price(chunk: Ragged) -> Columns:
+        parts = (next(_grams(texts, order, sys.maxsize)) for texts in chunk.chunks(GRAMS_SCORED_AT_ONCE))
+        return [np.concatenate([np.bincount(grams.owners, code_lengths(grams, order)) for grams in parts])]
+
+    carried = Carried(docs, without=(text, *RESULTS))
+    priced = with_text_results(docs.select(*carried.packed, named(text).alias("text")), "text", price, "bits double")
+    return priced.select(*carried.unpacked, *_results(F.col("bits")))
 
 
 class Trie:
@@ -131,6 +147,15 @@ class Trie:
         return costs
 
 
+def _check_order(order: int) -> None:
+    if not 0 <= order <= HIGHEST_ORDER:
+        raise ValueError(f"the order must be between 0 and {HIGHEST_ORDER}, not {order}")
+
+
+def _results(bits: Column) -> list[Column]:
+    return [bits.alias("code_bits"), (-math.log10(2) * bits).alias("score")]
+
+
 def _price_in_place(texts: DataFrame, model: PpmModel) -> DataFrame:
     shared, order = texts.sparkSession.sparkContext.broadcast(Trie(model.nodes)), model.order
 

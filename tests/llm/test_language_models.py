@@ -18,19 +18,29 @@ def predictions(text, order):
     return [(padded[place - order : place], padded[place]) for place in range(order, len(padded))]
 
 
+def symbol_bits(context, symbol, counts):
+    probability, excluded = 1.0, set()
+    for seen in filter(None, (counts.get(context[skipped:]) for skipped in range(len(context) + 1))):
+        mass = sum(count for other, count in seen.items() if other not in excluded) + len(seen)
+        probability *= (seen[symbol] or len(seen)) / mass
+        if symbol in seen:
+            break
+        excluded |= seen.keys()
+    else:
+        probability /= 256 - len(excluded)
+    return -math.log2(probability)
+
+
 def code_bits(text, counts, order):
-    bits = 0.0
-    for (context, symbol), times in Counter(predictions(text, order)).items():
-        probability, excluded = 1.0, set()
-        for seen in filter(None, (counts.get(context[skipped:]) for skipped in range(order + 1))):
-            mass = sum(count for other, count in seen.items() if other not in excluded) + len(seen)
-            probability *= (seen[symbol] or len(seen)) / mass
-            if symbol in seen:
-                break
-            excluded |= seen.keys()
-        else:
-            probability /= 256 - len(excluded)
-        bits -= times * math.log2(probability)
+    return sum(times * symbol_bits(*made, counts) for made, times in Counter(predictions(text, order)).items())
+
+
+def adaptive_code_bits(text, order):
+    bits, counts = 0.0, defaultdict(Counter)
+    for context, symbol in predictions(text, order):
+        bits += symbol_bits(context, symbol, counts)
+        for skipped in range(order + 1):
+            counts[context[skipped:]][symbol] += 1
     return bits
 
 
@@ -63,6 +73,19 @@ def test_code_lengths_follow_escapes_and_exclusions(spark, order):
         assert row.score == pytest.approx(-row.code_bits * math.log10(2))
 
 
+@pytest.mark.parametrize("order", [0, 2, 6])
+def test_adaptive_code_lengths_follow_a_trie_that_learns_each_symbol(spark, order):
+    docs = with_clashes(documents(spark, ODD_ROWS).selectExpr("*", "text AS original"), "score", "bits")
+    scored = ppm.score_adaptively(docs, order=order)
+    assert "Exchange" not in plan_of(scored)
+    rows = scored.where("bits = 'bits'").collect()
+    assert_same_rows((row[:2] for row in rows), ODD_ROWS)
+    for row in rows:
+        assert row.code_bits == pytest.approx(adaptive_code_bits(row.original, order), rel=1e-9)
+        assert row.score == pytest.approx(-row.code_bits * math.log10(2))
+    assert {row.code_bits for row in rows if not row.original} == {8}
+
+
 @pytest.mark.usefixtures("large_plans")
 def test_a_trie_too_large_to_broadcast_gives_the_same_scores(spark):
     docs = with_clashes(documents(spark, ODD_ROWS), "score", "row", "gram", "count")
@@ -94,3 +117,4 @@ def test_empty_tables(spark):
     assert ppm.score(some, blank_trie).first().code_bits == 8 * 5
     assert unigram.score(some, blank_baseline).collect() == [(1, 3, 0, 0.0)]
     assert ppm.score(none, blank_trie).collect() == unigram.score(none, blank_baseline).collect() == []
+    assert ppm.score_adaptively(none).collect() == []
