@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -110,3 +111,25 @@ def test_secret_spans(spark, sample_dir, rows):
 def test_simhash_components(spark, sample_dir, rows):
     expected = [(id_, f"{own:016x}", component) for id_, own, component in plain_components(rows, 2)]
     assert_same_rows(queries.simhash_components(spark, sample_dir).collect(), expected)
+
+
+@pytest.mark.parametrize("size", [0, 3])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.nearest_embeddings,
+        queries.stored_token_ids,
+        queries.language_model_scores,
+        queries.bpe_round_trip,
+        queries.toxicity_scores,
+        queries.document_token_counts,
+        queries.source_mixture,
+        queries.secret_spans,
+        queries.simhash_components,
+    ],
+)
+def test_empty_tables_and_tables_of_nulls(spark, sample_dir, tmp_path, query, size):
+    for name in ("documents.parquet", "labels.parquet", "embeddings.parquet"):
+        schema = pq.read_schema(f"{sample_dir}/{name}")
+        pq.write_table(pa.table({field.name: pa.nulls(size, field.type) for field in schema}), tmp_path / name)
+    assert len(query(spark, str(tmp_path)).collect()) == (0 if query is queries.nearest_embeddings else size)
