@@ -20,8 +20,10 @@ from paysieve.plans.scratch import lasting_folder
 from paysieve.sources.filesystem import FileSystem
 
 # Working arrays take some tens of bytes per byte of text, so this bounds the memory of a task.
-CHUNK_BYTES = 2 << 20
-# A batch is held several times over, in the JVM and in Python, and gains nothing from being much larger than a chunk.
+CHUNK_BYTES = 512 << 10
+# Summaries take larger chunks, since whatever they add up within one needn't be shuffled.
+SUMMARY_CHUNK_BYTES = 2 << 20
+# A batch is held several times over, in the JVM and in Python, and gains nothing from being larger than any chunk.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -56,8 +58,11 @@ def summarize_texts(
     docs: DataFrame, text: str, summarize: Callable[[Iterator[Ragged]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that `summarize` makes from the chunks of texts in each partition."""
-    texts = docs.select(text_of(text).alias("text"))
-    return map_batches(texts, lambda batches: summarize(text_chunks(batch["text"] for batch in batches)), schema)
+
+    def summarize_batches(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
+        return summarize(text_chunks((batch["text"] for batch in batches), SUMMARY_CHUNK_BYTES))
+
+    return map_batches(docs.select(text_of(text).alias("text")), summarize_batches, schema)
 
 
 def map_batches(
@@ -74,10 +79,10 @@ def map_batches(
     return rows.mapInArrow(converted, schema)
 
 
-def text_chunks(batches: Iterable[pa.Array]) -> Iterator[Ragged]:
-    """The texts of some batches, in groups of about `CHUNK_BYTES`."""
+def text_chunks(batches: Iterable[pa.Array], most_bytes: int = CHUNK_BYTES) -> Iterator[Ragged]:
+    """The texts of some batches, in groups of at most so many bytes. A longer text comes alone."""
     for texts in batches:
-        yield from Ragged.of_strings(texts).chunks(CHUNK_BYTES)
+        yield from Ragged.of_strings(texts).chunks(most_bytes)
 
 
 def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
@@ -92,7 +97,7 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 def prepare_workers(spark: SparkSession) -> None:
     """Send the executors this library, in case it isn't installed there, and small batches unless told otherwise."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(4 * CHUNK_BYTES))
+        spark.conf.set(BATCH_BYTES_SETTING, str(SUMMARY_CHUNK_BYTES))
     _ship_package(spark.sparkContext)
 
 
