@@ -3,14 +3,15 @@
 import logging
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.graph.blocks import BLOCK, Blocks
 from paysieve.graph.components import describe_groups, group_members, outermost_groups
 from paysieve.graph.edges import both_ways, is_loop, lesser_end_first, links, relabel
-from paysieve.graph.iteration import Adjacency
 from paysieve.graph.numbering import Graph
 from paysieve.plans.joins import lookup
 from paysieve.plans.ordered import number_rows
@@ -72,15 +73,19 @@ def _move_nodes(
     can spoil each other, so after a sweep that sets no new record, half as many nodes may move.
     """
     symmetric = both_ways(edges).drop("forward")
-    strengths = symmetric.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("double").alias("strength"))
-    strengths = results.keep(strengths)
-    between = lookup(symmetric.where(~is_loop()), strengths.toDF("dst", "dst_strength"), ["dst"])
+    totals = F.sum("weight").cast("double").alias("strength"), F.count_if(~is_loop()).alias("degree")
+    nodes = results.keep(symmetric.groupBy(F.col("src").alias("node")).agg(*totals).where(F.col("degree") > 0))
+    between = lookup(symmetric.where(~is_loop()), nodes.selectExpr("node AS dst", "strength"), ["dst"])
+    # A loop without weight tells a node of its own group.
+    loops = nodes.selectExpr("node AS src", "node AS dst", "0 AS weight", "strength")
     moving_share, record = MOVING_SHARE, -math.inf
-    with Adjacency(between) as graph, Scratch(edges.sparkSession) as scratch:
-        state = strengths.withColumns({"group": F.col("node"), "volume": F.col("strength")})
+    with Blocks(between.unionByName(loops), nodes) as graph, Scratch(edges.sparkSession) as scratch:
+        state = nodes.withColumns({"group": F.col("node"), "volume": F.col("strength")})
         while True:
             sweep = F.lit(next(sweeps))
-            prospects = scratch.advance(_prospects(graph.send(state), total_strength, sweep))
+            sent = graph.send(state.select("node", "group", "volume"))
+            parts = (_prospects(part, total_strength, sweep) for part in sent)
+            prospects = scratch.advance(reduce(DataFrame.unionByName, parts))
             fit, gain = prospects.agg(F.zeroifnull(F.sum("fit")), F.zeroifnull(F.sum("gain"))).first()
             moving_share, record = (moving_share if fit > record else moving_share / 2), max(fit, record)
             if moving_share * 2 * gain / total_strength < tolerance:
@@ -95,16 +100,16 @@ def _prospects(sent: DataFrame, total_strength: int, sweep: Column) -> DataFrame
 
     Apart from a constant, the fits sum to modularity times the total strength.
     """
-    options = sent.groupBy(F.col("dst").alias("node"), "group").agg(
-        F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"),
+    options = sent.groupBy(BLOCK, F.col("dst").alias("node"), "group").agg(
+        F.sum("weight").alias("weight"),
         F.max("volume").alias("volume"),
-        F.max(F.coalesce("dst_strength", "strength")).alias("strength"),
+        F.max("strength").alias("strength"),
         F.bool_or(is_loop()).alias("is_own"),
     )
     others_in_group = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
     fit = F.col("weight") - F.col("strength") * others_in_group / total_strength
     preference = F.when(F.col("is_own"), 1).otherwise(_chance(sweep, "group"))
-    return options.groupBy("node").agg(
+    return options.groupBy(BLOCK, "node").agg(
         F.max("strength").alias("strength"),
         F.max_by("group", "is_own").alias("group"),
         F.max_by(fit, "is_own").alias("fit"),

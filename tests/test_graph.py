@@ -1,5 +1,6 @@
 """The graph analyses against SQL and against brute force in plain Python."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -7,14 +8,17 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paysieve.graph import communities, components, queries, sql
-from paysieve.graph.edges import links
+from paysieve.graph.blocks import BLOCK, Blocks
+from paysieve.graph.edges import both_ways, links
 from paysieve.graph.numbering import Graph
 from paysieve.sources.tables import STATS, TX
 from tests.builders import frame, payments, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.failures import losing_executors
+from tests.work import counting_rows
 
 STATEMENTS = {
     queries.payment_graph_edges: sql.PAYMENT_EDGES,
@@ -164,6 +168,28 @@ def test_communities_recover_circles_that_share_a_hub(spark, tmp_path):
     assert [{found[member] for member in circle} for circle in circles] == [{circle[0]} for circle in circles]
 
 
+@pytest.mark.usefixtures("large_plans")
+def test_a_sweep_leaves_the_edges_where_they_are(spark):
+    ends = spark.range(600 * 600).selectExpr("id DIV 600 AS src", "id % 600 AS dst", "1L AS weight")
+    edges = ends.where("src < dst")
+    with counting_rows(spark) as rows:
+        communities.modularity_groups(edges, tolerance=math.inf)
+    # Both directions of an edge travel twice before the first sweep: to learn a strength, and to their place.
+    assert rows["shuffled"] < 5 * edges.count()
+
+
+@pytest.mark.usefixtures("large_plans")
+def test_blocks_deliver_along_every_edge_and_spread_a_hub(spark):
+    spokes_and_rim = spark.range(1, 2000).selectExpr("id AS src", "explode(array(0, id + 1)) AS dst")
+    edges = both_ways(spokes_and_rim).drop("forward")
+    state = spark.range(2001).selectExpr("id AS node", "-id AS value")
+    with Blocks(edges, edges.groupBy("dst").count().toDF("node", "degree")) as blocks:
+        sent = [row for part in blocks.send(state) for row in part.withColumn("task", F.spark_partition_id()).collect()]
+    assert_same_rows([(row.src, row.dst, row.value) for row in sent], [(*edge, -edge.src) for edge in edges.collect()])
+    assert len({(row.dst, row[BLOCK]) for row in sent}) == 2001
+    assert len({row.task for row in sent if row.dst == 0}) == spark.sparkContext.defaultParallelism
+
+
 def test_a_long_chain_is_one_component(spark):
     rows = [row for a, b in pairwise(range(1000)) for row in payments(f"{a:04d}", f"{b:04d}", NOON)]
     groups = components.connected_groups(Graph.of(links(frame(spark, TX, rows))).edges).collect()
