@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.plans.sizing import fits_broadcast, is_small, shuffle_partitions
+from paysieve.plans.sizing import fits_broadcast, is_small, may_broadcast, shuffle_partitions
 from paysieve.plans.skew import SALT, HotKeys
 
 JoinType = Literal["left", "inner", "left_semi", "left_anti"]
@@ -21,7 +21,8 @@ def lookup(
 ) -> DataFrame:
     """Join skewed `rows` to a `table` without sending all rows of a key to one task.
 
-    A table of checked size is broadcast. Otherwise, if `rows` is large, its busy keys are salted.
+    A table of checked size is broadcast, unless it is marked by `never_broadcast`. Otherwise, if `rows` is large, its
+    busy keys are salted.
 
     Finding those takes a pass over the keys. `keys_from` may name something cheaper to read for that: an earlier form
     of `rows`, or a summary in which each row stands for `weight` of them.
@@ -31,7 +32,7 @@ def lookup(
     few_rows = is_small(keys_from if weight is None else rows)
     if few_rows and is_small(table):
         return rows.join(table, keys, how)
-    if fits_broadcast(table):
+    if fits_broadcast(table) and may_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     if few_rows:
         return rows.join(table, keys, how)

@@ -20,6 +20,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= broadcast_threshold(rows.sparkSession)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark rows so that joins shuffle them whatever their size. A broadcast would first collect them in one place."""
+    return rows.hint("merge")
+
+
+def may_broadcast(rows: DataFrame) -> bool:
+    """Whether nothing that the rows are made from was marked by `never_broadcast`."""
+    return "strategy=merge" not in rows._jdf.queryExecution().analyzed().toString()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which a shuffle divides its rows."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

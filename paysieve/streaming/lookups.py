@@ -11,10 +11,20 @@ from paysieve.jobs.parties import MERGED_EDITS, current_blacklist
 from paysieve.operators.activity import PARTY_KEY
 from paysieve.operators.stats import own_limits, unsuperseded_flag_edits
 from paysieve.plans.scratch import materialize
-from paysieve.plans.sizing import fits_broadcast, is_small, shuffle_partitions
+from paysieve.plans.sizing import (
+    broadcast_threshold,
+    fits_broadcast,
+    input_bytes,
+    is_small,
+    never_broadcast,
+    shuffle_partitions,
+)
 from paysieve.sources.tables import PARTY, PARTY_BLACKLISTED, STATS, STATS_EDITS, Table
 from paysieve.sources.warehouse import Snapshot
 
+# The rows found for a batch are used only once, so they are worth broadcasting only up to this share of the threshold.
+BROADCAST_SHARE = 1 / 16
+
 
 @dataclass(frozen=True)
 class Side:
@@ -58,7 +68,8 @@ class Lookups:
         """The side's rows as of a snapshot, for at least the given `party_id`s.
 
         A side that is short enough to broadcast comes whole. A longer one stays where it is cached, partitioned and
-        sorted by party, and only the distinct parties of the batch travel there.
+        sorted by party, and only the distinct parties of the batch travel there. They grow with the batch, so they
+        travel by a shuffle and aren't collected for a broadcast. So do the rows found, unless those are very few.
         """
         version = [tables.paths(table) for table in side.sources]
         prepared = self._prepared.get(side.name)
@@ -69,7 +80,9 @@ class Lookups:
         if prepared.is_short:
             return prepared.rows
         asked = _by_party(parties.select("party_id").distinct(), prepared.rows)
-        return materialize(prepared.rows.join(asked, "party_id", "left_semi"))
+        found = materialize(prepared.rows.join(never_broadcast(asked), "party_id", "left_semi"))
+        is_few = input_bytes(found) <= BROADCAST_SHARE * broadcast_threshold(found.sparkSession)
+        return found if is_few else never_broadcast(found)
 
     def release(self) -> None:
         """Give the cache's memory back."""

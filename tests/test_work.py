@@ -1,6 +1,7 @@
 """The work of a micro-batch follows the batch, and that of a report is at most two passes over the payments."""
 
 from datetime import datetime
+from hashlib import sha512
 
 import pytest
 
@@ -56,6 +57,22 @@ def test_a_second_batch_neither_scans_nor_shuffles_the_stats(
     assert rows["read"] < PARTIES / 20 and rows["shuffled"] < PARTIES / 20
 
 
+def test_the_parties_of_a_large_batch_stay_among_the_executors(spark, settings, warehouse, topic):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4m"})
+    known = spark.range(20_000).selectExpr("sha2(string(id), 512) AS id", "id = 2 AS blacklisted")
+    with warehouse.transaction() as txn:
+        for role in ROLES:
+            txn.append(STATS[role], known.withColumnRenamed("id", f"{role}_party_id"))
+    ids = [sha512(str(number).encode()).hexdigest() for number in range(-1, 10_000)]
+    send(topic, *(payload(sender, receiver, NOON) for sender, receiver in zip(ids, reversed(ids), strict=True)))
+    job = Screening(warehouse)
+    with counting_rows(spark) as work:
+        job.drain(topic.stream())
+    assert work["bytes_collected"] < sum(map(len, ids))
+    decisions = job.results().groupBy("denied", "first_seen").count().collect()
+    assert sorted(decisions) == [(False, False, len(ids) - 4), (False, True, 2), (True, False, 2)]
+
+
 @pytest.mark.usefixtures("large_plans")
 def test_a_commit_takes_effect_at_once_and_a_lost_cache_changes_nothing(spark, crowded, topic):
     def pay():

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def counting_rows(spark: SparkSession) -> Iterator[Counter[str]]:
-    """When the block has ended, the counter holds the rows that were `read` and `shuffled` in it."""
+    """When the block has ended, the counter holds the rows `read` and `shuffled` in it, and `bytes_collected`."""
     context, counts = spark.sparkContext._jsc.sc(), Counter()
     first_job = context.dagScheduler().numTotalJobs()
     yield counts
@@ -20,3 +20,4 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter[str]]:
     recorded = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
     for stage in map(context.statusStore().lastStageAttempt, recorded):
         counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        counts.update(bytes_collected=stage.resultSize())
