@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from paysieve.graph.edges import ENDS, both_ways, is_loop, links
 from paysieve.graph.numbering import Graph
 from paysieve.operators.parsing import valid_payments
-from paysieve.plans.joins import fan_out, lookup
+from paysieve.plans.joins import fan_out, lookup, lookup_runs
 from paysieve.plans.scratch import Scratch, materialize, measured
 
 
-def ties(pairs: DataFrame, graph: Graph, steps: DataFrame) -> DataFrame:
+def ties(pairs: DataFrame, graph: Graph, steps: DataFrame, strengths: DataFrame | None = None) -> DataFrame:
     """What connects pairs of different nodes, given a weighted step from each node to each of its neighbours.
 
     `direct` is whether `src` and `dst` are neighbours, and `shared_cnt` counts their common neighbours. `shared_weight`
-    sums, over those, the product of the weights of the two steps that lead to it. The result has each pair both ways.
+    sums, over those, the product of the weights of the two steps that lead to it. Given `strengths`, each product is
+    divided by that `node`'s `strength`. The result has each pair both ways, and leaves out those that nothing connects.
 
     Each distinct pair is examined once, by looking up the neighbours of its less connected end among the steps of the
     other. A pair with a hub thus costs only the few neighbours of the hub's partner.
@@ -22,14 +23,21 @@ def ties(pairs: DataFrame, graph: Graph, steps: DataFrame) -> DataFrame:
     minor_steps, major_steps = (
         steps.selectExpr(f"src AS {end}", "dst AS neighbour", f"weight AS {end}_weight") for end in ("minor", "major")
     )
+    if strengths is not None:
+        major_steps = lookup(major_steps, strengths.selectExpr("node AS neighbour", "strength"), ["neighbour"])
+        major_steps = major_steps.selectExpr("major", "neighbour", "major_weight / strength AS major_weight")
+    degrees = graph.parties.select("node", "degree")
+    is_direct = F.col("neighbour") == F.col("major")
     with Scratch(pairs.sparkSession) as scratch:
-        asked = graph.by_degree(pairs.select(*ENDS).where(~is_loop())).select("minor", "major").distinct()
-        candidates = fan_out(minor_steps, scratch.keep(asked), ["minor"])
+        load = F.least("src_degree", "dst_degree").alias("load")
+        asked = scratch.keep(graph.by_degree(pairs.select(*ENDS).where(~is_loop()), load).drop(*ENDS).distinct())
+        candidates = fan_out(minor_steps, asked.drop("load"), ["minor"], sizes=degrees)
         found = (
-            lookup(candidates, major_steps, ["major", "neighbour"])
+            lookup_runs(candidates, major_steps, "major", "neighbour", asked.select("major", "load").union(degrees))
+            .where(is_direct | F.col("major_weight").isNotNull())
             .groupBy(F.col("minor").alias("src"), F.col("major").alias("dst"))
             .agg(
-                F.bool_or(F.col("neighbour") == F.col("major")).alias("direct"),
+                F.bool_or(is_direct).alias("direct"),
                 F.count("major_weight").alias("shared_cnt"),
                 F.sum(F.col("minor_weight").cast("double") * F.col("major_weight")).alias("shared_weight"),
             )

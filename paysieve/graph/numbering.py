@@ -7,7 +7,7 @@ their minimum in a hash table where for text it would have to sort.
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.graph.edges import ENDS, at_both_ends, relabel
@@ -45,8 +45,11 @@ class Graph:
         named = lookup(rows, self.parties.selectExpr(f"node AS {node}", f"party_id AS {party_id}"), [node])
         return named.select(*(party_id if name == node else name for name in rows.columns))
 
-    def by_degree(self, pairs: DataFrame) -> DataFrame:
-        """Add to pairs of nodes the less connected end as `minor` and the other as `major`, with ties by node."""
+    def by_degree(self, pairs: DataFrame, *more: Column) -> DataFrame:
+        """Add to pairs of nodes the less connected end as `minor` and the other as `major`, with ties by node.
+
+        `more` columns may be made from `src_degree` and `dst_degree`.
+        """
         src, dst = (F.struct(F.col(f"{end}_degree").alias("degree"), F.col(end).alias("node")) for end in ENDS)
         ends = F.least(src, dst)["node"].alias("minor"), F.greatest(src, dst)["node"].alias("major")
-        return at_both_ends(pairs, self.parties, "degree").select(*pairs.columns, *ends)
+        return at_both_ends(pairs, self.parties, "degree").select(*pairs.columns, *ends, *more)

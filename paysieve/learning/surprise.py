@@ -14,13 +14,14 @@ the later part.
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import moment
-from paysieve.graph.edges import ENDS, both_ways, directed_edges
+from paysieve.graph.edges import ENDS, both_ways, directed_edges, lesser_end_first
 from paysieve.graph.neighbours import ties
 from paysieve.graph.numbering import Graph
 from paysieve.operators.activity import between_two_parties
@@ -41,10 +42,13 @@ TOLERANCE = 1e-4
 SURPRISE_MODEL = Table("surprise_model", "way string, weight double")
 
 
-def train(warehouse: Warehouse) -> dict[str, float]:
-    """Learn the weight of each way from the stored payments, store the weights and return them."""
+def train(warehouse: Warehouse, graph: Graph | None = None) -> dict[str, float]:
+    """Learn the weight of each way from the stored payments, store the weights and return them.
+
+    A caller who has the `history_graph` of those payments may pass it, so that it isn't built again.
+    """
     with warehouse.transaction() as txn:
-        weights = fit_weights(txn.read(TX))
+        weights = fit_weights(graph or txn.read(TX))
         rows = (F.struct(F.lit(way).alias("way"), F.lit(weight).alias("weight")) for way, weight in weights.items())
         txn.replace(SURPRISE_MODEL, one_row_each(txn.spark, "row", rows).select("row.*"))
     log.info("surprise model: %s", weights)
@@ -54,25 +58,37 @@ def train(warehouse: Warehouse) -> dict[str, float]:
 def train_and_score(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     """Train on the stored payments, and score each valid message against them."""
     incoming = valid_payments(messages).select("msg_id", "from_party_id", "to_party_id")
-    return score_payments(incoming, warehouse.read(TX), train(warehouse))
+    graph = history_graph(warehouse.read(TX))
+    return score_payments(incoming, graph, train(warehouse, graph))
+
+
+def history_graph(tx: DataFrame) -> Graph:
+    """Who paid whom, with all payments as the `weight`, and those in the `earlier` and the `later` part of the history.
 
+    It serves both training and scoring, and may stand for the payments wherever a `history` is asked for.
+    """
+    payments = tx.where(between_two_parties()).selectExpr("from_party_id AS src", "to_party_id AS dst", "tx_dt")
+    split = payments.agg(F.percentile_approx("tx_dt", HISTORY_SHARE)).first()[0]
+    is_later = F.col("tx_dt") > moment(split or datetime.max)
+    counts = F.count("*").alias("weight"), F.count_if(~is_later).alias("earlier"), F.count_if(is_later).alias("later")
+    return Graph.of(payments.groupBy(*ENDS).agg(*counts))
 
-def fit_weights(tx: DataFrame, tolerance: float = TOLERANCE) -> dict[str, float]:
+
+def fit_weights(history: DataFrame | Graph, tolerance: float = TOLERANCE) -> dict[str, float]:
     """The mixture weights, improved until a step changes none of them by `tolerance`."""
-    weights, evidence = dict.fromkeys(WAYS, 1 / len(WAYS)), later_payments(tx)
+    weights, evidence = dict.fromkeys(WAYS, 1 / len(WAYS)), later_payments(history)
     while True:
         before, weights = weights, improve_weights(weights, evidence)
         if max(abs(weights[way] - before[way]) for way in WAYS) < tolerance:
             return weights
 
 
-def later_payments(tx: DataFrame) -> DataFrame:
+def later_payments(history: DataFrame | Graph) -> DataFrame:
     """The `count` per sender and receiver in the later part of the history, with `likelihoods` from the earlier."""
-    payments = tx.where(between_two_parties())
-    split = payments.agg(F.percentile_approx("tx_dt", HISTORY_SHARE)).first()[0]
-    is_later = F.col("tx_dt") > moment(split or datetime.max)
-    later = payments.where(is_later).groupBy("from_party_id", "to_party_id").count()
-    return likelihoods(later, payments.where(~is_later))
+    graph = history if isinstance(history, Graph) else history_graph(history)
+    later = graph.edges.where(F.col("later") > 0).selectExpr(*ENDS, "later AS count")
+    earlier = graph.edges.where(F.col("earlier") > 0).selectExpr(*ENDS, "earlier AS weight")
+    return likelihoods(later, replace(graph, edges=earlier))
 
 
 def improve_weights(weights: Mapping[str, float], evidence: DataFrame) -> dict[str, float]:
@@ -83,7 +99,7 @@ def improve_weights(weights: Mapping[str, float], evidence: DataFrame) -> dict[s
     return {way: credit / sum(credits) for way, credit in zip(WAYS, credits, strict=True)}
 
 
-def score_payments(payments: DataFrame, history: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+def score_payments(payments: DataFrame, history: DataFrame | Graph, weights: Mapping[str, float]) -> DataFrame:
     """Add the receiver's `probability` for this sender, that as `surprise` in bits, and the way it is `explained_by`.
 
     Ways that a sender has no history for are left out of its mixture.
@@ -92,7 +108,10 @@ def score_payments(payments: DataFrame, history: DataFrame, weights: Mapping[str
     open_weight = sum(F.when(F.isnotnull(way), weights[way]).otherwise(0.0) for way in WAYS)
     probability = sum(parts.values()) / open_weight
     likeliest = F.greatest(*(F.struct(part.alias("part"), F.lit(way).alias("way")) for way, part in parts.items()))
-    return likelihoods(payments, history).select(
+    graph = history if isinstance(history, Graph) else Graph.of(directed_edges(history))
+    with Scratch(payments.sparkSession) as scratch:
+        ways = likelihoods(scratch.keep(graph.locate(measured(payments))), graph)
+    return ways.select(
         *payments.columns,
         probability.alias("probability"),
         F.log2(1 / probability).alias("surprise"),
@@ -100,31 +119,30 @@ def score_payments(payments: DataFrame, history: DataFrame, weights: Mapping[str
     )
 
 
-def likelihoods(pairs: DataFrame, history: DataFrame) -> DataFrame:
-    """Add to senders and receivers the receiver's probability under each way; null if the sender has no such past."""
-    graph = Graph.of(directed_edges(history))
+def likelihoods(pairs: DataFrame, graph: Graph) -> DataFrame:
+    """Replace the nodes `src` and `dst` by the receiver's probability under each way; null without such a past."""
     with Scratch(pairs.sparkSession) as scratch:
-        asked = scratch.keep(graph.locate(measured(pairs)))
         dealings = scratch.keep(_dealings(graph.edges))
-        totals = scratch.keep(dealings.groupBy("src").sum("paid", "repaid").toDF("src", "sent", "received"))
+        paid, repaid = _along(F.col("src") < F.col("dst"))
+        steps = both_ways(dealings).withColumn("weight", F.col("up") + F.col("down"))
+        totals = scratch.keep(steps.groupBy("src").agg(F.sum(paid).alias("sent"), F.sum(repaid).alias("received")))
         parties, payments = totals.agg(F.count("*"), F.sum("sent")).first()
         all_dealings = F.col("sent") + F.col("received")
-        # Two steps lead from s over k to r with probability w(s,k) / W(s) * w(k,r) / W(k). Giving each of the two steps
-        # into k the root of W(k) makes the rest symmetric in s and r.
-        steps = lookup(dealings, totals.withColumnRenamed("src", "dst"), ["dst"]).select(
-            *ENDS, ((F.col("paid") + F.col("repaid")) / F.sqrt(all_dealings)).alias("weight")
-        )
+        # Two steps lead from s over k to r with probability w(s,k) / W(s) * w(k,r) / W(k). Apart from W(s), that is
+        # symmetric in s and r.
+        tied = ties(pairs, graph, steps, totals.select(F.col("src").alias("node"), all_dealings.alias("strength")))
+        in_order = {"src": "low", "dst": "high"}
         facts = lookup_all(
-            asked,
-            (dealings, ENDS),
-            (ties(asked, graph, scratch.keep(steps)), ENDS),
+            pairs.withColumns({"low": F.least(*ENDS), "high": F.greatest(*ENDS)}),
             (totals, ["src"]),
             (totals.selectExpr("src AS dst", "received AS receiver_total"), ["dst"]),
-        ).fillna(0, ["paid", "repaid", "shared_weight", "receiver_total"])
+            (dealings.withColumnsRenamed(in_order), ["low", "high"]),
+            (tied.where(F.col("src") < F.col("dst")).withColumnsRenamed(in_order), ["low", "high"]),
+        ).fillna(0, ["up", "down", "shared_weight", "receiver_total"])
         ways = facts.select(
-            *pairs.columns,
-            F.try_divide("paid", "sent").alias("habit"),
-            F.try_divide("repaid", "received").alias("payback"),
+            *pairs.drop(*ENDS).columns,
+            F.try_divide(paid, "sent").alias("habit"),
+            F.try_divide(repaid, "received").alias("payback"),
             (F.col("shared_weight") / all_dealings).alias("circle"),
             (F.col("receiver_total") / F.lit(payments).cast("double")).alias("popularity"),
             F.lit(1 / (parties + 1)).alias("chance"),
@@ -133,9 +151,17 @@ def likelihoods(pairs: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _dealings(edges: DataFrame) -> DataFrame:
-    """For each node and each of its neighbours, how often it `paid` that one and how often it was `repaid`."""
-    paid, repaid = (F.sum(F.when(F.col("forward") == way, F.col("weight")).otherwise(0)) for way in (True, False))
-    return both_ways(edges).groupBy(*ENDS).agg(paid.alias("paid"), repaid.alias("repaid"))
+    """One row per two neighbours, from the lesser node, with its payments `up` to the other and those back `down`."""
+    upwards = F.col("src") < F.col("dst")
+    up, down = (F.when(way, F.col("weight")).otherwise(0) for way in (upwards, ~upwards))
+    sided = edges.select(*lesser_end_first(), up.alias("up"), down.alias("down"))
+    return sided.groupBy(*ENDS).agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+
+
+def _along(upwards: Column) -> tuple[Column, Column]:
+    """Of two neighbours' dealings, the payments in one direction and those against it."""
+    up, down = F.col("up"), F.col("down")
+    return F.when(upwards, up).otherwise(down), F.when(upwards, down).otherwise(up)
 
 
 def _weighted(weights: Mapping[str, float]) -> dict[str, Column]:

@@ -48,12 +48,15 @@ def lookup_all(rows: DataFrame, *tables: tuple[DataFrame, list[str]]) -> DataFra
     return joined
 
 
-def fan_out(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """An inner join in which a row may have many matches. A key is salted by the number of rows that it produces."""
+def fan_out(rows: DataFrame, table: DataFrame, keys: list[str], sizes: DataFrame | None = None) -> DataFrame:
+    """An inner join in which a row may have many matches. A key is salted by the number of rows that it produces.
+
+    `sizes` may list the keys, followed by about how many of the `rows` each has. That spares counting them.
+    """
     _check_types(rows, table, keys)
     if is_small(rows) and is_small(table):
         return rows.join(table, keys)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    sizes = (rows.groupBy(*keys).count() if sizes is None else sizes).toDF(*keys, "_rows")
     matches = table.groupBy(*keys).agg(F.count("*").alias("_matches"))
     hot = HotKeys.find(sizes.join(matches, keys, "left"), keys, F.col("_rows") * F.coalesce("_matches", F.lit(1)))
     salted = hot.salted(*keys)
@@ -62,6 +65,24 @@ def fan_out(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     return dealt.join(hot.replicate(table), salted).drop(SALT)
 
 
+def lookup_runs(rows: DataFrame, table: DataFrame, key: str, detail: str, loads: DataFrame) -> DataFrame:
+    """A left join on `key` and `detail`, for rows that come in runs with one key and otherwise much alike.
+
+    A run goes to one task whole, which takes far less space in a compressed shuffle than its rows would one by one.
+    Only busy keys are split, by their detail. `loads` has keys with the `load` of rows that they bring to either side.
+    """
+    _check_types(rows, table, [key, detail])
+    if is_small(rows) and is_small(table):
+        return rows.join(F.broadcast(table), [key, detail], "left")
+    hot, tasks = HotKeys.find(loads, [key], F.col("load")), shuffle_partitions(rows.sparkSession)
+    task = F.pmod(F.xxhash64(*hot.salted(key)), F.lit(tasks)).cast("int")
+    rows, table = (
+        hot.scatter(side, F.xxhash64(detail)).withColumn("_task", task).drop(SALT).repartitionById(tasks, "_task")
+        for side in (rows, table)
+    )
+    return rows.join(table.hint("merge"), [key, detail, "_task"], "left").drop("_task")
+
+
 def _check_types(rows: DataFrame, table: DataFrame, keys: list[str]) -> None:
     if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
         raise TypeError(f"{keys} must have the same types on both sides, or their hashes would differ")

@@ -14,9 +14,10 @@ from paysieve.functions.times import day_of
 from paysieve.learning import abuse, queries, segments, sql, surprise, trips
 from paysieve.learning.logistic import LogisticModel, area_under_roc
 from paysieve.operators.sql import PARSED_MESSAGES
-from paysieve.sources.tables import PARTY_REVIEWS, TX
-from tests.builders import payments, store
+from paysieve.sources.tables import PARTY_REVIEWS, TX, TX_MESSAGES
+from tests.builders import frame, in_arrival_order, payload, payments, store
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.work import counting_rows
 
 NOON = datetime(2023, 3, 1, 12)
 VALID_MESSAGES = f"WITH {PARSED_MESSAGES} SELECT msg_id, from_party_id, to_party_id FROM payments"
@@ -173,3 +174,31 @@ def test_a_senders_probabilities_sum_to_at_most_one(spark, awkward_dir):
     totals = surprise.score_payments(pairs, tx, weights).groupBy("from_party_id").agg(F.sum("probability"))
     # The two steps that lead a sender back to itself are the only probability that is given to nobody.
     assert all(0.75 <= total <= 1 + 1e-9 for _, total in totals.collect())
+
+
+def test_training_and_scoring_share_one_graph(spark, warehouse):
+    ends = "id % 5 AS from_party_id", "id % 7 AS to_party_id"
+    time = "TIMESTAMP_NTZ '2023-03-01 12:00' + id * INTERVAL 1 SECOND AS tx_dt"
+    with warehouse.transaction() as txn:
+        txn.append(TX, spark.range(50_000).selectExpr("id AS tx_id", time, *ends))
+    messages = frame(spark, TX_MESSAGES, in_arrival_order(payload("1", "2", NOON)))
+    with counting_rows(spark) as rows:
+        assert len(surprise.train_and_score(warehouse, messages).collect()) == 1
+    # One pass finds where the later part of the history begins. The rest are summaries, which have far fewer rows.
+    assert rows["read"] // 50_000 == 2
+
+
+@pytest.mark.usefixtures("large_plans")
+def test_probabilities_equal_those_from_the_matrix_of_payments(spark):
+    draw = np.random.default_rng(4)
+    paid = draw.integers(1, 4, (12, 12)) * (draw.random((12, 12)) < 0.1) + np.roll(np.eye(12, dtype=int), 1, axis=1)
+    np.fill_diagonal(paid, 0)
+    tx = [row for (a, b), copies in np.ndenumerate(paid) for row in payments(str(a), str(b), NOON, copies)]
+    habit, payback, step = (counts / counts.sum(axis=1, keepdims=True) for counts in (paid, paid.T, paid + paid.T))
+    weights = dict(zip(surprise.WAYS, [0.4, 0.25, 0.2, 0.1, 0.05], strict=True))
+    ways = habit, payback, step @ step, paid.sum(axis=0) / paid.sum(), 1 / 13
+    exact = sum(weight * way for weight, way in zip(weights.values(), ways, strict=True))
+    expected = {(str(a), str(b)): probability for (a, b), probability in np.ndenumerate(exact) if a != b}
+    pairs = spark.createDataFrame(list(expected), "from_party_id string, to_party_id string")
+    scored = surprise.score_payments(pairs, frame(spark, TX, tx), weights).collect()
+    assert {row[:2]: row.probability for row in scored} == pytest.approx(expected)

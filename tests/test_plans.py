@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paysieve.plans.joins import fan_out, lookup
+from paysieve.plans.joins import fan_out, lookup, lookup_runs
 from paysieve.plans.ordered import as_of, running_max, running_sum
 from paysieve.plans.parallel import in_parallel
 from paysieve.plans.scratch import Scratch, materialize, scratch_folder, scratch_scope
@@ -52,6 +52,15 @@ def test_a_key_with_few_rows_and_many_matches_is_spread(spark, skewed):
     assert largest_partition(joined) < joined.count() / 4
 
 
+def test_runs_stay_together_unless_their_key_is_busy(skewed):
+    table = skewed.where("id % 2 = 0").selectExpr("key", "id", "-id AS value")
+    found = lookup_runs(skewed, table, "key", "id", skewed.groupBy("key").agg(F.count("*").alias("load")))
+    assert_same_rows(found.collect(), skewed.join(table, ["key", "id"], "left").collect())
+    assert largest_partition(found) < ROWS / 6
+    places = {(row.key, row.task) for row in found.withColumn("task", F.spark_partition_id()).collect()}
+    assert len(places) < 1.05 * len({key for key, _ in places})
+
+
 def test_a_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
